@@ -1,0 +1,63 @@
+"""The stored observation table, partitioned by year and month."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from embergrid import schemas
+from embergrid.functions.times import utc_date
+from embergrid.operators.ordered import number_rows
+from embergrid.sources.tables import PartitionedTable
+
+EXTERNAL_TABLE = "observation_external"
+
+# Optional columns that say where a row came from. Files written without one read it as null.
+LINEAGE = {
+    "file_path": schemas.STRING,
+    "message_id": schemas.LONG,
+    "received_us": schemas.LONG,
+    "action": schemas.STRING,
+}
+
+
+def observation_table(
+    spark: SparkSession, path: str, *lineage: str, required: Sequence[str] = schemas.REQUIRED_OBSERVATION_COLUMNS
+) -> PartitionedTable:
+    """The observation table at `path`, seen with the named lineage columns."""
+    schema = schemas.schema_of(schemas.OBSERVATIONS, **{name: LINEAGE[name] for name in lineage})
+    return PartitionedTable(spark, path, schema, schemas.MONTH, required)
+
+
+def with_all_lineage(observed: DataFrame) -> DataFrame:
+    """Add the lineage columns that the rows lack, as nulls."""
+    absent = {name: F.lit(None).cast(kind) for name, kind in LINEAGE.items() if name not in observed.columns}
+    return observed.withColumns(absent)
+
+
+def append_observations(observed: DataFrame, path: str, change_id: str | None = None) -> PartitionedTable:
+    """Append observations to the table at `path`, which need not exist yet."""
+    table = observation_table(observed.sparkSession, path)
+    table.append(observed, change_id)
+    return table
+
+
+def append_by_day(observed: DataFrame, path: str) -> PartitionedTable:
+    """Append observations to a table partitioned down to the day, for volumes at which a month is too coarse."""
+    schema = schemas.schema_of(schemas.OBSERVATIONS, day=schemas.INT)
+    partition_by = (*schemas.MONTH, "day")
+    table = PartitionedTable(observed.sparkSession, path, schema, partition_by, schemas.REQUIRED_OBSERVATION_COLUMNS)
+    table.append(observed.withColumn("day", F.dayofmonth(utc_date("acq_timestamp"))))
+    return table
+
+
+def time_span() -> list[Column]:
+    """Aggregates for the first and last acquisition of a group."""
+    return [F.min("acq_timestamp").alias("first_acq"), F.max("acq_timestamp").alias("last_acq")]
+
+
+def in_time_order(observed: DataFrame) -> DataFrame:
+    """Number each country's observations from 1 by time and then place, with no country in a single task."""
+    order = ["acq_timestamp", "latitude", "longitude"]
+    numbered = number_rows(observed.select("country", *order), ["country"], [F.asc_nulls_last(name) for name in order])
+    return numbered.select("country", "position", *order)
