@@ -41,6 +41,12 @@ def utc_date(timestamp: str) -> Column:
     return F.expr(utc_date_sql(timestamp))
 
 
+def utc_hhmm(timestamp: str) -> Column:
+    """The UTC time of day of an instant, as an HHMM integer."""
+    minutes = F.pmod(F.floor(F.unix_seconds(timestamp) / 60), F.lit(MINUTES_PER_DAY))
+    return (F.floor(minutes / 60) * 100 + minutes % 60).cast("int")
+
+
 def year_and_month(date: Column | str) -> dict[str, Column]:
     """The `year` and `month` partition columns of a date."""
     return {"year": F.year(date), "month": F.month(date)}

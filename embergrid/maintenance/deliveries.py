@@ -39,10 +39,11 @@ def replace_months(batch: DataFrame, table_path: str) -> None:
     observation_table(batch.sparkSession, table_path).overwrite_partitions(batch)
 
 
-def reload_countries(batch: DataFrame, table_path: str) -> None:
-    """Replace the rows of each country and month in the batch, and keep the other countries of those months."""
-    table = observation_table(batch.sparkSession, table_path, *LINEAGE).recover()
-    batch = materialize(batch)
+def reload_countries(feed: DataFrame, countries: DataFrame, table_path: str) -> None:
+    """Replace each month of the listed countries that the feed has messages for, and keep all other rows."""
+    table = observation_table(feed.sparkSession, table_path, *LINEAGE).recover()
+    listed = lookup_join(observations(feed, "message_id"), countries, ["country"], "left_semi")
+    batch = materialize(each_message_once(listed))
     keys = [*schemas.MONTH, "country"]
     reloaded = materialize(batch.select(*keys).distinct())
     others = lookup_join(table.read(table.partitions_of(reloaded)), reloaded, keys, "left_anti")

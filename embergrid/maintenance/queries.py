@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from embergrid import schemas
 from embergrid.functions.times import utc_date
 from embergrid.maintenance import deliveries, repair, revisions
-from embergrid.operators.joins import lookup_join
 from embergrid.plans.facts import LAND_AREA_COLUMNS, facts
-from embergrid.plans.observations import each_message_once, observations, valid_detections
+from embergrid.plans.observations import observations, valid_detections
 from embergrid.sources.catalog import new_database, qualified_name, register_external
 from embergrid.sources.dataset import read_table, read_tables
 from embergrid.sources.tables import PartitionedTable, store
@@ -61,9 +60,7 @@ def replace_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_selected_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the listed countries' months from the feed, keeping the countries that share those partitions."""
     path = _starting_table(spark, data_dir).path
-    countries = read_table(spark, data_dir, "selected_countries")
-    listed = lookup_join(observations(_feed(spark, data_dir), "message_id"), countries, ["country"], "left_semi")
-    deliveries.reload_countries(each_message_once(listed), path)
+    deliveries.reload_countries(_feed(spark, data_dir), read_table(spark, data_dir, "selected_countries"), path)
     from_batch = (F.count("message_id") > 0).alias("reloaded")
     final = observation_table(spark, path, "message_id").read()
     return final.groupBy(*schemas.MONTH, "country").agg(*_rows_and_power(), from_batch)

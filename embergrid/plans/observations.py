@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from embergrid import schemas
 from embergrid.functions.geo import grid_cell
-from embergrid.functions.times import acquisition_timestamp, year_and_month
+from embergrid.functions.times import acquisition_timestamp, utc_date, utc_hhmm, year_and_month
 from embergrid.functions.validity import has_position, is_fire, is_valid
 from embergrid.sources.dataset import read_table
 
@@ -50,6 +50,12 @@ def observations(detections: DataFrame, *extra_columns: str, strict: bool = Fals
     return as_observations(detections.where(keep), *extra_columns)
 
 
+def as_detections(observed: DataFrame) -> DataFrame:
+    """Give stored observations the columns of raw detections again, so that every analysis can run on them."""
+    split = observed.withColumns({"acq_date": utc_date("acq_timestamp"), "acq_time": utc_hhmm("acq_timestamp")})
+    return split.select(*schemas.DETECTIONS.names)
+
+
 def each_message_once(feed: DataFrame) -> DataFrame:
     """Drop the replays from a feed or a stream of it. Copies of a message are equal, so any one will do."""
     return feed.dropDuplicates(["message_id"])

@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,12 +22,16 @@ PACKAGES = (
 )
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """All queries by name, package by package."""
-    modules = (import_module(f"embergrid.{package}.queries") for package in PACKAGES)
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module itself defines for others, in the order of definition."""
     return {
         name: member
-        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries by name, package by package."""
+    modules = (import_module(f"embergrid.{package}.queries") for package in PACKAGES)
+    return {name: query for module in modules for name, query in public_functions(module).items()}

@@ -9,12 +9,15 @@ from pyspark.sql.types import StructType
 
 from embergrid.functions.names import sql_text
 from embergrid.session import session_settings
-from embergrid.sources.folders import Folder
-from embergrid.sources.tables import PartitionedTable, write_parquet
+from embergrid.sources.folders import Folder, escape_glob
+from embergrid.sources.tables import PartitionedTable, require_schema, write_parquet
 from embergrid.sources.workspace import new_workspace
 
 _SLOTS = ("blue", "green")
 
+# Partitions that the catalog tracks have locations of their own and would stay behind when the table's changes.
+_PARTITIONS_FOLLOW_LOCATION = {"spark.sql.hive.manageFilesourcePartitions": "false"}
+
 log = logging.getLogger(__name__)
 
 
@@ -44,31 +47,40 @@ def register_external(table: PartitionedTable, database: str, name: str) -> int:
     """
     if not table.folder.exists():
         raise FileNotFoundError(table.path)
+    table.recover()
     create_database(table.spark, database)
     _create_table(table.spark, qualified_name(database, name), table.schema, table.partition_by, table.path)
-    refresh_external(table, database, name)
+    table.spark.catalog.recoverPartitions(qualified_name(database, name))
     n_files = len(table.data_files())
     log.info("%s.%s exposes %d Parquet files", database, name, n_files)
     return n_files
 
 
 def refresh_external(table: PartitionedTable, database: str, name: str) -> None:
-    """Make new partitions and files visible through a registered name."""
-    table.recover()
-    table.spark.catalog.recoverPartitions(qualified_name(database, name))
+    """Make all of a table's partitions and files visible through a name, registering it if need be."""
+    if is_registered(table.spark, database, name):
+        table.recover()
+        table.spark.catalog.recoverPartitions(qualified_name(database, name))
+    else:
+        register_external(table, database, name)
+
+
+def is_registered(spark: SparkSession, database: str, name: str) -> bool:
+    """Whether the catalog knows a table or view of this name."""
+    return spark.catalog.tableExists(qualified_name(database, name))
 
 
 def rebuild_table(rows: DataFrame, database: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace a named table in full and return it, read back.
+    """Replace a named table in full with rows of the same schema, and return it, read back.
 
     The table alternates between two folders. The idle one is written and the catalog then switches
     to it in one step, so the previous table stays readable throughout, and after a stop.
     """
     spark = rows.sparkSession
-    full_name = qualified_name(database, name)
-    create_database(spark, database)
-    home = Folder(spark, f"{_described(spark, f'DATABASE {_quoted(database)}', 'Location')}/{name}")
-    exists = spark.catalog.tableExists(full_name)
+    full_name, home = qualified_name(database, name), _home(spark, database, name)
+    exists = is_registered(spark, database, name)
+    if exists:
+        require_schema(rows, spark.table(full_name).schema, full_name)
     live = _described(spark, f"TABLE EXTENDED {full_name}", "Location") if exists else _newest_slot(home)
     location = home / next(slot for slot in _SLOTS if not live.endswith(slot))
     write_parquet(rows, location, partition_by, mode="overwrite")
@@ -76,12 +88,25 @@ def rebuild_table(rows: DataFrame, database: str, name: str, partition_by: Seque
         spark.sql(f"ALTER TABLE {full_name} SET LOCATION {sql_text(location)}")
         spark.catalog.refreshTable(full_name)
     else:
-        # Partitions that the catalog tracks have locations of their own and would not follow the switch.
-        with session_settings(spark, {"spark.sql.hive.manageFilesourcePartitions": "false"}):
+        with session_settings(spark, _PARTITIONS_FOLLOW_LOCATION):
             _create_table(spark, full_name, rows.schema, partition_by, location)
     return spark.table(full_name).select(*rows.columns)
 
 
+def read_rebuilt(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """Read a table that `rebuild_table` made, also in a later session whose catalog has no metastore."""
+    if not is_registered(spark, database, name):
+        home = _home(spark, database, name)
+        if slot := _newest_slot(home):
+            return spark.read.parquet(escape_glob(home / slot))
+    return spark.table(qualified_name(database, name))
+
+
+def _home(spark: SparkSession, database: str, name: str) -> Folder:
+    create_database(spark, database)
+    return Folder(spark, _described(spark, f"DATABASE {_quoted(database)}", "Location") + "/" + name)
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 

@@ -43,6 +43,18 @@ class SchemaMismatch(ValueError):
     """A batch's columns or types differ from the table's."""
 
 
+def require_schema(rows: DataFrame, schema: StructType, target: str) -> None:
+    """Refuse rows whose column names or types differ from `schema`. Their order does not matter."""
+    expected, found = {field.name: field.dataType.simpleString() for field in schema}, dict(rows.dtypes)
+    differences = [
+        f"{name} is {found.get(name, 'absent')} instead of {expected.get(name, 'absent')}"
+        for name in sorted({*expected, *found})
+        if expected.get(name) != found.get(name)
+    ]
+    if differences:
+        raise SchemaMismatch(f"the rows do not fit {target}: {', '.join(differences)}")
+
+
 def write_parquet(
     rows: DataFrame,
     path: str,
@@ -186,12 +198,7 @@ class PartitionedTable:
         return self
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        expected = {field.name: field.dataType.simpleString() for field in self.schema}
-        found = dict(rows.dtypes)
-        differing = sorted(name for name in {*expected, *found} if expected.get(name) != found.get(name))
-        if differing:
-            details = ", ".join(f"{name} is {found.get(name)}, not {expected.get(name)}" for name in differing)
-            raise SchemaMismatch(f"the batch does not fit {self.path}: {details}")
+        require_schema(rows, self.schema, self.path)
         return rows.selectExpr(
             *(
                 f"coalesce({name}, raise_error('{name} must not be null')) AS {name}" if name in self.required else name

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from embergrid import schemas
 from embergrid.functions.names import COUNTRY_ALIASES
 from embergrid.operators.ordered import sort_in_slices
-from embergrid.plans.facts import LAND_AREA_COLUMNS, attach_dimension, facts_in_years, staging_expressions
-from embergrid.sources.catalog import create_database, qualified_name, rebuild_table
+from embergrid.plans.facts import LAND_AREA_COLUMNS, attach_dimension, facts_in_years, required_years, staging_expressions
+from embergrid.sources.catalog import create_database, qualified_name, read_rebuilt, rebuild_table
 from embergrid.warehouse.observations import EXTERNAL_TABLE
 
 LOOKUP_TABLE = "population_lookup"
@@ -72,4 +72,5 @@ def build_warehouse(
 
 def read_facts(spark: SparkSession, database: str, years: Collection[int] | None) -> DataFrame:
     """Read the named years of the stored fact table. A read that names no year is refused."""
-    return facts_in_years(spark.table(qualified_name(database, FACT_TABLE)), years)
+    years = required_years(years)
+    return facts_in_years(read_rebuilt(spark, database, FACT_TABLE), years)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from embergrid.ingest.landing import land_files
 from embergrid.ingest.loading import load_raw_folder
 from embergrid.ingest.manifest import selected_files
-from embergrid.sources.catalog import qualified_name, refresh_external, register_external
+from embergrid.sources.catalog import is_registered, qualified_name, refresh_external
 from embergrid.sources.folders import Folder
 from embergrid.warehouse.build import FACT_TABLE, build_warehouse
 from embergrid.warehouse.observations import EXTERNAL_TABLE, observation_table
@@ -29,16 +29,9 @@ def run_all_stages(
     home = Folder(spark, root)
     table = observation_table(spark, home / "observations")
 
-    def is_registered(name: str) -> bool:
-        return spark.catalog.tableExists(qualified_name(database, name))
-
-    def register() -> None:
-        expose = refresh_external if is_registered(EXTERNAL_TABLE) else register_external
-        expose(table, database, EXTERNAL_TABLE)
-
     def run(stage: str, action: Callable[[], object], makes: str | None = None) -> None:
         finished = home.exists(f"stages/{stage}")
-        if finished and (makes is None or is_registered(makes)):
+        if finished and (makes is None or is_registered(spark, database, makes)):
             log.info("stage %s is already done", stage)
             return
         action()
@@ -47,6 +40,6 @@ def run_all_stages(
 
     run("land", lambda: land_files(selected_files(files, wanted), lines, home / "raw"))
     run("load", lambda: load_raw_folder(spark, home / "raw", table.path, home / "quarantine", load_id="full-run"))
-    run("register", register, makes=EXTERNAL_TABLE)
+    run("register", lambda: refresh_external(table, database, EXTERNAL_TABLE), makes=EXTERNAL_TABLE)
     run("build", lambda: build_warehouse(lookup, database, database), makes=FACT_TABLE)
     return spark.table(qualified_name(database, FACT_TABLE))

@@ -1,5 +1,7 @@
 """Comparing Spark results with DuckDB's and with each other, as bags of rows."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -35,6 +37,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert left.equals(right), f"{name} differs"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The text of a DataFrame's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _canonical(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     columns = {
