@@ -32,7 +32,7 @@ def seasonal_profiles(fires: DataFrame, cells_per_degree: int = 1, min_fires: in
 def assign_regimes(profiles: DataFrame, n_regimes: int = N_REGIMES, seed: int = 0) -> DataFrame:
     """Add `regime`, found by k-means on the profiles. Every cell weighs the same, however much it burns."""
     points = materialize(profiles.sortWithinPartitions(*CELL)).withColumn("features", array_to_vector("profile"))
-    if points.isEmpty():
+    if len(points.select("profile").distinct().take(2)) < 2:
         return profiles.withColumn("regime", F.lit(0))
     model = KMeans(k=n_regimes, seed=seed, maxIter=100, tol=1e-3, predictionCol="regime").fit(points)
     return model.transform(points).drop("features")

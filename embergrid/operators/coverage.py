@@ -30,8 +30,8 @@ def union_area(boxes: DataFrame, keys: Sequence[str]) -> DataFrame:
     clipped = tiles.in_overlapped_tiles(boxes, south, north, west, east, _TILE_KM).select(
         *keys,
         *tiles.TILE,
-        _lattice_line(tiles.band_position(south, _TILE_KM) - band, _ROWS).alias("y_from"),
-        _lattice_line(tiles.band_position(north, _TILE_KM) - band, _ROWS).alias("y_to"),
+        _lattice_line(tiles.share_of_band(south, band, _TILE_KM), _ROWS).alias("y_from"),
+        _lattice_line(tiles.share_of_band(north, band, _TILE_KM), _ROWS).alias("y_to"),
         _lattice_line(tiles.column_position(west, band, _TILE_KM) - column, _COLUMNS).alias("x_from"),
         _lattice_line(tiles.column_position(east, band, _TILE_KM) - column, _COLUMNS).alias("x_to"),
     )

@@ -3,6 +3,8 @@
 The globe is cut into latitude bands, and each band into as many columns as fit around it.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,11 @@ TILE = ("tile_band", "tile_column")
 _REACH_MARGIN = 1.0001
 
 
-def band_position(latitude: Column, tile_km: float) -> Column:
-    """A latitude in bands from the south pole; the whole part is the band."""
-    return (latitude + 90) / 180 * _band_count(tile_km)
+def share_of_band(latitude: Column, band: Column, tile_km: float) -> Column:
+    """The share of a band's area that lies south of a latitude, from 0 to 1."""
+    south, north = (_band_latitude(edge, tile_km) for edge in (band, band + 1))
+    inside = F.greatest(south, F.least(north, F.radians(latitude)))
+    return (F.sin(inside) - F.sin(south)) / (F.sin(north) - F.sin(south))
 
 
 def column_position(longitude: Column, band: Column, tile_km: float) -> Column:
@@ -71,11 +75,17 @@ def _band_count(tile_km: float) -> int:
 
 
 def _band_of(latitude: Column, tile_km: float) -> Column:
-    return F.greatest(F.lit(0), F.least(F.floor(band_position(latitude, tile_km)), F.lit(_band_count(tile_km) - 1)))
+    bands = _band_count(tile_km)
+    return F.greatest(F.lit(0), F.least(F.floor((latitude + 90) / 180 * bands), F.lit(bands - 1)))
+
+
+def _band_latitude(bands_from_south_pole: Column, tile_km: float) -> Column:
+    """A latitude in radians."""
+    return bands_from_south_pole * (math.pi / _band_count(tile_km)) - math.pi / 2
 
 
 def _band_length_km(band: Column, tile_km: float) -> Column:
-    return 360 * KM_PER_DEGREE * F.cos(F.radians((band + 0.5) * (180 / _band_count(tile_km)) - 90))
+    return 360 * KM_PER_DEGREE * F.cos(_band_latitude(band + 0.5, tile_km))
 
 
 def _column_count(band: Column, tile_km: float) -> Column:

@@ -9,10 +9,12 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
+def with_shared_definitions(sql: str) -> str:
+    """Make a statement that uses the shared subqueries self-contained."""
+    return f"{(_HERE / 'shared_definitions.sql').read_text(encoding='utf-8')}SELECT * FROM (\n{sql})"
+
+
 def all_statements() -> dict[str, str]:
     """Self-contained SQL over the input tables, by query name."""
-    shared = (_HERE / "shared_definitions.sql").read_text(encoding="utf-8")
-    return {
-        path.stem: f"{shared}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(_HERE.parent.glob("*/sql/*.sql"))
-    }
+    paths = sorted(_HERE.parent.glob("*/sql/*.sql"))
+    return {path.stem: with_shared_definitions(path.read_text(encoding="utf-8")) for path in paths}

@@ -15,8 +15,8 @@ from embergrid.sources.workspace import new_workspace
 
 _SLOTS = ("blue", "green")
 
-# Partitions that the catalog tracks have locations of their own and would stay behind when the table's changes.
-_PARTITIONS_FOLLOW_LOCATION = {"spark.sql.hive.manageFilesourcePartitions": "false"}
+# Partitions that the catalog tracks ignore the file name filter, and stay behind when a table's location changes.
+_PARTITIONS_FROM_FOLDERS = {"spark.sql.hive.manageFilesourcePartitions": "false"}
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +50,6 @@ def register_external(table: PartitionedTable, database: str, name: str) -> int:
     table.recover()
     create_database(table.spark, database)
     _create_table(table.spark, qualified_name(database, name), table.schema, table.partition_by, table.path)
-    table.spark.catalog.recoverPartitions(qualified_name(database, name))
     n_files = len(table.data_files())
     log.info("%s.%s exposes %d Parquet files", database, name, n_files)
     return n_files
@@ -60,7 +59,7 @@ def refresh_external(table: PartitionedTable, database: str, name: str) -> None:
     """Make all of a table's partitions and files visible through a name, registering it if need be."""
     if is_registered(table.spark, database, name):
         table.recover()
-        table.spark.catalog.recoverPartitions(qualified_name(database, name))
+        table.spark.catalog.refreshTable(qualified_name(database, name))
     else:
         register_external(table, database, name)
 
@@ -88,8 +87,7 @@ def rebuild_table(rows: DataFrame, database: str, name: str, partition_by: Seque
         spark.sql(f"ALTER TABLE {full_name} SET LOCATION {sql_text(location)}")
         spark.catalog.refreshTable(full_name)
     else:
-        with session_settings(spark, _PARTITIONS_FOLLOW_LOCATION):
-            _create_table(spark, full_name, rows.schema, partition_by, location)
+        _create_table(spark, full_name, rows.schema, partition_by, location)
     return spark.table(full_name).select(*rows.columns)
 
 
@@ -126,7 +124,8 @@ def _create_table(
 ) -> None:
     columns = ", ".join(f"{_quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
     partitions = f"PARTITIONED BY ({', '.join(map(_quoted, partition_by))})" if partition_by else ""
-    spark.sql(
-        f"CREATE TABLE {full_name} ({columns}) USING parquet OPTIONS (pathGlobFilter '*.parquet')"
-        f" {partitions} LOCATION {sql_text(location)}"
-    )
+    with session_settings(spark, _PARTITIONS_FROM_FOLDERS):
+        spark.sql(
+            f"CREATE TABLE {full_name} ({columns}) USING parquet OPTIONS (pathGlobFilter '*.parquet')"
+            f" {partitions} LOCATION {sql_text(location)}"
+        )
