@@ -24,7 +24,7 @@ from embergrid.sources.tables import require_schema
 from embergrid.streaming import confirmations, sessions, surges, totals
 from embergrid.streaming.job import read_feed_stream
 from embergrid.streaming.observations import ingest, keep_latest
-from embergrid.warehouse.build import build_warehouse, load_lookup, read_facts
+from embergrid.warehouse.build import FACT_TABLE, LAND_AREA_TABLE, build_warehouse, load_lookup, read_facts
 from embergrid.warehouse.full_run import run_all_stages
 from embergrid.warehouse.observations import EXTERNAL_TABLE, LINEAGE, observation_table
 
@@ -116,10 +116,14 @@ def merge_delivery(spark: SparkSession, feed: str, table: str) -> None:
     deliveries.merge_feed(_read_feed(spark, feed), table)
 
 
-def refresh_facts(spark: SparkSession, feed: str, lookup_csv: str, fact_folder: str) -> str:
+def refresh_facts(spark: SparkSession, feed: str, database: str) -> str:
     """Add a delivery's new messages to the fact table."""
-    dimension = lists.read_lookup_csv(spark, lookup_csv).select(*LAND_AREA_COLUMNS)
-    return f"years that gained facts: {deliveries.refresh_facts(_read_feed(spark, feed), dimension, fact_folder)}"
+    dimension = catalog.read_rebuilt(spark, database, LAND_AREA_TABLE)
+    folder = catalog.rebuilt_location(spark, database, FACT_TABLE)
+    years = deliveries.refresh_facts(_read_feed(spark, feed), dimension, folder)
+    if catalog.is_registered(spark, database, FACT_TABLE):
+        spark.catalog.refreshTable(catalog.qualified_name(database, FACT_TABLE))
+    return f"years that gained facts: {years}"
 
 
 def deduplicate(spark: SparkSession, table: str) -> None:

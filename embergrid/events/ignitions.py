@@ -1,14 +1,13 @@
 """Trace burned cells back, neighbour by neighbour, to where their fire began."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.functions.geo import PIXEL_GRID
 from embergrid.operators.graphs import trace_to_roots
-from embergrid.operators.grid import node_cell, pack_node, spread_to_neighbours, unpack_node
+from embergrid.operators.grid import node_date, pack_node, unpack_node, with_neighbourhood
 from embergrid.plans.observations import in_cells
 from embergrid.schemas import CELL
-from embergrid.sources.workspace import materialize
 
 MAX_SPREAD_DAYS = 3
 
@@ -18,21 +17,20 @@ def trace_ignitions(fires: DataFrame, max_spread_days: int = MAX_SPREAD_DAYS) ->
 
     A cell caught fire from the neighbour that first burned one to `max_spread_days` days before it:
     the latest such neighbour, then the one with the least row and column. A cell without one is an
-    ignition.
+    ignition. Every step goes back at least a day, so the year bounds the depth and the size of a tree.
     """
-    keys = ["acq_year", *CELL]
-    burned = materialize(
+    burned = (
         in_cells(fires, PIXEL_GRID, wrap=True)
-        .groupBy(*keys)
-        .agg(F.min("acq_date").alias("burn_date"))
-        .withColumn("node", pack_node(F.col("burn_date"), *map(F.col, CELL)))
+        .groupBy("acq_year", *CELL)
+        .agg(pack_node(F.min("acq_date"), *map(F.col, CELL)).alias("node"))
     )
-    offers = spread_to_neighbours(burned, PIXEL_GRID).where("NOT is_own")
-    offers = offers.selectExpr(*keys, "burn_date AS source_date", "node AS source")
-    delay = F.datediff("burn_date", "source_date")
-    preference = F.when(delay.between(1, max_spread_days), F.shiftleft(delay.cast("long"), 32) + node_cell("source"))
-    parent = F.min_by("source", preference).alias("parent")
-    parents = burned.join(offers, keys, "left").groupBy(*keys, "node").agg(parent)
+
+    def as_candidate(neighbour: Column) -> Column:
+        delay = F.datediff(node_date("node"), node_date(neighbour))
+        return F.when(delay.between(1, max_spread_days), F.struct(delay.alias("delay"), neighbour.alias("node")))
+
+    surrounded = with_neighbourhood(burned, PIXEL_GRID, {"around": F.collect_list("node")}, ["acq_year"])
+    parents = surrounded.withColumn("parent", F.array_min(F.transform("around", as_candidate))["node"])
     return (
         trace_to_roots(parents)
         .select(

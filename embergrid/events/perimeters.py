@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from embergrid.events import rings
 from embergrid.events.linking import EVENT_NAME, with_event_name
 from embergrid.functions.geo import KM_PER_DEGREE, PIXEL_GRID, cell_centre
-from embergrid.operators.grid import unpack_node
+from embergrid.operators.grid import node_cell, node_date, unpack_node
+from embergrid.operators.joins import lookup_join
 from embergrid.schemas import CELL, INT, STRING, schema_of
 from embergrid.session import shuffle_partitions
 from embergrid.sources.workspace import materialize
@@ -30,17 +31,13 @@ def daily_perimeters(nodes: DataFrame, min_cells: int = LARGE_FIRE_CELLS, sheet_
     the fire's origin and none crossing longitude 180. Most fires fit one sheet; a larger one gets a
     row per sheet, named by its south-west cell, so no fire is too large for a task.
     """
-    sheets = materialize(_cells_by_sheet(nodes, sheet_cells))
-    large = (
-        sheets.select("event", F.size("cells").alias("n_cells"), F.posexplode("dates").alias("index", "acq_date"))
-        .groupBy("event")
-        .agg(F.collect_set("acq_date").alias("dates"), F.expr("sum(if(index = 0, n_cells, 0)) AS n_cells"))
-        .where(F.col("n_cells") >= min_cells)
-        .drop("n_cells")
-    )
+    cells = nodes.groupBy("event", node_cell("node")).agg(F.min("node").alias("first_burn"))
+    large = materialize(cells.groupBy("event").count().where(F.col("count") >= min_cells).select("event"))
+    dates = F.collect_set(node_date("node")).alias("dates")
+    calendars = lookup_join(nodes, large, ["event"], "left_semi").groupBy("event").agg(dates)
     daily = (
-        sheets.drop("dates")
-        .join(large, "event")
+        _cells_by_sheet(lookup_join(cells, large, ["event"], "left_semi"), sheet_cells)
+        .join(calendars, "event")
         .withColumn("acq_date", F.explode("dates"))
         .selectExpr("event", "acq_date", "sheet_y", "sheet_x", "filter(cells, c -> c.burn_date <= acq_date) AS cells")
         .where("size(cells) > 0")
@@ -54,25 +51,18 @@ def daily_perimeters(nodes: DataFrame, min_cells: int = LARGE_FIRE_CELLS, sheet_
     return with_event_name(daily.withColumns(measures).select("*", "outline.*").drop("cells", "outline"))
 
 
-def _cells_by_sheet(nodes: DataFrame, sheet_cells: int) -> DataFrame:
-    """Per event and sheet, its `cells` with the date on which each first burned, and all its fire `dates`."""
+def _cells_by_sheet(cells: DataFrame, sheet_cells: int) -> DataFrame:
+    """Per event and sheet, its `cells`, each with its area and the date on which it first burned."""
 
     def sheet_edge(cell: str, origin: str) -> Column:
         return F.col(cell) - F.pmod(F.col(cell) - F.col(origin) + sheet_cells // 2, F.lit(sheet_cells))
 
     cell_area = (KM_PER_DEGREE / PIXEL_GRID) ** 2 * F.cos(F.radians(cell_centre("cell_y", PIXEL_GRID)))
-    cell = F.struct(*CELL, F.array_min("dates").alias("burn_date"), cell_area.alias("area_km2"))
     return (
-        nodes.select("event", *unpack_node("node", "acq_date", *CELL))
-        .groupBy("event", *CELL)
-        .agg(F.collect_set("acq_date").alias("dates"))
-        .select("*", *unpack_node("event", *EVENT_NAME))
+        cells.select("event", *unpack_node("event", *EVENT_NAME), *unpack_node("first_burn", "burn_date", *CELL))
         .withColumns({"sheet_y": sheet_edge("cell_y", "origin_y"), "sheet_x": sheet_edge("cell_x", "origin_x")})
         .groupBy("event", "sheet_y", "sheet_x")
-        .agg(
-            F.sort_array(F.collect_list(cell)).alias("cells"),
-            F.array_distinct(F.flatten(F.collect_set("dates"))).alias("dates"),
-        )
+        .agg(F.sort_array(F.collect_list(F.struct(*CELL, "burn_date", cell_area.alias("area_km2")))).alias("cells"))
     )
 
 

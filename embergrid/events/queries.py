@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from embergrid.events import linking
+from embergrid.events import behaviour, linking
 from embergrid.events.ignitions import trace_ignitions
 from embergrid.events.perimeters import daily_perimeters
 from embergrid.events.register import EventRegister
@@ -37,3 +37,18 @@ def fire_ignition_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
 def fire_perimeters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily outline of every fire of ten cells or more, as WKT polygons with unburned islands left out."""
     return daily_perimeters(linking.event_nodes(read_fires(spark, data_dir)))
+
+
+def fire_spread_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast and in which direction each fire moves from one day to the next."""
+    return behaviour.spread_rates(linking.event_nodes(read_fires(spark, data_dir)))
+
+
+def concurrent_fire_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most fires that burned at once in each country and year, which is what crews must be sized for."""
+    return behaviour.concurrent_events(read_fires(spark, data_dir))
+
+
+def fire_size_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each year's burned ground divides between the many small fires and the few large ones."""
+    return behaviour.size_classes(linking.event_nodes(read_fires(spark, data_dir)))

@@ -1,7 +1,7 @@
-"""Strict readers for the text fields of raw CSV lines.
+"""Strict checks of the text fields of raw CSV lines.
 
 Spark's casts accept more than the archive format does ('1e3', ' 7', 'NaN', '2021-3-4'), so
-every reader checks the spelling before it casts.
+the spelling is checked as well.
 """
 
 from pyspark.sql import Column
@@ -18,26 +18,26 @@ def split_fields(line: str) -> Column:
     return F.split(line, ",", -1)
 
 
-def is_integer(text: Column) -> Column:
+def is_integer(text: str) -> Column:
     """An optional minus and digits."""
-    return text.rlike(INTEGER_PATTERN)
+    return F.col(text).rlike(INTEGER_PATTERN)
 
 
-def is_plain_decimal(text: Column) -> Column:
+def is_plain_decimal(text: str) -> Column:
     """An integer, optionally followed by a point and digits."""
-    return text.rlike(DECIMAL_PATTERN)
+    return F.col(text).rlike(DECIMAL_PATTERN)
 
 
-def are_plain_decimals(*texts: Column) -> Column:
+def are_plain_decimals(*texts: str) -> Column:
     """Whether every non-null field is a plain decimal, checked with a single match."""
     return F.concat_ws(",", *texts).rlike(DECIMAL_LIST_PATTERN)
 
 
-def read_integer(text: Column) -> Column:
-    """The 32-bit integer that the text spells, or null."""
-    return F.when(is_integer(text), text.try_cast("int"))
+def is_int32(text: str) -> Column:
+    """An integer that fits 32 bits. False for null."""
+    return is_integer(text) & F.col(text).try_cast("int").isNotNull()
 
 
-def read_date(text: Column) -> Column:
-    """The real calendar day that the text spells as yyyy-MM-dd, or null."""
-    return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
+def is_date(text: str) -> Column:
+    """A real calendar day, written as yyyy-MM-dd. False for null."""
+    return F.col(text).rlike(DATE_PATTERN) & F.col(text).try_cast("date").isNotNull()

@@ -12,17 +12,10 @@ KM_PER_DEGREE = EARTH_RADIUS_KM * math.pi / 180
 PIXEL_GRID = 64
 
 
-def wrap_column(cell_x: Column, cells_per_degree: int) -> Column:
-    """Bring a column index back onto the globe; longitude 180 counts as -180."""
-    half_turn = 180 * cells_per_degree
-    return F.pmod(cell_x + half_turn, F.lit(2 * half_turn)) - half_turn
-
-
 def grid_cell(cells_per_degree: int, wrap: bool = False) -> dict[str, Column]:
-    """The `cell_y` and `cell_x` of a row's latitude and longitude."""
-    cell_y = F.expr(f"try_cast(floor({cells_per_degree} * latitude) AS INT)")
-    cell_x = F.expr(f"try_cast(floor({cells_per_degree} * longitude) AS INT)")
-    return {"cell_y": cell_y, "cell_x": wrap_column(cell_x, cells_per_degree) if wrap else cell_x}
+    """The `cell_y` and `cell_x` of a row's position. With `wrap`, longitude 180 counts as -180."""
+    degrees = {"cell_y": "latitude", "cell_x": "if(longitude = 180, -180, longitude)" if wrap else "longitude"}
+    return {axis: F.expr(f"try_cast(floor({cells_per_degree} * {angle}) AS INT)") for axis, angle in degrees.items()}
 
 
 def cell_centre(index: str, cells_per_degree: int) -> Column:
@@ -30,6 +23,11 @@ def cell_centre(index: str, cells_per_degree: int) -> Column:
     return (F.col(index) + 0.5) / cells_per_degree
 
 
+def bearing_degrees(north_km: Column, east_km: Column) -> Column:
+    """The compass direction of a short displacement, from 0 up to 360; null if there is none."""
+    return F.when((north_km != 0) | (east_km != 0), (F.degrees(F.atan2(east_km, north_km)) + 360) % 360)
+
+
 def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
     """The distance between two positions by the haversine formula."""
     north = F.sin(F.radians(lat_b - lat_a) / 2)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embergrid import schemas
-from embergrid.functions.fields import is_integer, is_plain_decimal, read_date, split_fields
+from embergrid.functions.fields import is_date, is_integer, is_plain_decimal, split_fields
 from embergrid.ingest.parsing import parse_lines
 from embergrid.operators.joins import lookup_join
 from embergrid.operators.projection import with_columns_once
@@ -42,9 +42,9 @@ def infer_column_types(files: DataFrame, lines: DataFrame) -> DataFrame:
     value = F.col("value")
     fitting_types = (
         F.when(value == "", None)
-        .when(is_integer(value), _FITS_INTEGER | _FITS_DOUBLE)
-        .when(is_plain_decimal(value), _FITS_DOUBLE)
-        .when(read_date(value).isNotNull(), _FITS_DATE)
+        .when(is_integer("value"), _FITS_INTEGER | _FITS_DOUBLE)
+        .when(is_plain_decimal("value"), _FITS_DOUBLE)
+        .when(is_date("value"), _FITS_DATE)
         .otherwise(0)
     )
     found = (

@@ -1,7 +1,7 @@
 """Load the raw folder into the observation table, setting invalid lines aside."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,10 +85,10 @@ def load_history(spark: SparkSession, table_path: str, quarantine_path: str) ->
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    """The rejected lines of all loads; `n_lines` says how often a text stands in its file."""
-    if not Folder(spark, quarantine_path).exists():
-        return no_rows(spark, QUARANTINE)
-    return spark.read.schema(QUARANTINE).parquet(escape_glob(quarantine_path))
+    """The lines that each load's latest attempt rejected; `n_lines` says how often a text stands in its file."""
+    folder = Folder(spark, quarantine_path)
+    latest = {attempt.split("/")[0]: attempt for attempt in folder.glob("load_id=*/attempt=*")}
+    return _read_attempts(folder, latest.values())
 
 
 def _ledger(table: PartitionedTable) -> PartitionedTable:
@@ -104,11 +104,9 @@ def _load(
     files = materialize(raw_csv.describe_files(text))
     parsed = parse_lines(files, text.select("uri", "line_text"), "uri")
 
-    rejected_path = f"{quarantine_path}/load_id={load_id}"
-    write_parquet(_rejected_lines(parsed), rejected_path, mode="overwrite")
-    n_rejected = _total_lines(read_quarantine(table.spark, rejected_path))
+    n_rejected = _quarantine(_rejected_lines(parsed), quarantine_path, load_id)
     if strict and n_rejected:
-        raise InvalidLines(f"{n_rejected} invalid lines, listed in {rejected_path}; nothing was appended")
+        raise InvalidLines(f"{n_rejected} invalid lines, listed in {quarantine_path}; nothing was appended")
 
     accepted = as_observations(parsed.where("reason IS NULL"), "file_path")
     table.append(accepted.select(*table.schema.names), change_id=load_id)
@@ -127,5 +125,22 @@ def _rejected_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _quarantine(rejected: DataFrame, quarantine_path: str, load_id: str) -> int:
+    """Store the rejected lines as the load's next attempt, and return their number."""
+    folder = Folder(rejected.sparkSession, quarantine_path)
+    attempt = f"load_id={load_id}/attempt={len(folder.glob(f'load_id={load_id}/attempt=*')) + 1:04d}"
+    with folder.staging_area() as area:
+        write_parquet(rejected, folder / f"{area}/lines")
+        folder.move(f"{area}/lines", attempt)
+    return _total_lines(_read_attempts(folder, [attempt]))
+
+
+def _read_attempts(folder: Folder, attempts: Collection[str]) -> DataFrame:
+    if not attempts:
+        return no_rows(folder.spark, QUARANTINE)
+    reader = folder.spark.read.schema(QUARANTINE).option("basePath", folder.path)
+    return reader.parquet(*(escape_glob(folder / attempt) for attempt in attempts)).select(*QUARANTINE.names)
+
+
 def _total_lines(counted: DataFrame) -> int:
     return counted.agg(F.sum("n_lines")).first()[0] or 0

@@ -4,15 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embergrid import schemas
-from embergrid.functions.fields import are_plain_decimals, read_date, read_integer, split_fields
+from embergrid.functions.fields import are_plain_decimals, is_date, is_int32, split_fields
 from embergrid.functions.times import is_real_hhmm
 from embergrid.operators.joins import lookup_join
 from embergrid.operators.projection import with_columns_once
 from embergrid.sources.raw_csv import country_of_path
 
 _DECIMAL_FIELDS = [field.name for field in schemas.RAW_FIELDS if field.dataType == schemas.DOUBLE]
-_INTEGER_FIELDS = [field.name for field in schemas.RAW_FIELDS if field.dataType == schemas.INT]
-_TEXT_FIELDS = [field.name for field in schemas.RAW_FIELDS if field.dataType == schemas.STRING]
 
 
 def parse_lines(files: DataFrame, lines: DataFrame, file_key: str) -> DataFrame:
@@ -32,19 +30,10 @@ def parse_lines(files: DataFrame, lines: DataFrame, file_key: str) -> DataFrame:
         *((F.array_position(header, name) - 1).cast("int").alias(f"{name}_at") for name in schemas.RAW_FIELDS.names),
     )
     split = with_columns_once(lookup_join(lines, layouts, [file_key]), {"fields": split_fields("line_text")})
-    required = {name: read_integer(_field(name)) for name in _INTEGER_FIELDS}
-    parsed = with_columns_once(split, {"acq_date": read_date(_field("acq_date")), **required}).withColumns(
-        {
-            **{name: _field(name).try_cast("double") for name in _DECIMAL_FIELDS},
-            **{name: _field(name) for name in _TEXT_FIELDS},
-            "reason": _first_fault(),
-        }
-    )
-    return parsed.select(*lines.columns, "file_path", "header_line", *schemas.DETECTIONS.names, "reason")
-
-
-def _field(name: str) -> Column:
-    return F.expr(f"nullif(get(fields, {name}_at), '')")
+    texts = {name: F.expr(f"nullif(get(fields, {name}_at), '')") for name in schemas.RAW_FIELDS.names}
+    checked = with_columns_once(with_columns_once(split, texts), {"reason": _first_fault()})
+    typed = (F.col(field.name).try_cast(field.dataType) for field in schemas.DETECTIONS)
+    return checked.select(*lines.columns, "file_path", "header_line", *typed, "reason")
 
 
 def _first_fault() -> Column:
@@ -53,9 +42,9 @@ def _first_fault() -> Column:
         F.when(line == "", "empty")
         .when(line == F.col("header_line"), "header")
         .when(F.size("fields") != F.col("n_fields"), "field_count")
-        .when(~are_plain_decimals(*map(_field, _DECIMAL_FIELDS)), "bad_number")
-        .when(F.isnull("acq_date"), "bad_date")
-        .when(~is_real_hhmm("acq_time"), "bad_time")
-        .when(F.isnull("confidence"), "bad_confidence")
-        .when(F.isnull("type"), "bad_type")
+        .when(~are_plain_decimals(*_DECIMAL_FIELDS), "bad_number")
+        .when(~is_date("acq_date"), "bad_date")
+        .when(~(is_int32("acq_time") & is_real_hhmm("try_cast(acq_time AS INT)")), "bad_time")
+        .when(~is_int32("confidence"), "bad_confidence")
+        .when(~is_int32("type"), "bad_type")
     )

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embergrid.ingest import audit, landing, loading, manifest
-from embergrid.sources.dataset import read_tables
-from embergrid.sources.raw_csv import is_csv_path
+from embergrid.sources.dataset import read_table, read_tables
+from embergrid.sources.raw_csv import is_csv_path, read_uniform_csv, write_uniform_csv
 from embergrid.sources.tables import store
 from embergrid.sources.workspace import new_workspace
 from embergrid.warehouse.observations import observation_table
@@ -52,6 +52,13 @@ def incremental_file_load(spark: SparkSession, data_dir: str, cutoff: datetime =
     return loading.load_history(spark, table_path, quarantine_path)
 
 
+def export_country_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the detections as CSV files by country, and read them back. CSV makes empty text null."""
+    raw_dir = new_workspace(spark, "export")
+    write_uniform_csv(read_table(spark, data_dir, "detections"), raw_dir)
+    return read_uniform_csv(spark, raw_dir)
+
+
 def ingest_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, the downloaded files and lines that the CSV suffix rule takes and those that it skips."""
     return audit.count_files(*_archive(spark, data_dir))

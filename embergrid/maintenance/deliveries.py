@@ -62,18 +62,20 @@ def merge_feed(feed: DataFrame, table_path: str) -> None:
     latest = latest_per_pixel(observations(feed, "message_id", "received_at"))
     offers = materialize(latest.withColumn("received_us", F.unix_micros("received_at")).drop("received_at"))
 
+    def match_stored(messages: DataFrame, how: str) -> DataFrame:
+        stored = table.read(table.partitions_of(messages)).withColumn("pixel", pixel)
+        return lookup_join(stored, messages.select(pixel.alias("pixel")), ["pixel"], how)
+
     # Rows that no message wrote have an arrival of nulls, which sorts before every real one.
-    held = table.read(table.partitions_of(offers)).groupBy(pixel.alias("pixel")).agg(F.max(arrival).alias("held"))
+    held = match_stored(offers, "left_semi").groupBy("pixel").agg(F.max(arrival).alias("held"))
     winners = materialize(
         offers.withColumn("pixel", pixel)
         .join(held, "pixel", "left")
         .where(F.col("held").isNull() | (arrival > F.col("held")))
         .withColumn("action", F.when(F.col("held").isNull(), "inserted").otherwise("updated"))
-        .drop("held")
+        .drop("pixel", "held")
     )
-    stored = table.read(table.partitions_of(winners)).withColumn("pixel", pixel)
-    kept = lookup_join(stored, winners.select("pixel"), ["pixel"], "left_anti")
-    table.rewrite(kept.unionByName(with_all_lineage(winners)).drop("pixel"))
+    table.rewrite(match_stored(winners, "left_anti").drop("pixel").unionByName(with_all_lineage(winners)))
 
 
 def fact_table(spark: SparkSession, path: str) -> PartitionedTable:

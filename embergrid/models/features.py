@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PRIOR_WEIGHT = 1e-9
+_REPORTED_DECIMALS = 6
 
 
 def measured(column: str, low: float, high: float) -> Column:
@@ -24,6 +25,11 @@ def feature_array(features: Sequence[Column]) -> Column:
     return F.array(*(feature.cast("double") for feature in features))
 
 
+def reported(prediction: Column) -> Column:
+    """A prediction without its last digits, which depend on the order in which tasks summed during training."""
+    return F.rint(prediction * 10**_REPORTED_DECIMALS) / 10**_REPORTED_DECIMALS
+
+
 def training_set(examples: DataFrame, labels: Sequence[float], n_features: int) -> DataFrame:
     """Turn (features, label, weight) with array features into estimator input.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from embergrid.functions.geo import grid_cell
 from embergrid.functions.names import HOT_SPOT_LABELS, STATIC_TYPES
-from embergrid.models.features import feature_array, measured, training_set, with_missing_flag
+from embergrid.models.features import feature_array, measured, reported, training_set, with_missing_flag
 from embergrid.operators.joins import lookup_join
 from embergrid.plans.observations import in_cells
 from embergrid.schemas import CELL
@@ -65,7 +65,7 @@ class TypeClassifier:
         return self.regression.transform(examples).select(
             *detections.columns,
             F.col("prediction").cast("int").alias("predicted_type"),
-            F.array_max(beliefs).alias("probability"),
+            reported(F.array_max(beliefs)).alias("probability"),
         )
 
 

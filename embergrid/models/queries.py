@@ -1,4 +1,4 @@
-"""The models, trained on a data folder's years before `HELD_OUT_YEAR` and judged on the rest.
+"""The models, trained on a data folder's years before `HELD_OUT_YEAR` and evaluated on the rest.
 
 Each job saves its model and its evaluation in `output_dir`, by default a new folder in the shared
 folder, and logs the evaluation.

@@ -12,6 +12,8 @@ from embergrid.sources.workspace import materialize
 
 N_REGIMES = 6
 
+_MAX_STARTS = 10
+
 
 def seasonal_profiles(fires: DataFrame, cells_per_degree: int = 1, min_fires: int = 10) -> DataFrame:
     """Per cell with enough fires, its `peak_month` and its `profile`, the shares of the twelve calendar months."""
@@ -29,12 +31,19 @@ def seasonal_profiles(fires: DataFrame, cells_per_degree: int = 1, min_fires: in
     )
 
 
-def assign_regimes(profiles: DataFrame, n_regimes: int = N_REGIMES, seed: int = 0) -> DataFrame:
-    """Add `regime`, found by k-means on the profiles. Every cell weighs the same, however much it burns."""
+def assign_regimes(profiles: DataFrame, n_regimes: int = N_REGIMES) -> DataFrame:
+    """Add `regime`, found by k-means on the profiles. Every cell weighs the same, however much it burns.
+
+    An unlucky start can leave a regime without cells; the search then starts again from another seed.
+    """
     points = materialize(profiles.sortWithinPartitions(*CELL)).withColumn("features", array_to_vector("profile"))
-    if len(points.select("profile").distinct().take(2)) < 2:
-        return profiles.withColumn("regime", F.lit(0))
-    model = KMeans(k=n_regimes, seed=seed, maxIter=100, tol=1e-3, predictionCol="regime").fit(points)
+    k = len(points.select("profile").distinct().take(n_regimes))
+    if k < 2:
+        return points.drop("features").withColumn("regime", F.lit(0))
+    for seed in range(_MAX_STARTS):
+        model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="regime").fit(points)
+        if sum(size > 0 for size in model.summary.clusterSizes) == k:
+            break
     return model.transform(points).drop("features")
 
 

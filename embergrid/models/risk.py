@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from embergrid.models.features import feature_array, training_set
+from embergrid.models.features import feature_array, reported, training_set
 from embergrid.operators.quantiles import ranked_values
 from embergrid.plans.observations import in_cells
 from embergrid.schemas import CELL
@@ -95,7 +95,7 @@ class RiskModel:
     def score(self, examples: DataFrame) -> DataFrame:
         """Add `risk`, the probability of a fire, to cell-months."""
         scored = self.regression.transform(examples.withColumn("features", array_to_vector(_features())))
-        return scored.select(*examples.columns, vector_to_array("probability")[1].alias("risk"))
+        return scored.select(*examples.columns, reported(vector_to_array("probability")[1]).alias("risk"))
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@
 A node is a pixel-grid cell on a date, packed into one integer that sorts by date, row and column.
 """
 
+from collections.abc import Sequence
 from functools import partial
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from embergrid.functions.geo import PIXEL_GRID, wrap_column
+from embergrid.functions.geo import PIXEL_GRID
 from embergrid.operators import union_find
 from embergrid.operators.graphs import connected_components
 from embergrid.operators.joins import lookup_join
@@ -43,7 +44,7 @@ def unpack_node(node: str, date: str, cell_y: str, cell_x: str) -> list[Column]:
     ]
 
 
-def node_date(node: str) -> Column:
+def node_date(node: Column | str) -> Column:
     """A node's date."""
     return F.date_from_unix_date(F.shiftright(node, _CELL_BITS).cast("int"))
 
@@ -53,18 +54,25 @@ def node_cell(node: str) -> Column:
     return F.col(node).bitwiseAND((1 << _CELL_BITS) - 1)
 
 
-def spread_to_neighbours(cells: DataFrame, cells_per_degree: int) -> DataFrame:
-    """Repeat each row at its own cell (`is_own`) and the eight around it, wrapping in longitude.
+def with_neighbourhood(
+    cells: DataFrame, cells_per_degree: int, aggregates: dict[str, Column], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Add aggregates over each cell and the eight around it, wrapping in longitude, separately for each of `keys`.
 
-    Grouping the result by cell aggregates over neighbourhoods in one shuffle, without a join.
+    Takes one row per cell. A cell is copied to the grid rows above and below it, and a frame of three
+    columns slides along each grid row, whose width bounds the window: one shuffle and no join.
     """
-    steps = ", ".join(f"named_struct('_dy', {dy}, '_dx', {dx})" for dy, dx in product((-1, 0, 1), repeat=2))
-    moved = {
-        "cell_y": F.col("cell_y") + F.col("_dy"),
-        "cell_x": wrap_column(F.col("cell_x") + F.col("_dx"), cells_per_degree),
-        "is_own": F.expr("_dy = 0 AND _dx = 0"),
-    }
-    return cells.selectExpr("*", f"inline(array({steps}))").withColumns(moved).drop("_dy", "_dx")
+    west_edge, turn = -180 * cells_per_degree, 360 * cells_per_degree
+    columns = f"""CASE cell_x WHEN {west_edge} THEN array(cell_x, cell_x + {turn})
+        WHEN {west_edge + turn - 1} THEN array(cell_x, cell_x - {turn}) ELSE array(cell_x) END"""
+    block = Window.partitionBy("_row", *keys).orderBy("_column").rangeBetween(-1, 1)
+    return (
+        cells.withColumn("_row", F.expr("explode(array(cell_y - 1, cell_y, cell_y + 1))"))
+        .withColumn("_column", F.explode(F.expr(columns)))
+        .withColumns({name: aggregate.over(block) for name, aggregate in aggregates.items()})
+        .where("_row = cell_y AND _column = cell_x")
+        .drop("_row", "_column")
+    )
 
 
 def label_regions(nodes: DataFrame, max_gap_days: int, known_region: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from embergrid.session import shuffle_partitions
 
@@ -14,18 +15,25 @@ ROWS_PER_TASK = 200_000
 
 _PROBE_FRACTION = 0.01
 _MAX_HOT_KEYS = 1000
-_FIXED_WIDTH_TYPES = {"boolean", "int", "bigint", "double", "date", "timestamp"}
+_WORD = 8
 
 
 def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Measure whether rows are small enough to send to every executor. Reads them once."""
-    widths = [
-        f"coalesce(octet_length(CAST(`{name}` AS STRING)), 0)"
-        for name, kind in rows.dtypes
-        if kind not in _FIXED_WIDTH_TYPES
-    ]
-    row_bytes = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *widths])
-    return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= max_bytes
+    row_bytes = sum((_width(F.col(field.name), field.dataType) for field in rows.schema), _WORD)
+    return (rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= max_bytes
+
+
+def _width(value: Column, kind: DataType) -> Column | int:
+    """The bytes that a value takes in memory: one word, and the content of whatever varies in length."""
+    if isinstance(kind, StructType):
+        return sum((_width(value[field.name], field.dataType) for field in kind), _WORD)
+    if isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0).cast("long"), lambda total, item: total + _width(item, kind.elementType))
+        return F.zeroifnull(content) + _WORD
+    if isinstance(kind, StringType | BinaryType | MapType):
+        return F.zeroifnull(F.octet_length(value.cast("string"))) + _WORD
+    return _WORD
 
 
 @dataclass(frozen=True)

@@ -55,17 +55,34 @@ def rule_violations(detections: DataFrame) -> DataFrame:
 
 
 def column_profile(detections: DataFrame) -> DataFrame:
-    """Nulls, exact distinct count, range, mean and spread of every numeric column, per year."""
-    keys = ["acq_year", "column_name"]
-    values = detections.select(
-        F.year("acq_date").cast("long").alias("acq_year"), *(F.col(name).cast("double") for name in NUMERIC_COLUMNS)
-    ).unpivot("acq_year", NUMERIC_COLUMNS, "column_name", "value")
-    return values.groupBy(*keys).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.isnull("value")).alias("n_null"),
-        F.count_distinct("value").alias("n_distinct"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        snap_to_zero(F.avg("value")).alias("mean_value"),
-        snap_to_zero(F.stddev_samp("value")).alias("stddev_value"),
+    """Nulls, exact distinct count, range, mean and spread of every numeric column, per year.
+
+    Only the distinct counts need the values themselves to be shuffled, so they are a pass of their own.
+    """
+    year = F.year("acq_date").cast("long").alias("acq_year")
+    values = [F.col(name).cast("double") for name in NUMERIC_COLUMNS]
+    distinct = (
+        detections.select(year, F.posexplode(F.array(*values)))
+        .distinct()
+        .groupBy(F.col("acq_year").alias("year"), F.get(F.lit(NUMERIC_COLUMNS), F.col("pos")).alias("name"))
+        .agg(F.count("col").alias("n_distinct"))
+    )
+    statistics = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count_if(value.isNull()).alias("n_null"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            snap_to_zero(F.avg(value)).alias("mean_value"),
+            snap_to_zero(F.stddev_samp(value)).alias("stddev_value"),
+        )
+        for name, value in zip(NUMERIC_COLUMNS, values, strict=True)
+    ]
+    counts, moments = ("n_rows", "n_null", "n_distinct"), ("min_value", "max_value", "mean_value", "stddev_value")
+    return (
+        detections.groupBy(year)
+        .agg(F.count("*").alias("n_rows"), F.array(*statistics).alias("columns"))
+        .select("acq_year", "n_rows", F.inline("columns"))
+        .join(distinct, F.expr("acq_year <=> year AND column_name = name"))
+        .select("acq_year", "column_name", *counts, *moments)
     )

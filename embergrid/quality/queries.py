@@ -38,6 +38,11 @@ def satellite_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeliness.coverage_gaps(read_valid_detections(spark, data_dir))
 
 
+def outage_adjusted_fires(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly fire counts corrected for the days on which a satellite was silent, so that outages fake no trend."""
+    return timeliness.adjust_for_outages(read_valid_detections(spark, data_dir))
+
+
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country and delivery week, how late the feed's messages arrive and how recent the newest is."""
     return timeliness.freshness(each_message_once(valid_detections(read_table(spark, data_dir, "detection_feed"))))

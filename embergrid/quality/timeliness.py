@@ -1,9 +1,9 @@
 """When data is missing or late: satellite outages and delivery delays."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from embergrid.functions.names import AQUA, TERRA
+from embergrid.functions.names import AQUA, TERRA, VEGETATION_FIRE
 from embergrid.functions.times import SECONDS_PER_DAY, utc_date
 from embergrid.operators.ordered import consecutive_days, fill_missing_days
 from embergrid.operators.quantiles import exact_percentile, ranked_values
@@ -34,6 +34,40 @@ def coverage_gaps(valid: DataFrame) -> DataFrame:
     )
 
 
+def adjust_for_outages(valid: DataFrame) -> DataFrame:
+    """Per country and year, the fires that were seen and those that a silent satellite probably missed.
+
+    On a day when only one satellite reports anywhere, each of its fires stands for as many of the
+    other's as it does in that country over all days when both report.
+    """
+    is_fire = F.col("type") == VEGETATION_FIRE
+    by_terra, by_aqua = (F.col("satellite") == name for name in (TERRA, AQUA))
+    day, country = Window.partitionBy("acq_date"), Window.partitionBy("country")
+    terra_up, aqua_up = F.col("terra_up"), F.col("aqua_up")
+
+    def missed(seen: str, unseen: str, other_is_up: Column) -> Column:
+        usual_seen, usual_unseen = (F.sum(F.when(terra_up & aqua_up, F.col(n))).over(country) for n in (seen, unseen))
+        return F.zeroifnull(F.when(~other_is_up, F.col(seen) * F.try_divide(usual_unseen, usual_seen)))
+
+    return (
+        valid.groupBy("country", "acq_year", "acq_date")
+        .agg(
+            F.count_if(is_fire).alias("n_fires"),
+            F.count_if(is_fire & by_terra).alias("terra_fires"),
+            F.count_if(is_fire & by_aqua).alias("aqua_fires"),
+            (F.count_if(by_terra) > 0).alias("terra_up"),
+            (F.count_if(by_aqua) > 0).alias("aqua_up"),
+        )
+        .withColumns({"terra_up": F.max(terra_up).over(day), "aqua_up": F.max(aqua_up).over(day)})
+        .withColumn("by_aqua", missed("terra_fires", "aqua_fires", aqua_up))
+        .withColumn("by_terra", missed("aqua_fires", "terra_fires", terra_up))
+        .groupBy("country", "acq_year")
+        .agg(F.sum("n_fires").alias("n_fires"), F.expr("sum(by_aqua + by_terra) AS missed_fires"))
+        .where("n_fires > 0")
+        .withColumn("adjusted_fires", F.col("n_fires") + F.col("missed_fires"))
+    )
+
+
 def freshness(messages: DataFrame, late_after_s: int = SECONDS_PER_DAY) -> DataFrame:
     """Per country and delivery week, how long messages took to arrive and the newest acquisition so far."""
     keys = ["country", "week_start"]

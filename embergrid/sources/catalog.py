@@ -13,7 +13,7 @@ from embergrid.sources.folders import Folder, escape_glob
 from embergrid.sources.tables import PartitionedTable, require_schema, write_parquet
 from embergrid.sources.workspace import new_workspace
 
-_SLOTS = ("blue", "green")
+_FINISHED = "_FINISHED"
 
 # Partitions that the catalog tracks ignore the file name filter, and stay behind when a table's location changes.
 _PARTITIONS_FROM_FOLDERS = {"spark.sql.hive.manageFilesourcePartitions": "false"}
@@ -72,51 +72,55 @@ def is_registered(spark: SparkSession, database: str, name: str) -> bool:
 def rebuild_table(rows: DataFrame, database: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a named table in full with rows of the same schema, and return it, read back.
 
-    The table alternates between two folders. The idle one is written and the catalog then switches
-    to it in one step, so the previous table stays readable throughout, and after a stop.
+    Every rebuild writes a new numbered folder and the catalog then switches to it in one step, so the
+    previous table stays readable throughout, and after a stop. Earlier folders are left in place.
     """
     spark = rows.sparkSession
     full_name, home = qualified_name(database, name), _home(spark, database, name)
     exists = is_registered(spark, database, name)
     if exists:
         require_schema(rows, spark.table(full_name).schema, full_name)
-    live = _described(spark, f"TABLE EXTENDED {full_name}", "Location") if exists else _newest_slot(home)
-    location = home / next(slot for slot in _SLOTS if not live.endswith(slot))
-    write_parquet(rows, location, partition_by, mode="overwrite")
+    last_build = max((int(folder.removeprefix("build-")) for folder in home.glob("build-*")), default=0)
+    build = f"build-{last_build + 1:06d}"
+    write_parquet(rows, home / build, partition_by)
+    home.write_text(f"{build}/{_FINISHED}")
     if exists:
-        spark.sql(f"ALTER TABLE {full_name} SET LOCATION {sql_text(location)}")
+        spark.sql(f"ALTER TABLE {full_name} SET LOCATION {sql_text(home / build)}")
         spark.catalog.refreshTable(full_name)
     else:
-        _create_table(spark, full_name, rows.schema, partition_by, location)
+        _create_table(spark, full_name, rows.schema, partition_by, home / build)
     return spark.table(full_name).select(*rows.columns)
 
 
+def rebuilt_location(spark: SparkSession, database: str, name: str) -> str:
+    """The current folder of a table that `rebuild_table` made, also in a later session without a metastore."""
+    if is_registered(spark, database, name):
+        return _location(spark, f"TABLE EXTENDED {qualified_name(database, name)}")
+    home = _home(spark, database, name)
+    finished = home.glob(f"build-*/{_FINISHED}")
+    if not finished:
+        raise FileNotFoundError(f"{database}.{name} has not been built")
+    return home / finished[-1].split("/")[0]
+
+
 def read_rebuilt(spark: SparkSession, database: str, name: str) -> DataFrame:
-    """Read a table that `rebuild_table` made, also in a later session whose catalog has no metastore."""
-    if not is_registered(spark, database, name):
-        home = _home(spark, database, name)
-        if slot := _newest_slot(home):
-            return spark.read.parquet(escape_glob(home / slot))
-    return spark.table(qualified_name(database, name))
+    """Read a table that `rebuild_table` made, by its name if the catalog knows it."""
+    if is_registered(spark, database, name):
+        return spark.table(qualified_name(database, name))
+    return spark.read.parquet(escape_glob(rebuilt_location(spark, database, name)))
 
 
 def _home(spark: SparkSession, database: str, name: str) -> Folder:
     create_database(spark, database)
-    return Folder(spark, _described(spark, f"DATABASE {_quoted(database)}", "Location") + "/" + name)
+    return Folder(spark, _location(spark, f"DATABASE {_quoted(database)}") + "/" + name)
 
 
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
-def _described(spark: SparkSession, subject: str, attribute: str) -> str:
-    return {row[0]: row[1] for row in spark.sql(f"DESCRIBE {subject}").collect()}[attribute].rstrip("/")
-
-
-def _newest_slot(home: Folder) -> str:
-    """The folder of the last finished rebuild, for catalogs that forget their tables between sessions."""
-    finished = [slot for slot in _SLOTS if home.exists(f"{slot}/_SUCCESS")]
-    return max(finished, key=lambda slot: home.modified_at(f"{slot}/_SUCCESS"), default="")
+def _location(spark: SparkSession, subject: str) -> str:
+    return {row[0]: row[1] for row in spark.sql(f"DESCRIBE {subject}").collect()}["Location"].rstrip("/")
 
 
 def _create_table(

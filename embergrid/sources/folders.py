@@ -53,10 +53,6 @@ class Folder:
         """The length in bytes of each file that matches a pattern, by relative name."""
         return {name: status.getLen() for name, status in self._matches(pattern).items()}
 
-    def modified_at(self, name: str) -> int:
-        """When an entry last changed, in milliseconds since the epoch."""
-        return self._fs.getFileStatus(self._at(name)).getModificationTime()
-
     def move(self, source: str, target: str) -> None:
         """Give an entry a new name that nothing has yet."""
         destination = self._at(target)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from embergrid import schemas
 from embergrid.session import session_settings
 from embergrid.sources.folders import Folder, escape_glob
+from embergrid.sources.tables import balance_files
 
 CSV_SUFFIX = "csv"
 
@@ -61,8 +62,15 @@ def describe_files(text_lines: DataFrame) -> DataFrame:
     )
 
 
+def write_uniform_csv(detections: DataFrame, raw_dir: str) -> None:
+    """Write detections to a new raw folder, one subfolder per country, for tools that take only CSV."""
+    rows = balance_files(detections.select(*schemas.DETECTIONS.names), ["country"])
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.write.partitionBy("country").csv(raw_dir, header=True, **untrimmed)
+
+
 def read_uniform_csv(spark: SparkSession, raw_dir: str, infer_types: bool = False) -> DataFrame:
-    """Read a raw folder that is known to be well-formed with Spark's CSV reader, for ad-hoc use.
+    """Read a raw folder that is known to be well-formed with Spark's CSV reader.
 
     The country comes from the folder name. A differing header or a malformed line fails the read.
     """

@@ -59,14 +59,16 @@ def write_parquet(
     rows: DataFrame,
     path: str,
     partition_by: Sequence[str] = (),
-    mode: str = "errorifexists",
     timestamps: str = MILLISECONDS,
-    overwrite_scope: str = "static",
+    replace_partitions: bool = False,
 ) -> None:
-    """Write rows as zstd Parquet version 2 with UTC timestamps, in the tasks that hold them."""
+    """Write rows as zstd Parquet version 2 with UTC timestamps, in the tasks that hold them.
+
+    The folder must be new, unless `replace_partitions` lets Spark swap the partitions that the rows belong to.
+    """
+    writer = rows.write.options(partitionOverwriteMode="dynamic", **PARQUET_OPTIONS).partitionBy(*partition_by)
     with session_settings(rows.sparkSession, {"spark.sql.parquet.outputTimestampType": timestamps}):
-        writer = rows.write.options(partitionOverwriteMode=overwrite_scope, **PARQUET_OPTIONS)
-        writer.mode(mode).partitionBy(*partition_by).parquet(path)
+        writer.mode("overwrite" if replace_partitions and partition_by else "errorifexists").parquet(path)
 
 
 def balance_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -159,6 +161,8 @@ class PartitionedTable:
 
     def has_applied(self, change_id: str) -> bool:
         """Whether the named change is committed."""
+        if not re.fullmatch(r"\w[\w.-]*", change_id):
+            raise ValueError(f"a change id is made of letters, digits, '_', '.' and '-', not {change_id!r}")
         change = self._pending()
         return self.folder.exists(f"{_APPLIED}/{change_id}") or (change is not None and change.change_id == change_id)
 
@@ -169,21 +173,13 @@ class PartitionedTable:
         """
         self._apply(balance_files(self._conform(rows), self.partition_by), change_id, replaces=False)
 
-    def rewrite(
-        self,
-        rows: DataFrame,
-        partitions: Collection[Partition] = (),
-        change_id: str | None = None,
-        keep_layout: bool = False,
-    ) -> None:
-        """Replace the partitions that the rows belong to; the rows may be derived from the table.
-
-        Those of `partitions` that get no row end up empty. With `keep_layout`, every task of `rows`
-        writes one file per partition that it holds.
+    def rewrite(self, rows: DataFrame, change_id: str | None = None, keep_layout: bool = False) -> None:
+        """Replace the partitions that the rows belong to, all or none; the rows may be derived from the table.
+
+        With `keep_layout`, every task of `rows` writes one file per partition that it holds.
         """
         rows = self._conform(rows)
-        laid_out = rows if keep_layout else balance_files(rows, self.partition_by)
-        self._apply(laid_out, change_id, replaces=True, emptied=partitions)
+        self._apply(rows if keep_layout else balance_files(rows, self.partition_by), change_id, replaces=True)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace partitions with rows from elsewhere. Repeating the call repairs a stopped one."""
@@ -206,27 +202,25 @@ class PartitionedTable:
             )
         )
 
-    def _apply(
-        self, rows: DataFrame, change_id: str | None, replaces: bool, emptied: Collection[Partition] = ()
-    ) -> None:
-        if change_id is not None and not re.fullmatch(r"\w[\w.-]*", change_id):
-            raise ValueError(f"a change id is made of letters, digits, '_', '.' and '-', not {change_id!r}")
+    def _apply(self, rows: DataFrame, change_id: str | None, replaces: bool) -> None:
         self.recover()
         if change_id is not None and self.has_applied(change_id):
             return
         with self.folder.staging_area() as area:
             change = _Change(change_id or uuid.uuid4().hex, f"{area}/rows/", replaces)
-            write_parquet(rows, self.folder / change.staged, self.partition_by, timestamps=self.timestamps)
-            for partition in set(emptied) & set(self._partitions_under("")):
-                self.folder.make(change.staged + self._folder_of(partition))
+            write_parquet(rows, self.folder / change.staged, self.partition_by, self.timestamps)
             self.folder.write_text(_PENDING, json.dumps(asdict(change)))
             self._publish(change)
 
     def _publish(self, change: _Change) -> None:
-        """Bring staged files to their partitions. Every step can be repeated after a stop."""
+        """Bring staged files to their partitions. Every step can be repeated after a stop.
+
+        Existing partitions are overwritten by a copy, so the staged files stay whole until that has succeeded.
+        """
         self._move_new_entries(change.staged, with_files=not change.replaces)
-        if change.replaces:
-            self._replace_with_staged(change.staged)
+        if change.replaces and self._partitions_under(change.staged):
+            with session_settings(self.spark, _FILE_PER_TASK):
+                self._overwrite(self._scan(change.staged))
         self.folder.move(_PENDING, f"{_APPLIED}/{change.change_id}")
 
     def _move_new_entries(self, staged: str, with_files: bool) -> None:
@@ -238,21 +232,8 @@ class PartitionedTable:
                 if not self.folder.exists(target):
                     self.folder.move(entry, target)
 
-    def _replace_with_staged(self, staged: str) -> None:
-        """Overwrite existing partitions from the staged files, which stay whole until this succeeds."""
-        remaining = self._partitions_under(staged)
-        files = self.folder.glob(f"{staged}{self._partition_glob}/*.parquet")
-        filled = {self._partition_at(name.removeprefix(staged)) for name in files}
-        if filled:
-            with session_settings(self.spark, _FILE_PER_TASK):
-                self._overwrite(self._scan(staged))
-        for partition in set(remaining) - filled:
-            nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
-            target = self.folder / self._folder_of(partition)
-            write_parquet(nothing, target, mode="overwrite", timestamps=self.timestamps)
-
     def _overwrite(self, rows: DataFrame) -> None:
-        write_parquet(rows, self.path, self.partition_by, "overwrite", self.timestamps, overwrite_scope="dynamic")
+        write_parquet(rows, self.path, self.partition_by, self.timestamps, replace_partitions=True)
 
     def _pending(self) -> _Change | None:
         return _Change(**json.loads(self.folder.read_text(_PENDING))) if self.folder.exists(_PENDING) else None

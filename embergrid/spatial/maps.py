@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.functions.numbers import wide_integer
-from embergrid.operators.grid import spread_to_neighbours
+from embergrid.operators.grid import with_neighbourhood
 from embergrid.operators.projection import with_columns_once
 from embergrid.plans.observations import in_cells
 from embergrid.schemas import CELL
@@ -55,12 +55,9 @@ def getis_ord(fires: DataFrame, cells_per_degree: int = 2) -> DataFrame:
     excess = F.col("block_fires") - size * F.col("mean")
     z_score = F.try_divide(excess, F.col("deviation") * F.sqrt((world * size - size * size) / (world - 1)))
     return (
-        spread_to_neighbours(counts, cells_per_degree)
-        .groupBy("acq_year", *CELL)
-        .agg(F.expr("sum(if(is_own, count, 0)) AS n_fires"), F.sum("count").alias("block_fires"))
-        .where("n_fires > 0")
+        with_neighbourhood(counts, cells_per_degree, {"block_fires": F.sum("count")}, ["acq_year"])
         .join(years, "acq_year")
-        .select("acq_year", *CELL, "n_fires", "block_fires", z_score.alias("z_score"))
+        .select("acq_year", *CELL, F.col("count").alias("n_fires"), "block_fires", z_score.alias("z_score"))
     )
 
 

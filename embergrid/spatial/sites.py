@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from embergrid.functions.geo import PIXEL_GRID
 from embergrid.functions.names import STATIC_TYPES
-from embergrid.operators.grid import label_regions, pack_node, spread_to_neighbours, unpack_node
+from embergrid.operators.grid import label_regions, pack_node, unpack_node, with_neighbourhood
 from embergrid.plans.observations import in_cells
 from embergrid.schemas import CELL
 from embergrid.sources.workspace import materialize
@@ -29,17 +29,15 @@ def cluster_sites(valid: DataFrame, min_detections: int = 5) -> DataFrame:
     )
     any_day = F.date_from_unix_date(F.lit(0))
     cores = (
-        spread_to_neighbours(cells.select(*CELL, "n"), PIXEL_GRID)
-        .groupBy(*CELL)
-        .agg((F.bool_or("is_own") & (F.sum("n") >= min_detections)).alias("is_core"))
-        .where("is_core")
-        .select(pack_node(any_day, *map(F.col, CELL)).alias("node"))
+        with_neighbourhood(cells, PIXEL_GRID, {"n_around": F.sum("n")})
+        .where(F.col("n_around") >= min_detections)
+        .select(*CELL, pack_node(any_day, *map(F.col, CELL)).alias("node"))
     )
-    core_sites = label_regions(cores, max_gap_days=0).select(*unpack_node("node", "day", *CELL), "region")
-    memberships = spread_to_neighbours(core_sites, PIXEL_GRID).groupBy(*CELL).agg(F.min("region").alias("site"))
+    labelled = cells.join(label_regions(cores, max_gap_days=0), list(CELL), "left")
     by_frequency = [F.struct(-F.sum(f"n_type_{code}"), F.lit(code).alias("code")) for code in STATIC_TYPES]
     sites = (
-        cells.join(memberships, list(CELL))
+        with_neighbourhood(labelled, PIXEL_GRID, {"site": F.min("region")})
+        .where("site IS NOT NULL")
         .groupBy("site")
         .agg(
             F.count("*").alias("n_cells"),

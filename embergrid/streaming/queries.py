@@ -46,14 +46,14 @@ def stream_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing alerts for regions and sliding 24-hour windows in which vegetation fires surge."""
     feed, root = _feed_and_root(spark, data_dir)
     surges.raise_alerts(feed, root).catch_up()
-    return surges.alert_table(spark, root).read().where("NOT withdrawn").drop("withdrawn", *MONTH)
+    return surges.standing_alerts(surges.alert_table(spark, root).read())
 
 
 def stream_fire_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The burning episodes of each quarter-degree cell, each ended by two quiet days."""
     feed, root = _feed_and_root(spark, data_dir)
     sessions.track_sessions(feed, root).catch_up()
-    return sessions.session_table(spark, root).read().drop(*MONTH)
+    return sessions.current_sessions(sessions.session_table(spark, root).read())
 
 
 def stream_satellite_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,18 +7,25 @@ from pyspark.sql import functions as F
 
 from embergrid.functions.times import SECONDS_PER_HOUR, utc_date, year_and_month
 from embergrid.plans.observations import each_message_once, fires, in_cells
-from embergrid.schemas import CELL, DOUBLE, INT, LONG, MONTH, TIMESTAMP, schema_of
+from embergrid.schemas import BOOLEAN, CELL, DOUBLE, INT, LONG, MONTH, TIMESTAMP, schema_of
 from embergrid.sources.tables import PartitionedTable
 from embergrid.streaming.job import StreamJob
 
-SESSIONS = schema_of(
-    cell_y=INT, cell_x=INT, first_acq=TIMESTAMP, last_acq=TIMESTAMP, n_fires=LONG, peak_frp=DOUBLE, year=INT, month=INT
-)
+SESSION = schema_of(cell_y=INT, cell_x=INT, first_acq=TIMESTAMP, last_acq=TIMESTAMP, n_fires=LONG, peak_frp=DOUBLE)
 
 
 def session_table(spark: SparkSession, root: str) -> PartitionedTable:
-    """One row per session, open ones included, in the month of its last fire."""
-    return PartitionedTable(spark, f"{root}/sessions", SESSIONS, MONTH)
+    """The sessions, open ones included, in the month of their last fire.
+
+    A session that has just grown or been joined leaves its old span behind as a `superseded` row.
+    """
+    schema = schema_of(SESSION, superseded=BOOLEAN, year=INT, month=INT)
+    return PartitionedTable(spark, f"{root}/sessions", schema, MONTH)
+
+
+def current_sessions(stored: DataFrame) -> DataFrame:
+    """One row per session, from rows of the session table."""
+    return stored.where("NOT superseded").select(*SESSION.names)
 
 
 def track_sessions(feed: DataFrame, root: str, cells_per_degree: int = 4, gap_hours: int = 48) -> StreamJob:
@@ -44,8 +51,11 @@ def track_sessions(feed: DataFrame, root: str, cells_per_degree: int = 4, gap_ho
 
         # Fires within one gap-long period share a session, so even the busiest cell brings few rows.
         periods = arrived.withColumns({"n_fires": F.lit(1), "run": F.floor(F.unix_seconds("first_acq") / gap_s)})
-        merged = _join_spans(table.read(months).drop(*MONTH).unionByName(_summarise_runs(periods)), gap_s)
-        table.rewrite(merged.withColumns(year_and_month(utc_date("last_acq"))), months, batch_id)
+        known = current_sessions(table.read(months))
+        merged = _join_spans(known.unionByName(_summarise_runs(periods)), gap_s)
+        outgrown = known.join(merged, [*CELL, "first_acq", "last_acq"], "left_anti")
+        rows = merged.withColumn("superseded", F.lit(False)).unionByName(outgrown.withColumn("superseded", F.lit(True)))
+        table.rewrite(rows.withColumns(year_and_month(utc_date("last_acq"))), batch_id)
 
     return StreamJob(stream, root, update)
 

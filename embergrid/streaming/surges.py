@@ -32,12 +32,17 @@ def alert_table(spark: SparkSession, root: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{root}/alerts", ALERTS, MONTH)
 
 
+def standing_alerts(stored: DataFrame) -> DataFrame:
+    """The alerts that are not withdrawn, from rows of the alert table."""
+    return stored.where("NOT withdrawn").drop("withdrawn", *MONTH)
+
+
 def raise_alerts(
     feed: DataFrame, root: str, cells_per_degree: int = 1, min_fires: int = 5, factor: int = 3
 ) -> StreamJob:
     """Alert on each sliding 24-hour window with `min_fires` and `factor` times the fires of the 24 hours before.
 
-    Fires are counted per cell and six-hour slot in a table. Every batch adds to its slots and judges
+    Fires are counted per cell and six-hour slot in a table. Every batch adds to its slots and assesses
     again just the windows that those slots belong to or precede.
     """
     slot = F.floor(F.unix_seconds("acq_timestamp") / SLOT_S).alias("slot")
@@ -54,8 +59,8 @@ def raise_alerts(
         reach = 2 * SLOTS_PER_WINDOW - 1
         ends = counted.select(F.explode(F.array(F.col("slot") - reach, F.col("slot") + reach)).alias("slot"))
         months = slots.partitions_of(_with_start(ends, "slot"))
-        judged = _windows_around(counted, slots.read(months)).withColumn("withdrawn", ~surges)
-        alerts.rewrite(_revise(alerts.read(months), judged.select(*ALERTS.names)))
+        assessed = _windows_around(counted, slots.read(months)).withColumn("withdrawn", ~surges)
+        alerts.rewrite(_revise(alerts.read(months), assessed.select(*ALERTS.names)))
 
     return StreamJob(stream, root, update)
 
@@ -92,8 +97,9 @@ def _windows_around(changed: DataFrame, slots: DataFrame) -> DataFrame:
     return _with_start(windows.where("changed").fillna({"n_fires": 0, "n_previous": 0}), "first")
 
 
-def _revise(stored: DataFrame, judged: DataFrame) -> DataFrame:
-    """Let new judgements replace stored alerts. A quiet window is kept only if it once raised one."""
+def _revise(stored: DataFrame, assessed: DataFrame) -> DataFrame:
+    """Let new assessments replace stored alerts. A quiet window is kept only if it once raised one."""
     keys = [*CELL, "window_start"]
-    withdrawals = judged.where("withdrawn").join(stored, keys, "left_semi")
-    return stored.join(judged, keys, "left_anti").unionByName(judged.where("NOT withdrawn")).unionByName(withdrawals)
+    withdrawals = assessed.where("withdrawn").join(stored, keys, "left_semi")
+    unaffected = stored.join(assessed, keys, "left_anti")
+    return unaffected.unionByName(assessed.where("NOT withdrawn")).unionByName(withdrawals)

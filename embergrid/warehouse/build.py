@@ -72,4 +72,5 @@ def build_warehouse(
 
 def read_facts(spark: SparkSession, database: str, years: Collection[int] | None) -> DataFrame:
     """Read the named years of the stored fact table. A read that names no year is refused."""
-    return facts_in_years(read_rebuilt(spark, database, FACT_TABLE), years)
+    chosen = facts_in_years(read_rebuilt(spark, database, FACT_TABLE), years)
+    return chosen.withColumn("acq_year", chosen["acq_year"].cast("long"))

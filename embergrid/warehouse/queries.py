@@ -25,17 +25,18 @@ from embergrid.warehouse.observations import (
 )
 
 
-def _observed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return observations(read_table(spark, data_dir, "detections"))
-
-
 def _database_with_observations(spark: SparkSession, data_dir: str) -> str:
-    table = append_observations(_observed(spark, data_dir), new_workspace(spark, "observations"))
+    table = append_observations(clean_observations(spark, data_dir), new_workspace(spark, "observations"))
     database = new_database(spark, "source")
     register_external(table, database, EXTERNAL_TABLE)
     return database
 
 
+def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid detections as observations, with UTC timestamp, year and month, without storing them."""
+    return observations(read_table(spark, data_dir, "detections"))
+
+
 def register_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expose stored observations as an external table, and show what it holds per month and country."""
     external = spark.table(qualified_name(_database_with_observations(spark, data_dir), EXTERNAL_TABLE))
@@ -69,13 +70,13 @@ def wide_country_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts against the six-column country dimension, so that population and density are on every detection."""
     lookup = read_table(spark, data_dir, "population_lookup")
     dimension = build.build_dimension(lookup, new_database(spark, "warehouse"), wide=True)
-    fact = attach_dimension(stage(_observed(spark, data_dir)), dimension)
+    fact = attach_dimension(stage(clean_observations(spark, data_dir)), dimension)
     return fact.select("acq_timestamp", "country", "observation_type", "area_km2", *dimension.columns).drop("location")
 
 
 def brightness_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged observation's brightness in kelvin, Celsius and Fahrenheit."""
-    return stage(_observed(spark, data_dir)).select(
+    return stage(clean_observations(spark, data_dir)).select(
         "acq_timestamp",
         "country",
         "brightness_kelvin",
@@ -86,14 +87,14 @@ def brightness_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_partitioned_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the observations partitioned by year, month and day, and list what each day holds."""
-    table = append_by_day(_observed(spark, data_dir), new_workspace(spark, "daily-observations"))
+    table = append_by_day(clean_observations(spark, data_dir), new_workspace(spark, "daily-observations"))
     counts = (F.count("*").alias("n_rows"), F.count_distinct("country").alias("n_countries"))
     return table.read().groupBy(*table.partition_by).agg(*counts, *time_span())
 
 
 def country_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's observations, numbered in time order."""
-    return in_time_order(_observed(spark, data_dir))
+    return in_time_order(clean_observations(spark, data_dir))
 
 
 def clustered_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:

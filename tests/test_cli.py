@@ -46,6 +46,10 @@ def test_stage_by_stage(run, tmp_path):
     run("case-study --database mart --country Ardale --years 2021 2022 --output @/study")
     assert pd.read_parquet(tmp_path / "study").extent_ratio.tolist() == [0.25]
 
+    assert run(f"refresh-facts {FEED} --database mart") == "years that gained facts: [2022, 2024]\n"
+    run("measures --database mart --years 2022 2024 --output @/measures")
+    assert sorted(pd.read_parquet(tmp_path / "measures").n_detections) == [1, 3]
+
     run(f"append-delivery {FEED} --table @/table --database lake")
     assert run("compact --table @/table") == "compacted 1 months\n"
     run("deduplicate --table @/table")

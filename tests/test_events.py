@@ -3,8 +3,10 @@
 import math
 import random
 import re
+from collections import Counter
 from datetime import date, timedelta
 from itertools import pairwise
+from statistics import fmean
 
 import pytest
 from hypothesis import given
@@ -102,6 +104,44 @@ def test_fire_ignition_tracing(spark, data_dir):
     assert tuples(queries.fire_ignition_tracing(spark, data_dir)) == sorted(expected)
 
 
+def test_fire_spread_rates(spark, data_dir):
+    def centre(nodes, origin_x):
+        return fmean(y for _, y, _ in nodes), fmean(brute_force.wrapped(x - origin_x) for _, _, x in nodes)
+
+    expected = []
+    for event in sorted(brute_force.events(fires_by_node(data_dir)), key=min):
+        for (before, earlier), (day, nodes) in pairwise(grouped(sorted(event), lambda node: node[0]).items()):
+            (y0, x0), (y1, x1) = (centre(burning, min(event)[2]) for burning in (earlier, nodes))
+            north, east = y1 - y0, (x1 - x0) * math.cos(math.radians((y1 + 0.5) / 64))
+            speed = pytest.approx(math.hypot(north, east) * 111.195 / 64 / (day - before).days, rel=1e-5)
+            bearing = pytest.approx((math.degrees(math.atan2(east, north)) + 360) % 360) if north or east else None
+            expected.append((*min(event), day, len(nodes), speed, bearing))
+    assert tuples(queries.fire_spread_rates(spark, data_dir)) == expected
+
+
+def test_concurrent_fire_load(spark, data_dir):
+    by_node, burning = fires_by_node(data_dir), Counter()
+    for event in brute_force.events(by_node):
+        rows = (row for node in sorted(event) for row in by_node[node])
+        for country, own in grouped(rows, lambda row: row["country"]).items():
+            first, last = own[0]["acq_date"], own[-1]["acq_date"]
+            burning.update((country, first + timedelta(days)) for days in range((last - first).days + 1))
+    expected = [
+        (*key, max(map(burning.get, days)), max(days, key=burning.get)[1], sum(map(burning.get, days)))
+        for key, days in grouped(sorted(burning), lambda day: (day[0], day[1].year)).items()
+    ]
+    assert tuples(queries.concurrent_fire_load(spark, data_dir)) == expected
+
+
+def test_fire_size_classes(spark, data_dir):
+    expected = []
+    for year, events in grouped(brute_force.events(fires_by_node(data_dir)), lambda event: min(event)[0].year).items():
+        sizes = [len({node[1:] for node in event}) for event in events]
+        for min_cells, members in grouped(sizes, lambda size: 2 ** int(math.log2(size))).items():
+            expected.append((year, min_cells, len(members), sum(members), sum(members) / sum(sizes)))
+    assert tuples(queries.fire_size_classes(spark, data_dir)) == sorted(expected)
+
+
 def test_register_retires_joined_events_survives_a_stop_and_ignores_a_repeated_delivery(spark, tmp_path):
     register = EventRegister(spark, str(tmp_path))
     chain = [fire_at(day, 0, 2) for day in range(0, 400, 2)]

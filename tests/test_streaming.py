@@ -25,6 +25,7 @@ JOBS = {
     "stream_fire_sessions": (sessions.track_sessions, sessions.session_table, completion_of),
     "stream_satellite_confirmation": (confirmations.confirm_fires, confirmations.confirmation_table, commit_of),
 }
+IN_FORCE = {surges.raise_alerts: surges.standing_alerts, sessions.track_sessions: sessions.current_sessions}
 
 
 class Feed:
@@ -62,7 +63,7 @@ def test_result_does_not_depend_on_batching_order_or_a_stop(spark, awkward_data,
     job.catch_up()
 
     expected = run_sql(all_statements()[name], awkward_data)
-    stored = table.read().where("NOT withdrawn") if define is surges.raise_alerts else table.read()
+    stored = IN_FORCE[define](table.read()) if define in IN_FORCE else table.read()
     assert_same_rows(stored.select(*expected.column_names), expected)
     if define is observations.ingest:
         invalid = {(row["message_id"],) for row in messages if not brute_force.is_valid(row)}
@@ -81,14 +82,14 @@ def test_late_fires_of_the_day_before_withdraw_an_alert(spark, feed):
     assert tuples(alerts.read(), "n_fires", "withdrawn") == [(5, True)] * 4
 
 
-def test_a_late_fire_joins_two_sessions_and_empties_the_earlier_month(spark, feed):
+def test_a_late_fire_joins_two_sessions_of_different_months(spark, feed):
     job, table = sessions.track_sessions(feed.stream, feed.root), sessions.session_table(spark, feed.root)
     feed.deliver([message(1, acq_date=date(2023, 12, 30), frp=None), message(2, acq_date=date(2024, 1, 3))])
     job.catch_up()
     assert tuples(table.read(), "year", "n_fires", "peak_frp") == [(2023, 1, None), (2024, 1, 25.0)]
     feed.deliver([message(3, acq_date=date(2024, 1, 1))])
     job.catch_up()
-    assert tuples(table.read(), "year", "n_fires", "peak_frp") == [(2024, 3, 25.0)]
+    assert tuples(table.read().where("NOT superseded"), "year", "n_fires", "peak_frp") == [(2024, 3, 25.0)]
 
 
 def test_a_job_with_an_interval_keeps_running(spark, feed):

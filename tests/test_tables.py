@@ -65,10 +65,10 @@ def test_unfit_batches_are_refused_whole(spark, table):
     assert tuples(table.read()) == STARTING
 
 
-def test_rewrite_replaces_touched_partitions_and_can_empty_one(spark, table):
+def test_rewrite_replaces_only_the_touched_partitions(spark, table):
     untouched = visible_files(f"{table.path}/year=2021")
-    table.rewrite(table.read([(2020, 1)]).withColumn("note", F.upper("note")), partitions=[(2020, 1), (2020, 2)])
-    assert tuples(table.read()) == [("A", 2020, 1), ("c", 2021, 1)]
+    table.rewrite(table.read([(2020, 1)]).withColumn("note", F.upper("note")))
+    assert tuples(table.read()) == [("A", 2020, 1), *STARTING[1:]]
     assert visible_files(f"{table.path}/year=2021") == untouched
 
 
