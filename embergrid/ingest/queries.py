@@ -53,7 +53,7 @@ def incremental_file_load(spark: SparkSession, data_dir: str, cutoff: datetime =
 
 
 def export_country_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the detections as CSV files by country, and read them back. CSV makes empty text null."""
+    """Export the detections as CSV files by country, and read them back unchanged."""
     raw_dir = new_workspace(spark, "export")
     write_uniform_csv(read_table(spark, data_dir, "detections"), raw_dir)
     return read_uniform_csv(spark, raw_dir)

@@ -1,4 +1,2 @@
-SELECT * REPLACE (
-    nullif(satellite, '') AS satellite, nullif(instrument, '') AS instrument, nullif(daynight, '') AS daynight
-)
+SELECT *
 FROM detections

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embergrid import schemas
+from embergrid.sources.raw_csv import STRICT_CSV
 
 
 def read_year_list(spark: SparkSession, path: str) -> DataFrame:
@@ -22,6 +23,4 @@ def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
     A header that differs from the schema, or a value of the wrong type, fails the read instead of
     loading a column into the wrong place.
     """
-    return spark.read.schema(schemas.LOOKUP).csv(
-        path, header=True, enforceSchema=False, escape='"', multiLine=True, mode="FAILFAST"
-    )
+    return spark.read.schema(schemas.LOOKUP).options(**STRICT_CSV, escape='"', multiLine=True).csv(path)

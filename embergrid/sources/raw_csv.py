@@ -17,6 +17,9 @@ from embergrid.sources.tables import balance_files
 
 CSV_SUFFIX = "csv"
 
+# Spark's CSV reader, made to fail on a wrong header or value. An empty field is null, but "" stays empty text.
+STRICT_CSV = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": "\0"}
+
 
 def is_csv_path(file_path: str = "file_path") -> Column:
     """The suffix rule: it skips repeat downloads such as `.csv.1`, which would double their rows."""
@@ -74,6 +77,6 @@ def read_uniform_csv(spark: SparkSession, raw_dir: str, infer_types: bool = Fals
 
     The country comes from the folder name. A differing header or a malformed line fails the read.
     """
-    reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST", pathGlobFilter=f"*{CSV_SUFFIX}")
+    reader = spark.read.options(**STRICT_CSV, pathGlobFilter=f"*{CSV_SUFFIX}")
     typed = reader.option("inferSchema", True) if infer_types else reader.schema(schemas.DETECTIONS)
     return typed.csv(escape_glob(raw_dir))
