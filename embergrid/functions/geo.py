@@ -28,9 +28,24 @@ def bearing_degrees(north_km: Column, east_km: Column) -> Column:
     return F.when((north_km != 0) | (east_km != 0), (F.degrees(F.atan2(east_km, north_km)) + 360) % 360)
 
 
-def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
-    """The distance between two positions by the haversine formula."""
-    north = F.sin(F.radians(lat_b - lat_a) / 2)
-    east = F.sin(F.radians(lon_b - lon_a) / 2)
-    haversine = north * north + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east * east
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
+def unit_vector(latitude: str = "latitude", longitude: str = "longitude") -> Column:
+    """A position as a point (x, y, z) on the unit sphere, where distances need no trigonometry."""
+    north, east = F.radians(latitude), F.radians(longitude)
+    x, y = F.cos(north) * F.cos(east), F.cos(north) * F.sin(east)
+    return F.struct(x.alias("x"), y.alias("y"), F.sin(north).alias("z"))
+
+
+def squared_chord(a: Column, b: Column) -> Column:
+    """The squared straight line between two unit vectors. It grows with their great-circle distance."""
+    dx, dy, dz = (a[axis] - b[axis] for axis in "xyz")
+    return dx * dx + dy * dy + dz * dz
+
+
+def squared_chord_of(km: float) -> float:
+    """The squared chord that spans a great-circle distance."""
+    return (2 * math.sin(km / EARTH_RADIUS_KM / 2)) ** 2
+
+
+def great_circle_km(chord_squared: Column) -> Column:
+    """The great-circle distance that a squared chord spans."""
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(chord_squared) / 2)

@@ -31,7 +31,8 @@ def land_files(files: DataFrame, lines: DataFrame, raw_dir: str, lines_per_part:
 
     Tasks write the text to a hidden folder and each file then takes its name in one step, so a
     rerun after a stop completes the folder without doubling a line. A file with more than
-    `lines_per_part` lines is written by several tasks and lands as a folder of parts.
+    `lines_per_part` lines is written by several tasks and lands as a folder of parts. So does one
+    whose name Spark would refuse to read as a file.
     """
     spark = files.sparkSession
     folder = Folder(spark, raw_dir)
@@ -100,7 +101,7 @@ def _publish(folder: Folder, area: str, targets: dict[int, str]) -> None:
         parts = written[file_id]
         if not parts:
             folder.write_text(file_path)
-        elif len(parts) == 1:
+        elif len(parts) == 1 and not raw_csv.is_hidden(file_path):
             folder.move(parts[0], file_path)
         else:
             for part, name in parts.items():

@@ -1,6 +1,5 @@
 """Joins that broadcast only what has been measured, and split the keys that would swamp one task."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,6 +13,7 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_TASK = 200_000
 
 _PROBE_FRACTION = 0.01
+_PROBE_HITS = 20
 _MAX_HOT_KEYS = 1000
 _WORD = 8
 
@@ -57,26 +57,27 @@ class HotKeys:
         return F.when(self.contains_row(), F.expr(f"map({entries})")[F.xxhash64(*self.keys)]).otherwise(1)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> HotKeys:
-    """Estimate from a sample which keys hold more than `rows_per_task` rows.
+def frequent_keys(rows: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
+    """The values of `keys` that a sample suggests have more than `min_rows` rows, with their `estimated_rows`.
 
     The estimate only decides how work is spread. A key that it misses or overrates gives the same result.
-    A stream cannot be sampled ahead of time and has no hot keys.
+    """
+    fraction = min(1.0, max(_PROBE_FRACTION, _PROBE_HITS / min_rows))
+    estimates = rows.sample(fraction, seed=1).groupBy(*keys).agg((F.count("*") / fraction).alias("estimated_rows"))
+    return estimates.where(F.col("estimated_rows") > min_rows)
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> HotKeys:
+    """The heaviest keys with more than `rows_per_task` rows; all others take the ordinary path.
+
+    A stream cannot be sampled ahead of time and has none.
     """
     if rows.isStreaming:
         return HotKeys(tuple(keys), {})
-    fraction = min(1.0, max(_PROBE_FRACTION, 20 / rows_per_task))
-    sampled_per_task = rows_per_task * fraction
-    heaviest = (
-        rows.sample(fraction, seed=1)
-        .groupBy(F.xxhash64(*keys))
-        .count()
-        .where(F.col("count") > sampled_per_task)
-        .orderBy(F.desc("count"))
-        .take(_MAX_HOT_KEYS)
-    )
-    most_tasks = 4 * shuffle_partitions(rows.sparkSession)
-    return HotKeys(tuple(keys), {key: min(math.ceil(count / sampled_per_task), most_tasks) for key, count in heaviest})
+    most_tasks = F.lit(4 * shuffle_partitions(rows.sparkSession))
+    tasks = F.least(F.ceil(F.col("estimated_rows") / rows_per_task), most_tasks)
+    heaviest = frequent_keys(rows, keys, rows_per_task).orderBy(F.desc("estimated_rows"))
+    return HotKeys(tuple(keys), dict(map(tuple, heaviest.select(F.xxhash64(*keys), tasks).take(_MAX_HOT_KEYS))))
 
 
 def salted_join(left: DataFrame, right: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:

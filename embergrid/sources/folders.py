@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 def escape_glob(path: str) -> str:
     """Make Hadoop take a path literally rather than as a pattern."""
-    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+    return re.sub(r"([\\{},\[\]*?])", r"\\\1", path)
 
 
 class Folder:

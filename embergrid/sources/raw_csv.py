@@ -26,6 +26,11 @@ def is_csv_path(file_path: str = "file_path") -> Column:
     return F.col(file_path).endswith(CSV_SUFFIX)
 
 
+def is_hidden(file_path: str) -> bool:
+    """Whether Spark skips a file of this name. It still reads the files inside a folder of this name."""
+    return file_path.rpartition("/")[2].startswith((".", "_"))
+
+
 def country_of_path(file_path: str = "file_path") -> Column:
     """The country in a relative path, which is the only place where a download names it."""
     return F.substr(F.substring_index(file_path, "/", 1), F.lit(len("country=") + 1))

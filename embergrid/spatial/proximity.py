@@ -1,12 +1,20 @@
 """Searches by great-circle distance, as equi-joins on equal-area tiles."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.functions.geo import PIXEL_GRID, cell_centre, great_circle_km
-from embergrid.functions.names import AQUA, STATIC_TYPES, TERRA, VEGETATION_FIRE
+from embergrid.functions.geo import (
+    PIXEL_GRID,
+    cell_centre,
+    great_circle_km,
+    squared_chord,
+    squared_chord_of,
+    unit_vector,
+)
+from embergrid.functions.names import SATELLITES, STATIC_TYPES, VEGETATION_FIRE
 from embergrid.functions.validity import has_position
-from embergrid.operators.joins import find_hot_keys, lookup_join, salted_join
+from embergrid.operators.joins import lookup_join
+from embergrid.operators.nearby import POINT, summarise_nearby
 from embergrid.operators.projection import with_columns_once
 from embergrid.operators.tiles import TILE, in_own_tile, in_tiles_within
 from embergrid.plans.observations import in_cells
@@ -15,51 +23,18 @@ from embergrid.sources.workspace import materialize
 
 SIGHTING = ("acq_timestamp", "latitude", "longitude")
 
-# Comparisons grow with the square of a bucket's sightings, so buckets are split far below a task's usual size.
-SIGHTINGS_PER_TASK = 1000
 
-# A bucket is this many reaches wide: larger buckets copy fewer rows to their neighbours but compare more.
-_BUCKET_WIDTH = 4
+def match_satellites(fires: DataFrame, radius_km: float = 2.0, max_minutes: int = 240, **task_sizes: int) -> DataFrame:
+    """For each distinct Terra sighting, the Aqua sightings nearby in space and time: how many, and how close.
 
-
-def match_satellites(
-    fires: DataFrame, radius_km: float = 2.0, max_minutes: int = 240, sightings_per_task: int = SIGHTINGS_PER_TASK
-) -> DataFrame:
-    """For each distinct Terra sighting, count the Aqua sightings nearby in space and time.
-
-    Sightings meet only within a bucket of one tile and one period, a crowded bucket is split over
-    tasks, and matches are aggregated where they are found instead of being shuffled.
+    `task_sizes` go to `summarise_nearby`; they change how the work is spread, never the result.
     """
-    tile_km, reach_s = _BUCKET_WIDTH * radius_km, 60 * max_minutes
-    period_s = _BUCKET_WIDTH * max(reach_s, 60)
-    second = F.unix_seconds("acq_timestamp")
-
-    def seen_by(satellite: str) -> DataFrame:
-        return fires.where(has_position() & (F.col("satellite") == satellite)).select(*SIGHTING)
-
-    terra = in_own_tile(seen_by(TERRA), tile_km).withColumn("period", F.floor(second / period_s))
-    periods_in_reach = F.sequence(F.floor((second - reach_s) / period_s), F.floor((second + reach_s) / period_s))
-    aqua = in_tiles_within(seen_by(AQUA).distinct(), radius_km, tile_km).select(
-        *TILE,
-        F.explode(periods_in_reach).alias("period"),
-        second.alias("aqua_second"),
-        F.col("latitude").alias("aqua_latitude"),
-        F.col("longitude").alias("aqua_longitude"),
-    )
-    crowded = find_hot_keys(terra, [*TILE, "period"], sightings_per_task)
-    apart_s = F.abs(F.col("aqua_second") - second)
-    distance = great_circle_km(*map(F.col, ("latitude", "longitude", "aqua_latitude", "aqua_longitude")))
-    matches = F.col("km") <= radius_km
+    sightings = fires.where(has_position()).withColumn("second", F.unix_seconds("acq_timestamp"))
+    terra, aqua = (sightings.where(F.col("satellite") == satellite).select(*POINT) for satellite in SATELLITES)
     return (
-        salted_join(terra.distinct(), aqua, crowded, "left")
-        .withColumn("km", F.when(apart_s <= reach_s, distance))
-        .groupBy(*crowded.keys, *SIGHTING)
-        .agg(
-            F.count_if(matches).alias("n_matches"),
-            F.min(F.when(matches, F.col("km"))).alias("nearest_km"),
-            (F.min(F.when(matches, apart_s)) / 60).cast("int").alias("least_minutes"),
-        )
-        .drop(*crowded.keys)
+        summarise_nearby(terra, aqua, radius_km, 60 * max_minutes, **task_sizes)
+        .withColumn("acq_timestamp", F.timestamp_seconds("second"))
+        .selectExpr(*SIGHTING, "n_matches", "nearest_km", "int(least_gap DIV 60) AS least_minutes")
     )
 
 
@@ -81,21 +56,18 @@ def fires_near(valid: DataFrame, sources: DataFrame, radius_km: float = 5.0) ->
     Each tile carries the list of the sources that can reach it, which the grid of `static_sources`
     bounds. A fire thus joins one row and is never multiplied or regrouped.
     """
-    tile_km = radius_km
-    reachable = materialize(
-        in_tiles_within(sources, radius_km, tile_km)
-        .groupBy(*TILE)
-        .agg(F.collect_list(F.struct("latitude", "longitude")).alias("sources"))
-    )
+    reaching = in_tiles_within(sources, radius_km, tile_km=radius_km)
+    reachable = materialize(reaching.groupBy(*TILE).agg(F.collect_list(unit_vector()).alias("sources")))
     burning = valid.where(has_position() & (F.col("type") == VEGETATION_FIRE)).select("country", *SIGHTING)
-
-    def distance_to(source: Column) -> Column:
-        return great_circle_km(F.col("latitude"), F.col("longitude"), source["latitude"], source["longitude"])
-
-    close = F.filter(F.transform("sources", distance_to), lambda km: km <= radius_km)
+    chords = F.transform("sources", lambda source: squared_chord(F.col("point"), source))
     return (
-        lookup_join(in_own_tile(burning, tile_km), reachable, TILE)
-        .transform(with_columns_once, {"distances": close})
-        .where("size(distances) > 0")
-        .selectExpr(*burning.columns, "bigint(size(distances)) AS n_sources", "array_min(distances) AS nearest_km")
+        lookup_join(in_own_tile(burning, tile_km=radius_km), reachable, TILE)
+        .transform(with_columns_once, {"point": unit_vector()})
+        .transform(with_columns_once, {"close": F.filter(chords, lambda chord: chord <= squared_chord_of(radius_km))})
+        .where("size(close) > 0")
+        .select(
+            *burning.columns,
+            F.size("close").cast("long").alias("n_sources"),
+            great_circle_km(F.array_min("close")).alias("nearest_km"),
+        )
     )

@@ -124,6 +124,7 @@ def _files() -> dict[str, list[str | None]]:
         "country=Ardale/modis_2021_Ardale.csv": [reordered, csv_line(reordered), csv_line()],
         "country=Ardale/modis_2021_Ardale.csv.20": [reordered, csv_line(), csv_line(reordered)],
         "country=Ardale/modis_2020_Ardale.CSV": [HEADER, csv_line()],
+        "country=Ardale/_copy.csv": [HEADER, csv_line(type=2)],
         "country=Ardale/notescsv": [HEADER, csv_line(type=3)],
         "country=United_States/modis_2022_United_States.csv": [doubled, f"g,{csv_line()},oops,,g", csv_line()],
         "country=United_States/modis_2021_United_States.csv": [None, csv_line(), "", "text"],

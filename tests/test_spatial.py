@@ -11,7 +11,7 @@ from embergrid.plans.statements import all_statements
 from embergrid.spatial import footprints, maps, proximity, queries
 from tests import brute_force
 from tests.brute_force import block_around, grouped, located, node_of
-from tests.builders import detection, frame, read_rows, tuples
+from tests.builders import detection, frame, read_rows, tuples, write_dataset
 from tests.comparison import assert_same_rows, physical_plan, run_sql
 
 
@@ -56,10 +56,27 @@ def test_static_source_sites(spark, request, data):
     assert expected and tuples(queries.static_source_sites(spark, data_dir)) == expected
 
 
-def test_satellite_matches_are_the_same_when_crowded_buckets_are_split(spark, awkward_data):
-    split = proximity.match_satellites(read_fires(spark, awkward_data), sightings_per_task=1)
-    assert "_salt" in physical_plan(split)
-    assert_same_rows(split, run_sql(all_statements()["cross_satellite_matches"], awkward_data))
+def test_satellite_matches_are_the_same_when_buckets_count_as_crowded(spark, awkward_data):
+    found = proximity.match_satellites(read_fires(spark, awkward_data), crowded_bucket_points=3, points_per_task=2)
+    assert "CoGroups" in physical_plan(found)
+    assert_same_rows(found, run_sql(all_statements()["cross_satellite_matches"], awkward_data))
+
+
+def test_satellite_matches_in_a_really_crowded_place(spark, tmp_path):
+    rng = random.Random(11)
+    crowd = [
+        detection(
+            latitude=rng.gauss(60, 0.02),
+            longitude=(rng.gauss(0, 0.04) + 360) % 360 - 180,
+            acq_time=rng.choice([100, 459, 500, 501, 900, 100 * rng.randrange(24)]),
+            satellite=rng.choice(["Terra", "Aqua"]),
+        )
+        for _ in range(4000)
+    ]
+    data_dir = write_dataset(tmp_path, detections=[*crowd, detection()])
+    found = queries.cross_satellite_matches(spark, data_dir)
+    assert "CoGroups" in physical_plan(found)
+    assert_same_rows(found, run_sql(all_statements()["cross_satellite_matches"], data_dir))
 
 
 def test_one_heatmap_level_and_year_is_read_alone(spark, small_data):
