@@ -10,21 +10,28 @@ from embergrid import schemas
 from embergrid.dashboard import measures as dashboard
 from embergrid.events.register import EventRegister
 from embergrid.ingest import landing, loading
+from embergrid.ingest.fetching import CONNECTIONS, fetch_archive
 from embergrid.ingest.manifest import ARCHIVE_URL, download_status, selected_files, wanted_downloads
 from embergrid.maintenance import deliveries, repair
 from embergrid.models.fire_power import PowerModel
 from embergrid.models.hot_spot_types import TypeClassifier
 from embergrid.models.risk import RiskModel, cell_months
-from embergrid.plans.facts import LAND_AREA_COLUMNS
-from embergrid.plans.observations import fires, observations
+from embergrid.plans.observations import as_detections, fires, observations
 from embergrid.registry import named_queries
 from embergrid.sources import catalog, lists
-from embergrid.sources.dataset import read_table, read_tables
-from embergrid.sources.tables import require_schema
+from embergrid.sources.dataset import read_table, read_tables, table_path
+from embergrid.sources.tables import require_schema, store
 from embergrid.streaming import confirmations, sessions, surges, totals
 from embergrid.streaming.job import read_feed_stream
 from embergrid.streaming.observations import ingest, keep_latest
-from embergrid.warehouse.build import FACT_TABLE, LAND_AREA_TABLE, build_warehouse, load_lookup, read_facts
+from embergrid.warehouse.build import (
+    COUNTRY_TABLE,
+    FACT_TABLE,
+    LAND_AREA_TABLE,
+    build_warehouse,
+    load_lookup,
+    read_facts,
+)
 from embergrid.warehouse.full_run import run_all_stages
 from embergrid.warehouse.observations import EXTERNAL_TABLE, LINEAGE, observation_table
 
@@ -37,6 +44,20 @@ def manifest(
     return download_status(wanted, read_table(spark, archive, "archive_files"))
 
 
+def fetch(
+    spark: SparkSession,
+    archive_url: str,
+    year_list: str,
+    country_list: str,
+    archive: str,
+    connections: int = CONNECTIONS,
+) -> str:
+    """Download the listed years and countries into the tables of a new archive folder."""
+    files, lines = fetch_archive(_wanted(spark, year_list, country_list, archive_url), connections)
+    store(lines, table_path(archive, "archive_lines"))
+    return f"fetched {store(files, table_path(archive, 'archive_files')).count()} files"
+
+
 def extract(spark: SparkSession, archive: str, year_list: str, country_list: str, raw: str) -> str:
     """Land the listed years and countries from the archive in the raw folder."""
     files, lines = read_tables(spark, archive, "archive_files", "archive_lines")
@@ -96,6 +117,11 @@ def case_study(spark: SparkSession, database: str, country: str, years: list[int
     return dashboard.case_study(read_facts(spark, database, years), country, years)
 
 
+def export_detections(spark: SparkSession, table: str) -> DataFrame:
+    """Turn the observation table into detections; written to DATA/detections.parquet, they feed the named queries."""
+    return as_detections(observation_table(spark, table).read())
+
+
 def append_delivery(spark: SparkSession, feed: str, table: str, database: str, delivery_id: str | None = None) -> None:
     """Append a delivery's valid rows to the registered observation table."""
     deliveries.append_delivery(observations(_read_feed(spark, feed)), table, database, delivery_id=delivery_id)
@@ -118,7 +144,8 @@ def merge_delivery(spark: SparkSession, feed: str, table: str) -> None:
 
 def refresh_facts(spark: SparkSession, feed: str, database: str) -> str:
     """Add a delivery's new messages to the fact table."""
-    dimension = catalog.read_rebuilt(spark, database, LAND_AREA_TABLE)
+    is_wide = "population" in catalog.read_rebuilt(spark, database, FACT_TABLE).columns
+    dimension = catalog.read_rebuilt(spark, database, COUNTRY_TABLE if is_wide else LAND_AREA_TABLE)
     folder = catalog.rebuilt_location(spark, database, FACT_TABLE)
     years = deliveries.refresh_facts(_read_feed(spark, feed), dimension, folder)
     if catalog.is_registered(spark, database, FACT_TABLE):

@@ -1,6 +1,6 @@
 """The ways to bring a later delivery into the observation table and the fact table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embergrid import schemas
@@ -78,9 +78,10 @@ def merge_feed(feed: DataFrame, table_path: str) -> None:
     table.rewrite(match_stored(winners, "left_anti").drop("pixel").unionByName(with_all_lineage(winners)))
 
 
-def fact_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """A fact table's folder, seen with the `message_id` of the facts that came from the feed."""
-    return PartitionedTable(spark, path, schemas.schema_of(schemas.FACTS, message_id=schemas.LONG), ["acq_year"])
+def fact_table(dimension: DataFrame, path: str) -> PartitionedTable:
+    """The folder of a fact table built with `dimension`, seen with the `message_id` of the facts from the feed."""
+    schema = schemas.schema_of(schemas.STAGED, dimension.schema, message_id=schemas.LONG)
+    return PartitionedTable(dimension.sparkSession, path, schema, ["acq_year"])
 
 
 def refresh_facts(feed: DataFrame, dimension: DataFrame, fact_path: str) -> list[int]:
@@ -88,7 +89,7 @@ def refresh_facts(feed: DataFrame, dimension: DataFrame, fact_path: str) -> list
 
     Only the message ids of the delivery's own years are read, and no existing file is touched.
     """
-    table = fact_table(feed.sparkSession, fact_path).recover()
+    table = fact_table(dimension, fact_path).recover()
     staged = stage(observations(feed, "message_id"), "message_id")
     known = table.read(table.partitions_of(staged)).select("message_id").dropna()
     unseen = each_message_once(staged).join(known, "message_id", "left_anti")

@@ -77,11 +77,11 @@ def upsert_reprocessed_detections(spark: SparkSession, data_dir: str) -> DataFra
 def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the feed's facts to a stored fact table, touching only the years that gain rows, and summarise it."""
     detections, lookup = read_tables(spark, data_dir, "detections", "population_lookup")
-    path = new_workspace(spark, "facts")
+    path, dimension = new_workspace(spark, "facts"), lookup.select(*LAND_AREA_COLUMNS)
     PartitionedTable(spark, path, schemas.FACTS, ["acq_year"]).append(facts(detections, lookup))
-    touched = deliveries.refresh_facts(_feed(spark, data_dir), lookup.select(*LAND_AREA_COLUMNS), path)
+    touched = deliveries.refresh_facts(_feed(spark, data_dir), dimension, path)
     return (
-        deliveries.fact_table(spark, path)
+        deliveries.fact_table(dimension, path)
         .read()
         .groupBy("acq_year", "country")
         .agg(

@@ -18,21 +18,25 @@ _INVENTORY = pa.schema({"year": pa.int32(), "month": pa.int32(), "n_files": pa.i
 
 
 def best_per_pixel(observed: DataFrame) -> DataFrame:
-    """One row per pixel, with `n_copies`. An aggregate picks it, so copies collapse before the shuffle."""
+    """One row per pixel, with `n_copies`, which includes the copies that an earlier repair removed.
+
+    An aggregate picks the row, so copies collapse before the shuffle.
+    """
     keys = [*schemas.PIXEL, *schemas.MONTH]
-    others = [name for name in observed.columns if name not in (*keys, *QUALITY_ORDER)]
+    others = [name for name in observed.columns if name not in (*keys, *QUALITY_ORDER, "n_copies")]
+    copies = F.sum(F.coalesce("n_copies", F.lit(1))) if "n_copies" in observed.columns else F.count("*")
     return (
         observed.groupBy(*keys)
-        .agg(F.max(F.struct(*QUALITY_ORDER, *others)).alias("best"), F.count("*").alias("n_copies"))
+        .agg(F.max(F.struct(*QUALITY_ORDER, *others)).alias("best"), copies.alias("n_copies"))
         .select(*keys, "best.*", "n_copies")
     )
 
 
 def write_deduplicated(observed: DataFrame, path: str) -> PartitionedTable:
     """Write the best row of each pixel to the table at `path`, which may be where the rows come from."""
-    schema = schemas.schema_of(observed.schema, n_copies=schemas.LONG)
-    table = PartitionedTable(observed.sparkSession, path, schema, schemas.MONTH, schemas.REQUIRED_OBSERVATION_COLUMNS)
-    table.rewrite(best_per_pixel(observed))
+    best = best_per_pixel(observed)
+    table = observation_table(observed.sparkSession, path, *(name for name in LINEAGE if name in best.columns))
+    table.rewrite(best)
     return table
 
 

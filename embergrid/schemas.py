@@ -78,7 +78,7 @@ OBSERVATIONS = schema_of(
 )
 REQUIRED_OBSERVATION_COLUMNS = ("confidence", "type")
 
-FACTS = schema_of(
+STAGED = schema_of(
     acq_timestamp=TIMESTAMP,
     acq_year=LONG,
     country=STRING,
@@ -86,9 +86,8 @@ FACTS = schema_of(
     observation_type_description=STRING,
     brightness_kelvin=DOUBLE,
     area_km2=DOUBLE,
-    location=STRING,
-    land_area_km2=DOUBLE,
 )
+FACTS = schema_of(STAGED, location=STRING, land_area_km2=DOUBLE)
 
 # Observations that agree in these columns, nulls included, describe the same pixel.
 PIXEL = ("country", "satellite", "acq_timestamp", "latitude", "longitude")

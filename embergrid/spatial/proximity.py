@@ -40,13 +40,18 @@ def match_satellites(fires: DataFrame, radius_km: float = 2.0, max_minutes: int
 
 def static_sources(valid: DataFrame, min_dates: int = 3) -> DataFrame:
     """The centres of the cells in which a volcano, plant or offshore source was seen on several dates."""
+    latitude, longitude = (cell_centre(axis, PIXEL_GRID) for axis in CELL)
+    # The cells of latitude 90 have their centres just past the pole, on the opposite meridian.
+    past_pole = latitude > 90
     return (
         in_cells(valid.where(F.col("type").isin(*STATIC_TYPES)), PIXEL_GRID)
         .groupBy(*CELL)
         .agg(F.count_distinct("acq_date").alias("n_dates"))
         .where(F.col("n_dates") >= min_dates)
-        .withColumns({"latitude": cell_centre("cell_y", PIXEL_GRID), "longitude": cell_centre("cell_x", PIXEL_GRID)})
-        .select("latitude", "longitude")
+        .select(
+            F.when(past_pole, 180 - latitude).otherwise(latitude).alias("latitude"),
+            F.when(past_pole, longitude + 180).otherwise(longitude).alias("longitude"),
+        )
     )
 
 

@@ -39,6 +39,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int = SAMPLE
         .withColumn("_place", place)
         .where(F.col("_place") <= size)
     )
-    totals = rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
+    stratum = F.struct(*strata).alias("_stratum")
+    totals = rows.groupBy(stratum).agg(F.count("*").alias("stratum_rows"))
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
-    return drawn.join(totals, list(strata)).select(*columns, "stratum_rows", weight.alias("weight"))
+    return drawn.select("*", stratum).join(totals, "_stratum").select(*columns, "stratum_rows", weight.alias("weight"))

@@ -18,6 +18,7 @@ LINEAGE = {
     "message_id": schemas.LONG,
     "received_us": schemas.LONG,
     "action": schemas.STRING,
+    "n_copies": schemas.LONG,
 }
 
 

@@ -57,6 +57,38 @@ def test_stage_by_stage(run, tmp_path):
     assert sorted(pd.read_parquet(tmp_path / "table").frp) == [3.0, 25.0]
 
 
+def test_scheduled_load_from_the_source_to_fire_events(run, tmp_path):
+    (tmp_path / "source" / "2022").mkdir(parents=True)
+    (tmp_path / "source" / "2022" / "modis_2022_Brill.csv").write_text(f"{HEADER}\n{csv_line()}")
+    selection = SELECTION.replace("@/data", "@/fetched")
+    assert run(f"fetch --archive-url file://@/source {selection}") == "fetched 1 files\n"
+    run(f"extract {selection} --raw @/raw")
+    assert ["n_loaded=1" in run("load-new --raw @/raw --table @/table --quarantine @/q") for _ in "12"] == [True, False]
+
+    run(f"reload-countries {FEED} --table @/table --country-list @/countries.txt")
+    assert sorted(pd.read_parquet(tmp_path / "table").country) == ["Ardale", "Ardale", "Brill"]
+    run(f"replace-months {FEED} --table @/table")
+    assert sorted(pd.read_parquet(tmp_path / "table").country) == ["Ardale", "Ardale"]
+
+    run("export-detections --table @/table --output @/detections")
+    run("update-events --detections @/detections --root @/register")
+    assert pd.read_parquet(tmp_path / "register" / "events").n_nodes.tolist() == [1, 1]
+
+
+@pytest.mark.parametrize(
+    ("training", "scoring", "column"),
+    [
+        ("hot_spot_type_classifier", "score-types", "predicted_type"),
+        ("fire_power_imputation", "score-power", "filled_frp"),
+        ("regional_fire_risk", "score-risk --year 2024 --month 2", "risk"),
+    ],
+)
+def test_a_saved_model_scores_a_later_delivery(run, tmp_path, training, scoring, column):
+    run(f"query --name {training} --data @/data --parameters output_dir='@/trained'")
+    run(f"{scoring} --model @/trained/model --detections @/data/detection_feed.parquet --output @/scored")
+    assert pd.read_parquet(tmp_path / "scored")[column].notna().sum() > 0
+
+
 def test_all_stages_at_once(run):
     run(f"run-all {SELECTION} --lookup-csv @/lookup.csv --root @/run --database whole_run")
     assert "presumed vegetation fire" in run("measures --database whole_run --years 2022")

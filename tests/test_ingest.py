@@ -4,7 +4,9 @@ from unittest.mock import patch
 
 import pytest
 
+from embergrid import schemas
 from embergrid.ingest import loading
+from embergrid.ingest.fetching import fetch_archive
 from embergrid.ingest.landing import describe_raw_folder, land_files
 from embergrid.ingest.loading import InvalidLines, LoadReport, load_history, load_new_files, load_raw_folder
 from embergrid.ingest.manifest import download_status, wanted_downloads
@@ -24,6 +26,11 @@ FILES = {
     "country=Brill/modis_2022_Brill.csv": [HEADER, LINES[0], HEADER],
     "country=Brill/modis_2023_Brill.csv": [None],
 }
+FILE_TEXT = {name: "".join(f"{line}\n" for line in lines if line is not None) for name, lines in FILES.items()}
+
+
+def landed_text(raw_dir):
+    return {name: (raw_dir / name).read_bytes().decode() for name in visible_files(raw_dir)}
 
 
 def write_files(root, files, line_end="\n"):
@@ -50,13 +57,22 @@ def test_manifest_from_text_lists(spark, tmp_path):
     assert "NestedLoop" not in physical_plan(status)
 
 
+def test_fetching_and_landing_reproduce_the_source_and_skip_what_it_lacks(spark, tmp_path):
+    served = {f"{name.split('_')[1]}/{name.split('/')[1]}": lines for name, lines in FILES.items()}
+    write_files(tmp_path / "the source", served, "\r\n")
+    years = frame(spark, [{"year": year} for year in (2021, 2022, 2023)], schemas.SELECTED_YEARS)
+    countries = frame(spark, [{"country": name} for name in ("Ardale", "Brill")], schemas.SELECTED_COUNTRIES)
+    files, lines = fetch_archive(wanted_downloads(years, countries, (tmp_path / "the source").as_uri()), connections=2)
+    assert land_files(files, lines, str(tmp_path / "raw")) == 4
+    assert landed_text(tmp_path / "raw") == FILE_TEXT
+
+
 def test_landing_is_byte_exact_and_a_rerun_completes_a_stopped_one(spark, tmp_path):
     files, lines = archive_frames(spark, FILES)
     with stop_before_move(lambda target: "country=" in target, skip=1):
         land_files(files, lines, str(tmp_path))
     assert [land_files(files, lines, str(tmp_path)) for _ in range(2)] == [3, 0]
-    landed = {name: (tmp_path / name).read_text(encoding="utf-8") for name in visible_files(tmp_path)}
-    assert landed == {name: "".join(f"{line}\n" for line in text if line is not None) for name, text in FILES.items()}
+    assert landed_text(tmp_path) == FILE_TEXT
 
 
 def test_a_large_file_lands_in_parts_that_load_as_one_file(spark, tmp_path, paths, many_slices):

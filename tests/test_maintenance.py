@@ -102,8 +102,9 @@ def test_compaction_report(spark, request, data):
 def test_deduplicating_in_place_keeps_the_best_row(spark, tmp_path):
     rows = [detection(version=None, frp=99.0), detection(frp=None), detection(frp=2.0, daynight="N"), STORED[2]]
     stored = append_observations(observations(frame(spark, rows * 2)), str(tmp_path))
-    repaired = repair.write_deduplicated(stored.read(), stored.path)
-    assert tuples(repaired.read(), "country", "daynight", "n_copies") == [("Ardale", "N", 6), ("Brill", "D", 2)]
+    for _ in range(2):
+        stored = repair.write_deduplicated(stored.read(), stored.path)
+        assert tuples(stored.read(), "country", "daynight", "n_copies") == [("Ardale", "N", 6), ("Brill", "D", 2)]
 
 
 def test_fact_refresh_equals_a_rebuild_and_touches_no_file(spark, tmp_path):

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from datetime import date
 
 import pytest
 
@@ -79,6 +80,19 @@ def test_satellite_matches_in_a_really_crowded_place(spark, tmp_path):
     assert_same_rows(found, run_sql(all_statements()["cross_satellite_matches"], data_dir))
 
 
+def test_sources_reach_across_the_pole_and_longitude_180(spark, tmp_path):
+    rng = random.Random(13)
+    places = [(90.0, 0.0), (-90.0, 77.0), (89.97, 120.0), (-65.0, 180.0)]
+    sources = [
+        detection(type=2, latitude=y, longitude=x, acq_date=date(2022, 1, day)) for y, x in places for day in (1, 2, 3)
+    ]
+    positions = [(rng.choice([1, -1]) * rng.uniform(89.9, 90), rng.uniform(-180, 180)) for _ in range(2000)]
+    positions += [(rng.gauss(-65, 0.04), (rng.gauss(0, 0.1) + 360) % 360 - 180) for _ in range(500)]
+    data_dir = write_dataset(tmp_path, detections=sources + [detection(latitude=y, longitude=x) for y, x in positions])
+    expected = run_sql(all_statements()["fires_near_static_sources"], data_dir)
+    assert_same_rows(queries.fires_near_static_sources(spark, data_dir), expected)
+
+
 def test_one_heatmap_level_and_year_is_read_alone(spark, small_data):
     layer = queries.grid_heatmap_levels(spark, small_data).where("cells_per_degree = 4 AND acq_year = 2022")
     (pruning,) = [line for line in physical_plan(layer).splitlines() if line.startswith("PartitionFilters")]

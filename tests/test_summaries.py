@@ -75,8 +75,9 @@ def test_map_sample_draws_real_rows_evenly_with_weights(spark, data_dir):
 
 
 def test_copies_are_drawn_in_proportion_whatever_the_partitioning(spark):
-    rows = spark.range(60_000).selectExpr("id % 20 AS stratum", "if(id % 3 = 0, -1, id) AS value")
+    rows = spark.range(60_000).selectExpr("nullif(id % 20, 0) AS stratum", "if(id % 3 = 0, -1, id) AS value")
     sample = stratified_sample(rows, ["stratum"])
+    assert sample.count() == 20 * 200
     assert sample.where("value = -1").count() == pytest.approx(20 * 200 / 3, rel=0.1)
     assert_same_rows(sample, stratified_sample(rows.repartition(5), ["stratum"]))
     assert "WindowGroupLimit" in physical_plan(sample)
