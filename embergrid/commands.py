@@ -20,6 +20,7 @@ from embergrid.plans.observations import as_detections, fires, observations
 from embergrid.registry import named_queries
 from embergrid.sources import catalog, lists
 from embergrid.sources.dataset import read_table, read_tables, table_path
+from embergrid.sources.observation_table import EXTERNAL_TABLE, LINEAGE, observation_table
 from embergrid.sources.tables import require_schema, store
 from embergrid.streaming import confirmations, sessions, surges, totals
 from embergrid.streaming.job import read_feed_stream
@@ -33,7 +34,6 @@ from embergrid.warehouse.build import (
     read_facts,
 )
 from embergrid.warehouse.full_run import run_all_stages
-from embergrid.warehouse.observations import EXTERNAL_TABLE, LINEAGE, observation_table
 
 
 def manifest(

@@ -38,10 +38,10 @@ def daily_perimeters(nodes: DataFrame, min_cells: int = LARGE_FIRE_CELLS, sheet_
     daily = (
         _cells_by_sheet(lookup_join(cells, large, ["event"], "left_semi"), sheet_cells)
         .join(calendars, "event")
+        .repartition(shuffle_partitions(nodes.sparkSession), "event", "sheet_y", "sheet_x")
         .withColumn("acq_date", F.explode("dates"))
         .selectExpr("event", "acq_date", "sheet_y", "sheet_x", "filter(cells, c -> c.burn_date <= acq_date) AS cells")
         .where("size(cells) > 0")
-        .repartition(shuffle_partitions(nodes.sparkSession), "event", "acq_date", "sheet_y", "sheet_x")
     )
     measures = {
         "n_cells": F.size("cells"),

@@ -1,7 +1,5 @@
 """A stored register of fire events that new deliveries update without relinking history."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,12 +44,12 @@ class EventRegister:
         Only the stored nodes within reach of the delivery's dates are linked again. Events are
         written first, from whole counts, and nodes last: after a stop the same nodes are still new
         and give the same events, and once the nodes are in, the delivery has nothing left to add.
+        Repeat a stopped delivery before applying the next one.
         """
         self.nodes.recover()
         self.events.recover()
         delivered = with_node(fires)
-        dates = [row.acq_date for row in delivered.select("acq_date").distinct().collect()]
-        nearby = self._nodes_near(dates).selectExpr("node", "event AS old_event")
+        nearby = self._nodes_near(delivered).selectExpr("node", "event AS old_event")
         candidates = (
             nearby.unionByName(delivered.select("node"), allowMissingColumns=True)
             .groupBy("node")
@@ -70,10 +68,11 @@ class EventRegister:
         if first_year is not None:
             self._store(linked, changes, first_year)
 
-    def _nodes_near(self, dates: list[date]) -> DataFrame:
-        reach = {day + timedelta(gap) for day in dates for gap in range(-MAX_GAP_DAYS, MAX_GAP_DAYS + 1)}
-        listed = F.split(F.lit(",".join(map(str, sorted(reach)))), ",").try_cast("array<date>")
-        return self.nodes.read({(day.year,) for day in reach}).where(F.array_contains(listed, node_date("node")))
+    def _nodes_near(self, delivered: DataFrame) -> DataFrame:
+        around = F.array(*(F.date_add("acq_date", gap) for gap in range(-MAX_GAP_DAYS, MAX_GAP_DAYS + 1)))
+        days = materialize(delivered.select("acq_date").distinct().select(F.explode(around).alias("day")))
+        stored = self.nodes.read(self.nodes.partitions_of(days.withColumn("year", F.year("day"))))
+        return lookup_join(stored.withColumn("day", node_date("node")), days, ["day"], "left_semi")
 
     def _store(self, linked: DataFrame, changes: DataFrame, first_year: int) -> None:
         """Write the changed events. No node of theirs is older than `first_year`, so earlier years stay."""

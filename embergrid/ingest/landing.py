@@ -44,6 +44,7 @@ def land_files(files: DataFrame, lines: DataFrame, raw_dir: str, lines_per_part:
         .join(lines.groupBy("file_id").count(), "file_id", "left")
         .select("file_id", "file_path", "header_line", n_parts.alias("n_parts"))
     )
+    # One short row per file: no more than the listing that Spark itself keeps of any folder that it reads.
     targets = missing.drop("header_line").collect()
     with folder.staging_area() as area:
         if any(target.n_parts for target in targets):

@@ -13,9 +13,9 @@ from embergrid.plans.observations import as_observations
 from embergrid.schemas import INT, LONG, STRING, schema_of
 from embergrid.sources import raw_csv
 from embergrid.sources.folders import Folder, escape_glob
+from embergrid.sources.observation_table import observation_table
 from embergrid.sources.tables import PartitionedTable, no_rows, write_parquet
 from embergrid.sources.workspace import materialize
-from embergrid.warehouse.observations import observation_table
 
 QUARANTINE = schema_of(file_path=STRING, reason=STRING, line_text=STRING, n_lines=LONG, load_id=STRING)
 LOADED_FILES = schema_of(file_path=STRING, run_number=INT)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from embergrid.ingest import audit, landing, loading, manifest
 from embergrid.sources.dataset import read_table, read_tables
+from embergrid.sources.observation_table import observation_table
 from embergrid.sources.raw_csv import is_csv_path, read_uniform_csv, write_uniform_csv
 from embergrid.sources.tables import store
 from embergrid.sources.workspace import new_workspace
-from embergrid.warehouse.observations import observation_table
 
 FIRST_RUN_CUTOFF = datetime(2023, 1, 1, tzinfo=UTC)
 

@@ -9,15 +9,15 @@ from embergrid.operators.joins import lookup_join
 from embergrid.plans.facts import attach_dimension, stage
 from embergrid.plans.observations import each_message_once, observations
 from embergrid.sources.catalog import refresh_external
-from embergrid.sources.tables import PartitionedTable
-from embergrid.sources.workspace import materialize
-from embergrid.warehouse.observations import (
+from embergrid.sources.observation_table import (
     EXTERNAL_TABLE,
     LINEAGE,
     append_observations,
     observation_table,
     with_all_lineage,
 )
+from embergrid.sources.tables import PartitionedTable
+from embergrid.sources.workspace import materialize
 
 
 def append_delivery(

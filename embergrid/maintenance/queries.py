@@ -12,9 +12,9 @@ from embergrid.plans.facts import LAND_AREA_COLUMNS, facts
 from embergrid.plans.observations import observations, valid_detections
 from embergrid.sources.catalog import new_database, qualified_name, register_external
 from embergrid.sources.dataset import read_table, read_tables
+from embergrid.sources.observation_table import EXTERNAL_TABLE, append_observations, observation_table
 from embergrid.sources.tables import PartitionedTable, store
 from embergrid.sources.workspace import materialize, new_workspace
-from embergrid.warehouse.observations import EXTERNAL_TABLE, append_observations, observation_table
 
 REPORTING_DATE = datetime(2024, 9, 1, tzinfo=UTC)
 

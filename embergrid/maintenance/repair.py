@@ -1,21 +1,19 @@
 """Repairs of an observation table: removing repeated pixels and merging small files."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embergrid import schemas
 from embergrid.functions.numbers import ceil_div
 from embergrid.operators.joins import lookup_join
+from embergrid.sources.observation_table import LINEAGE, observation_table
 from embergrid.sources.tables import Partition, PartitionedTable
-from embergrid.warehouse.observations import LINEAGE, observation_table
+from embergrid.sources.workspace import materialize
 
 # A pixel's best row is the greatest in these columns, in this order, with null below every value.
 QUALITY_ORDER = ("version", "confidence", "frp", "brightness", "type")
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
-_INVENTORY = pa.schema({"year": pa.int32(), "month": pa.int32(), "n_files": pa.int64(), "n_bytes": pa.int64()})
-
 
 def best_per_pixel(observed: DataFrame) -> DataFrame:
     """One row per pixel, with `n_copies`, which includes the copies that an earlier repair removed.
@@ -41,12 +39,9 @@ def write_deduplicated(observed: DataFrame, path: str) -> PartitionedTable:
 
 
 def file_inventory(table: PartitionedTable) -> DataFrame:
-    """The `n_files` and `n_bytes` of each month as they are now, from the folder listing."""
-    months = [
-        {"year": year, "month": month, "n_files": len(sizes), "n_bytes": sum(sizes)}
-        for (year, month), sizes in table.file_sizes().items()
-    ]
-    return table.spark.createDataFrame(pa.Table.from_pylist(months, _INVENTORY))
+    """The `n_files` and `n_bytes` of each partition as they are now; later writes do not change the result."""
+    sizes = (F.count("*").alias("n_files"), F.sum("length").alias("n_bytes"))
+    return materialize(table.data_files().groupBy(*table.partition_by).agg(*sizes))
 
 
 def compact(spark: SparkSession, table_path: str, target_file_bytes: int = TARGET_FILE_BYTES) -> list[Partition]:

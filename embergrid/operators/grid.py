@@ -87,6 +87,7 @@ def label_regions(nodes: DataFrame, max_gap_days: int, known_region: str | None
     general graph algorithm. The links themselves, up to 44 per node, are never shuffled.
     """
     pieces = materialize(_label_within_blocks(nodes, max_gap_days))
+    # A node lies in at most eight blocks, and so in at most eight pieces.
     meetings = pieces.where("in_overlap").groupBy("node").agg(F.collect_set("piece").alias("pieces"))
     edges = meetings.select(F.array_min("pieces").alias("a"), F.explode("pieces").alias("b"))
     if known_region:

@@ -54,7 +54,7 @@ def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     for batch in batches:
         block = batch["block"].to_numpy()
         last_start = int(np.searchsorted(block, block[-1]))
-        if held and held[-1]["block"][0].as_py() != block[-1] or last_start:
+        if last_start or (held and held[-1]["block"][0].as_py() != block[-1]):
             yield pa.Table.from_batches([*held, batch.slice(0, last_start)]).combine_chunks()
             held = []
         held.append(batch.slice(last_start))

@@ -53,8 +53,8 @@ def lost_countries(valid: DataFrame, lookup: DataFrame, max_edits: int = MAX_EDI
 def shared_sightings(valid: DataFrame) -> DataFrame:
     """Per year and pair of countries, the sightings that both list, which worldwide totals count twice.
 
-    Sightings are first counted per set of listing countries, so pairs are formed once per set rather
-    than once per sighting.
+    Sightings are first counted per set of listing countries, which the number of countries
+    bounds, so pairs are formed once per set rather than once per sighting.
     """
     sighting = ["satellite", "acq_timestamp", "latitude", "longitude"]
     return (

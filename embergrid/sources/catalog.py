@@ -50,7 +50,7 @@ def register_external(table: PartitionedTable, database: str, name: str) -> int:
     table.recover()
     create_database(table.spark, database)
     _create_table(table.spark, qualified_name(database, name), table.schema, table.partition_by, table.path)
-    n_files = len(table.data_files())
+    n_files = len(table.spark.table(qualified_name(database, name)).inputFiles())
     log.info("%s.%s exposes %d Parquet files", database, name, n_files)
     return n_files
 

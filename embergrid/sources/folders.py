@@ -21,8 +21,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._jvm = spark.sparkContext._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._new_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         root = self._new_path(str(path))
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = self._fs.makeQualified(root).toString().rstrip("/")
@@ -41,17 +40,10 @@ class Folder:
         """Create a subfolder, or by default the folder itself, with all missing parents."""
         self._fs.mkdirs(self._at(name))
 
-    def _matches(self, pattern: str) -> dict:
-        found = self._fs.globStatus(self._new_path(f"{escape_glob(self.path)}/{pattern}")) or ()
-        return {status.getPath().toString()[len(self.path) + 1 :]: status for status in found}
-
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative names of the entries that match a pattern."""
-        return sorted(self._matches(pattern))
-
-    def sizes(self, pattern: str) -> dict[str, int]:
-        """The length in bytes of each file that matches a pattern, by relative name."""
-        return {name: status.getLen() for name, status in self._matches(pattern).items()}
+        found = self._fs.globStatus(self._new_path(f"{escape_glob(self.path)}/{pattern}")) or ()
+        return sorted(status.getPath().toString()[len(self.path) + 1 :] for status in found)
 
     def move(self, source: str, target: str) -> None:
         """Give an entry a new name that nothing has yet."""

@@ -15,7 +15,6 @@ finishes an interrupted third step. A table has one writer at a time.
 import json
 import re
 import uuid
-from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 
@@ -122,16 +121,12 @@ class PartitionedTable:
         """The table's root folder."""
         return self.folder.path
 
-    def data_files(self) -> list[str]:
-        """The relative names of the published Parquet files."""
-        return self.folder.glob(f"{self._partition_glob}/*.parquet")
-
-    def file_sizes(self) -> dict[Partition, list[int]]:
-        """The lengths in bytes of each partition's published files."""
-        sizes = defaultdict(list)
-        for name, size in self.folder.sizes(f"{self._partition_glob}/*.parquet").items():
-            sizes[self._partition_at(name)].append(size)
-        return dict(sizes)
+    def data_files(self) -> DataFrame:
+        """One row per published Parquet file: its partition columns and its `length` in bytes."""
+        if not self._partitions_under(""):
+            return no_rows(self.spark, self.schema).select(*self.partition_by, F.lit(0).alias("length"))
+        listing = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+        return listing.load(escape_glob(self.path)).select(*self.partition_by, "length")
 
     def partitions(self) -> list[Partition]:
         """The partitions that the table has, known from folder names alone."""

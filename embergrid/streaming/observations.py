@@ -7,10 +7,10 @@ from embergrid.functions.times import utc_date, year_and_month
 from embergrid.functions.validity import is_valid
 from embergrid.maintenance.revisions import ARRIVAL_ORDER, latest_per_pixel
 from embergrid.plans.observations import each_message_once, observations
+from embergrid.sources.observation_table import observation_table
 from embergrid.sources.tables import MICROSECONDS, PartitionedTable
 from embergrid.streaming.job import StreamJob
 from embergrid.streaming.merging import fold_in
-from embergrid.warehouse.observations import observation_table
 
 
 def ingested_table(spark: SparkSession, root: str) -> PartitionedTable:

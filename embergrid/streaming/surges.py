@@ -60,7 +60,7 @@ def raise_alerts(
         ends = counted.select(F.explode(F.array(F.col("slot") - reach, F.col("slot") + reach)).alias("slot"))
         months = slots.partitions_of(_with_start(ends, "slot"))
         assessed = _windows_around(counted, slots.read(months)).withColumn("withdrawn", ~surges)
-        alerts.rewrite(_revise(alerts.read(months), assessed.select(*ALERTS.names)))
+        alerts.rewrite(_revise(alerts.read(months), assessed))
 
     return StreamJob(stream, root, update)
 
@@ -84,7 +84,8 @@ def _windows_around(changed: DataFrame, slots: DataFrame) -> DataFrame:
 
     marks = changed.select(*CELL, "slot", F.lit(True).alias("changed"))
     windows = (
-        slots.unionByName(marks, allowMissingColumns=True)
+        slots.join(changed.select(*CELL).distinct(), list(CELL), "left_semi")
+        .unionByName(marks, allowMissingColumns=True)
         .withColumn("first", F.explode(F.sequence(slot - (SLOTS_PER_WINDOW - 1), slot + SLOTS_PER_WINDOW)))
         .groupBy(*CELL, "first")
         .agg(
@@ -99,7 +100,11 @@ def _windows_around(changed: DataFrame, slots: DataFrame) -> DataFrame:
 
 def _revise(stored: DataFrame, assessed: DataFrame) -> DataFrame:
     """Let new assessments replace stored alerts. A quiet window is kept only if it once raised one."""
-    keys = [*CELL, "window_start"]
-    withdrawals = assessed.where("withdrawn").join(stored, keys, "left_semi")
-    unaffected = stored.join(assessed, keys, "left_anti")
-    return unaffected.unionByName(assessed.where("NOT withdrawn")).unionByName(withdrawals)
+    keys, alert = [*CELL, "window_start"], F.struct(*ALERTS.names)
+    return (
+        stored.select(*keys, alert.alias("old"))
+        .join(assessed.select(*keys, alert.alias("new")), keys, "full")
+        .where("old IS NOT NULL OR NOT new.withdrawn")
+        .select(F.coalesce("new", "old").alias("alert"))
+        .select("alert.*")
+    )

@@ -9,7 +9,7 @@ from embergrid.functions.names import COUNTRY_ALIASES
 from embergrid.operators.ordered import sort_in_slices
 from embergrid.plans.facts import LAND_AREA_COLUMNS, attach_dimension, facts_in_years, staging_expressions
 from embergrid.sources.catalog import create_database, qualified_name, read_rebuilt, rebuild_table
-from embergrid.warehouse.observations import EXTERNAL_TABLE
+from embergrid.sources.observation_table import EXTERNAL_TABLE
 
 LOOKUP_TABLE = "population_lookup"
 LAND_AREA_TABLE = "land_area"

@@ -10,8 +10,8 @@ from embergrid.ingest.loading import load_raw_folder
 from embergrid.ingest.manifest import selected_files
 from embergrid.sources.catalog import is_registered, qualified_name, refresh_external
 from embergrid.sources.folders import Folder
+from embergrid.sources.observation_table import EXTERNAL_TABLE, observation_table
 from embergrid.warehouse.build import FACT_TABLE, build_warehouse
-from embergrid.warehouse.observations import EXTERNAL_TABLE, observation_table
 
 log = logging.getLogger(__name__)
 

@@ -1,28 +1,22 @@
 """The warehouse jobs, run on the tables of a data folder. Each works in a database or folder of its own."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embergrid import schemas
-from embergrid.dashboard.measures import TYPE_GROUP, summarise
 from embergrid.functions.numbers import celsius, fahrenheit
 from embergrid.functions.validity import has_acquisition_time
-from embergrid.ingest.manifest import wanted_downloads
 from embergrid.plans.facts import attach_dimension, facts, stage
-from embergrid.plans.observations import as_observations, observations
+from embergrid.plans.observations import as_observations, in_time_order, observations
 from embergrid.sources.catalog import new_database, qualified_name, register_external
 from embergrid.sources.dataset import read_table, read_tables
+from embergrid.sources.observation_table import EXTERNAL_TABLE, append_by_day, append_observations, observation_table
 from embergrid.sources.workspace import new_workspace
 from embergrid.warehouse import build
-from embergrid.warehouse.full_run import run_all_stages
-from embergrid.warehouse.observations import (
-    EXTERNAL_TABLE,
-    append_by_day,
-    append_observations,
-    in_time_order,
-    observation_table,
-    time_span,
-)
+
+
+def _time_span() -> list[Column]:
+    return [F.min("acq_timestamp").alias("first_acq"), F.max("acq_timestamp").alias("last_acq")]
 
 
 def _database_with_observations(spark: SparkSession, data_dir: str) -> str:
@@ -40,7 +34,7 @@ def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expose stored observations as an external table, and show what it holds per month and country."""
     external = spark.table(qualified_name(_database_with_observations(spark, data_dir), EXTERNAL_TABLE))
-    return external.groupBy(*schemas.MONTH, "country").agg(F.count("*").alias("n_rows"), *time_span())
+    return external.groupBy(*schemas.MONTH, "country").agg(F.count("*").alias("n_rows"), *_time_span())
 
 
 def staging_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,14 +52,6 @@ def build_fact_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.build_warehouse(lookup, _database_with_observations(spark, data_dir), new_database(spark, "warehouse"))
 
 
-def archive_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every stage from the selection lists and raw CSV files to the dashboard's yearly measures."""
-    files, lines, lookup = read_tables(spark, data_dir, "archive_files", "archive_lines", "population_lookup")
-    wanted = wanted_downloads(*read_tables(spark, data_dir, "selected_years", "selected_countries"))
-    fact = run_all_stages(files, lines, wanted, lookup, new_workspace(spark, "run"), new_database(spark, "warehouse"))
-    return summarise(fact).select(*TYPE_GROUP, "n_detections", "total_area_km2", "avg_kelvin")
-
-
 def wide_country_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts against the six-column country dimension, so that population and density are on every detection."""
     lookup = read_table(spark, data_dir, "population_lookup")
@@ -89,7 +75,7 @@ def daily_partitioned_observations(spark: SparkSession, data_dir: str) -> DataFr
     """Store the observations partitioned by year, month and day, and list what each day holds."""
     table = append_by_day(clean_observations(spark, data_dir), new_workspace(spark, "daily-observations"))
     counts = (F.count("*").alias("n_rows"), F.count_distinct("country").alias("n_countries"))
-    return table.read().groupBy(*table.partition_by).agg(*counts, *time_span())
+    return table.read().groupBy(*table.partition_by).agg(*counts, *_time_span())
 
 
 def country_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,5 +90,5 @@ def clustered_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         stored.withColumn("file", F.col("_metadata.file_name"))
         .groupBy("acq_year", "country")
-        .agg(F.count("*").alias("n_rows"), *time_span(), F.count_distinct("file").alias("n_files"))
+        .agg(F.count("*").alias("n_rows"), *_time_span(), F.count_distinct("file").alias("n_files"))
     )

@@ -1,6 +1,7 @@
 """The command line, from the selection lists to the dashboard and on to later deliveries."""
 
 from datetime import date
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -101,6 +102,11 @@ def test_stream_takes_what_has_arrived_and_stops(run, tmp_path):
     assert sorted(pd.read_parquet(tmp_path / "stream" / "observations").message_id) == [1, 2]
 
 
+def test_readme_names_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in named_queries() if f"`{name}`" not in readme] == []
+
+
 def test_named_queries_are_listed_and_take_parameters(run):
     assert [line.split(":")[0] for line in run("list").splitlines()] == list(named_queries())
     assert "2022" in run("query --name country_case_study --data @/data --parameters country='Ardale' years=[2022]")

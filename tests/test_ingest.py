@@ -13,8 +13,8 @@ from embergrid.ingest.manifest import download_status, wanted_downloads
 from embergrid.plans.observations import as_detections, observations
 from embergrid.session import session_settings
 from embergrid.sources.lists import read_country_list, read_lookup_csv, read_year_list
+from embergrid.sources.observation_table import observation_table
 from embergrid.sources.raw_csv import read_uniform_csv
-from embergrid.warehouse.observations import observation_table
 from tests.builders import HEADER, archive_frames, csv_line, detection, frame, tuples
 from tests.comparison import assert_same_rows, physical_plan
 from tests.stops import commit_of, completion_of, stop_before_move, visible_files

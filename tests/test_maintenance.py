@@ -10,8 +10,8 @@ from embergrid.plans.facts import LAND_AREA_COLUMNS, facts
 from embergrid.plans.observations import observations, valid_detections
 from embergrid.plans.statements import all_statements, with_shared_definitions
 from embergrid.sources.dataset import read_table
+from embergrid.sources.observation_table import LINEAGE, append_observations, observation_table
 from embergrid.sources.tables import PartitionedTable
-from embergrid.warehouse.observations import LINEAGE, append_observations, observation_table
 from tests.builders import detection, frame, message, tuples, utc
 from tests.comparison import assert_same_rows, run_sql
 from tests.stops import commit_of, completion_of, stop_before_move, visible_files
@@ -84,8 +84,8 @@ def test_a_large_month_is_compacted_into_several_files(spark, tmp_path):
     rows = observations(frame(spark, [detection(latitude=index / 7) for index in range(400)]))
     rows.repartition(12).write.partitionBy(*schemas.MONTH).parquet(str(tmp_path / "table"))
     table = observation_table(spark, str(tmp_path / "table"))
-    repair.compact(spark, table.path, target_file_bytes=sum(table.file_sizes()[2022, 6]) // 4 + 1)
-    assert 1 < len(table.data_files()) <= 4
+    repair.compact(spark, table.path, target_file_bytes=repair.file_inventory(table).first().n_bytes // 4 + 1)
+    assert 1 < table.data_files().count() <= 4
     assert_same_rows(table.read(), rows)
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from embergrid.plans.observations import observations
 from embergrid.schemas import INT, STRING, schema_of
 from embergrid.sources import catalog
+from embergrid.sources.observation_table import append_observations
 from embergrid.sources.tables import PartitionedTable, SchemaMismatch
-from embergrid.warehouse.observations import append_observations
 from tests.builders import detection, frame, tuples
 from tests.stops import commit_of, completion_of, stop_before_move, visible_files
 
