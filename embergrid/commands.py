@@ -104,17 +104,18 @@ def run_all(
     """Run every stage from the archive to the dashboard's measures, resuming after a stop."""
     files, lines = read_tables(spark, archive, "archive_files", "archive_lines")
     wanted, lookup = _wanted(spark, year_list, country_list), lists.read_lookup_csv(spark, lookup_csv)
-    return dashboard.headline_measures(run_all_stages(files, lines, wanted, lookup, root, database))
+    fact = run_all_stages(files, lines, wanted, lookup, root, database)
+    return dashboard.headline_measures(dashboard.summarise(fact))
 
 
 def measures(spark: SparkSession, database: str, years: list[int]) -> DataFrame:
     """Report frequency, extent and intensity for the named years of the fact table."""
-    return dashboard.headline_measures(read_facts(spark, database, years))
+    return dashboard.headline_measures(dashboard.summarise(read_facts(spark, database, years)))
 
 
 def case_study(spark: SparkSession, database: str, country: str, years: list[int]) -> DataFrame:
     """Report one country's measures for the named years of the fact table."""
-    return dashboard.case_study(read_facts(spark, database, years), country, years)
+    return dashboard.case_study(dashboard.summarise(read_facts(spark, database, years)), country, years)
 
 
 def export_detections(spark: SparkSession, table: str) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Measures over the fact table, stored or computed on the fly.
+"""The dashboard's measures.
 
-Facts are aggregated once, to a few rows per country and year. Shares and ranks work on those rows.
+Detections are aggregated once, to a summary with a few rows per country and year, either from the
+fact table or straight from staged observations. Shares, ranks and trends work on that summary.
 """
 
 from collections.abc import Collection
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from embergrid.functions.numbers import share_within
 from embergrid.functions.times import utc_date
 from embergrid.operators.quantiles import exact_percentile, ranked_values
-from embergrid.plans.facts import facts_in_years
+from embergrid.plans.facts import in_years
 
 LABEL = "observation_type_description"
 COUNTRY_YEAR = ("country", "acq_year")
@@ -26,13 +27,17 @@ def summarise(fact: DataFrame) -> DataFrame:
     The extent sums pixel footprints, overlapping or not, so it is not a burned area. The land area
     repeats on every fact and is therefore never summed.
     """
-    return fact.groupBy(*TYPE_GROUP).agg(
-        F.count("*").alias("n_detections"),
-        F.sum("area_km2").alias("total_area_km2"),
-        F.avg("brightness_kelvin").alias("avg_kelvin"),
-        F.max("brightness_kelvin").alias("max_kelvin"),
-        F.max("land_area_km2").alias("land_area_km2"),
+    return fact.groupBy(*TYPE_GROUP).agg(*_totals(), F.max("land_area_km2").alias("land_area_km2"))
+
+
+def summarise_staged(staged: DataFrame, lookup: DataFrame) -> DataFrame:
+    """What `summarise` gives for the facts of these staged rows, joining the lookup only after aggregating."""
+    locations = lookup.groupBy(F.col("location").alias("country")).agg(
+        F.count("*").alias("n_listings"), F.max("land_area_km2").alias("land_area_km2")
     )
+    once_per_listing = {name: F.col(name) * F.col("n_listings") for name in ("n_detections", "total_area_km2")}
+    totals = staged.groupBy(*TYPE_GROUP).agg(*_totals())
+    return totals.join(locations, "country").withColumns(once_per_listing).drop("n_listings")
 
 
 def extent_ratio() -> Column:
@@ -40,34 +45,33 @@ def extent_ratio() -> Column:
     return F.try_divide("total_area_km2", "land_area_km2").alias("extent_ratio")
 
 
-def headline_measures(fact: DataFrame) -> DataFrame:
+def headline_measures(summary: DataFrame) -> DataFrame:
     """The frequency, extent and intensity that the dashboard charts."""
-    return summarise(fact).select(*TYPE_GROUP, "n_detections", *EXTENT_AND_INTENSITY)
+    return summary.select(*TYPE_GROUP, "n_detections", *EXTENT_AND_INTENSITY)
 
 
-def case_study(fact: DataFrame, country: str, years: Collection[int] | None) -> DataFrame:
+def case_study(summary: DataFrame, country: str, years: Collection[int] | None) -> DataFrame:
     """All measures of one country, per year and type. A call that names no year is refused."""
-    own = facts_in_years(fact, years).where(F.col("country") == country)
+    own = in_years(summary, years).where(F.col("country") == country)
     share = share_within("n_detections", "acq_year").alias("share")
-    return summarise(own).select("acq_year", LABEL, "n_detections", share, *EXTENT_AND_INTENSITY, extent_ratio())
+    return own.select("acq_year", LABEL, "n_detections", share, *EXTENT_AND_INTENSITY, extent_ratio())
 
 
-def relative_extent(fact: DataFrame) -> DataFrame:
+def relative_extent(summary: DataFrame) -> DataFrame:
     """The detected footprint relative to the land area, which makes large and small countries comparable."""
-    return summarise(fact).select(*TYPE_GROUP, "total_area_km2", "land_area_km2", extent_ratio())
+    return summary.select(*TYPE_GROUP, "total_area_km2", "land_area_km2", extent_ratio())
 
 
-def composition(fact: DataFrame) -> DataFrame:
+def composition(summary: DataFrame) -> DataFrame:
     """Each type's share of a country's detections in a year."""
-    share = share_within("n_detections", *COUNTRY_YEAR).alias("share")
-    return summarise(fact).select(*TYPE_GROUP, "n_detections", share)
+    return summary.select(*TYPE_GROUP, "n_detections", share_within("n_detections", *COUNTRY_YEAR).alias("share"))
 
 
-def leading_types(fact: DataFrame) -> DataFrame:
+def leading_types(summary: DataFrame) -> DataFrame:
     """The most common type of each country and year and the runner-up; ties go alphabetically."""
     by_frequency = Window.partitionBy(*COUNTRY_YEAR).orderBy(F.desc("n_detections"), LABEL)
     return (
-        composition(fact)
+        composition(summary)
         .withColumns({"place": F.row_number().over(by_frequency), "runner_up_type": F.lead(LABEL).over(by_frequency)})
         .where("place = 1")
         .select(*COUNTRY_YEAR, F.col(LABEL).alias("dominant_type"), "n_detections", "share", "runner_up_type")
@@ -100,3 +104,12 @@ def intensity_percentiles(fact: DataFrame, percentiles: Collection[int] = PERCEN
     values = (exact_percentile("brightness_kelvin", p / 100).alias(f"p{p}_kelvin") for p in percentiles)
     ranked = ranked_values(fact, TYPE_GROUP, "brightness_kelvin")
     return ranked.groupBy(*TYPE_GROUP).agg(F.sum("n_rows").alias("n_values"), *values)
+
+
+def _totals() -> list[Column]:
+    return [
+        F.count("*").alias("n_detections"),
+        F.sum("area_km2").alias("total_area_km2"),
+        F.avg("brightness_kelvin").alias("avg_kelvin"),
+        F.max("brightness_kelvin").alias("max_kelvin"),
+    ]

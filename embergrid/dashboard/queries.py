@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from embergrid.dashboard import measures, rankings, trends
 from embergrid.ingest.manifest import wanted_downloads
-from embergrid.plans.facts import detections_in_years, facts, required_years
-from embergrid.plans.observations import fires
+from embergrid.plans.facts import detections_in_years, facts, required_years, stage
+from embergrid.plans.observations import fires, observations
 from embergrid.sources.catalog import new_database, rebuild_table
 from embergrid.sources.dataset import read_table, read_tables
 from embergrid.sources.tables import balance_files
@@ -26,9 +26,10 @@ def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts(*read_tables(spark, data_dir, "detections", "population_lookup"))
 
 
-def _facts_of_years(spark: SparkSession, data_dir: str, years: Collection[int]) -> DataFrame:
+def _summary(spark: SparkSession, data_dir: str, years: Collection[int] | None = None) -> DataFrame:
     detections, lookup = read_tables(spark, data_dir, "detections", "population_lookup")
-    return facts(detections_in_years(detections, years), lookup)
+    chosen = detections if years is None else detections_in_years(detections, years)
+    return measures.summarise_staged(stage(observations(chosen)), lookup)
 
 
 def archive_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def archive_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     files, lines, lookup = read_tables(spark, data_dir, "archive_files", "archive_lines", "population_lookup")
     wanted = wanted_downloads(*read_tables(spark, data_dir, "selected_years", "selected_countries"))
     fact = run_all_stages(files, lines, wanted, lookup, new_workspace(spark, "run"), new_database(spark, "warehouse"))
-    return measures.headline_measures(fact).drop("max_kelvin")
+    return measures.headline_measures(measures.summarise(fact)).drop("max_kelvin")
 
 
 def dashboard_measures(spark: SparkSession, data_dir: str, years: Collection[int] = DASHBOARD_YEARS) -> DataFrame:
@@ -44,29 +45,29 @@ def dashboard_measures(spark: SparkSession, data_dir: str, years: Collection[int
     years = required_years(years)
     database = new_database(spark, "warehouse")
     rebuild_fact(balance_files(_facts(spark, data_dir), ["acq_year"]), database)
-    return measures.headline_measures(read_facts(spark, database, years))
+    return measures.headline_measures(measures.summarise(read_facts(spark, database, years)))
 
 
 def country_case_study(
     spark: SparkSession, data_dir: str, country: str = CASE_STUDY_COUNTRY, years: Collection[int] = CASE_STUDY_YEARS
 ) -> DataFrame:
     """One country's hot spots over several years: counts, composition, extent and intensity."""
-    return measures.case_study(_facts_of_years(spark, data_dir, years), country, years)
+    return measures.case_study(_summary(spark, data_dir, years), country, years)
 
 
 def land_normalised_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detected footprint relative to each country's land area, per year and hot-spot type."""
-    return measures.relative_extent(_facts(spark, data_dir))
+    return measures.relative_extent(_summary(spark, data_dir))
 
 
 def type_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hot-spot type's share of a country's detections in each year."""
-    return measures.composition(_facts(spark, data_dir))
+    return measures.composition(_summary(spark, data_dir))
 
 
 def dominant_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most common hot-spot type of each country and year, and the next most common."""
-    return measures.leading_types(_facts(spark, data_dir))
+    return measures.leading_types(_summary(spark, data_dir))
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,17 +82,17 @@ def brightness_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change and growth of each hot-spot type per country against the previous calendar year."""
-    return trends.year_on_year(_facts(spark, data_dir))
+    return trends.year_on_year(_summary(spark, data_dir))
 
 
 def wildfire_growth_ranking(spark: SparkSession, data_dir: str, year: int = RANKING_YEAR) -> DataFrame:
     """The five countries whose vegetation fires rose fastest in a year, and the five where they fell fastest."""
-    return trends.growth_ranking(_facts_of_years(spark, data_dir, [year - 1, year]), year)
+    return trends.growth_ranking(_summary(spark, data_dir, [year - 1, year]), year)
 
 
 def wildfire_trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's long-run growth or decline in vegetation fires, fitted over all years."""
-    return trends.trend_slopes(_facts(spark, data_dir))
+    return trends.trend_slopes(_summary(spark, data_dir))
 
 
 def population_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,62 +3,52 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from embergrid.dashboard.measures import COUNTRY_YEAR, LABEL, TYPE_GROUP, summarise
-from embergrid.functions.names import VEGETATION_FIRE
+from embergrid.dashboard.measures import LABEL, TYPE_GROUP
+from embergrid.functions.names import HOT_SPOT_LABELS, VEGETATION_FIRE
 from embergrid.functions.numbers import snap_to_zero
-from embergrid.plans.facts import facts_in_years
 
 
-def year_on_year(fact: DataFrame) -> DataFrame:
+def year_on_year(summary: DataFrame) -> DataFrame:
     """Change and growth per country and type; null unless the previous calendar year has such facts."""
     previous_year = Window.partitionBy("country", LABEL).orderBy("acq_year").rangeBetween(-1, -1)
     return (
-        summarise(fact)
-        .select(*TYPE_GROUP, "n_detections", F.max("n_detections").over(previous_year).alias("n_previous"))
+        summary.select(*TYPE_GROUP, "n_detections", F.max("n_detections").over(previous_year).alias("n_previous"))
         .withColumn("change", F.col("n_detections") - F.col("n_previous"))
         .withColumn("growth", F.col("change") / F.col("n_previous"))
     )
 
 
-def growth_ranking(fact: DataFrame, year: int, places: int = 5) -> DataFrame:
+def growth_ranking(summary: DataFrame, year: int, places: int = 5) -> DataFrame:
     """The countries whose vegetation fires grew most, and least, in `year`; ties go by name."""
-    counts = (
-        _vegetation_fires(facts_in_years(fact, [year - 1, year]))
-        .groupBy("country")
-        .agg(
-            F.count_if(F.col("acq_year") == year).alias("n_fires"),
-            F.count_if(F.col("acq_year") != year).alias("n_previous"),
-        )
-        .where("n_fires > 0 AND n_previous > 0")
-        .withColumn("growth", F.expr("(n_fires - n_previous) / n_previous"))
-    )
     most_extreme_first = F.expr("if(direction = 'rising', -growth, growth)")
     rank = F.row_number().over(Window.partitionBy("direction").orderBy(most_extreme_first, "country"))
     return (
-        counts.withColumn("direction", F.explode(F.lit(["rising", "falling"])))
-        .select("direction", rank.alias("rank"), *counts.columns)
+        year_on_year(_vegetation_fires(summary))
+        .where((F.col("acq_year") == year) & F.col("growth").isNotNull())
+        .withColumn("direction", F.explode(F.lit(["rising", "falling"])))
+        .withColumn("rank", rank)
         .where(F.col("rank") <= places)
+        .selectExpr("direction", "rank", "country", "n_detections AS n_fires", "n_previous", "growth")
     )
 
 
-def trend_slopes(fact: DataFrame, min_years: int = 3) -> DataFrame:
+def trend_slopes(summary: DataFrame, min_years: int = 3) -> DataFrame:
     """The least-squares line through each country's yearly fire counts. Years without fires are missing, not zero."""
-    counts_vary = F.min("count") < F.max("count")
+    count = "n_detections"
+    slope = F.regr_slope(count, "acq_year")
     return (
-        _vegetation_fires(fact)
-        .groupBy(*COUNTRY_YEAR)
-        .count()
+        _vegetation_fires(summary)
         .groupBy("country")
         .agg(
             F.count("*").cast("int").alias("n_years"),
-            F.avg("count").alias("mean_fires"),
-            snap_to_zero(F.regr_slope("count", "acq_year")).alias("slope"),
-            snap_to_zero(F.regr_slope("count", "acq_year") / F.avg("count")).alias("relative_slope"),
-            F.when(counts_vary, snap_to_zero(F.regr_r2("count", "acq_year"))).alias("r_squared"),
+            F.avg(count).alias("mean_fires"),
+            snap_to_zero(slope).alias("slope"),
+            snap_to_zero(slope / F.avg(count)).alias("relative_slope"),
+            F.when(F.min(count) < F.max(count), snap_to_zero(F.regr_r2(count, "acq_year"))).alias("r_squared"),
         )
         .where(F.col("n_years") >= min_years)
     )
 
 
-def _vegetation_fires(fact: DataFrame) -> DataFrame:
-    return fact.where(F.col("observation_type") == VEGETATION_FIRE)
+def _vegetation_fires(summary: DataFrame) -> DataFrame:
+    return summary.where(F.col(LABEL) == HOT_SPOT_LABELS[VEGETATION_FIRE])

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from embergrid.operators.joins import HotKeys, lookup_join
+from embergrid.session import shuffle_partitions
 from embergrid.sources.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -99,8 +100,13 @@ def consecutive_days(days: DataFrame, keys: Sequence[str], date: str) -> DataFra
 
 
 def _slice(rows: DataFrame, order: Order) -> DataFrame:
-    """Range-partition rows. The input split breaks ties, so that even exact copies are spread out."""
-    return rows.withColumn("_split", F.spark_partition_id()).repartitionByRange(*order, "_split").drop("_split")
+    """Range-partition rows so that even exact copies are spread out.
+
+    The input split breaks their ties, and a fixed number of slices keeps Spark from merging them
+    again because they compress well.
+    """
+    tagged = rows.withColumn("_split", F.spark_partition_id())
+    return tagged.repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "_split").drop("_split")
 
 
 def _in_earlier_slices() -> Column:

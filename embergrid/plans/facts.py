@@ -59,9 +59,9 @@ def required_years(years: Collection[int] | None) -> list[int]:
     return sorted(set(years))
 
 
-def facts_in_years(fact: DataFrame, years: Collection[int] | None) -> DataFrame:
-    """The facts of the named years; of a stored fact table only those partitions are read."""
-    return fact.where(F.col("acq_year").isin(required_years(years)))
+def in_years(rows: DataFrame, years: Collection[int] | None) -> DataFrame:
+    """The rows whose `acq_year` is named; of a stored fact table only those partitions are read."""
+    return rows.where(F.col("acq_year").isin(required_years(years)))
 
 
 def detections_in_years(detections: DataFrame, years: Collection[int] | None) -> DataFrame:

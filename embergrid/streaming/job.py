@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from embergrid import schemas
-from embergrid.session import session_settings
+from embergrid.session import session_settings, shuffle_partitions
 from embergrid.sources.folders import escape_glob
 from embergrid.sources.workspace import materialize
 
@@ -48,7 +48,9 @@ class StreamJob:
         """Look for new messages every `interval`, such as '5 minutes'; without one, stop when none are left."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._apply_batch)
-        with session_settings(self.stream.sparkSession, _STATE_ON_DISK):
+        spark = self.stream.sparkSession
+        state_partitions = {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
+        with session_settings(spark, _STATE_ON_DISK | state_partitions):
             return writer.option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self) -> None:

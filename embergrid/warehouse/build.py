@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from embergrid import schemas
 from embergrid.functions.names import COUNTRY_ALIASES
 from embergrid.operators.ordered import sort_in_slices
-from embergrid.plans.facts import LAND_AREA_COLUMNS, attach_dimension, facts_in_years, staging_expressions
+from embergrid.plans.facts import LAND_AREA_COLUMNS, attach_dimension, in_years, staging_expressions
 from embergrid.sources.catalog import create_database, qualified_name, read_rebuilt, rebuild_table
 from embergrid.sources.observation_table import EXTERNAL_TABLE
 
@@ -72,5 +72,5 @@ def build_warehouse(
 
 def read_facts(spark: SparkSession, database: str, years: Collection[int] | None) -> DataFrame:
     """Read the named years of the stored fact table. A read that names no year is refused."""
-    chosen = facts_in_years(read_rebuilt(spark, database, FACT_TABLE), years)
+    chosen = in_years(read_rebuilt(spark, database, FACT_TABLE), years)
     return chosen.withColumn("acq_year", chosen["acq_year"].cast("long"))

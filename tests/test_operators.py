@@ -63,7 +63,7 @@ def test_lookup_join_broadcasts_only_what_measures_small(spark, skewed):
         assert_same_rows(small, large)
 
 
-def test_slices_divide_a_group_of_exact_copies(skewed, many_slices):
+def test_slices_divide_a_group_of_exact_copies(skewed):
     assert largest_task(sort_in_slices(skewed.drop("id"), ["key", "value"])) < 700
 
 

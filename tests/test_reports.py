@@ -22,26 +22,26 @@ def lookup_of(spark, *locations: str):
     return frame(spark, [{"location": location} for location in locations], schemas.LOOKUP)
 
 
-def facts_of(spark, rows: list[dict]):
-    return facts(frame(spark, rows), lookup_of(spark, "Ardale", "Brill"))
+def summary_of(spark, rows: list[dict]):
+    return measures.summarise(facts(frame(spark, rows), lookup_of(spark, "Ardale", "Brill")))
 
 
 def test_growth_needs_the_previous_calendar_year(spark):
-    fact = facts_of(spark, on(2020, 1, 1) + on(2022, 1, 1, times=4) + on(2023, 1, 1))
-    assert tuples(trends.year_on_year(fact), "acq_year", "growth") == [(2020, None), (2022, None), (2023, -0.75)]
+    summary = summary_of(spark, on(2020, 1, 1) + on(2022, 1, 1, times=4) + on(2023, 1, 1))
+    assert tuples(trends.year_on_year(summary), "acq_year", "growth") == [(2020, None), (2022, None), (2023, -0.75)]
 
 
 def test_a_flat_trend_has_no_r_squared(spark):
     rows = []
     for year in (2018, 2019, 2021):
         rows += on(year, 1, 1) + on(year, 1, 1, times=year - 2017, country="Brill")
-    slopes = tuples(trends.trend_slopes(facts_of(spark, rows)), "country", "slope", "r_squared")
+    slopes = tuples(trends.trend_slopes(summary_of(spark, rows)), "country", "slope", "r_squared")
     assert slopes == [("Ardale", 0.0, None), ("Brill", pytest.approx(1), pytest.approx(1))]
 
 
 def test_tied_types_go_alphabetically_and_unlisted_codes_share_a_label(spark):
     rows = on(2022, 1, 1, times=2) + on(2022, 1, 1, times=2, type=3) + on(2022, 1, 1, type=7) + on(2022, 1, 1, type=-1)
-    assert tuples(measures.leading_types(facts_of(spark, rows))) == [
+    assert tuples(measures.leading_types(summary_of(spark, rows))) == [
         ("Ardale", 2022, "offshore", 2, 1 / 3, "presumed vegetation fire")
     ]
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from embergrid import schemas
 from embergrid.dashboard import queries as dashboard
+from embergrid.dashboard.measures import summarise, summarise_staged
 from embergrid.ingest.manifest import wanted_downloads
 from embergrid.plans.facts import facts, stage
-from embergrid.plans.observations import as_observations
+from embergrid.plans.observations import as_observations, observations
 from embergrid.plans.statements import all_statements, with_shared_definitions
 from embergrid.sources.catalog import new_database
 from embergrid.sources.dataset import read_tables
@@ -56,6 +57,11 @@ def test_unmatched_countries_vanish_and_a_repeated_location_multiplies(spark):
     assert tuples(facts(frame(spark, ROWS[3:]), lookup), "location", "land_area_km2") == places[:2]
 
 
+def test_the_summary_is_the_same_whether_the_lookup_is_joined_before_or_after_aggregating(spark, awkward_data):
+    detections, lookup = read_tables(spark, awkward_data, "detections", "population_lookup")
+    assert_same_rows(summarise_staged(stage(observations(detections)), lookup), summarise(facts(detections, lookup)))
+
+
 def test_measures_read_few_columns_and_push_their_years_to_the_scan(spark, small_data):
     plan = physical_plan(dashboard.country_case_study(spark, small_data, years=[2021]))
     assert "GreaterThanOrEqual(acq_date,2021-01-01)" in plan and "BroadcastHashJoin" in plan
