@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from embergrid import schemas
 from embergrid.maintenance.revisions import latest_per_pixel
-from embergrid.operators.joins import lookup_join
+from embergrid.operators.joins import lookup_join, never_broadcast
 from embergrid.plans.facts import attach_dimension, stage
 from embergrid.plans.observations import each_message_once, observations
 from embergrid.sources.catalog import refresh_external
@@ -70,7 +70,7 @@ def merge_feed(feed: DataFrame, table_path: str) -> None:
     held = match_stored(offers, "left_semi").groupBy("pixel").agg(F.max(arrival).alias("held"))
     winners = materialize(
         offers.withColumn("pixel", pixel)
-        .join(held, "pixel", "left")
+        .join(never_broadcast(held), "pixel", "left")
         .where(F.col("held").isNull() | (arrival > F.col("held")))
         .withColumn("action", F.when(F.col("held").isNull(), "inserted").otherwise("updated"))
         .drop("pixel", "held")
@@ -92,7 +92,7 @@ def refresh_facts(feed: DataFrame, dimension: DataFrame, fact_path: str) -> list
     table = fact_table(dimension, fact_path).recover()
     staged = stage(observations(feed, "message_id"), "message_id")
     known = table.read(table.partitions_of(staged)).select("message_id").dropna()
-    unseen = each_message_once(staged).join(known, "message_id", "left_anti")
+    unseen = each_message_once(staged).join(never_broadcast(known), "message_id", "left_anti")
     gained = materialize(attach_dimension(unseen, dimension))
     table.append(gained)
     return [year for (year,) in table.partitions_of(gained)]

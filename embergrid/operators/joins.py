@@ -24,6 +24,11 @@ def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> boo
     return (rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= max_bytes
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data. Spark sizes it by its compressed source, often far too low."""
+    return rows.hint("merge")
+
+
 def _width(value: Column, kind: DataType) -> Column | int:
     """The bytes that a value takes in memory: one word, and the content of whatever varies in length."""
     if isinstance(kind, StructType):
@@ -89,13 +94,14 @@ def salted_join(left: DataFrame, right: DataFrame, hot: HotKeys, how: str = "inn
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched right rows of a hot key")
     if not hot:
-        return left.join(right, list(hot.keys), how)
+        return left.join(never_broadcast(right), list(hot.keys), how)
     keys = [*hot.keys, "_salt"]
     tasks = hot.tasks_for_row()
     width = shuffle_partitions(left.sparkSession)
     dealt = left.withColumn("_salt", F.pmod(F.hash(*left.columns, F.spark_partition_id()), tasks))
     copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return dealt.repartition(width, *keys).join(copied.repartition(width, *keys), keys, how).drop("_salt")
+    dealt, copied = (side.repartition(width, *keys) for side in (dealt, copied))
+    return dealt.join(never_broadcast(copied), keys, how).drop("_salt")
 
 
 def lookup_join(

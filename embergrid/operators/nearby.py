@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from embergrid.functions.geo import great_circle_km, squared_chord, squared_chord_of, unit_vector
 from embergrid.functions.numbers import ceil_div
 from embergrid.operators import kd_tree
-from embergrid.operators.joins import frequent_keys, lookup_join
+from embergrid.operators.joins import frequent_keys, lookup_join, never_broadcast
 from embergrid.operators.tiles import TILE, in_own_tile, in_tiles_within
 from embergrid.schemas import DOUBLE, LONG, schema_of
 from embergrid.session import shuffle_partitions
@@ -68,7 +68,7 @@ def _by_join(probes: DataFrame, targets: DataFrame, max_chord: float, reach_s: i
     apart = squared_chord(unit_vector(), unit_vector("other_latitude", "other_longitude"))
     matches = chord <= max_chord
     return (
-        probes.join(others, list(_BUCKET), "left")
+        probes.join(never_broadcast(others), list(_BUCKET), "left")
         .withColumn("chord", F.when(gap <= reach_s, apart))
         .groupBy(*_BUCKET, *POINT)
         .agg(

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from embergrid.operators.joins import HotKeys, lookup_join
+from embergrid.operators.joins import HotKeys, lookup_join, never_broadcast
 from embergrid.session import shuffle_partitions
 from embergrid.sources.workspace import materialize
 
@@ -76,7 +76,7 @@ def with_neighbours(
     )
     for name, source, step in neighbours:
         shifted = numbered.select("_group", (F.col("position") - step).alias("position"), F.col(source).alias(name))
-        large = large.join(shifted, ["_group", "position"], "left")
+        large = large.join(never_broadcast(shifted), ["_group", "position"], "left")
     return ordinary.unionByName(large.drop("_group"))
 
 

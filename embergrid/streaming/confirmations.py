@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from embergrid.functions.names import AQUA, SATELLITES
 from embergrid.functions.times import SECONDS_PER_DAY, utc_date, year_and_month
-from embergrid.operators.joins import lookup_join
+from embergrid.operators.joins import lookup_join, never_broadcast
 from embergrid.plans.observations import each_message_once, fires, in_cells
 from embergrid.schemas import BOOLEAN, CELL, INT, LONG, MONTH, TIMESTAMP, schema_of
 from embergrid.sources.tables import PartitionedTable
@@ -39,14 +39,14 @@ def confirm_fires(feed: DataFrame, root: str, cells_per_degree: int = 16, max_mi
         reports = PartitionedTable(spark, f"{root}/reports", REPORTS, MONTH)
         reports.append(arrived, batch_id)
 
-        touched = _on_affected_days(arrived, reach_s).select(*CELL, "day")
+        touched = _on_affected_days(arrived, reach_s).select(*CELL, "day").distinct()
         days_needed = F.sequence(F.col("day"), F.col("day") + (reach_s // SECONDS_PER_DAY + 1))
         needed = touched.select(F.explode(days_needed).alias("day"))
         stored = reports.read(reports.partitions_of(needed.withColumns(year_and_month(F.date_from_unix_date("day")))))
         minutes = stored.groupBy(*CELL, "acq_timestamp").agg(
             F.count_if("confirms").alias("n_aqua"), F.bool_or(~F.col("confirms")).alias("has_terra")
         )
-        affected = _on_affected_days(minutes, reach_s).join(touched.distinct(), [*CELL, "day"], "left_semi")
+        affected = _on_affected_days(minutes, reach_s).join(never_broadcast(touched), [*CELL, "day"], "left_semi")
         confirmed = materialize(_confirmed_minutes(affected, reach_s))
         messages = lookup_join(stored.where("NOT confirms").drop("confirms"), confirmed, [*CELL, "acq_timestamp"])
         upsert(confirmation_table(spark, root), messages, ["message_id"])

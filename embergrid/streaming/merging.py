@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from embergrid.operators.joins import never_broadcast
 from embergrid.sources.tables import PartitionedTable
 from embergrid.sources.workspace import materialize
 
@@ -12,7 +13,7 @@ def upsert(table: PartitionedTable, rows: DataFrame, keys: Sequence[str]) -> Non
     """Replace the stored rows that have the same keys and add the rest. Repeating it changes nothing."""
     rows = materialize(rows)
     stored = table.recover().read(table.partitions_of(rows))
-    table.rewrite(stored.join(rows, list(keys), "left_anti").unionByName(rows))
+    table.rewrite(stored.join(never_broadcast(rows), list(keys), "left_anti").unionByName(rows))
 
 
 def fold_in(
