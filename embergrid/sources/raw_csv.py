@@ -84,4 +84,5 @@ def read_uniform_csv(spark: SparkSession, raw_dir: str, infer_types: bool = Fals
     """
     reader = spark.read.options(**STRICT_CSV, pathGlobFilter=f"*{CSV_SUFFIX}")
     typed = reader.option("inferSchema", True) if infer_types else reader.schema(schemas.DETECTIONS)
-    return typed.csv(escape_glob(raw_dir))
+    # Spark files an empty country name under its folder for nulls.
+    return typed.csv(escape_glob(raw_dir)).fillna({"country": ""})

@@ -58,3 +58,8 @@ def fires_near_static_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def static_source_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue of volcano, industrial and offshore sites, without stray pixels."""
     return sites.cluster_sites(read_valid_detections(spark, data_dir))
+
+
+def static_source_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each volcano, plant or offshore site was active, and how strongly, episode by episode."""
+    return sites.site_episodes(read_valid_detections(spark, data_dir))

@@ -1,6 +1,10 @@
-"""A catalogue of volcanoes, plants and offshore sources: density clustering (DBSCAN) on the pixel grid."""
+"""Volcanoes, plants and offshore sources as sites: density clustering (DBSCAN) on the pixel grid.
 
-from pyspark.sql import DataFrame
+A cell is core if it and its neighbours hold `min_detections`. Neighbouring cores form a site, named
+by its least core; any other cell joins the least-named site beside it, or is dropped as a stray.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from embergrid.functions.geo import PIXEL_GRID
@@ -10,15 +14,13 @@ from embergrid.plans.observations import in_cells
 from embergrid.schemas import CELL
 from embergrid.sources.workspace import materialize
 
+MIN_DETECTIONS = 5
 
-def cluster_sites(valid: DataFrame, min_detections: int = 5) -> DataFrame:
-    """One row per site, named by its least core cell, with its extent, dates and most frequent type.
 
-    A cell is core if it and its neighbours hold `min_detections`. Neighbouring cores form a site;
-    any other cell joins the least-named site beside it, or is dropped as a stray.
-    """
+def cluster_sites(valid: DataFrame, min_detections: int = MIN_DETECTIONS) -> DataFrame:
+    """One row per site, with its extent, dates and most frequent type."""
     cells = materialize(
-        in_cells(valid.where(F.col("type").isin(*STATIC_TYPES)), PIXEL_GRID, wrap=True)
+        _static_pixels(valid)
         .groupBy(*CELL)
         .agg(
             F.count("*").alias("n"),
@@ -27,17 +29,9 @@ def cluster_sites(valid: DataFrame, min_detections: int = 5) -> DataFrame:
             *(F.count_if(F.col("type") == code).alias(f"n_type_{code}") for code in STATIC_TYPES),
         )
     )
-    any_day = F.date_from_unix_date(F.lit(0))
-    cores = (
-        with_neighbourhood(cells, PIXEL_GRID, {"n_around": F.sum("n")})
-        .where(F.col("n_around") >= min_detections)
-        .select(*CELL, pack_node(any_day, *map(F.col, CELL)).alias("node"))
-    )
-    labelled = cells.join(label_regions(cores, max_gap_days=0), list(CELL), "left")
     by_frequency = [F.struct(-F.sum(f"n_type_{code}"), F.lit(code).alias("code")) for code in STATIC_TYPES]
-    sites = (
-        with_neighbourhood(labelled, PIXEL_GRID, {"site": F.min("region")})
-        .where("site IS NOT NULL")
+    return _with_site_name(
+        _cells_in_sites(cells, min_detections)
         .groupBy("site")
         .agg(
             F.count("*").alias("n_cells"),
@@ -47,4 +41,47 @@ def cluster_sites(valid: DataFrame, min_detections: int = 5) -> DataFrame:
             F.least(*by_frequency)["code"].alias("main_type"),
         )
     )
-    return sites.select(*unpack_node("site", "day", "site_y", "site_x"), "*").drop("day", "site")
+
+
+def site_episodes(valid: DataFrame, min_detections: int = MIN_DETECTIONS, quiet_days: int = 30) -> DataFrame:
+    """Each site's periods of activity, such as eruptions or flaring, each ended by more than `quiet_days` without."""
+    days = materialize(
+        _static_pixels(valid).groupBy(*CELL, "acq_date").agg(F.count("*").alias("n"), F.max("frp").alias("frp"))
+    )
+    members = _cells_in_sites(days.groupBy(*CELL).agg(F.sum("n").alias("n")), min_detections).select(*CELL, "site")
+    by_date = Window.partitionBy("site").orderBy("acq_date")
+    return _with_site_name(
+        days.join(members, list(CELL))
+        .groupBy("site", "acq_date")
+        .agg(F.sum("n").alias("n"), F.max("frp").alias("frp"))
+        .withColumn("resumes", F.datediff("acq_date", F.lag("acq_date").over(by_date)) - 1 > quiet_days)
+        .withColumn("episode", F.count_if("resumes").over(by_date).cast("int") + 1)
+        .groupBy("site", "episode")
+        .agg(
+            F.min("acq_date").alias("start_date"),
+            F.max("acq_date").alias("end_date"),
+            F.count("*").cast("int").alias("active_days"),
+            F.sum("n").alias("n_detections"),
+            F.max("frp").alias("peak_frp"),
+        )
+    )
+
+
+def _static_pixels(valid: DataFrame) -> DataFrame:
+    return in_cells(valid.where(F.col("type").isin(*STATIC_TYPES)), PIXEL_GRID, wrap=True)
+
+
+def _cells_in_sites(cells: DataFrame, min_detections: int) -> DataFrame:
+    """Of cells with `n` detections each, those that belong to a `site`."""
+    any_day = F.date_from_unix_date(F.lit(0))
+    cores = (
+        with_neighbourhood(cells, PIXEL_GRID, {"n_around": F.sum("n")})
+        .where(F.col("n_around") >= min_detections)
+        .select(*CELL, pack_node(any_day, *map(F.col, CELL)).alias("node"))
+    )
+    labelled = cells.join(label_regions(cores, max_gap_days=0), list(CELL), "left")
+    return with_neighbourhood(labelled, PIXEL_GRID, {"site": F.min("region")}).where("site IS NOT NULL")
+
+
+def _with_site_name(rows: DataFrame) -> DataFrame:
+    return rows.select(*unpack_node("site", "day", "site_y", "site_x"), "*").drop("day", "site")

@@ -42,21 +42,41 @@ def test_single_pixels_are_measured_closely_without_bias_and_repeats_add_nothing
     assert math.fsum(areas) == pytest.approx(2000, rel=0.005)
 
 
-@pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
-def test_static_source_sites(spark, request, data):
-    data_dir = request.getfixturevalue(data)
+def cells_by_site(data_dir: str) -> dict[tuple, list[list[dict]]]:
+    """Each site's cells, as lists of their detections, in the order of the sites' names."""
     cells = grouped(located(read_rows(data_dir, "detections"), 1, 2, 3), lambda row: node_of(row)[1:])
     cores = [cell for cell in cells if sum(len(cells.get(other, ())) for other in block_around(cell)) >= 5]
     site_of = {core: min(site) for site in brute_force.components(cores, block_around) for core in site}
     sites = grouped(cells, lambda cell: min(filter(None, map(site_of.get, block_around(cell))), default=None))
-    expected = []
-    for site in sorted(filter(None, sites)):
-        rows = [row for cell in sites[site] for row in cells[cell]]
+    return {site: [cells[cell] for cell in sites[site]] for site in sorted(filter(None, sites))}
+
+
+@pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
+def test_static_source_sites(spark, request, data):
+    data_dir, expected = request.getfixturevalue(data), []
+    for site, cells in cells_by_site(data_dir).items():
+        rows = [row for cell in cells for row in cell]
         dates, types = [row["acq_date"] for row in rows], Counter(row["type"] for row in rows)
-        expected.append((*site, len(sites[site]), len(rows), min(dates), max(dates), max(sorted(types), key=types.get)))
+        expected.append((*site, len(cells), len(rows), min(dates), max(dates), max(sorted(types), key=types.get)))
     assert expected and tuples(queries.static_source_sites(spark, data_dir)) == expected
 
 
+@pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
+def test_static_source_episodes(spark, request, data):
+    data_dir, expected = request.getfixturevalue(data), []
+    for site, cells in cells_by_site(data_dir).items():
+        episodes = []
+        for row in sorted((row for cell in cells for row in cell), key=lambda row: row["acq_date"]):
+            if not episodes or (row["acq_date"] - episodes[-1][-1]["acq_date"]).days > 31:
+                episodes.append([])
+            episodes[-1].append(row)
+        for number, rows in enumerate(episodes, start=1):
+            dates = {row["acq_date"] for row in rows}
+            peak = max((row["frp"] for row in rows if row["frp"] is not None), default=None)
+            expected.append((*site, number, min(dates), max(dates), len(dates), len(rows), peak))
+    assert expected and tuples(queries.static_source_episodes(spark, data_dir)) == expected
+
+
 def test_satellite_matches_are_the_same_when_buckets_count_as_crowded(spark, awkward_data):
     found = proximity.match_satellites(read_fires(spark, awkward_data), crowded_bucket_points=3, points_per_task=2)
     assert "CoGroups" in physical_plan(found)
