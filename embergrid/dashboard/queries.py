@@ -44,7 +44,7 @@ def dashboard_measures(spark: SparkSession, data_dir: str, years: Collection[int
     """Store the fact table, then report frequency, extent and intensity from the chosen years' partitions."""
     years = required_years(years)
     database = new_database(spark, "warehouse")
-    rebuild_fact(balance_files(_facts(spark, data_dir), ["acq_year"]), database)
+    rebuild_fact(balance_files(_facts(spark, data_dir), ["acq_year"], count_first=True), database)
     return measures.headline_measures(measures.summarise(read_facts(spark, database, years)))
 
 

@@ -16,7 +16,7 @@ from embergrid.sources.observation_table import (
     observation_table,
     with_all_lineage,
 )
-from embergrid.sources.tables import PartitionedTable
+from embergrid.sources.tables import PartitionedTable, balance_files
 from embergrid.sources.workspace import materialize
 
 
@@ -47,7 +47,8 @@ def reload_countries(feed: DataFrame, countries: DataFrame, table_path: str) ->
     keys = [*schemas.MONTH, "country"]
     reloaded = materialize(batch.select(*keys).distinct())
     others = lookup_join(table.read(table.partitions_of(reloaded)), reloaded, keys, "left_anti")
-    table.rewrite(others.unionByName(with_all_lineage(batch)))
+    # The kept rows come from files of one month each, so only the batch needs a shuffle.
+    table.rewrite(others.unionByName(with_all_lineage(balance_files(batch, schemas.MONTH))), keep_layout=True)
 
 
 def merge_feed(feed: DataFrame, table_path: str) -> None:

@@ -78,7 +78,7 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the feed's facts to a stored fact table, touching only the years that gain rows, and summarise it."""
     detections, lookup = read_tables(spark, data_dir, "detections", "population_lookup")
     path, dimension = new_workspace(spark, "facts"), lookup.select(*LAND_AREA_COLUMNS)
-    PartitionedTable(spark, path, schemas.FACTS, ["acq_year"]).append(facts(detections, lookup))
+    PartitionedTable(spark, path, schemas.FACTS, ["acq_year"]).append(facts(detections, lookup), count_first=True)
     touched = deliveries.refresh_facts(_feed(spark, data_dir), dimension, path)
     return (
         deliveries.fact_table(dimension, path)

@@ -61,6 +61,14 @@ class HotKeys:
         entries = ", ".join(f"{key_hash}L, {tasks}" for key_hash, tasks in self.tasks.items())
         return F.when(self.contains_row(), F.expr(f"map({entries})")[F.xxhash64(*self.keys)]).otherwise(1)
 
+    def salt(self, rows: DataFrame) -> Column:
+        """Which of its key's tasks a row goes to.
+
+        It depends on the row's values and on the input split that holds it. That separates exact
+        copies too, and a task that is run again deals its rows the same way.
+        """
+        return F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self.tasks_for_row())
+
 
 def frequent_keys(rows: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
     """The values of `keys` that a sample suggests have more than `min_rows` rows, with their `estimated_rows`.
@@ -72,36 +80,40 @@ def frequent_keys(rows: DataFrame, keys: Sequence[str], min_rows: int) -> DataFr
     return estimates.where(F.col("estimated_rows") > min_rows)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> HotKeys:
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK, max_tasks: int | None = None
+) -> HotKeys:
     """The heaviest keys with more than `rows_per_task` rows; all others take the ordinary path.
 
     A stream cannot be sampled ahead of time and has none.
     """
     if rows.isStreaming:
         return HotKeys(tuple(keys), {})
-    most_tasks = F.lit(4 * shuffle_partitions(rows.sparkSession))
+    most_tasks = F.lit(max_tasks or 4 * shuffle_partitions(rows.sparkSession))
     tasks = F.least(F.ceil(F.col("estimated_rows") / rows_per_task), most_tasks)
     heaviest = frequent_keys(rows, keys, rows_per_task).orderBy(F.desc("estimated_rows"))
     return HotKeys(tuple(keys), dict(map(tuple, heaviest.select(F.xxhash64(*keys), tasks).take(_MAX_HOT_KEYS))))
 
 
 def salted_join(left: DataFrame, right: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
-    """Join on `hot.keys`, dealing each hot key's left rows to several tasks that all get its right rows.
-
-    The salt depends on a row's values and on the input split that holds it. That separates exact
-    copies too, and a task that is run again deals its rows the same way.
-    """
+    """Join on `hot.keys`, dealing each hot key's left rows to several tasks that all get its right rows."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched right rows of a hot key")
+    _require_same_key_types(left, right, hot.keys)
     if not hot:
         return left.join(never_broadcast(right), list(hot.keys), how)
-    keys = [*hot.keys, "_salt"]
-    tasks = hot.tasks_for_row()
-    width = shuffle_partitions(left.sparkSession)
-    dealt = left.withColumn("_salt", F.pmod(F.hash(*left.columns, F.spark_partition_id()), tasks))
-    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
-    dealt, copied = (side.repartition(width, *keys) for side in (dealt, copied))
-    return dealt.join(never_broadcast(copied), keys, how).drop("_salt")
+
+    def routed(side: DataFrame, salt: Column) -> DataFrame:
+        salted = side.withColumn("_salt", salt).withColumn("_route", F.xxhash64(*hot.keys, "_salt"))
+        return salted.drop("_salt").repartition(shuffle_partitions(side.sparkSession), "_route")
+
+    renamed = {name: f"_right_{name}" for name in (*hot.keys, "_route")}
+    copied = routed(right, F.explode(F.sequence(F.lit(0), hot.tasks_for_row() - 1))).withColumnsRenamed(renamed)
+    # Only the route is an equality. Spark would shuffle again for further ones, and merge the tasks as it does.
+    same_route = F.col("_route") == F.col(renamed["_route"])
+    same_keys = [F.col(key).between(F.col(renamed[key]), F.col(renamed[key])) for key in hot.keys]
+    joined = routed(left, hot.salt(left)).join(never_broadcast(copied), [same_route, *same_keys], how)
+    return joined.select(*hot.keys, *joined.drop(*renamed, *renamed.values()).columns)
 
 
 def lookup_join(
@@ -115,6 +127,14 @@ def lookup_join(
 
     The lookup is read twice, so it should be a stored table or materialized.
     """
+    _require_same_key_types(rows, lookup, keys)
     if fits_broadcast(lookup, max_broadcast_bytes):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, find_hot_keys(rows, keys), how)
+
+
+def _require_same_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal numbers of different types hash differently, and would miss each other once a key is hot."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if differing := [key for key in keys if left_types[key] != right_types[key]]:
+        raise TypeError(f"the two sides have different types for {', '.join(differing)}")

@@ -38,7 +38,7 @@ def with_all_lineage(observed: DataFrame) -> DataFrame:
 def append_observations(observed: DataFrame, path: str, change_id: str | None = None) -> PartitionedTable:
     """Append observations to the table at `path`, which need not exist yet."""
     table = observation_table(observed.sparkSession, path)
-    table.append(observed, change_id)
+    table.append(observed, change_id, count_first=True)
     return table
 
 
@@ -47,5 +47,5 @@ def append_by_day(observed: DataFrame, path: str) -> PartitionedTable:
     schema = schemas.schema_of(schemas.OBSERVATIONS, day=schemas.INT)
     partition_by = (*schemas.MONTH, "day")
     table = PartitionedTable(observed.sparkSession, path, schema, partition_by, schemas.REQUIRED_OBSERVATION_COLUMNS)
-    table.append(observed.withColumn("day", F.dayofmonth(utc_date("acq_timestamp"))))
+    table.append(observed.withColumn("day", F.dayofmonth(utc_date("acq_timestamp"))), count_first=True)
     return table

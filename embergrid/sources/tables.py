@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from embergrid.operators.joins import find_hot_keys
 from embergrid.session import session_settings
 from embergrid.sources.folders import Folder, escape_glob
 
@@ -34,6 +35,9 @@ MICROSECONDS = "TIMESTAMP_MICROS"
 
 # Reading one whole file per task lets a copy keep the sizes of the files that it copies.
 _FILE_PER_TASK = {"spark.sql.files.maxPartitionBytes": "2g", "spark.sql.files.openCostInBytes": "2g"}
+
+_ROWS_PER_WRITER = 500_000
+_MAX_SALTS = 32
 _PENDING = ".pending"
 _APPLIED = ".applied"
 
@@ -70,9 +74,16 @@ def write_parquet(
         writer.mode("overwrite" if replace_partitions and partition_by else "errorifexists").parquet(path)
 
 
-def balance_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Gather each partition's rows into few tasks, while Spark splits the partitions that are large."""
-    return rows.hint("rebalance", *partition_by)
+def balance_files(rows: DataFrame, partition_by: Sequence[str], count_first: bool = False) -> DataFrame:
+    """Gather each partition's rows into few tasks, while Spark splits the partitions that are large.
+
+    Spark goes by compressed size, to which millions of copies of one row add almost nothing. With
+    `count_first`, an extra pass over the partition columns splits partitions by their rows as well.
+    """
+    hot = count_first and find_hot_keys(rows, partition_by, _ROWS_PER_WRITER, _MAX_SALTS)
+    if not hot:
+        return rows.hint("rebalance", *partition_by)
+    return rows.withColumn("_salt", hot.salt(rows)).hint("rebalance", *partition_by, "_salt").drop("_salt")
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -161,12 +172,13 @@ class PartitionedTable:
         change = self._pending()
         return self.folder.exists(f"{_APPLIED}/{change_id}") or (change is not None and change.change_id == change_id)
 
-    def append(self, rows: DataFrame, change_id: str | None = None) -> None:
+    def append(self, rows: DataFrame, change_id: str | None = None, count_first: bool = False) -> None:
         """Add all of the rows or none, leaving existing files alone.
 
         A `change_id` that the table has seen before makes the call do nothing, so retries are safe.
+        `count_first` is for rows that may hold many exact copies; see `balance_files`.
         """
-        self._apply(balance_files(self._conform(rows), self.partition_by), change_id, replaces=False)
+        self._apply(balance_files(self._conform(rows), self.partition_by, count_first), change_id, replaces=False)
 
     def rewrite(self, rows: DataFrame, change_id: str | None = None, keep_layout: bool = False) -> None:
         """Replace the partitions that the rows belong to, all or none; the rows may be derived from the table.
@@ -179,7 +191,7 @@ class PartitionedTable:
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace partitions with rows from elsewhere. Repeating the call repairs a stopped one."""
         self.recover()
-        self._overwrite(balance_files(self._conform(rows), self.partition_by))
+        self._overwrite(balance_files(self._conform(rows), self.partition_by, count_first=True))
 
     def recover(self) -> "PartitionedTable":
         """Finish a write that a stop interrupted. Call it before reading rows for a rewrite."""

@@ -40,7 +40,8 @@ def register_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view over a source table that, unlike a regular load, admits null confidence and type."""
     source = observation_table(spark, new_workspace(spark, "observations"), required=())
-    source.append(as_observations(read_table(spark, data_dir, "detections").where(has_acquisition_time())))
+    timed = read_table(spark, data_dir, "detections").where(has_acquisition_time())
+    source.append(as_observations(timed), count_first=True)
     database = new_database(spark, "staging")
     register_external(source, database, EXTERNAL_TABLE)
     return build.create_staging_view(spark, database, database)

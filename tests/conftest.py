@@ -1,10 +1,12 @@
 """Fixtures that all tests share."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from embergrid.operators import grid, joins
 from embergrid.session import build_session, session_settings
 from tests import awkward
 from tests.builders import write_dataset
@@ -47,3 +49,11 @@ def many_slices(spark):
     """Keep Spark from merging small shuffles, so that a few rows are spread over tasks as many would be."""
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def as_if_huge(monkeypatch):
+    """Take the paths that only large data reaches: no lookup fits a broadcast, keys are hot and graphs contract."""
+    monkeypatch.setattr(joins, "fits_broadcast", lambda *_: False)
+    monkeypatch.setattr(joins, "find_hot_keys", partial(joins.find_hot_keys, rows_per_task=3))
+    monkeypatch.setattr(grid, "connected_components", partial(grid.connected_components, edges_per_task=2))

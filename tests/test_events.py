@@ -21,6 +21,7 @@ from embergrid.session import session_settings
 from tests import brute_force
 from tests.brute_force import block_around, grouped, located, node_of
 from tests.builders import detection, frame, message, read_rows, tuples, write_dataset
+from tests.comparison import assert_same_rows
 from tests.stops import commit_of, stop_before_move, visible_files
 
 DAY = date(2022, 12, 28)
@@ -142,6 +143,12 @@ def test_fire_size_classes(spark, data_dir):
     assert tuples(queries.fire_size_classes(spark, data_dir)) == sorted(expected)
 
 
+def test_events_are_the_same_on_the_paths_for_large_data(spark, wandering_data, request):
+    expected = queries.extend_fire_events(spark, wandering_data).toArrow()
+    request.getfixturevalue("as_if_huge")
+    assert_same_rows(queries.extend_fire_events(spark, wandering_data), expected)
+
+
 def test_register_retires_joined_events_survives_a_stop_and_ignores_a_repeated_delivery(spark, tmp_path):
     register = EventRegister(spark, str(tmp_path))
     chain = [fire_at(day, 0, 2) for day in range(0, 400, 2)]

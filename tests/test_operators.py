@@ -54,6 +54,15 @@ def test_salted_join_spreads_exact_copies(spark, skewed):
         salted_join(copies, copies, hot, "full")
 
 
+def test_salted_join_on_a_struct_of_doubles_matches_nulls_and_both_zeros_and_still_spreads(spark):
+    left = spark.range(4000, numPartitions=8).selectExpr("struct(array(0D, -0D, NULL, 1D)[int(id % 4)] AS x) AS key")
+    right = spark.sql("SELECT struct(x) AS key FROM VALUES (-0D), (NULL) AS t(x)")
+    joined = salted_join(left, right, find_hot_keys(left, ["key"], rows_per_task=20))
+    assert joined.count() == 3000 and largest_task(joined) <= 1000
+    with pytest.raises(TypeError, match="key"):
+        lookup_join(left, spark.sql("SELECT struct(0 AS x) AS key"), ["key"])
+
+
 def test_lookup_join_broadcasts_only_what_measures_small(spark, skewed):
     lookup = skewed.select("key", F.repeat("key", 100).alias("text")).distinct()
     assert fits_broadcast(lookup, 100_000) and not fits_broadcast(lookup, 10_000)

@@ -22,6 +22,23 @@ def test_query_matches_its_statement(spark, request, name, data):
     assert not [node for node in ("Cartesian", "NestedLoop", "EvalPython") if node in plan]
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "archive_to_dashboard",
+        "redownload_diff",
+        "upsert_reprocessed_detections",
+        "reload_selected_countries",
+        "strongest_detections",
+        "fires_near_static_sources",
+        "stream_dashboard_totals",
+        "stream_satellite_confirmation",
+    ],
+)
+def test_query_gives_the_same_rows_on_the_paths_for_large_data(spark, awkward_data, as_if_huge, name):
+    assert_same_rows(QUERIES[name](spark, awkward_data), run_sql(STATEMENTS[name], awkward_data))
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_gives_no_rows_for_empty_tables(spark, tmp_path, name):
     assert QUERIES[name](spark, write_dataset(tmp_path)).collect() == []

@@ -53,6 +53,14 @@ def test_append_keeps_existing_files_and_repeats_only_without_an_id(spark, table
     assert table.folder.glob(".staging-*") == []
 
 
+def test_a_month_of_exact_copies_is_written_by_several_tasks(spark, table, many_slices):
+    copies = spark.range(3_000_000, numPartitions=16).selectExpr("'copy' AS note", "2024 AS year", "1 AS month")
+    table.append(copies.union(notes(spark, INCOMING)), count_first=True)
+    files = dict(tuples(table.data_files().groupBy("year").count()))
+    assert files[2024] > 2 and files[2022] == 1
+    assert table.read([(2024, 1)]).count() == 3_000_000
+
+
 def test_unfit_batches_are_refused_whole(spark, table):
     batch = notes(spark, INCOMING)
     for unfit in (batch.drop("note"), batch.withColumn("extra", F.lit(1)), batch.withColumn("note", F.lit(1))):
