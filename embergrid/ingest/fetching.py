@@ -1,23 +1,16 @@
 """Download the manifest's files into the archive tables, many at a time."""
 
-import io
-from collections.abc import Iterator
-from http import HTTPStatus
-from itertools import islice
-from urllib.error import HTTPError, URLError
-from urllib.parse import quote
-from urllib.request import urlopen
-
-import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from embergrid.ingest import transfer
 from embergrid.sources.workspace import materialize
 
-CONNECTIONS = 8
-TIMEOUT_S = 60
+# Tasks receive the helper's code, so the package need not be installed on the executors.
+cloudpickle.register_pickle_by_value(transfer)
 
-_LINES_PER_BATCH = 50_000
+CONNECTIONS = 8
 
 
 def fetch_archive(wanted: DataFrame, connections: int = CONNECTIONS) -> tuple[DataFrame, DataFrame]:
@@ -26,34 +19,9 @@ def fetch_archive(wanted: DataFrame, connections: int = CONNECTIONS) -> tuple[Da
     Tasks stream the text, so no file is held whole. A year that the source does not have is left
     out; any other error, a cut-off transfer included, fails the task for Spark to retry.
     """
-
-    def text_of(url: str) -> Iterator[str | None]:
-        """A file's lines, starting with its header, which is None if the file is empty."""
-        try:
-            response = urlopen(quote(url, safe=":/@%"), timeout=TIMEOUT_S)
-        except URLError as error:
-            not_served = isinstance(error, HTTPError) and error.code == HTTPStatus.NOT_FOUND
-            if not_served or isinstance(error.reason, FileNotFoundError):
-                return
-            raise
-        with response:
-            lines = (line.removesuffix("\n") for line in io.TextIOWrapper(response, "utf-8-sig", errors="replace"))
-            yield next(lines, None)
-            yield from lines
-            if getattr(response, "length", None):
-                raise ConnectionError(f"{url} ended {response.length} bytes early")
-
-    def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for target in (row for batch in batches for row in batch.to_pylist()):
-            numbered = enumerate(text_of(target["source_url"]))
-            while chunk := list(islice(numbered, _LINES_PER_BATCH)):
-                numbers, texts = zip(*chunk, strict=True)
-                columns = [[target["file_path"]] * len(chunk), list(numbers), pa.array(texts, pa.string())]
-                yield pa.record_batch(columns, names=["file_path", "number", "line_text"])
-
     text = materialize(
         wanted.repartition(connections, "file_path")
-        .mapInArrow(download, "file_path string, number long, line_text string")
+        .mapInArrow(transfer.download, "file_path string, number long, line_text string")
         .withColumns({"line_id": F.monotonically_increasing_id(), "fetched_at": F.current_timestamp()})
     ).withColumn("file_id", F.xxhash64("file_path"))
     files = text.where("number = 0").selectExpr("file_id", "file_path", "line_text AS header_line", "fetched_at")

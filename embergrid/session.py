@@ -19,10 +19,13 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or fetch a session. Without `master`, the one given to spark-submit applies."""
+    """Start or fetch a session with `settings` over the defaults. Without `master`, spark-submit's applies."""
     conf = SparkConf().setAppName("embergrid").setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)
@@ -51,9 +54,8 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks for a shuffle that Spark must not resize: as configured, or else one per local core."""
-    settings = ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions")
-    if configured := spark.conf.get(settings[0], None) or spark.conf.get(settings[1], None):
+    """The number of tasks for a shuffle that Spark must not resize: as configured, or else by the number of cores."""
+    if configured := spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(SHUFFLE_PARTITIONS, None):
         return int(configured)
     cores = spark.sparkContext.defaultParallelism
-    return cores if is_local(spark) else max(cores, int(spark.conf.get(settings[1])))
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))

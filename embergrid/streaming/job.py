@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from embergrid import schemas
-from embergrid.session import session_settings, shuffle_partitions
+from embergrid.session import SHUFFLE_PARTITIONS, session_settings, shuffle_partitions
 from embergrid.sources.folders import escape_glob
 from embergrid.sources.workspace import materialize
 
@@ -49,7 +49,7 @@ class StreamJob:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._apply_batch)
         spark = self.stream.sparkSession
-        state_partitions = {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
+        state_partitions = {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
         with session_settings(spark, _STATE_ON_DISK | state_partitions):
             return writer.option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger).start()
 

@@ -1,11 +1,14 @@
 """Landing, loading and reading the hand-kept inputs. The broken lines here are made up for the tests."""
 
-from unittest.mock import patch
+import io
+from http.client import HTTPResponse
+from unittest.mock import Mock, patch
+from urllib.error import HTTPError
 
 import pytest
 
 from embergrid import schemas
-from embergrid.ingest import loading
+from embergrid.ingest import loading, transfer
 from embergrid.ingest.fetching import fetch_archive
 from embergrid.ingest.landing import describe_raw_folder, land_files
 from embergrid.ingest.loading import InvalidLines, LoadReport, load_history, load_new_files, load_raw_folder
@@ -67,6 +70,23 @@ def test_fetching_and_landing_reproduce_the_source_and_skip_what_it_lacks(spark,
     assert landed_text(tmp_path / "raw") == FILE_TEXT
 
 
+def test_a_transfer_skips_a_missing_file_but_fails_on_errors_and_cut_off_bodies():
+    def response(declared_length: int) -> HTTPResponse:
+        raw = f"HTTP/1.1 200 OK\r\nContent-Length: {declared_length}\r\n\r\na,b\n1,2".encode()
+        parsed = HTTPResponse(Mock(makefile=lambda _: io.BufferedReader(io.BytesIO(raw))))
+        parsed.begin()
+        return parsed
+
+    url = "https://archive.example/file.csv"
+    outcomes = [response(7), HTTPError(url, 404, "", {}, None), HTTPError(url, 503, "", {}, None), response(99)]
+    with patch.object(transfer, "urlopen", side_effect=outcomes):
+        assert list(transfer.read_lines(url)) == ["a,b", "1,2"]
+        assert list(transfer.read_lines(url)) == []
+        for failure in (HTTPError, ConnectionError):
+            with pytest.raises(failure):
+                list(transfer.read_lines(url))
+
+
 def test_landing_is_byte_exact_and_a_rerun_completes_a_stopped_one(spark, tmp_path):
     files, lines = archive_frames(spark, FILES)
     with stop_before_move(lambda target: "country=" in target, skip=1):
