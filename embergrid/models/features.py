@@ -1,4 +1,4 @@
-"""Helpers that turn columns into the input of Spark ML estimators."""
+"""Helpers that turn columns into the input of Spark ML estimators, and fitted models back into columns."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PRIOR_WEIGHT = 1e-9
-_REPORTED_DECIMALS = 6
+_COEFFICIENT_DECIMALS = 6
 
 
 def measured(column: str, low: float, high: float) -> Column:
@@ -25,9 +25,15 @@ def feature_array(features: Sequence[Column]) -> Column:
     return F.array(*(feature.cast("double") for feature in features))
 
 
-def reported(prediction: Column) -> Column:
-    """A prediction without its last digits, which depend on the order in which tasks summed during training."""
-    return F.rint(prediction * 10**_REPORTED_DECIMALS) / 10**_REPORTED_DECIMALS
+def linear_score(features: Sequence[Column], coefficients: Sequence[float], intercept: float) -> Column:
+    """A fitted linear function as a native expression, so that scoring builds no vector per row.
+
+    Coefficients lose their last digits, which depend on the order in which tasks summed during
+    training. Training again on the same rows then gives the same predictions.
+    """
+    constant, *weights = (round(float(value), _COEFFICIENT_DECIMALS) for value in (intercept, *coefficients))
+    terms = (weight * feature.cast("double") for weight, feature in zip(weights, features, strict=True))
+    return sum(terms, F.lit(constant))
 
 
 def training_set(examples: DataFrame, labels: Sequence[float], n_features: int) -> DataFrame:

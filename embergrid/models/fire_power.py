@@ -6,12 +6,11 @@ its fire and background temperatures (Kaufman et al., 1998), so the model is lin
 
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.models.features import feature_array, measured, training_set, with_missing_flag
+from embergrid.models.features import feature_array, linear_score, measured, training_set, with_missing_flag
 
 TYPICAL_BACKGROUND_KELVIN = 295.0
 
@@ -46,11 +45,9 @@ class PowerModel:
 
     def score(self, detections: DataFrame) -> DataFrame:
         """Add `predicted_frp`, which does not depend on frp, and `filled_frp`, which uses it where frp is null."""
-        examples = detections.withColumn("features", array_to_vector(feature_array(_features())))
-        predicted = F.exp(F.least("prediction", F.lit(_MAX_LOG_POWER)))
-        return self.regression.transform(examples).select(
-            *detections.columns, predicted.alias("predicted_frp"), F.coalesce("frp", predicted).alias("filled_frp")
-        )
+        log_power = linear_score(_features(), self.regression.coefficients.toArray(), self.regression.intercept)
+        predicted = detections.withColumn("predicted_frp", F.exp(F.least(log_power, F.lit(_MAX_LOG_POWER))))
+        return predicted.withColumn("filled_frp", F.coalesce("frp", "predicted_frp"))
 
 
 def held_out_error(scored: DataFrame, training: DataFrame) -> DataFrame:

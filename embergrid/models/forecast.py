@@ -31,7 +31,7 @@ def forecast_year(fires: DataFrame, year: int) -> DataFrame:
         history.groupBy("country", "acq_year")
         .agg(F.sum("n_fires").alias("total"))
         .groupBy("country")
-        .agg(factor.otherwise(1.0).alias("factor"), (F.avg("total") / 12).alias("baseline_fires"))
+        .agg(F.round(factor.otherwise(1.0), 6).alias("factor"), (F.avg("total") / 12).alias("baseline_fires"))
     )
     return (
         seasons.join(trends, "country")

@@ -3,13 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embergrid.functions.geo import grid_cell
 from embergrid.functions.names import HOT_SPOT_LABELS, STATIC_TYPES
-from embergrid.models.features import feature_array, measured, reported, training_set, with_missing_flag
+from embergrid.models.features import feature_array, linear_score, measured, training_set, with_missing_flag
 from embergrid.operators.joins import lookup_join
 from embergrid.plans.observations import in_cells
 from embergrid.schemas import CELL
@@ -60,12 +59,20 @@ class TypeClassifier:
 
     def score(self, detections: DataFrame) -> DataFrame:
         """Add `predicted_type` and its `probability` to every detection. The type column is not read."""
-        examples = _binned(detections, self.places).withColumn("features", array_to_vector(feature_array(_features())))
-        beliefs = vector_to_array("probability")
-        return self.regression.transform(examples).select(
-            *detections.columns,
-            F.col("prediction").cast("int").alias("predicted_type"),
-            reported(F.array_max(beliefs)).alias("probability"),
+        features = {f"feature_{index}": feature for index, feature in enumerate(_features())}
+        weights = zip(self.regression.coefficientMatrix.toArray(), self.regression.interceptVector, strict=True)
+        inputs = list(map(F.col, features))
+        scores = {f"score_{code}": linear_score(inputs, *fitted) for code, fitted in enumerate(weights)}
+        best = F.greatest(*scores)
+        return (
+            _binned(detections, self.places)
+            .withColumns(features)
+            .withColumns(scores)
+            .select(
+                *detections.columns,
+                (F.array_position(F.array(*scores), best) - 1).cast("int").alias("predicted_type"),
+                (1 / sum(F.exp(F.col(score) - best) for score in scores)).alias("probability"),
+            )
         )
 
 

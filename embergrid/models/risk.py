@@ -3,11 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from embergrid.models.features import feature_array, reported, training_set
+from embergrid.models.features import feature_array, linear_score, training_set
 from embergrid.operators.quantiles import ranked_values
 from embergrid.plans.observations import in_cells
 from embergrid.schemas import CELL
@@ -78,7 +77,9 @@ class RiskModel:
     def train(cls, examples: DataFrame) -> "RiskModel":
         """Learn from cell-months whose outcome is known."""
         rows = examples.select(
-            _features().alias("features"), F.col("burned").cast("double").alias("label"), F.lit(1.0).alias("weight")
+            feature_array(_features()).alias("features"),
+            F.col("burned").cast("double").alias("label"),
+            F.lit(1.0).alias("weight"),
         )
         learner = LogisticRegression(weightCol="weight", regParam=1e-2, maxIter=20, tol=1e-4)
         return cls(learner.fit(training_set(rows, [0, 1], len(FEATURES))))
@@ -94,8 +95,8 @@ class RiskModel:
 
     def score(self, examples: DataFrame) -> DataFrame:
         """Add `risk`, the probability of a fire, to cell-months."""
-        scored = self.regression.transform(examples.withColumn("features", array_to_vector(_features())))
-        return scored.select(*examples.columns, reported(vector_to_array("probability")[1]).alias("risk"))
+        log_odds = linear_score(_features(), self.regression.coefficients.toArray(), self.regression.intercept)
+        return examples.withColumn("risk", 1 / (1 + F.exp(-log_odds)))
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
@@ -113,6 +114,6 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
     )
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     """Square roots spread out the many small rates."""
-    return feature_array([F.sqrt(name) for name in FEATURES])
+    return [F.sqrt(name) for name in FEATURES]
