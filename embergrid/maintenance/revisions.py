@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from embergrid.functions.names import VEGETATION_FIRE
 from embergrid.operators.joins import ROWS_PER_TASK, find_hot_keys
 from embergrid.operators.ordered import with_neighbours
-from embergrid.schemas import PIXEL
+from embergrid.schemas import ARRIVAL_ORDER, PIXEL
 
-ARRIVAL_ORDER = ("received_at", "message_id")
 REVISED_VALUES = ("brightness", "frp", "confidence", "type")
 
 

@@ -71,12 +71,7 @@ def frequent_keys(rows: DataFrame, keys: Sequence[str], min_rows: int) -> DataFr
 def find_hot_keys(
     rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK, max_tasks: int | None = None
 ) -> HotKeys:
-    """The heaviest keys with more than `rows_per_task` rows; all others take the ordinary path.
-
-    A stream cannot be sampled ahead of time and has none.
-    """
-    if rows.isStreaming:
-        return HotKeys(tuple(keys), {})
+    """The heaviest keys with more than `rows_per_task` rows; all others take the ordinary path."""
     most_tasks = F.lit(max_tasks or 4 * shuffle_partitions(rows.sparkSession))
     tasks = F.least(F.ceil(F.col("estimated_rows") / rows_per_task), most_tasks)
     heaviest = frequent_keys(rows, keys, rows_per_task).orderBy(F.desc("estimated_rows"))

@@ -65,7 +65,7 @@ def in_time_order(observed: DataFrame) -> DataFrame:
 
 
 def each_message_once(feed: DataFrame) -> DataFrame:
-    """Drop the replays from a feed or a stream of it. Copies of a message are equal, so any one will do."""
+    """Drop the replays from a feed. Copies of a message are equal, so any one will do."""
     return feed.dropDuplicates(["message_id"])
 
 

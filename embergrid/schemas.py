@@ -91,5 +91,9 @@ FACTS = schema_of(STAGED, location=STRING, land_area_km2=DOUBLE)
 
 # Observations that agree in these columns, nulls included, describe the same pixel.
 PIXEL = ("country", "satellite", "acq_timestamp", "latitude", "longitude")
+
+# Of two messages about a pixel, the one that is greater in these columns is the later.
+ARRIVAL_ORDER = ("received_at", "message_id")
+
 MONTH = ("year", "month")
 CELL = ("cell_y", "cell_x")

@@ -72,7 +72,7 @@ def describe_files(text_lines: DataFrame) -> DataFrame:
 
 def write_uniform_csv(detections: DataFrame, raw_dir: str) -> None:
     """Write detections to a new raw folder, one subfolder per country, for tools that take only CSV."""
-    rows = balance_files(detections.select(*schemas.DETECTIONS.names), ["country"])
+    rows = balance_files(detections.select(*schemas.DETECTIONS.names), ["country"], count_first=True)
     untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     rows.write.partitionBy("country").csv(raw_dir, header=True, **untrimmed)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from embergrid.functions.names import AQUA, SATELLITES
 from embergrid.functions.times import SECONDS_PER_DAY, utc_date, year_and_month
 from embergrid.operators.joins import lookup_join, never_broadcast
-from embergrid.plans.observations import each_message_once, fires, in_cells
+from embergrid.plans.observations import fires, in_cells
 from embergrid.schemas import BOOLEAN, CELL, INT, LONG, MONTH, TIMESTAMP, schema_of
 from embergrid.sources.tables import PartitionedTable
 from embergrid.sources.workspace import materialize
@@ -37,7 +37,7 @@ def confirm_fires(feed: DataFrame, root: str, cells_per_degree: int = 16, max_mi
     def update(arrived: DataFrame, batch_id: str) -> None:
         spark = arrived.sparkSession
         reports = PartitionedTable(spark, f"{root}/reports", REPORTS, MONTH)
-        reports.append(arrived, batch_id)
+        reports.append(arrived.drop("received_at"), batch_id)
 
         touched = _on_affected_days(arrived, reach_s).select(*CELL, "day").distinct()
         days_needed = F.sequence(F.col("day"), F.col("day") + (reach_s // SECONDS_PER_DAY + 1))
@@ -51,7 +51,7 @@ def confirm_fires(feed: DataFrame, root: str, cells_per_degree: int = 16, max_mi
         messages = lookup_join(stored.where("NOT confirms").drop("confirms"), confirmed, [*CELL, "acq_timestamp"])
         upsert(confirmation_table(spark, root), messages, ["message_id"])
 
-    return StreamJob(each_message_once(marked.select(*REPORTS.names)), root, update)
+    return StreamJob(marked.select(*REPORTS.names, "received_at"), root, update)
 
 
 def _on_affected_days(rows: DataFrame, reach_s: int) -> DataFrame:

@@ -7,18 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from embergrid import schemas
-from embergrid.session import SHUFFLE_PARTITIONS, session_settings, shuffle_partitions
 from embergrid.sources.folders import escape_glob
-from embergrid.sources.workspace import materialize
-
-# The ids of all messages seen are state, so it lives on disk and only its changes are checkpointed.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from embergrid.streaming.replays import SeenMessages
 
 
 def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -35,30 +25,33 @@ def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None
 class StreamJob:
     """A stream, and what to do with each of its batches. The checkpoint lies under `root`, beside the job's tables.
 
-    After a stop Spark offers the unfinished batch again under the same id. `apply` receives that id
-    and passes it to every table write that is not repeatable by nature, so nothing is doubled.
+    `apply` gets every message once, so the stream must keep message_id and received_at, unless the
+    job is `replay_proof` by nature. After a stop it gets the unfinished batch again under the same
+    id, which it passes to every table write that would otherwise be doubled.
     """
 
     stream: DataFrame
     root: str
     apply: Callable[[DataFrame, str], None]
-    output_mode: str = "append"
+    replay_proof: bool = False
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new messages every `interval`, such as '5 minutes'; without one, stop when none are left."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._apply_batch)
-        spark = self.stream.sparkSession
-        state_partitions = {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
-        with session_settings(spark, _STATE_ON_DISK | state_partitions):
-            return writer.option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger).start()
+        writer = self.stream.writeStream.option("checkpointLocation", f"{self.root}/checkpoint")
+        return writer.foreachBatch(self._apply_batch).trigger(**trigger).start()
 
     def catch_up(self) -> None:
         """Process all that has arrived, then return."""
         self.start().awaitTermination()
 
-    def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch)
-        # Stateful streams switch adaptive execution off; the batch work needs it to split large partitions.
-        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            self.apply(rows, f"batch-{batch_id}")
+    def _apply_batch(self, batch: DataFrame, number: int) -> None:
+        batch_id = f"batch-{number}"
+        if self.replay_proof:
+            self.apply(batch, batch_id)
+            return
+        seen = SeenMessages(batch.sparkSession, f"{self.root}/seen")
+        messages = seen.unseen(batch)
+        self.apply(messages, batch_id)
+        # Recorded last, so that a batch that is offered again has either the same messages or none.
+        seen.record(messages, batch_id)

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from embergrid import schemas
 from embergrid.functions.times import utc_date, year_and_month
 from embergrid.functions.validity import is_valid
-from embergrid.maintenance.revisions import ARRIVAL_ORDER, latest_per_pixel
-from embergrid.plans.observations import each_message_once, observations
+from embergrid.maintenance.revisions import latest_per_pixel
+from embergrid.plans.observations import observations
 from embergrid.sources.observation_table import observation_table
 from embergrid.sources.tables import MICROSECONDS, PartitionedTable
 from embergrid.streaming.job import StreamJob
@@ -39,13 +39,13 @@ def ingest(feed: DataFrame, root: str) -> StreamJob:
         quarantine_table(spark, root).append(refused, batch_id)
         ingested_table(spark, root).append(observations(messages, "message_id"), batch_id)
 
-    return StreamJob(each_message_once(feed), root, append)
+    return StreamJob(feed, root, append)
 
 
 def keep_latest(feed: DataFrame, root: str) -> StreamJob:
-    """Keep each pixel's last valid message by arrival. A replay cannot win twice, so this needs no state."""
+    """Keep each pixel's last valid message by arrival. A replay merely ties with its first copy."""
 
     def merge(messages: DataFrame, batch_id: str) -> None:
         fold_in(latest_table(messages.sparkSession, root), messages, latest_per_pixel, batch_id)
 
-    return StreamJob(observations(feed, *ARRIVAL_ORDER), root, merge)
+    return StreamJob(observations(feed, *schemas.ARRIVAL_ORDER), root, merge, replay_proof=True)

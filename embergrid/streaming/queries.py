@@ -32,7 +32,7 @@ def stream_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's yearly measures, kept current as detections arrive."""
     feed, root = _feed_and_root(spark, data_dir)
     totals.keep_dashboard_totals(feed, read_table(spark, data_dir, "population_lookup"), root).catch_up()
-    return totals.dashboard_table(spark, root).read()
+    return totals.dashboard_table(spark, root).read().drop("n_kelvin", "land_area_km2")
 
 
 def stream_daily_bulletins(spark: SparkSession, data_dir: str) -> DataFrame:

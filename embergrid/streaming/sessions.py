@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from embergrid.functions.times import SECONDS_PER_HOUR, utc_date, year_and_month
-from embergrid.plans.observations import each_message_once, fires, in_cells
-from embergrid.schemas import BOOLEAN, CELL, DOUBLE, INT, LONG, MONTH, TIMESTAMP, schema_of
+from embergrid.plans.observations import fires, in_cells
+from embergrid.schemas import ARRIVAL_ORDER, BOOLEAN, CELL, DOUBLE, INT, LONG, MONTH, TIMESTAMP, schema_of
 from embergrid.sources.tables import PartitionedTable
 from embergrid.streaming.job import StreamJob
 
@@ -35,10 +35,8 @@ def track_sessions(feed: DataFrame, root: str, cells_per_degree: int = 4, gap_ho
     fires behind them. Sessions that ended before the batch could reach them are not even read.
     """
     gap_s = gap_hours * SECONDS_PER_HOUR
-    stream = each_message_once(
-        in_cells(fires(feed), cells_per_degree).selectExpr(
-            "message_id", *CELL, "acq_timestamp AS first_acq", "acq_timestamp AS last_acq", "frp AS peak_frp"
-        )
+    stream = in_cells(fires(feed), cells_per_degree).selectExpr(
+        *ARRIVAL_ORDER, *CELL, "acq_timestamp AS first_acq", "acq_timestamp AS last_acq", "frp AS peak_frp"
     )
 
     def update(arrived: DataFrame, batch_id: str) -> None:

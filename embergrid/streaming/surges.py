@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embergrid.functions.times import SECONDS_PER_HOUR, utc_date, year_and_month
-from embergrid.plans.observations import each_message_once, fires, in_cells
-from embergrid.schemas import BOOLEAN, CELL, DOUBLE, INT, LONG, MONTH, TIMESTAMP, schema_of
+from embergrid.plans.observations import fires, in_cells
+from embergrid.schemas import ARRIVAL_ORDER, BOOLEAN, CELL, DOUBLE, INT, LONG, MONTH, TIMESTAMP, schema_of
 from embergrid.sources.tables import PartitionedTable
 from embergrid.sources.workspace import materialize
 from embergrid.streaming.job import StreamJob
@@ -46,7 +46,7 @@ def raise_alerts(
     again just the windows that those slots belong to or precede.
     """
     slot = F.floor(F.unix_seconds("acq_timestamp") / SLOT_S).alias("slot")
-    stream = each_message_once(in_cells(fires(feed), cells_per_degree).select("message_id", *CELL, slot, "frp"))
+    stream = in_cells(fires(feed), cells_per_degree).select(*ARRIVAL_ORDER, *CELL, slot, "frp")
     surges = (F.col("n_fires") >= min_fires) & (F.col("n_fires") >= factor * F.col("n_previous"))
 
     def update(arrived: DataFrame, batch_id: str) -> None:

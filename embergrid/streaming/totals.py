@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embergrid.dashboard.measures import TYPE_GROUP, extent_ratio, summarise
+from embergrid.dashboard.measures import TYPE_GROUP, extent_ratio
 from embergrid.functions.times import utc_date, year_and_month
 from embergrid.functions.validity import is_valid
 from embergrid.plans.facts import LAND_AREA_COLUMNS, attach_dimension, stage
-from embergrid.plans.observations import each_message_once, observations
-from embergrid.schemas import DATE, DOUBLE, FEED, INT, LONG, MONTH, STRING, schema_of
+from embergrid.plans.observations import observations
+from embergrid.schemas import ARRIVAL_ORDER, DATE, DOUBLE, FEED, INT, LONG, MONTH, STRING, schema_of
 from embergrid.sources.tables import MICROSECONDS, PartitionedTable
 from embergrid.streaming.job import StreamJob
-from embergrid.streaming.merging import fold_in, upsert
+from embergrid.streaming.merging import fold_in
 
 DEADLINE_DAYS = 2
 
@@ -23,6 +23,8 @@ DASHBOARD_TOTALS = schema_of(
     total_area_km2=DOUBLE,
     avg_kelvin=DOUBLE,
     extent_ratio=DOUBLE,
+    n_kelvin=LONG,
+    land_area_km2=DOUBLE,
 )
 BULLETINS = schema_of(
     country=STRING, acq_date=DATE, n_on_time=LONG, n_late=LONG, total_frp=DOUBLE, max_kelvin=DOUBLE, year=INT
@@ -45,14 +47,29 @@ def late_table(spark: SparkSession, root: str) -> PartitionedTable:
 
 
 def keep_dashboard_totals(feed: DataFrame, lookup: DataFrame, root: str) -> StreamJob:
-    """Run the dashboard's own aggregation on the stream, and store the groups that each batch changes."""
-    staged = each_message_once(stage(observations(feed, "message_id"), "message_id"))
-    totals = summarise(attach_dimension(staged, lookup.select(*LAND_AREA_COLUMNS)))
+    """Add each batch's facts to the stored measures. `n_kelvin` counts the values behind a mean brightness."""
+    dimension = lookup.select(*LAND_AREA_COLUMNS)
 
-    def store(changed: DataFrame, _batch_id: str) -> None:
-        upsert(dashboard_table(changed.sparkSession, root), changed, TYPE_GROUP)
+    def add_up(parts: DataFrame) -> DataFrame:
+        totals = parts.groupBy(*TYPE_GROUP).agg(
+            *(F.sum(name).alias(name) for name in ("n_detections", "total_area_km2", "n_kelvin")),
+            F.expr("try_divide(sum(avg_kelvin * n_kelvin), sum(n_kelvin))").alias("avg_kelvin"),
+            F.max("land_area_km2").alias("land_area_km2"),
+        )
+        return totals.select("*", extent_ratio())
+
+    def update(staged: DataFrame, batch_id: str) -> None:
+        parts = attach_dimension(staged, dimension).selectExpr(
+            *TYPE_GROUP,
+            "1L AS n_detections",
+            "area_km2 AS total_area_km2",
+            "brightness_kelvin AS avg_kelvin",
+            "bigint(brightness_kelvin IS NOT NULL) AS n_kelvin",
+            "land_area_km2",
+        )
+        fold_in(dashboard_table(staged.sparkSession, root), parts.select("*", extent_ratio()), add_up, batch_id)
 
-    return StreamJob(totals.select("*", extent_ratio()).select(*DASHBOARD_TOTALS.names), root, store, "update")
+    return StreamJob(stage(observations(feed, *ARRIVAL_ORDER), *ARRIVAL_ORDER), root, update)
 
 
 def publish_bulletins(feed: DataFrame, root: str, deadline_days: int = DEADLINE_DAYS) -> StreamJob:
@@ -82,4 +99,4 @@ def publish_bulletins(feed: DataFrame, root: str, deadline_days: int = DEADLINE_
         )
         fold_in(bulletin_table(spark, root), parts, add_up, batch_id)
 
-    return StreamJob(each_message_once(feed.where(is_valid())), root, publish)
+    return StreamJob(feed.where(is_valid()), root, publish)

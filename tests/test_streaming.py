@@ -12,7 +12,7 @@ from embergrid.sources.dataset import read_table
 from embergrid.streaming import confirmations, observations, sessions, surges, totals
 from embergrid.streaming.job import read_feed_stream
 from tests import brute_force
-from tests.builders import arrow, message, read_rows, tuples
+from tests.builders import arrow, message, read_rows, tuples, utc
 from tests.comparison import assert_same_rows, run_sql
 from tests.stops import commit_of, completion_of, stop_before_move
 
@@ -72,6 +72,18 @@ def test_result_does_not_depend_on_batching_order_or_a_stop(spark, awkward_data,
         assert totals.late_table(spark, feed.root).read().count() == sum(expected["n_late"].to_pylist())
 
 
+@pytest.mark.parametrize("stopping_point", [commit_of, completion_of])
+def test_a_stop_while_recording_the_seen_ids_counts_no_message_twice(spark, feed, stopping_point):
+    job = totals.publish_bulletins(feed.stream, feed.root)
+    feed.deliver([message(1), message(1), message(2, received_at=utc(2022, 9, 1))])
+    with stop_before_move(stopping_point("seen")):
+        job.catch_up()
+    feed.deliver([message(1), message(3)])
+    feed.deliver([message(2, received_at=utc(2022, 9, 1))])
+    job.catch_up()
+    assert tuples(totals.bulletin_table(spark, feed.root).read(), "n_on_time", "n_late") == [(2, 1)]
+
+
 def test_late_fires_of_the_day_before_withdraw_an_alert(spark, feed):
     job, alerts = surges.raise_alerts(feed.stream, feed.root), surges.alert_table(spark, feed.root)
     feed.deliver([message(index, acq_date=date(2024, 3, 1), acq_time=1200) for index in range(5)])
