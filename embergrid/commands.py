@@ -164,6 +164,11 @@ def compact(spark: SparkSession, table: str, target_file_bytes: int = repair.TAR
     return f"compacted {len(repair.compact(spark, table, target_file_bytes))} months"
 
 
+def recover(spark: SparkSession, table: str) -> None:
+    """Finish publishing a write to the observation table that a stop interrupted, without writing anything new."""
+    observation_table(spark, table).recover()
+
+
 def update_events(spark: SparkSession, detections: str, root: str) -> None:
     """Apply detections or a delivery to the register of fire events, which may be empty."""
     EventRegister(spark, root).extend(fires(_read_detections(spark, detections)))

@@ -71,7 +71,8 @@ def archive_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the table of archive lines that cannot become observations, with file and reason, and read it back."""
-    return store(audit.invalid_lines(*_archive(spark, data_dir)), new_workspace(spark, "quarantine"))
+    invalid = audit.invalid_lines(*_archive(spark, data_dir))
+    return store(invalid.hint("rebalance"), new_workspace(spark, "quarantine"))
 
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

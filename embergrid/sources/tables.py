@@ -87,8 +87,8 @@ def balance_files(rows: DataFrame, partition_by: Sequence[str], count_first: boo
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a result to a new folder in files of a sensible size, and read it back."""
-    write_parquet(balance_files(rows, partition_by), path, partition_by, timestamps=MICROSECONDS)
+    """Write a result to a new folder and read it back. Only a partitioned result is shuffled first."""
+    write_parquet(balance_files(rows, partition_by) if partition_by else rows, path, partition_by, MICROSECONDS)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path)).select(*rows.columns)
 
 
@@ -223,11 +223,12 @@ class PartitionedTable:
         """Bring staged files to their partitions. Every step can be repeated after a stop.
 
         Existing partitions are overwritten by a copy, so the staged files stay whole until that has succeeded.
+        The copy takes their own schema: whoever finishes a change may see fewer columns than its writer did.
         """
         self._move_new_entries(change.staged, with_files=not change.replaces)
         if change.replaces and self._partitions_under(change.staged):
             with session_settings(self.spark, _FILE_PER_TASK):
-                self._overwrite(self._scan(change.staged))
+                self._overwrite(self.spark.read.parquet(escape_glob(self.folder / change.staged)))
         self.folder.move(_PENDING, f"{_APPLIED}/{change.change_id}")
 
     def _move_new_entries(self, staged: str, with_files: bool) -> None:

@@ -9,6 +9,7 @@ import pytest
 from embergrid.cli import main
 from embergrid.registry import named_queries
 from tests.builders import HEADER, archive, csv_line, detection, message, write_dataset
+from tests.stops import stop_before_move
 
 
 @pytest.fixture
@@ -51,7 +52,11 @@ def test_stage_by_stage(run, tmp_path):
     run("measures --database mart --years 2022 2024 --output @/measures")
     assert sorted(pd.read_parquet(tmp_path / "measures").n_detections) == [1, 3]
 
-    run(f"append-delivery {FEED} --table @/table --database lake")
+    with stop_before_move(lambda target: "year=" in target):
+        run(f"append-delivery {FEED} --table @/table --database lake --delivery-id first")
+    run("recover --table @/table")
+    assert len(pd.read_parquet(tmp_path / "table")) == 4
+    run(f"append-delivery {FEED} --table @/table --database lake --delivery-id first")
     assert run("compact --table @/table") == "compacted 1 months\n"
     run("deduplicate --table @/table")
     run(f"merge-delivery {FEED} --table @/table")

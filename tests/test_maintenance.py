@@ -67,6 +67,13 @@ def test_merge_is_repeatable_and_an_older_delivery_changes_nothing(spark, table,
     assert visible_files(table.path) == files
 
 
+def test_a_stopped_merge_keeps_its_lineage_when_a_plain_append_finishes_it(spark, table):
+    with stop_before_move(completion_of()):
+        deliveries.merge_feed(feed_of(spark, message(5)), table.path)
+    append_observations(observations(frame(spark, [detection(latitude=2.0)])), table.path)
+    assert tuples(table.read().where("message_id IS NOT NULL"), "message_id", "action") == [(5, "updated")]
+
+
 @STOPPING_POINTS
 def test_compaction_keeps_rows_and_lineage_and_removes_the_small_files(spark, table, stopping_point):
     observation_table(spark, table.path, "message_id").append(observations(feed_of(spark, message(1)), "message_id"))
