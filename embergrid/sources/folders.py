@@ -1,27 +1,38 @@
 """Folder operations through the session's Hadoop file system, so that every path may be a URI.
 
-Only names and small markers pass through here; rows are always read and written by Spark tasks.
+Only names, header lines and small markers pass through here; rows are always read and written by Spark tasks.
 """
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_CONCURRENT_CALLS = 16
+_FIRST_READ_BYTES = 256
+
 
 def escape_glob(path: str) -> str:
     """Make Hadoop take a path literally rather than as a pattern."""
     return re.sub(r"([\\{},\[\]*?])", r"\\\1", path)
 
 
+def in_parallel(action: Callable, items: Iterable) -> list:
+    """Apply a file-system action to several items at a time, since each call mostly waits for a remote store."""
+    with ThreadPoolExecutor(_CONCURRENT_CALLS) as threads:
+        return list(threads.map(action, items))
+
+
 class Folder:
     """A folder on any Hadoop file system. Methods take names relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._new_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark.sparkContext._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         root = self._new_path(str(path))
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = self._fs.makeQualified(root).toString().rstrip("/")
@@ -36,14 +47,23 @@ class Folder:
         """Whether the entry, or by default the folder itself, exists."""
         return self._fs.exists(self._at(name))
 
+    def is_folder(self, name: str) -> bool:
+        """Whether an existing entry is a folder."""
+        return self._fs.getFileStatus(self._at(name)).isDirectory()
+
     def make(self, name: str = "") -> None:
         """Create a subfolder, or by default the folder itself, with all missing parents."""
         self._fs.mkdirs(self._at(name))
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative names of the entries that match a pattern."""
-        found = self._fs.globStatus(self._new_path(f"{escape_glob(self.path)}/{pattern}")) or ()
-        return sorted(status.getPath().toString()[len(self.path) + 1 :] for status in found)
+        found = self._fs.globStatus(self._new_path(f"{escape_glob(self.path)}/{pattern}"))
+        if not found:
+            return []
+        # The paths cross into Python as one string, "{first,second}", instead of in several calls each.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listed[1:-1]}".split(f",{self.path}/")[1:])
 
     def move(self, source: str, target: str) -> None:
         """Give an entry a new name that nothing has yet."""
@@ -74,6 +94,16 @@ class Folder:
         finally:
             stream.close()
 
+    def first_line(self, name: str) -> str | None:
+        """A text file's first line, with any byte-order mark, reading little more than that. None if it is empty."""
+        stream, start = self._fs.open(self._at(name)), b""
+        try:
+            while not re.search(b"[\r\n]", start) and (more := stream.readNBytes(len(start) + _FIRST_READ_BYTES)):
+                start += more
+        finally:
+            stream.close()
+        return start.splitlines()[0].decode(errors="replace") if start else None
+
     @contextmanager
     def staging_area(self) -> Iterator[str]:
         """The name of a new hidden subfolder, removed once the block has succeeded.
