@@ -28,13 +28,13 @@ PRIOR_WEIGHTS = {
     "a": -0.5,
     markup.OTHER_TAG: -0.5,
     markup.FURNITURE: -4.0,
+    markup.STRAY_WORD: 0.01,
     markup.LINK_WORD: 0.2,
     markup.WORD: 1.0,
 }
 
 _LONGEST_WORD = 10
 _PRIOR_TOKENS = 50
-_LEAST_WORD_WEIGHT = 0.2
 _LEAST_TAG_COST = 0.02
 
 
@@ -67,7 +67,7 @@ def extract_main_text(pages: DataFrame, weights: Mapping[str, float] = PRIOR_WEI
 
 def main_text(html: str, weights: Mapping[str, float]) -> str:
     """The text of one page's best region."""
-    tokens = list(markup.scan(html))
+    tokens = _read(html)[0]
     region = tokens[best_region([weights[token.kind] * _amount(token) for token in tokens])]
     runs = groupby(region, key=lambda token: token.breaks_block)
     blocks = (" ".join("".join(token.text for token in run).split()) for _, run in runs)
@@ -87,9 +87,25 @@ def best_region(scores: Sequence[float]) -> slice:
     return best
 
 
+def _read(html: str) -> tuple[list[markup.Token], int]:
+    """A page's tokens, and the claim that marks its article, or 0. Words outside a marked article are strays.
+
+    A claim is believed if it covers a main heading or half of the words; otherwise it may be that of teasers.
+    """
+    tokens = list(markup.scan(html))
+    words = [(token.claim, len(token.text.strip())) for token in tokens if token.kind == markup.WORD]
+    for claim in (2, 1):
+        covered = sum(size for own, size in words if own >= claim)
+        headed = any(token.kind == "h1" and token.claim >= claim for token in tokens)
+        if covered and (headed or 2 * covered >= sum(size for _, size in words)):
+            strays = (token.kind in markup.WORDS and token.claim < claim for token in tokens)
+            return [each._replace(kind=markup.STRAY_WORD) if stray else each for each, stray in zip(tokens, strays)], claim
+    return tokens, 0
+
+
 def _amount(token: markup.Token) -> int:
     """A tag counts once, and text by its words. In scripts without spaces, a few characters count as one."""
-    if token.kind not in (markup.WORD, markup.LINK_WORD):
+    if token.kind not in markup.WORDS:
         return 1
     words = token.text.split()
     return max(len(words), sum(map(len, words)) // _LONGEST_WORD)
@@ -98,10 +114,9 @@ def _amount(token: markup.Token) -> int:
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = Counter()
     for html in (cell.as_py() for batch in batches for cell in batch["html"]):
-        tokens = list(markup.scan(html or ""))
-        if any(token.in_article for token in tokens):
-            for token in tokens:
-                counts[token.kind, token.in_article] += _amount(token)
+        tokens, claim = _read(html or "")
+        for token in tokens if claim else ():
+            counts[token.kind, token.claim >= claim] += _amount(token)
     if counts:
         kinds, inside = zip(*counts)
         yield pa.record_batch({"kind": kinds, "inside": inside, "n": list(counts.values())})
@@ -114,5 +129,5 @@ def _weight(kind: str, counts: Mapping[tuple[str, bool], int]) -> float:
     """
     prior, inside, outside = PRIOR_WEIGHTS[kind], counts.get((kind, True), 0), counts.get((kind, False), 0)
     log_odds = math.log((inside + 1) / (outside + 1))
-    learned = min(max(log_odds, _LEAST_WORD_WEIGHT), 1.0) if prior > 0 else min(log_odds, -_LEAST_TAG_COST)
+    learned = min(max(log_odds, prior / 2), 1.0) if prior > 0 else min(log_odds, -_LEAST_TAG_COST)
     return ((inside + outside) * learned + _PRIOR_TOKENS * prior) / (inside + outside + _PRIOR_TOKENS)

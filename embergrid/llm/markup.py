@@ -3,10 +3,12 @@
 import re
 from collections import Counter
 from collections.abc import Iterator
+from enum import Enum
 from html import unescape
 from typing import NamedTuple
 
-WORD, LINK_WORD, FURNITURE, OTHER_TAG = "#word", "#link-word", "#furniture", "#other-tag"
+WORD, LINK_WORD, STRAY_WORD = WORDS = ("#word", "#link-word", "#stray-word")
+FURNITURE, OTHER_TAG = "#furniture", "#other-tag"
 
 # HTML elements by how they behave: without content, holding no markup, starting a block, or running inline.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -14,16 +16,17 @@ RAW = frozenset("iframe noembed noframes noscript script style textarea title".s
 PROSE_BLOCKS = frozenset("blockquote br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr p pre summary".split())
 LIST_BLOCKS = frozenset("li ol table tbody td tfoot th thead tr ul".split())
 LAYOUT_BLOCKS = frozenset("address article body center details div form header hgroup html main section".split())
-INLINE = frozenset("a abbr b cite code em font i img kbd mark q s small span strong sub sup time u wbr".split())
+INLINE = frozenset("a abbr b cite code em font i img kbd mark q s small span strong sub sup svg time u wbr".split())
 BLOCKS = PROSE_BLOCKS | LIST_BLOCKS | LAYOUT_BLOCKS
 
 # Elements, and words in an element's class, id or role, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form label menu nav object select svg template".split())
+_FURNITURE_TAGS = frozenset("aside button dialog footer label menu nav object select svg template".split())
+_PAGE_HEADER_NAMES = frozenset("banner header masthead topbar".split())
 _FURNITURE_NAMES = frozenset(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies dialog foot footer gdpr masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo related replies reply share sharing side sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+    """ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comment comments complementary consent
+    contentinfo cookie cookies dialog foot footer gdpr menu modal nav navbar navigation newsletter notice pager
+    pagination popup promo related replies reply share sharing side sidebar signup social sponsor sponsored subscribe
+    toolbar widget""".split()
 )
 # Such words for the article itself.
 _CONTENT_NAMES = frozenset("article articlebody content entry main post story".split())
@@ -32,21 +35,31 @@ _MODIFIERS = frozenset("category has is no tag with".split())
 
 _TAG = re.compile(
     r"""<(?:!--(?:-?>|.*?(?:-->|\Z))|[!?][^>]*+>?"""
-    r"""|(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"<]*+"|=\s*+'[^'<]*+'|=\s*+"[^"]{0,4096}+"|[^>])*+)>?)""",
+    r"""|(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]{0,4096}+"|=\s*+'[^']{0,4096}+'|[^>])*+)>?)""",
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for name in RAW}
-_CLOSED_BY_SIBLING = frozenset("a dd dt li option p td th tr".split())
+_CLOSED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
 
 
 class Token(NamedTuple):
-    """A tag or a run of text. `kind` is what its weight is kept under, and `in_article` what the markup claims."""
+    """A tag or a run of text. `kind` is what its weight is kept under.
+
+    `claim` is how firmly the markup places it in the article: 2 inside <article>, 1 inside <main>, or else 0.
+    """
 
     kind: str
     text: str
     breaks_block: bool
-    in_article: bool
+    claim: int
+
+
+class _Furniture(Enum):
+    """How sure it is that an element holds none of the article. A likely one may be a wrapper of the whole page."""
+
+    CERTAIN = 1
+    LIKELY = 2
 
 
 def scan(html: str) -> Iterator[Token]:
@@ -59,76 +72,74 @@ def scan(html: str) -> Iterator[Token]:
     while position < len(html):
         tag = _TAG.search(html, position)
         start = tag.start() if tag else len(html)
-        if start > position and not elements.in_furniture:
+        if start > position and not elements.furniture:
             kind = LINK_WORD if elements.counts["a"] else WORD
-            yield Token(kind, _decode(html[position:start]), False, elements.in_article)
+            yield Token(kind, _decode(html[position:start]), False, elements.claim)
         if not tag:
             return
         position = tag.end()
         closing, name, attributes = tag.groups("")
         name = name.lower()
         if name in RAW and not closing:
-            position = _RAW_END[name].search(html, position).end() if not attributes.endswith("/") else position
+            position = position if attributes.endswith("/") else _RAW_END[name].search(html, position).end()
         elif name and (token := elements.close(name) if closing else elements.open(name, attributes)):
             yield token
 
 
 class _OpenElements:
-    """The elements around the current position, and the depth at which furniture began."""
+    """The elements around the current position, and the depth and kind of those among them that are furniture."""
 
     def __init__(self):
         self.names: list[str] = []
         self.counts: Counter[str] = Counter()
-        self.furniture_depth: int | None = None
+        self.furniture: list[tuple[int, _Furniture]] = []
         self.had_headline = False
 
     @property
-    def in_furniture(self) -> bool:
-        return self.furniture_depth is not None
-
-    @property
-    def in_article(self) -> bool:
-        return bool(self.counts["article"] or self.counts["main"])
+    def claim(self) -> int:
+        return 2 if self.counts["article"] else min(self.counts["main"], 1)
 
     def open(self, name: str, attributes: str) -> Token | None:
         if name in BLOCKS and name != "br":
             self._pop_through("p")
         if name in _CLOSED_BY_SIBLING and self.names[-1:] == [name]:
             self._pop_through(name)
-        if self._begins_article(name):
-            self.furniture_depth = None
-        hidden, in_article = self.in_furniture, self.in_article
+        if self.furniture and self._begins_article(name):
+            self.furniture.clear()
+        hidden, claim = bool(self.furniture), self.claim
         self.had_headline |= name == "h1" and not hidden
-        furniture = not hidden and _is_furniture(name, attributes, in_article)
+        settled = hidden and self.furniture[-1][1] is _Furniture.CERTAIN
+        furniture = None if settled else _furniture(name, attributes, claim)
         if name not in VOID and not (attributes.endswith("/") and name not in BLOCKS and name != "a"):
             if furniture:
-                self.furniture_depth = len(self.names)
+                self.furniture.append((len(self.names), furniture))
             self.names.append(name)
             self.counts[name] += 1
-        if furniture:
-            return Token(FURNITURE, "", name not in INLINE and name != "svg", in_article)
-        return None if hidden else _tag(name, in_article)
+        if hidden:
+            return None
+        return Token(FURNITURE, "", name not in INLINE, claim) if furniture else _tag(name, claim)
 
     def close(self, name: str) -> Token | None:
-        furniture_depth = self.furniture_depth
+        outermost = self.furniture[0][0] if self.furniture else None
         self._pop_through(name)
-        return None if self.in_furniture or furniture_depth == len(self.names) else _tag(name, self.in_article)
+        return None if self.furniture or outermost == len(self.names) else _tag(name, self.claim)
 
     def _begins_article(self, name: str) -> bool:
-        """Whether a tag shows that the furniture around it was left open, or is a form around the whole page."""
-        headline = name == "h1" and not self.had_headline and not self.counts["aside"]
-        return name == "main" or (headline and (self.in_article or self.counts["form"] > self.counts["header"]))
+        """Whether a tag shows that the furniture around it was left open, or wraps the whole page."""
+        if name != "h1" or self.had_headline or self.counts["aside"]:
+            return name == "main"
+        return self.claim == 2 or self.furniture[-1][1] is _Furniture.LIKELY
 
     def _pop_through(self, name: str) -> None:
         remaining = max(self.counts[name] - 1, 0)
         while self.counts[name] > remaining:
             self.counts[self.names.pop()] -= 1
-        if self.in_furniture and len(self.names) <= self.furniture_depth:
-            self.furniture_depth = None
+        while self.furniture and len(self.names) <= self.furniture[-1][0]:
+            self.furniture.pop()
 
 
-def _tag(name: str, in_article: bool) -> Token:
-    return Token(name if name in BLOCKS or name in INLINE else OTHER_TAG, "", name in BLOCKS, in_article)
+def _tag(name: str, claim: int) -> Token:
+    return Token(name if name in BLOCKS or name in INLINE else OTHER_TAG, "", name in BLOCKS, claim)
 
 
 def _decode(text: str) -> str:
@@ -136,17 +147,18 @@ def _decode(text: str) -> str:
     return unescape(re.sub(r"&#\d{100,};?", "\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
-def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
-    if name in _FURNITURE_TAGS or (name == "header" and not in_article):
-        return True
-    if not attributes or name in ("body", "html", "main"):
-        return False
+def _furniture(name: str, attributes: str, claim: int) -> _Furniture | None:
+    if name in _FURNITURE_TAGS:
+        return _Furniture.CERTAIN
+    if name in ("body", "html", "main"):
+        return None
     values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        return True
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    parts = [words for words in (re.findall("[a-z]+", each) for each in names) if words and words[0] not in _MODIFIERS]
-    if any(_CONTENT_NAMES.issuperset(words) for words in parts) and not {"comment", "related"} & set(names):
-        return False
-    page_header = not in_article and any("header" in words and _CONTENT_NAMES.isdisjoint(words) for words in parts)
-    return page_header or any(not _FURNITURE_NAMES.isdisjoint(words) for words in parts)
+        return _Furniture.CERTAIN
+    labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
+    parts = [words for words in (re.findall("[a-z]+", each) for each in labels) if words and words[0] not in _MODIFIERS]
+    words = {word for each in parts for word in each}
+    if (name == "header" or words & _PAGE_HEADER_NAMES) and not claim and not words & (_CONTENT_NAMES - {"main"}):
+        return _Furniture.CERTAIN
+    named_content = any(map(_CONTENT_NAMES.issuperset, parts)) and _FURNITURE_NAMES.isdisjoint(labels)
+    return _Furniture.LIKELY if name == "form" or (words & _FURNITURE_NAMES and not named_content) else None

@@ -27,6 +27,10 @@ LAYOUTS = {
     "bare": f"<div><div>{LINKS}</div></div><div><div>{prose(6, 4)}</div></div><div>{BODY}</div><div>{LINKS}</div>",
     "table": f"<TABLE><TR><TD>{LINKS}</TD><TD>{BODY}</TD><TD>{LINKS}</TD></TR></TABLE>",
     "whole page in a form": f"<form method=post><div class=menu>{LINKS}</div><div>{BODY}</div></form>",
+    "wrapper named like a sidebar": f"<div class='page sidebar-left'><div id=masthead><h1>{prose(6, 3)}</h1></div>"
+    f"<div>{BODY}</div><div class=widget>{prose(7, 80)}</div></div>",
+    "nameless comments": f"<div><p>{prose(6, 60)}</div><main><article>{BODY}</article><div><p>{prose(7, 400)}</div></main>",
+    "teasers as articles": f"<div>{BODY}</div><div>{LINKS}<article>{prose(6, 9)}</article></div>",
     "menu never closed": f"<div class=nav>{LINKS}<article>{BODY}</article>",
 }
 
