@@ -23,7 +23,7 @@ from embergrid.sources.workspace import materialize_as_table
 UNDETERMINED = "und"
 MAX_ORDER = 4
 SAMPLE_ROWS = 12_000
-LANDMARKS = 256
+LANDMARKS = 512
 RIDGE = 0.01
 MIN_SCORE = 0.25
 
@@ -31,6 +31,7 @@ _HASH_BITS = 18
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _TEXT_BYTES = 1 << 20
 _TEXTS_AT_ONCE = 64
+_NGRAMS_AT_ONCE = 8192
 _MAX_FIT_TASKS = 16
 _LEAST_EIGENVALUE = 1e-4
 _LETTER = r"\p{L}"
@@ -71,19 +72,20 @@ def fit_languages(
     languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().collect()))
     if not languages:
         return LanguageModel((), np.empty(0, np.int64), np.empty((0, 0), np.float32))
-    ngrams, basis = _landmark_rows(sample, max(1, landmarks // len(languages)))
+    basis = _choose_landmarks(sample, max(1, landmarks // len(languages)))
 
-    accumulate = partial(_normal_equations, ngrams=ngrams, basis=basis, languages=languages)
     tasks = min(shuffle_partitions(labelled.sparkSession), _MAX_FIT_TASKS)
-    shares = sample.repartition(tasks).mapInArrow(accumulate, "cell long, value double")
-    summed = shares.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
-    gram, moments = np.split(summed["value"].to_numpy().reshape(len(basis), -1), [len(basis)], axis=1)
+    accumulate = partial(_normal_equations, basis=basis, languages=languages)
+    shares = sample.repartition(tasks).mapInArrow(accumulate, "sums binary").collect()
+    summed = sum(np.frombuffer(share.sums) for share in shares).reshape(len(basis), -1)
+    gram, moments = np.split(summed, [len(basis)], axis=1)
 
-    eigenvalues, eigenvectors = np.linalg.eigh((basis @ basis.T).astype(np.float64))
+    eigenvalues, eigenvectors = np.linalg.eigh(sum((block.T @ block).astype(np.float64) for _, block in basis.blocks()))
     independent = eigenvalues > _LEAST_EIGENVALUE
     whiten = eigenvectors[:, independent] / np.sqrt(eigenvalues[independent])
-    coefficients = whiten @ np.linalg.solve(whiten.T @ gram @ whiten + ridge * np.eye(whiten.shape[1]), whiten.T @ moments)
-    return LanguageModel(languages, ngrams, basis.T @ coefficients.astype(np.float32))
+    penalised = whiten.T @ gram @ whiten + ridge * np.eye(whiten.shape[1])
+    coefficients = (whiten @ np.linalg.solve(penalised, whiten.T @ moments)).astype(np.float32)
+    return LanguageModel(languages, basis.ngrams, np.concatenate([block @ coefficients for _, block in basis.blocks()]))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -136,8 +138,26 @@ def _balanced_sample(labelled: DataFrame, sample_rows: int) -> DataFrame:
     return drawn.where(chosen & F.col("text").rlike(_LETTER)).distinct()
 
 
-def _landmark_rows(sample: DataFrame, per_language: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that any landmark has, and the landmarks' unit presence vectors over them."""
+@dataclass(frozen=True)
+class _Landmarks:
+    """The `ngrams` that any landmark has, one bit per landmark for each, and the lengths of the landmarks' vectors."""
+
+    ngrams: np.ndarray
+    bits: np.ndarray
+    norms: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.norms)
+
+    def blocks(self) -> Iterator[tuple[slice, np.ndarray]]:
+        """The landmarks' unit presence vectors as columns, for a bounded slice of the n-grams at a time."""
+        for start in range(0, len(self.ngrams), _NGRAMS_AT_ONCE):
+            some = slice(start, start + _NGRAMS_AT_ONCE)
+            yield some, np.unpackbits(self.bits[some], axis=1, count=len(self)) / self.norms
+
+
+def _choose_landmarks(sample: DataFrame, per_language: int) -> _Landmarks:
+    """The first texts of each language's draw. Only their fixed-size n-gram bitmaps leave the tasks."""
 
     def bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for present in (rows for batch in batches for rows in _presence(batch["text"])):
@@ -147,17 +167,18 @@ def _landmark_rows(sample: DataFrame, per_language: int) -> tuple[np.ndarray, np
     chosen = ranked.where(F.col("rank") <= per_language).mapInArrow(bitmaps, "bitmap binary").collect()
     packed = np.array([np.frombuffer(bitmap, np.uint8) for bitmap in sorted(row.bitmap for row in chosen)])
     ngrams = np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(packed)))
-    present = np.array([np.unpackbits(row)[ngrams] for row in packed], np.float32)
-    return ngrams, present / np.linalg.norm(present, axis=1, keepdims=True)
+    bits = np.packbits([np.unpackbits(row)[ngrams] for row in packed], axis=0).T.copy()
+    return _Landmarks(ngrams, bits, np.sqrt(np.bitwise_count(packed).sum(axis=1), dtype=np.float32))
 
 
 def _normal_equations(
-    batches: Iterator[pa.RecordBatch], ngrams: np.ndarray, basis: np.ndarray, languages: tuple[str, ...]
+    batches: Iterator[pa.RecordBatch], basis: _Landmarks, languages: tuple[str, ...]
 ) -> Iterator[pa.RecordBatch]:
     """One task's share of K'K beside K'Y, for kernel values K against the landmarks and one-hot languages Y."""
     sums = np.zeros((len(basis), len(basis) + len(languages)))
     for batch in batches:
-        kernel = np.concatenate([rows @ basis.T for rows in kernel_rows(batch["text"], ngrams)], dtype=np.float64)
+        vectors = kernel_rows(batch["text"], basis.ngrams)
+        kernel = np.concatenate([sum(rows[:, some] @ block for some, block in basis.blocks()) for rows in vectors])
         targets = np.eye(len(languages))[pc.index_in(batch["lang"], pa.array(languages)).to_numpy()]
         sums += kernel.T @ np.hstack([kernel, targets])
-    yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
+    yield pa.record_batch({"sums": [sums.tobytes()]})
