@@ -1,8 +1,9 @@
 """A quality classifier: logistic regression on hashed word n-grams, trained by FTRL-Proximal.
 
-The n-grams are taken of the lower-cased words, and of the words' shapes ("Word," is "Aa,"), which carry over to
-words and languages that the labels never showed. Tasks run the per-coordinate updates of McMahan et al. ("Ad click
-prediction: a view from the trenches", 2013) on their own shard, and Spark averages their states after each pass.
+The n-grams are taken of the bare lower-case words, and of the words' shapes ("Word," is "Aa,", and a word that
+repeats the one before it is marked), which carry over to words and languages that the labels never showed. Tasks
+run the per-coordinate updates of McMahan et al. ("Ad click prediction: a view from the trenches", 2013) on their
+own shard, and Spark averages their states after each pass.
 """
 
 import math
@@ -10,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +37,10 @@ _ROWS_PER_SHARD = 2000
 class Ftrl:
     """The learning rate `alpha`, its damping `beta`, the penalties, and the number of passes over the sample."""
 
-    alpha: float = 0.5
-    beta: float = 1.0
+    alpha: float = 2.0
+    beta: float = 0.2
     l1: float = 0.1
-    l2: float = 1.0
+    l2: float = 0.01
     passes: int = 4
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -116,7 +118,7 @@ def sparse_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     codes, distinct = words.vocabulary()
     repeats = ~changes(codes)
     repeats[words.first[:-1][words.counts > 0]] = False
-    spellings = string_hashes(pc.utf8_lower(distinct))[codes]
+    spellings = string_hashes(pc.utf8_lower(pc.ascii_trim(distinct, f"{punctuation} ")))[codes]
     shapes = ~string_hashes(_shapes(distinct))[codes] + repeats
 
     row_keys = np.arange(len(texts) + 1) << (HASH_BITS + 1)
