@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.llm.arrays import offsets_of, ranges
+from embergrid.llm.arrays import offsets_of
 from embergrid.session import shuffle_partitions
 
 TILE_ROWS = 32_768

@@ -3,7 +3,6 @@
 import gzip
 import math
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from itertools import islice
 
 import pyarrow as pa
@@ -14,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from embergrid.llm.arrays import text_slices
 from embergrid.llm.warc_records import Capture, decode_records, encode_record
 from embergrid.operators.joins import lookup_join
-from embergrid.sources.folders import Folder, escape_glob
+from embergrid.sources.folders import Folder, escape_glob, in_parallel
 from embergrid.sources.workspace import materialize_as_table
 
 ARCHIVE_PAYLOAD_BYTES = 64 << 20
@@ -36,7 +35,6 @@ RECORD_SCHEMA = pa.schema(
 )
 
 _RECORDS_PER_BATCH = 256
-_RENAMING_THREADS = 16
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 
 
@@ -70,8 +68,7 @@ def write_archives(
     writer = members.select(F.col("member").cast("string")).write
     writer.option("maxRecordsPerFile", math.ceil(archive_bytes / mean_bytes)).text(path, "none", "\0")
     folder = Folder(pages.sparkSession, path)
-    with ThreadPoolExecutor(_RENAMING_THREADS) as threads:
-        list(threads.map(lambda name: folder.move(name, name.replace(".txt", ".warc.gz")), folder.glob("part-*.txt")))
+    in_parallel(lambda name: folder.move(name, name.replace(".txt", ".warc.gz")), folder.glob("part-*.txt"))
 
 
 def archive_files(spark: SparkSession, path: str) -> DataFrame:
