@@ -4,37 +4,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embergrid.events.linking import MAX_GAP_DAYS, with_event, with_event_name, with_node
+from embergrid.functions.times import year_and_month
 from embergrid.operators.grid import node_date
-from embergrid.operators.joins import lookup_join
-from embergrid.schemas import DATE, INT, LONG, schema_of
+from embergrid.operators.joins import lookup_join, never_broadcast
+from embergrid.schemas import DATE, INT, LONG, MONTH, schema_of
+from embergrid.sources.merging import upsert
 from embergrid.sources.tables import PartitionedTable
 from embergrid.sources.workspace import materialize
 
-NODES = schema_of(node=LONG, event=LONG, year=INT)
+NODES = schema_of(node=LONG, event=LONG, year=INT, month=INT)
 EVENTS = schema_of(
-    event=LONG, end_date=DATE, n_nodes=LONG, n_new_nodes=LONG, n_old_events=LONG, joined_into=LONG, year=INT
+    event=LONG, end_date=DATE, n_nodes=LONG, n_new_nodes=LONG, n_old_events=LONG, joined_into=LONG, year=INT, month=INT
 )
 
 
 class EventRegister:
-    """Two tables under `root`: every node with its event, and every event with its extent.
+    """Two tables under `root`: every node with its event, and every event with its extent, both by month.
 
     An event that is joined into another stays in the table, retired, with `joined_into` pointing to
     its successor. `n_new_nodes` and `n_old_events` describe the last delivery that changed an event.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.nodes = PartitionedTable(spark, f"{root}/nodes", NODES, ["year"])
-        self.events = PartitionedTable(spark, f"{root}/events", EVENTS, ["year"])
+        self.nodes = PartitionedTable(spark, f"{root}/nodes", NODES, MONTH)
+        self.events = PartitionedTable(spark, f"{root}/events", EVENTS, MONTH)
 
     def current(self) -> DataFrame:
         """The events that are not retired."""
-        return with_event_name(self.events.read().where("joined_into IS NULL").drop("joined_into", "year"))
+        return with_event_name(self.events.read().where("joined_into IS NULL").drop("joined_into", *MONTH))
 
     def start(self, fires: DataFrame) -> None:
         """Fill an empty register with the events of the fires so far. Calling it again changes nothing."""
         nodes = with_event(with_node(fires).select("node").distinct())
-        self.nodes.append(nodes.withColumn("year", F.year(node_date("node"))), change_id="start")
+        self.nodes.append(_in_month_of(nodes, "node"), change_id="start")
         unchanged = {"n_new_nodes": F.lit(0).cast("long"), "n_old_events": F.lit(1).cast("long")}
         self.events.append(_describe(self.nodes.read()).withColumns(unchanged), change_id="start")
 
@@ -64,42 +66,44 @@ class EventRegister:
             )
             .where("n_new_nodes > 0")
         )
-        first_year = changes.agg(F.year(F.min(node_date("event")))).first()[0]
-        if first_year is not None:
-            self._store(linked, changes, first_year)
+        if not changes.isEmpty():
+            self._store(linked, changes)
 
     def _nodes_near(self, delivered: DataFrame) -> DataFrame:
         around = F.array(*(F.date_add("acq_date", gap) for gap in range(-MAX_GAP_DAYS, MAX_GAP_DAYS + 1)))
         days = materialize(delivered.select("acq_date").distinct().select(F.explode(around).alias("day")))
-        stored = self.nodes.read(self.nodes.partitions_of(days.withColumn("year", F.year("day"))))
+        stored = self.nodes.read(self.nodes.partitions_of(days.withColumns(year_and_month("day"))))
         return lookup_join(stored.withColumn("day", node_date("node")), days, ["day"], "left_semi")
 
-    def _store(self, linked: DataFrame, changes: DataFrame, first_year: int) -> None:
-        """Write the changed events. No node of theirs is older than `first_year`, so earlier years stay."""
-        years = [partition for partition in self.nodes.partitions() if partition >= (first_year,)]
-        renames = linked.where("old_event != event").selectExpr("old_event AS event", "event AS successor")
-        renames = materialize(renames.distinct())
-        new_nodes = linked.where("old_event IS NULL").select("node", "event", F.year(node_date("node")).alias("year"))
-        nodes = (
-            lookup_join(self.nodes.read(years), renames, ["event"], "left")
-            .select("node", F.coalesce("successor", "event").alias("event"), "year")
-            .unionByName(new_nodes)
-        )
-        others = (
-            self.events.read()
-            .where(F.col("year") >= first_year)
-            .join(changes, "event", "left_anti")
-            .join(renames, "event", "left")
-            .withColumn("joined_into", F.coalesce("successor", "joined_into"))
-            .drop("successor")
-        )
-        self.events.rewrite(_describe(nodes).join(changes, "event").unionByName(others))
-        self.nodes.rewrite(nodes)
+    def _store(self, linked: DataFrame, changes: DataFrame) -> None:
+        """Describe the changed events anew, append the new nodes, and rewrite only the months of renamed ones."""
+        absorbed = linked.where("old_event IS NOT NULL").select("old_event", "event").distinct()
+        absorbed = absorbed.join(never_broadcast(changes), "event", "left_semi")
+        absorbed = materialize(_in_month_of(absorbed.selectExpr("old_event AS event", "event AS successor"), "event"))
+        old_events = self.events.read(self.events.partitions_of(absorbed))
+        old_events = materialize(lookup_join(old_events, absorbed.drop(*MONTH), ["event"]))
+
+        lifetime = F.explode(F.sequence(F.unix_date(node_date("event")), F.unix_date("end_date")))
+        lived = old_events.select(lifetime.alias("day")).withColumns(year_and_month(F.date_from_unix_date("day")))
+        old_nodes = self.nodes.read(self.nodes.partitions_of(lived))
+        old_nodes = materialize(lookup_join(old_nodes, absorbed.drop(*MONTH), ["event"]))
+        new_nodes = linked.where("old_event IS NULL").select("node", "event")
+
+        members = old_nodes.selectExpr("node", "successor AS event").unionByName(new_nodes)
+        retired = old_events.where("event != successor").drop("joined_into").withColumnRenamed("successor", "joined_into")
+        upsert(self.events, _describe(members).join(never_broadcast(changes), "event").unionByName(retired), ["event"])
+        renamed = old_nodes.where("event != successor")
+        written = renamed.selectExpr("node", "successor AS event").unionByName(new_nodes)
+        self.nodes.replace_rows(renamed.select("node", *MONTH), _in_month_of(written, "node"))
+
+
+def _in_month_of(rows: DataFrame, node: str) -> DataFrame:
+    return rows.withColumns(year_and_month(node_date(node)))
 
 
 def _describe(nodes: DataFrame) -> DataFrame:
     return (
         nodes.groupBy("event")
         .agg(F.max(node_date("node")).alias("end_date"), F.count("*").alias("n_nodes"))
-        .withColumns({"joined_into": F.lit(None).cast("long"), "year": F.year(node_date("event"))})
+        .withColumns({"joined_into": F.lit(None).cast("long"), **year_and_month(node_date("event"))})
     )

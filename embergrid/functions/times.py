@@ -52,6 +52,11 @@ def year_and_month(date: Column | str) -> dict[str, Column]:
     return {"year": F.year(date), "month": F.month(date)}
 
 
+def year_month_and_day(date: Column | str) -> dict[str, Column]:
+    """The `year`, `month` and `day` partition columns of a date."""
+    return {**year_and_month(date), "day": F.dayofmonth(date)}
+
+
 def count_by_month(date: str = "acq_date") -> Column:
     """An aggregate: the group's twelve row counts by calendar month, as an array."""
     return F.expr(f"array({', '.join(f'count_if(month({date}) = {month})' for month in MONTHS)})")

@@ -1,10 +1,13 @@
 """The ways to bring a later delivery into the observation table and the fact table."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embergrid import schemas
-from embergrid.maintenance.revisions import latest_per_pixel
+from embergrid.functions.names import COUNTRY_ALIASES
+from embergrid.maintenance.revisions import latest_per_pixel, newer_than_stored
 from embergrid.operators.joins import lookup_join, never_broadcast
 from embergrid.plans.facts import attach_dimension, stage
 from embergrid.plans.observations import each_message_once, observations
@@ -16,7 +19,7 @@ from embergrid.sources.observation_table import (
     observation_table,
     with_all_lineage,
 )
-from embergrid.sources.tables import PartitionedTable, balance_files
+from embergrid.sources.tables import PartitionedTable
 from embergrid.sources.workspace import materialize
 
 
@@ -36,7 +39,7 @@ def replace_months(batch: DataFrame, table_path: str) -> None:
     Countries share a month's partition: those that the batch lacks lose their rows of that month.
     `reload_countries` keeps them.
     """
-    observation_table(batch.sparkSession, table_path).overwrite_partitions(batch)
+    observation_table(batch.sparkSession, table_path).rewrite(batch, count_first=True)
 
 
 def reload_countries(feed: DataFrame, countries: DataFrame, table_path: str) -> None:
@@ -44,39 +47,22 @@ def reload_countries(feed: DataFrame, countries: DataFrame, table_path: str) ->
     table = observation_table(feed.sparkSession, table_path, *LINEAGE).recover()
     listed = lookup_join(observations(feed, "message_id"), countries, ["country"], "left_semi")
     batch = materialize(each_message_once(listed))
-    keys = [*schemas.MONTH, "country"]
-    reloaded = materialize(batch.select(*keys).distinct())
-    others = lookup_join(table.read(table.partitions_of(reloaded)), reloaded, keys, "left_anti")
-    # The kept rows come from files of one month each, so only the batch needs a shuffle.
-    table.rewrite(others.unionByName(with_all_lineage(balance_files(batch, schemas.MONTH))), keep_layout=True)
+    table.replace_rows(materialize(batch.select(*schemas.MONTH, "country").distinct()), with_all_lineage(batch))
 
 
 def merge_feed(feed: DataFrame, table_path: str) -> None:
-    """Upsert feed messages by pixel, the latest delivery winning, and rewrite only the months that change.
+    """Upsert feed messages by pixel, the latest delivery winning, and rewrite only the months that lose rows.
 
     A winner replaces all stored rows of its pixel (`action` 'updated') or is added ('inserted').
     Rows remember their message, so a replayed or older message changes nothing.
     """
     table = observation_table(feed.sparkSession, table_path, *LINEAGE).recover()
-    pixel = F.struct(*schemas.PIXEL)
-    arrival = F.struct("received_us", "message_id")
     latest = latest_per_pixel(observations(feed, "message_id", "received_at"))
-    offers = materialize(latest.withColumn("received_us", F.unix_micros("received_at")).drop("received_at"))
-
-    def match_stored(messages: DataFrame, how: str) -> DataFrame:
-        stored = table.read(table.partitions_of(messages)).withColumn("pixel", pixel)
-        return lookup_join(stored, messages.select(pixel.alias("pixel")), ["pixel"], how)
-
-    # Rows that no message wrote have an arrival of nulls, which sorts before every real one.
-    held = match_stored(offers, "left_semi").groupBy("pixel").agg(F.max(arrival).alias("held"))
-    winners = materialize(
-        offers.withColumn("pixel", pixel)
-        .join(never_broadcast(held), "pixel", "left")
-        .where(F.col("held").isNull() | (arrival > F.col("held")))
-        .withColumn("action", F.when(F.col("held").isNull(), "inserted").otherwise("updated"))
-        .drop("pixel", "held")
-    )
-    table.rewrite(match_stored(winners, "left_anti").drop("pixel").unionByName(with_all_lineage(winners)))
+    offers = latest.withColumn("received_us", F.unix_micros("received_at")).drop("received_at")
+    winners = newer_than_stored(offers, table, ["received_us", "message_id"])
+    marked = winners.withColumn("action", F.when(F.col("is_update"), "updated").otherwise("inserted"))
+    outdated = winners.where("is_update").select(*schemas.PIXEL, *schemas.MONTH)
+    table.replace_rows(outdated, with_all_lineage(marked.drop("is_update")))
 
 
 def fact_table(dimension: DataFrame, path: str) -> PartitionedTable:
@@ -85,13 +71,15 @@ def fact_table(dimension: DataFrame, path: str) -> PartitionedTable:
     return PartitionedTable(dimension.sparkSession, path, schema, ["acq_year"])
 
 
-def refresh_facts(feed: DataFrame, dimension: DataFrame, fact_path: str) -> list[int]:
+def refresh_facts(
+    feed: DataFrame, dimension: DataFrame, fact_path: str, aliases: Mapping[str, str] = COUNTRY_ALIASES
+) -> list[int]:
     """Append the facts of the messages that the table lacks, and return the years that gained rows.
 
     Only the message ids of the delivery's own years are read, and no existing file is touched.
     """
     table = fact_table(dimension, fact_path).recover()
-    staged = stage(observations(feed, "message_id"), "message_id")
+    staged = stage(observations(feed, "message_id"), "message_id", aliases=aliases)
     known = table.read(table.partitions_of(staged)).select("message_id").dropna()
     unseen = each_message_once(staged).join(never_broadcast(known), "message_id", "left_anti")
     gained = materialize(attach_dimension(unseen, dimension))

@@ -47,7 +47,7 @@ def file_inventory(table: PartitionedTable) -> DataFrame:
 def compact(spark: SparkSession, table_path: str, target_file_bytes: int = TARGET_FILE_BYTES) -> list[Partition]:
     """Rewrite each month that has more files than its size calls for, and return those months.
 
-    A large month is dealt to as many tasks as it needs files. The replaced files are gone afterwards.
+    A large month is dealt to as many tasks as it needs files. The replaced files leave the table.
     """
     table = observation_table(spark, table_path, *LINEAGE).recover()
     plan = (

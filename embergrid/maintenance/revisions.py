@@ -1,14 +1,17 @@
 """What the feed said about each pixel over time."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.functions.names import VEGETATION_FIRE
-from embergrid.operators.joins import ROWS_PER_TASK, find_hot_keys
+from embergrid.operators.joins import ROWS_PER_TASK, find_hot_keys, lookup_join, never_broadcast
 from embergrid.operators.ordered import with_neighbours
 from embergrid.schemas import ARRIVAL_ORDER, PIXEL
+from embergrid.sources.tables import PartitionedTable
+from embergrid.sources.workspace import materialize
 
 REVISED_VALUES = ("brightness", "frp", "confidence", "type")
 
@@ -20,6 +23,26 @@ def latest_per_pixel(messages: DataFrame) -> DataFrame:
     return latest.select(*PIXEL, "latest.*").select(*messages.columns)
 
 
+def newer_than_stored(offers: DataFrame, table: PartitionedTable, arrival: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """Of one row per pixel, those that arrived after all stored rows of their pixel, with `is_update` if it has any.
+
+    Only the pixel and arrival columns of the offers' partitions are read. Stored rows that no message wrote
+    have an arrival of nulls, which sorts before every real one.
+    """
+    offers = materialize(offers)
+    if not table.partitions():
+        return offers.withColumn("is_update", F.lit(False))
+    pixel, arrived = F.struct(*PIXEL).alias("pixel"), F.struct(*arrival)
+    stored = table.read(table.partitions_of(offers)).select(pixel, arrived.alias("held"))
+    met = lookup_join(stored, offers.select(pixel), ["pixel"], "left_semi")
+    return materialize(
+        offers.select("*", pixel)
+        .join(never_broadcast(met.groupBy("pixel").agg(F.max("held").alias("held"))), "pixel", "left")
+        .where(F.col("held").isNull() | (arrived > F.col("held")))
+        .select(*offers.columns, F.col("held").isNotNull().alias("is_update"))
+    )
+
+
 def revision_history(messages: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """One row per change of a pixel's values, with the period in which it was the current revision.
 

@@ -96,4 +96,5 @@ PIXEL = ("country", "satellite", "acq_timestamp", "latitude", "longitude")
 ARRIVAL_ORDER = ("received_at", "message_id")
 
 MONTH = ("year", "month")
+DAY = (*MONTH, "day")
 CELL = ("cell_y", "cell_x")

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from embergrid.operators.joins import never_broadcast
+from embergrid.operators.joins import lookup_join
 from embergrid.sources.tables import PartitionedTable
 from embergrid.sources.workspace import materialize
 
@@ -12,13 +12,13 @@ from embergrid.sources.workspace import materialize
 def upsert(table: PartitionedTable, rows: DataFrame, keys: Sequence[str]) -> None:
     """Replace the stored rows that have the same keys and add the rest. Repeating it changes nothing."""
     rows = materialize(rows)
-    stored = table.recover().read(table.partitions_of(rows))
-    table.rewrite(stored.join(never_broadcast(rows), list(keys), "left_anti").unionByName(rows))
+    stored = table.recover().read(table.partitions_of(rows)).select(*keys, *table.partition_by)
+    table.replace_rows(materialize(lookup_join(stored, rows.select(*keys), keys, "left_semi")), rows)
 
 
 def fold_in(
     table: PartitionedTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], change_id: str
 ) -> None:
-    """Aggregate rows together with the stored ones by `combine`, at most once per `change_id`."""
+    """Aggregate rows together with a table of totals by `combine`, at most once per `change_id`."""
     stored = table.recover().read(table.partitions_of(rows))
     table.rewrite(combine(stored.unionByName(rows)), change_id=change_id)

@@ -45,7 +45,6 @@ def append_observations(observed: DataFrame, path: str, change_id: str | None =
 def append_by_day(observed: DataFrame, path: str) -> PartitionedTable:
     """Append observations to a table partitioned down to the day, for volumes at which a month is too coarse."""
     schema = schemas.schema_of(schemas.OBSERVATIONS, day=schemas.INT)
-    partition_by = (*schemas.MONTH, "day")
-    table = PartitionedTable(observed.sparkSession, path, schema, partition_by, schemas.REQUIRED_OBSERVATION_COLUMNS)
+    table = PartitionedTable(observed.sparkSession, path, schema, schemas.DAY, schemas.REQUIRED_OBSERVATION_COLUMNS)
     table.append(observed.withColumn("day", F.dayofmonth(utc_date("acq_timestamp"))), count_first=True)
     return table

@@ -6,10 +6,11 @@ was being rewritten. Appends and rewrites therefore take three steps:
 
 1. Spark writes the new files to a hidden folder inside the table.
 2. One small marker commits the change.
-3. The files are published to their partitions.
+3. Renames publish the files. A partition that they replace moves to the hidden folder `.replaced`.
 
 Before the marker exists `read` sees none of the change and afterwards all of it. The next write
-finishes an interrupted third step. A table has one writer at a time.
+finishes an interrupted third step. A table has one writer at a time, and its owner decides how long
+replaced partitions are kept.
 """
 
 import json
@@ -22,9 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from embergrid.operators.joins import find_hot_keys
+from embergrid.operators import joins
 from embergrid.session import session_settings
-from embergrid.sources.folders import Folder, escape_glob
+from embergrid.sources.folders import Folder, escape_glob, in_parallel
 
 Partition = tuple[int, ...]
 
@@ -33,13 +34,11 @@ PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level"
 MILLISECONDS = "TIMESTAMP_MILLIS"
 MICROSECONDS = "TIMESTAMP_MICROS"
 
-# Reading one whole file per task lets a copy keep the sizes of the files that it copies.
-_FILE_PER_TASK = {"spark.sql.files.maxPartitionBytes": "2g", "spark.sql.files.openCostInBytes": "2g"}
-
 _ROWS_PER_WRITER = 500_000
 _MAX_SALTS = 32
 _PENDING = ".pending"
 _APPLIED = ".applied"
+_REPLACED = ".replaced"
 
 
 class SchemaMismatch(ValueError):
@@ -58,20 +57,10 @@ def require_schema(rows: DataFrame, schema: StructType, target: str) -> None:
         raise SchemaMismatch(f"the rows do not fit {target}: {', '.join(differences)}")
 
 
-def write_parquet(
-    rows: DataFrame,
-    path: str,
-    partition_by: Sequence[str] = (),
-    timestamps: str = MILLISECONDS,
-    replace_partitions: bool = False,
-) -> None:
-    """Write rows as zstd Parquet version 2 with UTC timestamps, in the tasks that hold them.
-
-    The folder must be new, unless `replace_partitions` lets Spark swap the partitions that the rows belong to.
-    """
-    writer = rows.write.options(partitionOverwriteMode="dynamic", **PARQUET_OPTIONS).partitionBy(*partition_by)
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), timestamps: str = MILLISECONDS) -> None:
+    """Write rows to a new folder as zstd Parquet version 2 with UTC timestamps, in the tasks that hold them."""
     with session_settings(rows.sparkSession, {"spark.sql.parquet.outputTimestampType": timestamps}):
-        writer.mode("overwrite" if replace_partitions and partition_by else "errorifexists").parquet(path)
+        rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(path)
 
 
 def balance_files(rows: DataFrame, partition_by: Sequence[str], count_first: bool = False) -> DataFrame:
@@ -80,7 +69,7 @@ def balance_files(rows: DataFrame, partition_by: Sequence[str], count_first: boo
     Spark goes by compressed size, to which millions of copies of one row add almost nothing. With
     `count_first`, an extra pass over the partition columns splits partitions by their rows as well.
     """
-    hot = count_first and find_hot_keys(rows, partition_by, _ROWS_PER_WRITER, _MAX_SALTS)
+    hot = count_first and joins.find_hot_keys(rows, partition_by, _ROWS_PER_WRITER, _MAX_SALTS)
     if not hot:
         return rows.hint("rebalance", *partition_by)
     return rows.withColumn("_salt", hot.salt(rows)).hint("rebalance", *partition_by, "_salt").drop("_salt")
@@ -100,11 +89,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Change:
-    """A committed write whose files wait in `staged`."""
+    """A committed write whose files wait in `staged`, and the partition folders that it `replaces`."""
 
     change_id: str
     staged: str
-    replaces: bool
+    replaces: list[str]
 
 
 class PartitionedTable:
@@ -161,9 +150,8 @@ class PartitionedTable:
         rows = self._scan("", partitions)
         if change is None:
             return rows
-        if change.replaces:
-            rows = rows.where(~self.in_partitions(self._partitions_under(change.staged)))
-        return rows.unionByName(self._scan(change.staged, partitions))
+        outdated = self.in_partitions([self._partition_at(name) for name in self._still_in_place(change)])
+        return rows.where(~outdated).unionByName(self._scan(change.staged, partitions))
 
     def has_applied(self, change_id: str) -> bool:
         """Whether the named change is committed."""
@@ -178,20 +166,37 @@ class PartitionedTable:
         A `change_id` that the table has seen before makes the call do nothing, so retries are safe.
         `count_first` is for rows that may hold many exact copies; see `balance_files`.
         """
-        self._apply(balance_files(self._conform(rows), self.partition_by, count_first), change_id, replaces=False)
+        self._apply(balance_files(self._conform(rows), self.partition_by, count_first), change_id, replacing=())
 
-    def rewrite(self, rows: DataFrame, change_id: str | None = None, keep_layout: bool = False) -> None:
+    def rewrite(
+        self, rows: DataFrame, change_id: str | None = None, keep_layout: bool = False, count_first: bool = False
+    ) -> None:
         """Replace the partitions that the rows belong to, all or none; the rows may be derived from the table.
 
         With `keep_layout`, every task of `rows` writes one file per partition that it holds.
         """
         rows = self._conform(rows)
-        self._apply(rows if keep_layout else balance_files(rows, self.partition_by), change_id, replaces=True)
+        self._apply(rows if keep_layout else balance_files(rows, self.partition_by, count_first), change_id, None)
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace partitions with rows from elsewhere. Repeating the call repairs a stopped one."""
-        self.recover()
-        self._overwrite(balance_files(self._conform(rows), self.partition_by, count_first=True))
+    def replace_rows(self, outdated: DataFrame, rows: DataFrame, change_id: str | None = None) -> None:
+        """Remove the stored rows that match `outdated` and add `rows`, all or none, in one write.
+
+        `outdated` is stored or materialized, and has the partition columns and any others to match on; null
+        matches null. Only its partitions are rewritten. Their other rows are copied without a shuffle, unless
+        `outdated` is too large to broadcast. All further partitions just gain files.
+        """
+        touched = self.recover().partitions_of(outdated)
+        written = balance_files(self._conform(rows), self.partition_by)
+        if touched:
+            key = F.struct(*outdated.columns).alias("_key")
+            stored, keys = self.read(touched).select("*", key), outdated.select(key)
+            if joins.fits_broadcast(keys):
+                kept = stored.join(F.broadcast(keys), "_key", "left_anti").drop("_key")
+            else:
+                scattered = joins.salted_join(stored, keys, joins.find_hot_keys(stored, ["_key"]), "left_anti")
+                kept = balance_files(scattered.drop("_key"), self.partition_by)
+            written = written.unionByName(kept)
+        self._apply(written, change_id, touched)
 
     def recover(self) -> "PartitionedTable":
         """Finish a write that a stop interrupted. Call it before reading rows for a rewrite."""
@@ -209,39 +214,43 @@ class PartitionedTable:
             )
         )
 
-    def _apply(self, rows: DataFrame, change_id: str | None, replaces: bool) -> None:
+    def _apply(self, rows: DataFrame, change_id: str | None, replacing: Collection[Partition] | None) -> None:
+        """Write, commit and publish rows in place of the given partitions, or of their own if None."""
         self.recover()
         if change_id is not None and self.has_applied(change_id):
             return
         with self.folder.staging_area() as area:
-            change = _Change(change_id or uuid.uuid4().hex, f"{area}/rows/", replaces)
-            write_parquet(rows, self.folder / change.staged, self.partition_by, self.timestamps)
+            staged = f"{area}/rows/"
+            write_parquet(rows, self.folder / staged, self.partition_by, self.timestamps)
+            replaced = set(self._partitions_under(staged) if replacing is None else replacing)
+            present = sorted(replaced.intersection(self._partitions_under(""))) if replaced else []
+            change = _Change(change_id or uuid.uuid4().hex, staged, [self._folder_of(each) for each in present])
             self.folder.write_text(_PENDING, json.dumps(asdict(change)))
             self._publish(change)
 
     def _publish(self, change: _Change) -> None:
-        """Bring staged files to their partitions. Every step can be repeated after a stop.
-
-        Existing partitions are overwritten by a copy, so the staged files stay whole until that has succeeded.
-        The copy takes their own schema: whoever finishes a change may see fewer columns than its writer did.
-        """
-        self._move_new_entries(change.staged, with_files=not change.replaces)
-        if change.replaces and self._partitions_under(change.staged):
-            with session_settings(self.spark, _FILE_PER_TASK):
-                self._overwrite(self.spark.read.parquet(escape_glob(self.folder / change.staged)))
+        """Swap the replaced partitions and bring all other staged files in. Every step can be repeated after a stop."""
+        for name in self._still_in_place(change):
+            self.folder.make(name)
+            self.folder.move(name, f"{_REPLACED}/{change.change_id}/{name}")
+            if self.folder.exists(change.staged + name):
+                self.folder.move(change.staged + name, name)
+        self._move_new_entries(change.staged)
         self.folder.move(_PENDING, f"{_APPLIED}/{change.change_id}")
 
-    def _move_new_entries(self, staged: str, with_files: bool) -> None:
+    def _still_in_place(self, change: _Change) -> list[str]:
+        return [name for name in change.replaces if not self.folder.exists(f"{_REPLACED}/{change.change_id}/{name}")]
+
+    def _move_new_entries(self, staged: str) -> None:
         """Rename what the table lacks, from the top level down, so that a new year moves in one step."""
-        levels = [f"{column}=*" for column in self.partition_by] + (["*.parquet"] if with_files else [])
-        for depth in range(1, len(levels) + 1):
-            for entry in self.folder.glob(staged + "/".join(levels[:depth])):
-                target = entry.removeprefix(staged)
-                if not self.folder.exists(target):
-                    self.folder.move(entry, target)
 
-    def _overwrite(self, rows: DataFrame) -> None:
-        write_parquet(rows, self.path, self.partition_by, self.timestamps, replace_partitions=True)
+        def move_if_new(entry: str) -> None:
+            if not self.folder.exists(target := entry.removeprefix(staged)):
+                self.folder.move(entry, target)
+
+        levels = [*(f"{column}=*" for column in self.partition_by), "*.parquet"]
+        for depth in range(1, len(levels) + 1):
+            in_parallel(move_if_new, self.folder.glob(staged + "/".join(levels[:depth])))
 
     def _pending(self) -> _Change | None:
         return _Change(**json.loads(self.folder.read_text(_PENDING))) if self.folder.exists(_PENDING) else None

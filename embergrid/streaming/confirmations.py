@@ -4,23 +4,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from embergrid.functions.names import AQUA, SATELLITES
-from embergrid.functions.times import SECONDS_PER_DAY, utc_date, year_and_month
+from embergrid.functions.times import SECONDS_PER_DAY, utc_date, year_month_and_day
 from embergrid.operators.joins import lookup_join, never_broadcast
 from embergrid.plans.observations import fires, in_cells
-from embergrid.schemas import BOOLEAN, CELL, INT, LONG, MONTH, TIMESTAMP, schema_of
+from embergrid.schemas import BOOLEAN, CELL, DAY, INT, LONG, TIMESTAMP, schema_of
+from embergrid.sources.merging import upsert
 from embergrid.sources.tables import PartitionedTable
 from embergrid.sources.workspace import materialize
 from embergrid.streaming.job import StreamJob
-from embergrid.streaming.merging import upsert
 
-_REPORT = schema_of(message_id=LONG, cell_y=INT, cell_x=INT, acq_timestamp=TIMESTAMP)
-REPORTS = schema_of(_REPORT, confirms=BOOLEAN, year=INT, month=INT)
-CONFIRMATIONS = schema_of(_REPORT, n_confirmations=LONG, confirmed_at=TIMESTAMP, year=INT, month=INT)
+_REPORT = schema_of(message_id=LONG, cell_y=INT, cell_x=INT, acq_timestamp=TIMESTAMP, year=INT, month=INT, day=INT)
+REPORTS = schema_of(_REPORT, confirms=BOOLEAN)
+CONFIRMATIONS = schema_of(_REPORT, n_confirmations=LONG, confirmed_at=TIMESTAMP)
 
 
 def confirmation_table(spark: SparkSession, root: str) -> PartitionedTable:
     """One row per confirmed Terra message, with how many Aqua messages confirm it and the earliest of them."""
-    return PartitionedTable(spark, f"{root}/confirmations", CONFIRMATIONS, MONTH)
+    return PartitionedTable(spark, f"{root}/confirmations", CONFIRMATIONS, DAY)
 
 
 def confirm_fires(feed: DataFrame, root: str, cells_per_degree: int = 16, max_minutes: int = 360) -> StreamJob:
@@ -32,21 +32,22 @@ def confirm_fires(feed: DataFrame, root: str, cells_per_degree: int = 16, max_mi
     """
     reach_s = 60 * max_minutes
     located = in_cells(fires(feed).where(F.col("satellite").isin(*SATELLITES)), cells_per_degree)
-    marked = located.withColumns({"confirms": F.col("satellite") == AQUA, **year_and_month("acq_date")})
+    marked = located.withColumns({"confirms": F.col("satellite") == AQUA, **year_month_and_day("acq_date")})
 
     def update(arrived: DataFrame, batch_id: str) -> None:
         spark = arrived.sparkSession
-        reports = PartitionedTable(spark, f"{root}/reports", REPORTS, MONTH)
+        reports = PartitionedTable(spark, f"{root}/reports", REPORTS, DAY)
         reports.append(arrived.drop("received_at"), batch_id)
 
-        touched = _on_affected_days(arrived, reach_s).select(*CELL, "day").distinct()
-        days_needed = F.sequence(F.col("day"), F.col("day") + (reach_s // SECONDS_PER_DAY + 1))
-        needed = touched.select(F.explode(days_needed).alias("day"))
-        stored = reports.read(reports.partitions_of(needed.withColumns(year_and_month(F.date_from_unix_date("day")))))
+        touched = materialize(_on_affected_days(arrived, reach_s).select(*CELL, "epoch_day").distinct())
+        days_needed = F.sequence(F.col("epoch_day"), F.col("epoch_day") + (reach_s // SECONDS_PER_DAY + 1))
+        needed = touched.withColumn("epoch_day", F.explode(days_needed))
+        needed = needed.withColumns(year_month_and_day(F.date_from_unix_date("epoch_day"))).select(*CELL, *DAY)
+        stored = lookup_join(reports.read(reports.partitions_of(needed)), needed, [*CELL, *DAY], "left_semi")
         minutes = stored.groupBy(*CELL, "acq_timestamp").agg(
             F.count_if("confirms").alias("n_aqua"), F.bool_or(~F.col("confirms")).alias("has_terra")
         )
-        affected = _on_affected_days(minutes, reach_s).join(never_broadcast(touched), [*CELL, "day"], "left_semi")
+        affected = _on_affected_days(minutes, reach_s).join(never_broadcast(touched), [*CELL, "epoch_day"], "left_semi")
         confirmed = materialize(_confirmed_minutes(affected, reach_s))
         messages = lookup_join(stored.where("NOT confirms").drop("confirms"), confirmed, [*CELL, "acq_timestamp"])
         upsert(confirmation_table(spark, root), messages, ["message_id"])
@@ -55,17 +56,17 @@ def confirm_fires(feed: DataFrame, root: str, cells_per_degree: int = 16, max_mi
 
 
 def _on_affected_days(rows: DataFrame, reach_s: int) -> DataFrame:
-    """Repeat each row for every epoch `day` whose Terra fires lie at most `reach_s` before it."""
+    """Repeat each row for every `epoch_day` whose Terra fires lie at most `reach_s` before it."""
     first_day = F.floor((F.unix_seconds("acq_timestamp") - reach_s) / SECONDS_PER_DAY).cast("int")
-    return rows.withColumn("day", F.explode(F.sequence(first_day, F.unix_date(utc_date("acq_timestamp")))))
+    return rows.withColumn("epoch_day", F.explode(F.sequence(first_day, F.unix_date(utc_date("acq_timestamp")))))
 
 
 def _confirmed_minutes(minutes: DataFrame, reach_s: int) -> DataFrame:
-    ahead = Window.partitionBy(*CELL, "day").orderBy(F.unix_seconds("acq_timestamp")).rangeBetween(0, reach_s)
+    ahead = Window.partitionBy(*CELL, "epoch_day").orderBy(F.unix_seconds("acq_timestamp")).rangeBetween(0, reach_s)
     confirmations = {
         "n_confirmations": F.sum("n_aqua").over(ahead),
         "confirmed_at": F.min(F.when(F.col("n_aqua") > 0, F.col("acq_timestamp"))).over(ahead),
     }
-    on_own_day = F.col("day") == F.unix_date(utc_date("acq_timestamp"))
+    on_own_day = F.col("epoch_day") == F.unix_date(utc_date("acq_timestamp"))
     confirmed = minutes.withColumns(confirmations).where(on_own_day).where("has_terra AND n_confirmations > 0")
     return confirmed.select(*CELL, "acq_timestamp", *confirmations)

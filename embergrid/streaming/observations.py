@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from embergrid import schemas
-from embergrid.functions.times import utc_date, year_and_month
+from embergrid.functions.times import utc_date, year_and_month, year_month_and_day
 from embergrid.functions.validity import is_valid
-from embergrid.maintenance.revisions import latest_per_pixel
+from embergrid.maintenance.revisions import latest_per_pixel, newer_than_stored
 from embergrid.plans.observations import observations
 from embergrid.sources.observation_table import observation_table
 from embergrid.sources.tables import MICROSECONDS, PartitionedTable
 from embergrid.streaming.job import StreamJob
-from embergrid.streaming.merging import fold_in
 
 
 def ingested_table(spark: SparkSession, root: str) -> PartitionedTable:
@@ -25,9 +24,10 @@ def quarantine_table(spark: SparkSession, root: str) -> PartitionedTable:
 
 
 def latest_table(spark: SparkSession, root: str) -> PartitionedTable:
-    """The current values of every pixel, as `keep_latest` maintains them."""
-    schema = schemas.schema_of(schemas.OBSERVATIONS, received_at=schemas.TIMESTAMP, message_id=schemas.LONG)
-    return PartitionedTable(spark, f"{root}/latest", schema, schemas.MONTH, timestamps=MICROSECONDS)
+    """The current values of every pixel, as `keep_latest` maintains them. A correction rewrites only its day."""
+    arrival = schemas.schema_of(received_at=schemas.TIMESTAMP, message_id=schemas.LONG)
+    schema = schemas.schema_of(schemas.OBSERVATIONS, arrival, day=schemas.INT)
+    return PartitionedTable(spark, f"{root}/latest", schema, schemas.DAY, timestamps=MICROSECONDS)
 
 
 def ingest(feed: DataFrame, root: str) -> StreamJob:
@@ -46,6 +46,10 @@ def keep_latest(feed: DataFrame, root: str) -> StreamJob:
     """Keep each pixel's last valid message by arrival. A replay merely ties with its first copy."""
 
     def merge(messages: DataFrame, batch_id: str) -> None:
-        fold_in(latest_table(messages.sparkSession, root), messages, latest_per_pixel, batch_id)
+        table = latest_table(messages.sparkSession, root).recover()
+        offers = latest_per_pixel(messages).withColumns(year_month_and_day(utc_date("acq_timestamp")))
+        winners = newer_than_stored(offers, table)
+        outdated = winners.where("is_update").select(*schemas.PIXEL, *schemas.DAY)
+        table.replace_rows(outdated, winners.drop("is_update"), batch_id)
 
     return StreamJob(observations(feed, *schemas.ARRIVAL_ORDER), root, merge, replay_proof=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from embergrid.maintenance.revisions import REVISED_VALUES
-from embergrid.schemas import MONTH, OBSERVATIONS, PIXEL
+from embergrid.schemas import DAY, OBSERVATIONS, PIXEL
 from embergrid.sources.dataset import read_table, table_path
 from embergrid.sources.workspace import new_workspace
 from embergrid.streaming import confirmations, observations, sessions, surges, totals
@@ -53,11 +53,11 @@ def stream_fire_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The burning episodes of each quarter-degree cell, each ended by two quiet days."""
     feed, root = _feed_and_root(spark, data_dir)
     sessions.track_sessions(feed, root).catch_up()
-    return sessions.current_sessions(sessions.session_table(spark, root).read())
+    return sessions.session_table(spark, root).read().select(*sessions.SESSION.names)
 
 
 def stream_satellite_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terra's fire reports that Aqua confirms in the same place within six hours."""
     feed, root = _feed_and_root(spark, data_dir)
     confirmations.confirm_fires(feed, root).catch_up()
-    return confirmations.confirmation_table(spark, root).read().drop(*MONTH)
+    return confirmations.confirmation_table(spark, root).read().drop(*DAY)

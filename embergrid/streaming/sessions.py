@@ -6,33 +6,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from embergrid.functions.times import SECONDS_PER_HOUR, utc_date, year_and_month
+from embergrid.operators.joins import lookup_join, never_broadcast
 from embergrid.plans.observations import fires, in_cells
-from embergrid.schemas import ARRIVAL_ORDER, BOOLEAN, CELL, DOUBLE, INT, LONG, MONTH, TIMESTAMP, schema_of
+from embergrid.schemas import ARRIVAL_ORDER, CELL, DOUBLE, INT, LONG, MONTH, TIMESTAMP, schema_of
 from embergrid.sources.tables import PartitionedTable
+from embergrid.sources.workspace import materialize
 from embergrid.streaming.job import StreamJob
 
 SESSION = schema_of(cell_y=INT, cell_x=INT, first_acq=TIMESTAMP, last_acq=TIMESTAMP, n_fires=LONG, peak_frp=DOUBLE)
 
 
 def session_table(spark: SparkSession, root: str) -> PartitionedTable:
-    """The sessions, open ones included, in the month of their last fire.
-
-    A session that has just grown or been joined leaves its old span behind as a `superseded` row.
-    """
-    schema = schema_of(SESSION, superseded=BOOLEAN, year=INT, month=INT)
-    return PartitionedTable(spark, f"{root}/sessions", schema, MONTH)
-
-
-def current_sessions(stored: DataFrame) -> DataFrame:
-    """One row per session, from rows of the session table."""
-    return stored.where("NOT superseded").select(*SESSION.names)
+    """The sessions, open ones included, in the month of their last fire."""
+    return PartitionedTable(spark, f"{root}/sessions", schema_of(SESSION, year=INT, month=INT), MONTH)
 
 
 def track_sessions(feed: DataFrame, root: str, cells_per_degree: int = 4, gap_hours: int = 48) -> StreamJob:
     """Keep each cell's sessions: runs of fires without a gap of more than `gap_hours`.
 
     A session stands for all its fires, so new fires are merged with sessions rather than with the
-    fires behind them. Sessions that ended before the batch could reach them are not even read.
+    fires behind them. Sessions that ended before the batch could reach them are not even read, only
+    those of the batch's cells are merged, and only the months of sessions that change are rewritten.
     """
     gap_s = gap_hours * SECONDS_PER_HOUR
     stream = in_cells(fires(feed), cells_per_degree).selectExpr(
@@ -49,11 +43,14 @@ def track_sessions(feed: DataFrame, root: str, cells_per_degree: int = 4, gap_ho
 
         # Fires within one gap-long period share a session, so even the busiest cell brings few rows.
         periods = arrived.withColumns({"n_fires": F.lit(1), "run": F.floor(F.unix_seconds("first_acq") / gap_s)})
-        known = current_sessions(table.read(months))
-        merged = _join_spans(known.unionByName(_summarise_runs(periods)), gap_s)
-        outgrown = known.join(merged, [*CELL, "first_acq", "last_acq"], "left_anti")
-        rows = merged.withColumn("superseded", F.lit(False)).unionByName(outgrown.withColumn("superseded", F.lit(True)))
-        table.rewrite(rows.withColumns(year_and_month(utc_date("last_acq"))), batch_id)
+        spans = materialize(_summarise_runs(periods))
+        known = materialize(lookup_join(table.read(months), spans.select(*CELL), CELL, "left_semi"))
+        merged = _join_spans(known.drop(*MONTH).unionByName(spans), gap_s)
+        merged = materialize(merged.withColumns(year_and_month(utc_date("last_acq"))))
+        unchanged = [*CELL, "first_acq", "n_fires"]
+        outdated = materialize(known.join(never_broadcast(merged), unchanged, "left_anti"))
+        grown = merged.join(never_broadcast(known), unchanged, "left_anti")
+        table.replace_rows(outdated.select(*CELL, "first_acq", *MONTH), grown, batch_id)
 
     return StreamJob(stream, root, update)
 

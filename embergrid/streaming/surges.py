@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from embergrid.functions.times import SECONDS_PER_HOUR, utc_date, year_and_month
 from embergrid.plans.observations import fires, in_cells
 from embergrid.schemas import ARRIVAL_ORDER, BOOLEAN, CELL, DOUBLE, INT, LONG, MONTH, TIMESTAMP, schema_of
+from embergrid.sources.merging import fold_in
 from embergrid.sources.tables import PartitionedTable
 from embergrid.sources.workspace import materialize
 from embergrid.streaming.job import StreamJob
-from embergrid.streaming.merging import fold_in
 
 SLOT_S = 6 * SECONDS_PER_HOUR
 SLOTS_PER_WINDOW = 4

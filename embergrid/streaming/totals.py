@@ -1,17 +1,20 @@
 """Streams that keep totals: the dashboard's yearly measures and the daily bulletins."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embergrid.dashboard.measures import TYPE_GROUP, extent_ratio
+from embergrid.functions.names import COUNTRY_ALIASES
 from embergrid.functions.times import utc_date, year_and_month
 from embergrid.functions.validity import is_valid
 from embergrid.plans.facts import LAND_AREA_COLUMNS, attach_dimension, stage
 from embergrid.plans.observations import observations
 from embergrid.schemas import ARRIVAL_ORDER, DATE, DOUBLE, FEED, INT, LONG, MONTH, STRING, schema_of
+from embergrid.sources.merging import fold_in
 from embergrid.sources.tables import MICROSECONDS, PartitionedTable
 from embergrid.streaming.job import StreamJob
-from embergrid.streaming.merging import fold_in
 
 DEADLINE_DAYS = 2
 
@@ -46,7 +49,9 @@ def late_table(spark: SparkSession, root: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{root}/late", schema_of(FEED, year=INT, month=INT), MONTH, timestamps=MICROSECONDS)
 
 
-def keep_dashboard_totals(feed: DataFrame, lookup: DataFrame, root: str) -> StreamJob:
+def keep_dashboard_totals(
+    feed: DataFrame, lookup: DataFrame, root: str, aliases: Mapping[str, str] = COUNTRY_ALIASES
+) -> StreamJob:
     """Add each batch's facts to the stored measures. `n_kelvin` counts the values behind a mean brightness."""
     dimension = lookup.select(*LAND_AREA_COLUMNS)
 
@@ -69,7 +74,7 @@ def keep_dashboard_totals(feed: DataFrame, lookup: DataFrame, root: str) -> Stre
         )
         fold_in(dashboard_table(staged.sparkSession, root), parts.select("*", extent_ratio()), add_up, batch_id)
 
-    return StreamJob(stage(observations(feed, *ARRIVAL_ORDER), *ARRIVAL_ORDER), root, update)
+    return StreamJob(stage(observations(feed, *ARRIVAL_ORDER), *ARRIVAL_ORDER, aliases=aliases), root, update)
 
 
 def publish_bulletins(feed: DataFrame, root: str, deadline_days: int = DEADLINE_DAYS) -> StreamJob:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
@@ -13,13 +14,11 @@ from embergrid.sources.folders import Folder
 @contextmanager
 def stop_before_move(matches: Callable[[str], bool], skip: int = 0) -> Iterator[None]:
     """Expect the block to fail instead of moving a file to a matching target, after `skip` such moves."""
-    real_move, seen = Folder.move, []
+    real_move, seen = Folder.move, count()
 
     def move(folder: Folder, source: str, target: str) -> None:
-        if matches(folder / target):
-            seen.append(target)
-            if len(seen) > skip:
-                raise OSError("stopped for the test")
+        if matches(folder / target) and next(seen) >= skip:
+            raise OSError("stopped for the test")
         real_move(folder, source, target)
 
     with patch.object(Folder, "move", move), pytest.raises(Exception, match="stopped for the test"):

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,7 @@ from embergrid.streaming.job import read_feed_stream
 from tests import brute_force
 from tests.builders import arrow, message, read_rows, tuples, utc
 from tests.comparison import assert_same_rows, run_sql
-from tests.stops import commit_of, completion_of, stop_before_move
+from tests.stops import commit_of, completion_of, stop_before_move, visible_files
 
 JOBS = {
     "stream_ingest_observations": (observations.ingest, observations.ingested_table, commit_of),
@@ -25,7 +26,7 @@ JOBS = {
     "stream_fire_sessions": (sessions.track_sessions, sessions.session_table, completion_of),
     "stream_satellite_confirmation": (confirmations.confirm_fires, confirmations.confirmation_table, commit_of),
 }
-IN_FORCE = {surges.raise_alerts: surges.standing_alerts, sessions.track_sessions: sessions.current_sessions}
+IN_FORCE = {surges.raise_alerts: surges.standing_alerts}
 
 
 class Feed:
@@ -101,7 +102,31 @@ def test_a_late_fire_joins_two_sessions_of_different_months(spark, feed):
     assert tuples(table.read(), "year", "n_fires", "peak_frp") == [(2023, 1, None), (2024, 1, 25.0)]
     feed.deliver([message(3, acq_date=date(2024, 1, 1))])
     job.catch_up()
-    assert tuples(table.read().where("NOT superseded"), "year", "n_fires", "peak_frp") == [(2024, 3, 25.0)]
+    assert tuples(table.read(), "year", "n_fires", "peak_frp") == [(2024, 3, 25.0)]
+
+
+@pytest.mark.parametrize(
+    ("name", "late", "rewritten"),
+    [
+        ("stream_fire_sessions", {"latitude": 50.0}, []),
+        ("stream_fire_sessions", {}, ["year=2022/month=1"]),
+        ("stream_latest_detections", {"latitude": 50.0}, []),
+        ("stream_latest_detections", {}, ["year=2022/month=1/day=5"]),
+        ("stream_satellite_confirmation", {"satellite": "Aqua"}, ["year=2022/month=1/day=5"]),
+    ],
+)
+def test_one_late_message_leaves_unrelated_partitions_alone(spark, feed, name, late, rewritten):
+    define, open_table, _ = JOBS[name]
+    job, table = define(feed.stream, feed.root), open_table(spark, feed.root)
+    passes = product(range(1, 13), (5, 20), ("Terra", "Aqua"))
+    feed.deliver([message(n, acq_date=date(2022, m, d), satellite=seen_by) for n, (m, d, seen_by) in enumerate(passes)])
+    job.catch_up()
+    before = visible_files(table.path)
+    feed.deliver([message(99, acq_date=date(2022, 1, 5), **late)])
+    job.catch_up()
+    after = visible_files(table.path)
+    assert [name.rpartition("/")[0] for name, _ in before.items() - after.items()] == rewritten
+    assert {name.split("/")[1] for name in after.keys() - before.keys()} == {"month=1"}
 
 
 def test_a_job_with_an_interval_keeps_running(spark, feed):

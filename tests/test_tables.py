@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from embergrid.plans.observations import observations
 from embergrid.schemas import INT, STRING, schema_of
-from embergrid.sources import catalog
+from embergrid.sources import catalog, tables
 from embergrid.sources.observation_table import append_observations
 from embergrid.sources.tables import PartitionedTable, SchemaMismatch
 from tests.builders import detection, frame, tuples
@@ -89,6 +90,9 @@ def test_rewrite_replaces_only_the_touched_partitions(spark, table):
         ("append", completion_of(), 0, True),
         ("rewrite", commit_of(), 0, False),
         ("rewrite", lambda target: "year=" in target, 0, True),
+        ("rewrite", lambda target: "year=" in target, 1, True),
+        ("rewrite", lambda target: "year=" in target, 2, True),
+        ("rewrite", lambda target: "year=" in target, 4, True),
         ("rewrite", completion_of(), 0, True),
     ],
 )
@@ -102,6 +106,28 @@ def test_a_stopped_write_is_all_or_nothing_and_its_retry_doubles_nothing(spark,
     assert not table.folder.exists(".pending")
 
 
+def test_a_rewrite_writes_once_and_keeps_the_replaced_files_aside(spark, table):
+    before = visible_files(f"{table.path}/year=2020")
+    with patch.object(tables, "write_parquet", wraps=tables.write_parquet) as write:
+        table.rewrite(notes(spark, INCOMING), change_id="delivery")
+    assert write.call_count == 1
+    assert visible_files(f"{table.path}/.replaced/delivery/year=2020") == before
+
+
+@pytest.mark.parametrize("skip", range(5))
+def test_replacing_rows_can_empty_shrink_and_extend_partitions_in_one_change(spark, table, skip):
+    table.append(notes(spark, [("kept", 2020, 2)]))
+    outdated, added = notes(spark, STARTING[:2]), notes(spark, [("d", 2021, 1), ("e", 2022, 5)])
+    final = [("c", 2021, 1), ("d", 2021, 1), ("e", 2022, 5), ("kept", 2020, 2)]
+    untouched = visible_files(f"{table.path}/year=2021")
+    with stop_before_move(lambda target: "year=" in target, skip):
+        table.replace_rows(outdated, added, "delivery")
+    assert tuples(table.read()) == final
+    table.replace_rows(outdated, added, "delivery")
+    assert tuples(table.read()) == final
+    assert untouched.items() < visible_files(f"{table.path}/year=2021").items()
+
+
 def test_a_partition_lost_in_the_middle_of_an_overwrite_is_restored(spark, table, tmp_path):
     with stop_before_move(lambda target: "year=" in target):
         table.rewrite(notes(spark, INCOMING))
