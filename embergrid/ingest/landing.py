@@ -1,22 +1,20 @@
-"""Land archived downloads in the raw folder as CSV text, line for line."""
+"""Land downloads in the raw folder as CSV text, line for line."""
 
 import logging
-from collections import defaultdict
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embergrid.functions.numbers import ceil_div
 from embergrid.operators.joins import lookup_join
-from embergrid.operators.ordered import number_rows
 from embergrid.session import shuffle_partitions
 from embergrid.sources import raw_csv
-from embergrid.sources.folders import Folder
-from embergrid.sources.workspace import materialize
+from embergrid.sources.folders import Folder, in_parallel
+from embergrid.sources.workspace import materialize, materialize_as_table
 
-LINES_PER_PART = 2_000_000
+# Spark numbers the rows of each task in this many low bits of `monotonically_increasing_id`.
+_ROW_NUMBER_BITS = 33
 
 log = logging.getLogger(__name__)
 
@@ -26,85 +24,78 @@ def path_table(spark: SparkSession, file_paths: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"file_path": pa.array(file_paths, pa.string())}))
 
 
-def land_files(files: DataFrame, lines: DataFrame, raw_dir: str, lines_per_part: int = LINES_PER_PART) -> int:
+def land_files(files: DataFrame, lines: DataFrame, raw_dir: str) -> int:
     """Write the files that the raw folder lacks and return how many there were.
 
-    Tasks write the text to a hidden folder and each file then takes its name in one step, so a
-    rerun after a stop completes the folder without doubling a line. A file with more than
-    `lines_per_part` lines is written by several tasks and lands as a folder of parts. So does one
-    whose name Spark would refuse to read as a file.
+    All lines are sorted across tasks of about equal size, so a large file is written by many. They write to
+    a hidden folder and each file's parts then take its name in one step, so a rerun after a stop completes
+    the raw folder without doubling a line.
     """
     spark = files.sparkSession
     folder = Folder(spark, raw_dir)
-    present = path_table(spark, folder.glob("country=*/*"))
-    n_lines = F.coalesce("count", F.lit(0))
-    n_parts = F.greatest(ceil_div(n_lines, lines_per_part), F.col("header_line").isNotNull().cast("long"))
-    missing = materialize(
-        files.join(present, "file_path", "left_anti")
-        .join(lines.groupBy("file_id").count(), "file_id", "left")
-        .select("file_id", "file_path", "header_line", n_parts.alias("n_parts"))
-    )
-    # One short row per file: no more than the listing that Spark itself keeps of any folder that it reads.
-    targets = missing.drop("header_line").collect()
     with folder.staging_area() as area:
-        if any(target.n_parts for target in targets):
-            in_parts = any(target.n_parts > 1 for target in targets)
-            _write_parts(missing, lines, folder / f"{area}/text", lines_per_part if in_parts else None)
-        _publish(folder, area, {target.file_id: target.file_path for target in targets})
+        present = path_table(spark, raw_csv.list_csv_files(spark, raw_dir))
+        with_lines = lines.select("file_id", F.lit("").alias("blank_line")).distinct()
+        # A missing header becomes a blank line, so that lines stay lines.
+        missing = materialize(
+            files.join(present, "file_path", "left_anti")
+            .join(with_lines, "file_id", "left")
+            .select("file_id", "file_path", F.coalesce("header_line", "blank_line").alias("header_line"))
+        )
+        # One short row per file: no more than the listing that Spark itself keeps of any folder that it reads.
+        targets = missing.collect()
+        _write_parts(missing.where("header_line IS NOT NULL"), lines, folder / f"{area}/text")
+
+        def publish(target) -> None:
+            parts = f"{area}/text/file_id={target.file_id}"
+            if target.header_line is None:
+                folder.make(parts)
+            folder.move(parts, raw_csv.stored_name(target.file_path))
+
+        in_parallel(publish, targets)
     log.info("landed %d files in %s", len(targets), folder.path)
     return len(targets)
 
 
+def land_folder(spark: SparkSession, source_dir: str, raw_dir: str) -> int:
+    """Land the CSV files of a hand-filled folder, from any depth, under the same relative paths."""
+    present = raw_csv.list_csv_files(spark, raw_dir) if Folder(spark, raw_dir).exists() else []
+    file_paths = sorted(set(raw_csv.list_csv_files(spark, source_dir)).difference(present))
+    file_id = F.xxhash64("file_path").alias("file_id")
+    line_id = F.struct("part", "split", F.monotonically_increasing_id().alias("serial")).alias("line_id")
+    text = raw_csv.read_text_lines(spark, source_dir, file_paths)
+    text = materialize_as_table(text.select(file_id, line_id, "line_text"))
+    headers = materialize(text.groupBy("file_id", "line_id.part").agg(F.min("line_id").alias("line_id")))
+    lines = lookup_join(text, headers, ["file_id", "line_id"], "left_anti")
+    return land_files(raw_csv.read_headers(spark, source_dir, file_paths).select(file_id, "*"), lines, raw_dir)
+
+
 def describe_raw_folder(spark: SparkSession, raw_dir: str) -> DataFrame:
     """What lies in a raw folder: file_path, year, country and n_lines without the header."""
     file_paths = raw_csv.list_csv_files(spark, raw_dir)
-    parts = raw_csv.describe_files(raw_csv.read_text_lines(spark, raw_dir, file_paths))
+    parts = raw_csv.read_text_lines(spark, raw_dir, file_paths).groupBy("file_path", "part").count()
     listed = path_table(spark, file_paths).withColumn("n_lines", F.lit(0))
     year = F.regexp_extract("file_path", r"/modis_(-?[0-9]+)_", 1).try_cast("int")
     return (
-        listed.unionByName(parts.select("file_path", "n_lines"))
+        listed.unionByName(parts.selectExpr("file_path", "count - 1 AS n_lines"))
         .groupBy("file_path")
         .agg(F.sum("n_lines").alias("n_lines"))
         .select("file_path", year.alias("year"), raw_csv.country_of_path().alias("country"), "n_lines")
     )
 
 
-def _write_parts(files: DataFrame, lines: DataFrame, path: str, lines_per_part: int | None) -> None:
-    """Write one text file per file and part. A missing header becomes a blank line, so lines stay lines."""
-    own_lines = lookup_join(lines, files.select("file_id", "n_parts"), ["file_id"])
-    body = own_lines.where("n_parts = 1").withColumn("part", F.lit(0))
-    if lines_per_part:
-        numbered = number_rows(own_lines.where("n_parts > 1"), ["file_id"], ["line_id"])
-        in_parts = numbered.withColumn("part", F.expr(f"(position - 1) DIV {lines_per_part}"))
-        body = body.unionByName(in_parts.drop("position"))
-    headers = files.where("n_parts > 0").select(
-        "file_id",
-        F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part"),
-        F.coalesce("header_line", F.lit("")).alias("line_text"),
-    )
+def _write_parts(files: DataFrame, lines: DataFrame, path: str) -> None:
+    """Write each file's header and lines to its own folder. A task that starts inside a file repeats the header."""
+    headers = files.select("file_id", F.col("header_line").alias("line_text"))
+    own_header = headers.agg(F.map_from_entries(F.collect_list(F.struct("*")))).scalar()[F.col("file_id")]
+    starts_inside = (F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS) == 0) & F.col("line_id").isNotNull()
+    text = F.when(starts_inside, F.concat_ws("\n", own_header, "line_text")).otherwise(F.col("line_text"))
     (
-        body.unionByName(headers, allowMissingColumns=True)
-        .select(F.concat_ws("_", "file_id", "part").alias("piece"), "line_id", "line_text")
-        .repartition(shuffle_partitions(files.sparkSession), "piece")
-        .sortWithinPartitions("piece", F.asc_nulls_first("line_id"))
-        .drop("line_id")
-        .write.partitionBy("piece")
+        lookup_join(lines, files.select("file_id"), ["file_id"], "left_semi")
+        .unionByName(headers, allowMissingColumns=True)
+        .repartitionByRange(shuffle_partitions(files.sparkSession), "file_id", F.asc_nulls_first("line_id"))
+        .sortWithinPartitions("file_id", F.asc_nulls_first("line_id"))
+        .select("file_id", text.alias("text"))
+        .write.partitionBy("file_id")
         .text(path, compression="none")
     )
-
-
-def _publish(folder: Folder, area: str, targets: dict[int, str]) -> None:
-    written = defaultdict(dict)
-    for name in folder.glob(f"{area}/text/piece=*/part-*"):
-        file_id, part = name.split("/")[-2].removeprefix("piece=").split("_")
-        written[int(file_id)][int(part)] = name
-    for file_id, file_path in targets.items():
-        parts = written[file_id]
-        if not parts:
-            folder.write_text(file_path)
-        elif len(parts) == 1 and not raw_csv.is_hidden(file_path):
-            folder.move(parts[0], file_path)
-        else:
-            for part, name in parts.items():
-                folder.move(name, f"{area}/{file_id}/part-{part:06d}.csv")
-            folder.move(f"{area}/{file_id}", file_path)

@@ -1,5 +1,6 @@
 """Load the raw folder into the observation table, setting invalid lines aside."""
 
+import logging
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -7,19 +8,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embergrid.ingest.landing import path_table
+from embergrid.ingest.landing import describe_raw_folder, land_folder, path_table
 from embergrid.ingest.parsing import parse_lines
 from embergrid.plans.observations import as_observations
-from embergrid.schemas import INT, LONG, STRING, schema_of
+from embergrid.schemas import DETECTIONS, INT, LONG, STRING, schema_of
 from embergrid.sources import raw_csv
 from embergrid.sources.folders import Folder, escape_glob
 from embergrid.sources.observation_table import observation_table
 from embergrid.sources.tables import PartitionedTable, no_rows, write_parquet
-from embergrid.sources.workspace import materialize
+from embergrid.sources.workspace import materialize_as_table
 
 QUARANTINE = schema_of(file_path=STRING, reason=STRING, line_text=STRING, n_lines=LONG, load_id=STRING)
 LOADED_FILES = schema_of(file_path=STRING, run_number=INT)
 
+log = logging.getLogger(__name__)
+
 
 class InvalidLines(ValueError):
     """A strict load met lines that cannot become observations."""
@@ -42,12 +45,12 @@ def load_raw_folder(
     strict: bool = False,
     load_id: str | None = None,
 ) -> LoadReport:
-    """Append the valid lines of all CSV files to the observation table, all of them or none.
+    """Append the valid lines of all CSV files below country folders to the observation table, all or none.
 
     Invalid lines go to the quarantine; with `strict` they also fail the load, which then appends
     nothing. Every call appends the whole folder again, unless it repeats an earlier `load_id`.
     """
-    file_paths = raw_csv.list_csv_files(spark, raw_dir)
+    file_paths = _loadable_files(spark, raw_dir)
     table = observation_table(spark, table_path)
     return _load(raw_dir, file_paths, table, quarantine_path, strict, load_id or uuid.uuid4().hex)
 
@@ -57,7 +60,7 @@ def load_new_files(spark: SparkSession, raw_dir: str, table_path: str, quarantin
 
     A run first records which files are its own and then appends them under its number. A restart
     therefore completes a stopped run with exactly the same files before it looks for new ones.
-    Rows keep the `file_path` that they came from.
+    A run that finds nothing takes a number too. Rows keep the `file_path` that they came from.
     """
     table = observation_table(spark, table_path, "file_path")
     ledger = _ledger(table)
@@ -66,16 +69,36 @@ def load_new_files(spark: SparkSession, raw_dir: str, table_path: str, quarantin
         claimed = [row.file_path for row in ledger.read([(run_number,)]).collect()]
         return _load(raw_dir, claimed, table, quarantine_path, False, f"run-{run_number}")
 
-    (last_run,) = max(ledger.partitions(), default=(0,))
-    reports = [complete(last_run)] if last_run and not table.has_applied(f"run-{last_run}") else []
+    (last_load,) = max(ledger.partitions(), default=(0,))
+    reports = [complete(last_load)] if last_load and not table.has_applied(f"run-{last_load}") else []
     loaded = {row.file_path for row in ledger.read().collect()}
-    new_files = [path for path in raw_csv.list_csv_files(spark, raw_dir) if path not in loaded]
+    new_files = [path for path in _loadable_files(spark, raw_dir) if path not in loaded]
+    idle_runs = Folder(spark, table.folder / ".ledger/idle-runs")
+    run_number = max([last_load, *map(int, idle_runs.glob("[0-9]*"))]) + 1
     if new_files:
-        ledger.append(path_table(spark, new_files).withColumn("run_number", F.lit(last_run + 1)))
-        reports.append(complete(last_run + 1))
+        ledger.append(path_table(spark, new_files).withColumn("run_number", F.lit(run_number)))
+        reports.append(complete(run_number))
+    elif not reports:
+        idle_runs.write_text(str(run_number))
     return reports
 
 
+def import_folder(spark: SparkSession, source_dir: str, raw_dir: str, table_path: str, quarantine_path: str) -> DataFrame:
+    """Land a hand-filled folder's CSV files and load the new ones; running it again doubles nothing.
+
+    Returns each raw file's relative_path, country, n_lines and n_loaded. A file outside all country folders
+    is landed and listed, with a null country, but not loaded.
+    """
+    land_folder(spark, source_dir, raw_dir)
+    load_new_files(spark, raw_dir, table_path, quarantine_path)
+    loads = load_history(spark, table_path, quarantine_path)
+    return (
+        describe_raw_folder(spark, raw_dir)
+        .join(loads, "file_path", "left")
+        .selectExpr("file_path AS relative_path", "country", "n_lines", "coalesce(n_loaded, 0) AS n_loaded")
+    )
+
+
 def load_history(spark: SparkSession, table_path: str, quarantine_path: str) -> DataFrame:
     """Per file that `load_new_files` took: its run_number, its rows in the table and its rejected lines."""
     table = observation_table(spark, table_path, "file_path")
@@ -95,32 +118,41 @@ def _ledger(table: PartitionedTable) -> PartitionedTable:
     return PartitionedTable(table.spark, table.folder / ".ledger/files", LOADED_FILES, ["run_number"])
 
 
+def _loadable_files(spark: SparkSession, raw_dir: str) -> list[str]:
+    file_paths = raw_csv.list_csv_files(spark, raw_dir)
+    if strays := [path for path in file_paths if not raw_csv.has_country(path)]:
+        log.warning("%d CSV files lie in no country folder and are not loaded, such as %s", len(strays), strays[0])
+    return list(filter(raw_csv.has_country, file_paths))
+
+
 def _load(
     raw_dir: str, file_paths: Sequence[str], table: PartitionedTable, quarantine_path: str, strict: bool, load_id: str
 ) -> LoadReport:
+    """Parse the text once, into typed columns from which the quarantine, the table and the counts each take theirs."""
     if table.recover().has_applied(load_id):
         return LoadReport()
-    text = raw_csv.read_text_lines(table.spark, raw_dir, file_paths)
-    files = materialize(raw_csv.describe_files(text))
-    parsed = parse_lines(files, text.select("uri", "line_text"), "uri")
+    headers = raw_csv.read_headers(table.spark, raw_dir, file_paths)
+    lines = parse_lines(headers, raw_csv.read_text_lines(table.spark, raw_dir, file_paths), "file_path")
+    is_header = F.col("line_text") == F.regexp_replace("header_line", "^\N{BYTE ORDER MARK}", "")
+    fault = F.when(F.col("reason").isNotNull(), F.struct("part", "line_text", is_header.alias("is_header")))
+    parsed = materialize_as_table(lines.select(*DETECTIONS.names, "file_path", "reason", fault.alias("fault")))
 
     n_rejected = _quarantine(_rejected_lines(parsed), quarantine_path, load_id)
     if strict and n_rejected:
         raise InvalidLines(f"{n_rejected} invalid lines, listed in {quarantine_path}; nothing was appended")
 
     accepted = as_observations(parsed.where("reason IS NULL"), "file_path")
-    table.append(accepted.select(*table.schema.names), change_id=load_id)
-    return LoadReport(len(file_paths), _total_lines(files) - n_rejected, n_rejected)
+    table.append(accepted.select(*table.schema.names), change_id=load_id, count_first=True)
+    return LoadReport(len(file_paths), accepted.count(), n_rejected)
 
 
 def _rejected_lines(parsed: DataFrame) -> DataFrame:
-    """Count the invalid lines by text. One line per file that equals the header is the header itself."""
-    is_header = F.expr("int(line_text = header_line)").alias("is_header")
+    """Count the invalid lines by text. One line per part that equals the header is the header itself."""
     return (
         parsed.where("reason IS NOT NULL")
-        .groupBy("uri", "file_path", "reason", "line_text", is_header)
+        .groupBy("file_path", "reason", "fault.part", "fault.line_text", "fault.is_header")
         .count()
-        .selectExpr("file_path", "reason", "line_text", "count - is_header AS n_lines")
+        .selectExpr("file_path", "reason", "line_text", "count - int(is_header) AS n_lines")
         .where("n_lines > 0")
     )
 

@@ -22,9 +22,7 @@ def parse_lines(files: DataFrame, lines: DataFrame, file_key: str) -> DataFrame:
     """
     header = split_fields("header_line")
     layouts = files.select(
-        file_key,
-        "file_path",
-        "header_line",
+        *dict.fromkeys([file_key, "file_path", "header_line"]),
         country_of_path().alias("country"),
         F.coalesce(F.array_size(header), F.lit(0)).alias("n_fields"),
         *((F.array_position(header, name) - 1).cast("int").alias(f"{name}_at") for name in schemas.RAW_FIELDS.names),
@@ -33,7 +31,7 @@ def parse_lines(files: DataFrame, lines: DataFrame, file_key: str) -> DataFrame:
     texts = {name: F.expr(f"nullif(get(fields, {name}_at), '')") for name in schemas.RAW_FIELDS.names}
     checked = with_columns_once(with_columns_once(split, texts), {"reason": _first_fault()})
     typed = (F.col(field.name).try_cast(field.dataType) for field in schemas.DETECTIONS)
-    return checked.select(*lines.columns, "file_path", "header_line", *typed, "reason")
+    return checked.select(*dict.fromkeys([*lines.columns, "file_path", "header_line"]), *typed, "reason")
 
 
 def _first_fault() -> Column:

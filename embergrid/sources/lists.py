@@ -23,4 +23,4 @@ def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
     A header that differs from the schema, or a value of the wrong type, fails the read instead of
     loading a column into the wrong place.
     """
-    return spark.read.schema(schemas.LOOKUP).options(**STRICT_CSV, escape='"', multiLine=True).csv(path)
+    return spark.read.schema(schemas.LOOKUP).options(**STRICT_CSV).csv(path)

@@ -1,24 +1,46 @@
-"""The raw folder: `country=<name>/<file>.csv`, where every file starts with its own header.
+"""The raw folder: CSV downloads at any depth below a `country=<name>` folder, each with its own header.
 
-A download too large for one task to write is a folder of the same name whose parts each start
-with the header. Loads read the files as text, because Spark's CSV reader binds all files to one
-column order and silently skips blank lines.
+A landed download is a folder of its name, whatever its size. The folder holds the lines in order, in
+`part-*.txt` files that each start with the header. Plain files that were put there by other means are
+read as well. Loads read text, because Spark's CSV reader binds all files to one column order and
+silently skips blank lines.
 """
 
+import logging
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embergrid import schemas
 from embergrid.session import session_settings
-from embergrid.sources.folders import Folder, escape_glob
-from embergrid.sources.tables import balance_files
+from embergrid.sources.folders import Folder, escape_glob, in_parallel
+from embergrid.sources.tables import balance_files, no_rows
 
 CSV_SUFFIX = "csv"
+EXPORT_ROWS_PER_FILE = 1_000_000
 
 # Spark's CSV reader, made to fail on a wrong header or value. An empty field is null, but "" stays empty text.
-STRICT_CSV = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": "\0"}
+# Quoted values may hold doubled quotes and line breaks, so a file is read by one task.
+STRICT_CSV = {
+    "header": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    "nullValue": "\0",
+    "escape": '"',
+    "multiLine": True,
+}
+
+_TEXT_LINES = schemas.schema_of(
+    file_path=schemas.STRING, part=schemas.STRING, split=schemas.LONG, line_text=schemas.STRING
+)
+_COUNTRY_FOLDER = r"(?s)^(?:.*/)?country=([^/]+)/"
+_PART_SUFFIX = ".txt"
+
+log = logging.getLogger(__name__)
 
 
 def is_csv_path(file_path: str = "file_path") -> Column:
@@ -26,63 +48,97 @@ def is_csv_path(file_path: str = "file_path") -> Column:
     return F.col(file_path).endswith(CSV_SUFFIX)
 
 
-def is_hidden(file_path: str) -> bool:
-    """Whether Spark skips a file of this name. It still reads the files inside a folder of this name."""
-    return file_path.rpartition("/")[2].startswith((".", "_"))
+def country_of_path(file_path: str = "file_path") -> Column:
+    """The name of the innermost country folder in a relative path, or null. Only the path names the country."""
+    return F.nullif(F.regexp_extract(file_path, _COUNTRY_FOLDER, 1), F.lit(""))
 
 
-def country_of_path(file_path: str = "file_path") -> Column:
-    """The country in a relative path, which is the only place where a download names it."""
-    return F.substr(F.substring_index(file_path, "/", 1), F.lit(len("country=") + 1))
+def has_country(file_path: str) -> bool:
+    """Whether a relative path leads through a country folder."""
+    return re.match(_COUNTRY_FOLDER, file_path) is not None
+
+
+def stored_name(file_path: str) -> str:
+    """A path as the folder spells it. Hadoop allows no colon, so that is `%3A`, and `%3A` itself is `%253A`."""
+    return re.sub(r"%(?=(25)*3A)", "%25", file_path).replace(":", "%3A")
 
 
 def list_csv_files(spark: SparkSession, raw_dir: str) -> list[str]:
-    """The relative paths in a raw folder that the suffix rule takes."""
+    """The relative paths in a raw folder, at any depth, that the suffix rule takes."""
+    return sorted(_first_parts(Folder(spark, raw_dir)))
+
+
+def read_headers(spark: SparkSession, raw_dir: str, file_paths: Sequence[str]) -> DataFrame:
+    """The file_path and the exact header_line, null if it is empty, of each file. Only that line is read."""
     folder = Folder(spark, raw_dir)
-    if not folder.exists():
-        raise FileNotFoundError(folder.path)
-    return folder.glob(f"country=*/*{CSV_SUFFIX}")
+    parts = map(_first_parts(folder).get, file_paths)
+    headers = in_parallel(lambda part: part and folder.first_line(part), parts)
+    columns = {"file_path": file_paths, "header_line": headers}
+    return spark.createDataFrame(pa.table({name: pa.array(texts, pa.string()) for name, texts in columns.items()}))
 
 
 def read_text_lines(spark: SparkSession, raw_dir: str, file_paths: Sequence[str]) -> DataFrame:
-    """Every line of the given files, headers included, with the `uri` of the physical file."""
+    """Every line_text of the given files, with its file_path, its `part` and the byte at which its `split` starts.
+
+    Each part's header is among the lines, without a byte-order mark.
+    """
     if not file_paths:
-        return spark.sql("SELECT '' AS uri, '' AS line_text, false AS in_first_split").limit(0)
+        return no_rows(spark, _TEXT_LINES)
     folder = Folder(spark, raw_dir)
     listing_tasks = str(spark.sparkContext.defaultParallelism)
     with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-        text = spark.read.text([escape_glob(folder / path) for path in file_paths])
+        text = spark.read.text([escape_glob(folder / stored_name(path)) for path in file_paths])
+    uri, part = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    download = F.when(uri.endswith(_PART_SUFFIX), F.replace(uri, F.concat(F.lit("/"), part))).otherwise(uri)
+    start = F.lit(len(folder.path) + 2)
+    decoded = F.substr(F.url_decode(F.replace(download, F.lit("+"), F.lit("%2B"))), start)
+    unescaped = F.regexp_replace(F.replace(decoded, F.lit("%3A"), F.lit(":")), "%25(?=(25)*3A)", "%")
     return text.select(
-        F.col("_metadata.file_path").alias("uri"),
+        F.when(uri.contains("%"), unescaped).otherwise(F.substr(download, start)).alias("file_path"),
+        part.alias("part"),
+        F.col("_metadata.file_block_start").alias("split"),
         F.col("value").alias("line_text"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-    )
-
-
-def describe_files(text_lines: DataFrame) -> DataFrame:
-    """One row per non-empty physical file: uri, header_line, n_lines after the header, and file_path."""
-    decoded_uri = F.url_decode(F.replace(F.col("uri"), F.lit("+"), F.lit("%2B")))
-    return (
-        text_lines.withColumn("reading_order", F.when(F.col("in_first_split"), F.monotonically_increasing_id()))
-        .groupBy("uri")
-        .agg(F.min_by("line_text", "reading_order").alias("header_line"), (F.count("*") - 1).alias("n_lines"))
-        .withColumn("file_path", F.regexp_extract(decoded_uri, r"(?s).*/(country=[^/]+/[^/]+)", 1))
     )
 
 
-def write_uniform_csv(detections: DataFrame, raw_dir: str) -> None:
+def write_uniform_csv(detections: DataFrame, raw_dir: str, rows_per_file: int = EXPORT_ROWS_PER_FILE) -> None:
     """Write detections to a new raw folder, one subfolder per country, for tools that take only CSV."""
     rows = balance_files(detections.select(*schemas.DETECTIONS.names), ["country"], count_first=True)
     untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    rows.write.partitionBy("country").csv(raw_dir, header=True, **untrimmed)
+    writer = rows.write.partitionBy("country").option("maxRecordsPerFile", rows_per_file)
+    writer.csv(raw_dir, header=True, escape='"', **untrimmed)
 
 
 def read_uniform_csv(spark: SparkSession, raw_dir: str, infer_types: bool = False) -> DataFrame:
-    """Read a raw folder that is known to be well-formed with Spark's CSV reader.
+    """Read a raw folder that is known to be well-formed, exported or landed, with Spark's CSV reader.
 
     The country comes from the folder name. A differing header or a malformed line fails the read.
     """
-    reader = spark.read.options(**STRICT_CSV, pathGlobFilter=f"*{CSV_SUFFIX}")
+    reader = spark.read.options(**STRICT_CSV, pathGlobFilter=f"{{*{CSV_SUFFIX},part-*{_PART_SUFFIX}}}")
     typed = reader.option("inferSchema", True) if infer_types else reader.schema(schemas.DETECTIONS)
     # Spark files an empty country name under its folder for nulls.
     return typed.csv(escape_glob(raw_dir)).fillna({"country": ""})
+
+
+def _first_parts(folder: Folder) -> dict[str, str | None]:
+    """For each CSV download, the stored name of the file that begins it; None if it landed without any text."""
+    if not folder.exists():
+        raise FileNotFoundError(folder.path)
+    contents, pattern = defaultdict(list), "*"
+    while names := [name for name in folder.glob(pattern) if not name.startswith(".staging-")]:
+        for name in names:
+            contents[name.rpartition("/")[0]].append(name)
+        pattern += "/*"
+
+    first_parts = {}
+    for name in (name for names in contents.values() for name in names if name.endswith(CSV_SUFFIX)):
+        if name in contents:
+            if all(part.startswith(f"{name}/part-") and part.endswith(_PART_SUFFIX) for part in contents[name]):
+                first_parts[name] = contents[name][0]
+        elif folder.is_folder(name):
+            first_parts[name] = None
+        elif name.rpartition("/")[2].startswith((".", "_")):
+            log.warning("skipping %s: Spark reads no plain file whose name starts with '.' or '_'", folder / name)
+        else:
+            first_parts[name] = name
+    return {re.sub("%25(?=(25)*3A)", "%", name.replace("%3A", ":")): part for name, part in first_parts.items()}

@@ -2,23 +2,25 @@
 
 import io
 from http.client import HTTPResponse
+from pathlib import Path
 from unittest.mock import Mock, patch
 from urllib.error import HTTPError
 
 import pytest
 
 from embergrid import schemas
-from embergrid.ingest import loading, transfer
+from embergrid.ingest import loading, queries, transfer
 from embergrid.ingest.fetching import fetch_archive
 from embergrid.ingest.landing import describe_raw_folder, land_files
 from embergrid.ingest.loading import InvalidLines, LoadReport, load_history, load_new_files, load_raw_folder
 from embergrid.ingest.manifest import download_status, wanted_downloads
 from embergrid.plans.observations import as_detections, observations
 from embergrid.session import session_settings
+from embergrid.sources.folders import Folder
 from embergrid.sources.lists import read_country_list, read_lookup_csv, read_year_list
 from embergrid.sources.observation_table import observation_table
 from embergrid.sources.raw_csv import read_uniform_csv
-from tests.builders import HEADER, archive_frames, csv_line, detection, frame, tuples
+from tests.builders import HEADER, archive, archive_frames, csv_line, detection, frame, tuples, write_dataset
 from tests.comparison import assert_same_rows, physical_plan
 from tests.stops import commit_of, completion_of, stop_before_move, visible_files
 
@@ -33,7 +35,14 @@ FILE_TEXT = {name: "".join(f"{line}\n" for line in lines if line is not None) fo
 
 
 def landed_text(raw_dir):
-    return {name: (raw_dir / name).read_bytes().decode() for name in visible_files(raw_dir)}
+    """Each landed file's parts, joined, without the header that all later parts must repeat."""
+    texts = {}
+    for folder in filter(Path.is_dir, raw_dir.glob("[!.]*/**/*.csv")):
+        first, *others = [part.read_bytes().decode() for part in sorted(folder.glob("part-*"))] or [""]
+        header = first.partition("\n")[0] + "\n"
+        assert all(part.startswith(header) for part in others)
+        texts[str(folder.relative_to(raw_dir))] = first + "".join(part.removeprefix(header) for part in others)
+    return texts
 
 
 def write_files(root, files, line_end="\n"):
@@ -95,15 +104,85 @@ def test_landing_is_byte_exact_and_a_rerun_completes_a_stopped_one(spark, tmp_pa
     assert landed_text(tmp_path) == FILE_TEXT
 
 
-def test_a_large_file_lands_in_parts_that_load_as_one_file(spark, tmp_path, paths, many_slices):
-    name, (header, *lines) = next(iter(FILES.items()))
-    land_files(*archive_frames(spark, FILES), paths[0], lines_per_part=10)
-    parts = [path.read_text(encoding="utf-8").splitlines() for path in sorted((tmp_path / "raw" / name).glob("part*"))]
-    assert parts == [[header, *lines[start : start + 10]] for start in (0, 10, 20)]
-    assert tuples(describe_raw_folder(spark, paths[0]))[0] == (name, 2021, "Ardale", 28)
+def test_files_of_any_size_land_as_folders_of_parts_by_one_rename_each(spark, tmp_path, paths):
+    with patch.object(Folder, "move", autospec=True, side_effect=Folder.move) as move:
+        land_files(*archive_frames(spark, FILES), paths[0])
+    assert sorted(call.args[2] for call in move.call_args_list) == list(FILES)
+    assert landed_text(tmp_path / "raw") == FILE_TEXT
+    largest = next(iter(FILES))
+    assert len(visible_files(tmp_path / "raw" / largest)) > 3
+    assert tuples(describe_raw_folder(spark, paths[0]))[0] == (largest, 2021, "Ardale", 28)
     assert load_raw_folder(spark, *paths) == LoadReport(n_files=4, n_loaded=27, n_rejected=3)
 
 
+def test_names_with_colons_land_once_and_load_under_their_own_names(spark, paths):
+    names = ["country=A%3AB/c%253A.csv", "country=A:B/10%3A30.csv", "country=A:B/10:30.csv"]
+    archived = archive_frames(spark, {name: [HEADER, LINES[0]] for name in names})
+    assert [land_files(*archived, paths[0]) for _ in range(2)] == [3, 0]
+    load_new_files(spark, *paths)
+    loaded = observation_table(spark, paths[1], "file_path").read()
+    assert tuples(loaded, "file_path", "country") == list(zip(names, ["A%3AB", "A:B", "A:B"], strict=True))
+
+
+def test_a_hand_filled_folder_loads_from_any_depth_and_reports_files_without_a_country(spark, tmp_path, paths):
+    files = {
+        "by hand/csv/country=Ardale/late/a.csv": [HEADER, *LINES, HEADER, ""],
+        "country=Ardale/country=Brill/b.csv": [HEADER, LINES[0]],
+        "country=Brill/empty.csv": [None],
+        "loose/country=c.csv": [HEADER, LINES[0]],
+    }
+    write_files(tmp_path / "source", {**files, "loose/c.csv.1": [HEADER]})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        reports = [tuples(loading.import_folder(spark, str(tmp_path / "source"), *paths)) for _ in range(2)]
+    expected = zip(files, ["Ardale", "Brill", "Brill", None], [27, 1, 0, 1], [25, 1, 0, 0], strict=True)
+    assert reports == [list(expected)] * 2
+    assert landed_text(tmp_path / "raw") == {name: (tmp_path / "source" / name).read_text() for name in files}
+
+
+def test_a_byte_order_mark_hides_the_first_column_from_the_load_and_the_drift_report_alike(spark, tmp_path):
+    marked = archive({"country=Ardale/a.csv": [f"\N{BYTE ORDER MARK}{HEADER}", *LINES]})
+    data_dir = write_dataset(tmp_path, **marked)
+    assert tuples(queries.header_drift_report(spark, data_dir), "missing_columns") == [("latitude",)]
+    assert set(tuples(queries.transform_raw_to_observations(spark, data_dir), "latitude", "longitude")) == {(None, 20)}
+    assert tuples(queries.incremental_file_load(spark, data_dir), "n_loaded", "n_rejected") == [(25, 0)]
+
+
+def test_a_load_reads_the_text_once_and_splits_a_month_of_copies(spark, tmp_path, paths, many_slices):
+    write_files(tmp_path / "raw", {"country=Ardale/a.csv": [HEADER, *[LINES[0]] * 30_000, "broken"]})
+    quarantine = loading._quarantine
+
+    def take_the_text_away(*arguments):
+        (tmp_path / "raw").rename(tmp_path / "elsewhere")
+        return quarantine(*arguments)
+
+    with (
+        patch.object(loading, "_quarantine", take_the_text_away),
+        patch("embergrid.sources.tables._ROWS_PER_WRITER", 3000),
+        session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200k"}),
+    ):
+        assert load_raw_folder(spark, *paths) == LoadReport(1, 30_000, 1)
+    assert len(visible_files(paths[1])) > 2
+
+
+def test_a_run_without_new_files_takes_a_number(spark, tmp_path, paths):
+    (tmp_path / "raw").mkdir()
+    for name in ("country=Ardale/a.csv", "country=Ardale/b.csv"):
+        assert load_new_files(spark, *paths) == []
+        write_files(tmp_path / "raw", {name: [HEADER]})
+        load_new_files(spark, *paths)
+    assert tuples(load_history(spark, *paths[1:]), "run_number") == [(2,), (4,)]
+
+
+def test_export_keeps_line_breaks_quotes_and_backslashes(spark, tmp_path):
+    rows = [detection(satellite=text) for text in ("a\nb", "a\r\nb", "a\rb", "\n", 'a"b', "a,\\", '\\"', "", None)]
+    assert_same_rows(queries.export_country_csv(spark, write_dataset(tmp_path, detections=rows)), frame(spark, rows))
+
+
+def test_well_formed_landed_files_can_be_read_as_csv(spark, paths):
+    land_files(*archive_frames(spark, {"country=Ardale/a.csv": [HEADER, *LINES]}), paths[0])
+    assert_same_rows(read_uniform_csv(spark, paths[0]), frame(spark, [detection(frp=index) for index in range(25)]))
+
+
 def test_load_finds_headers_in_split_files_and_appends_again_unless_the_id_repeats(spark, tmp_path, paths):
     write_files(tmp_path / "raw", {**FILES, "country=Brill/modis_2022_Brill.csv.1": [HEADER, *LINES]}, "\r\n")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
