@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from embergrid.events.linking import EVENT_NAME, with_event, with_event_name, with_node
+from embergrid.events.linking import EVENT_NAME, east_of_origin, with_event, with_event_name, with_node
 from embergrid.functions.geo import KM_PER_DEGREE, PIXEL_GRID, bearing_degrees, cell_centre
 from embergrid.functions.numbers import share_within
 from embergrid.operators.grid import node_cell, node_date, unpack_node
@@ -15,8 +15,7 @@ def spread_rates(nodes: DataFrame) -> DataFrame:
 
     `speed_km_per_day` and `bearing` describe the step since the event's previous date with fires.
     """
-    half_turn, cell_km = 180 * PIXEL_GRID, KM_PER_DEGREE / PIXEL_GRID
-    east_of_origin = F.pmod(F.col("cell_x") - F.col("origin_x") + half_turn, F.lit(2 * half_turn)) - half_turn
+    cell_km = KM_PER_DEGREE / PIXEL_GRID
     by_date = Window.partitionBy("event").orderBy("acq_date")
     narrowing = F.cos(F.radians(cell_centre("y", PIXEL_GRID)))
     north_km = (F.col("y") - F.lag("y").over(by_date)) * cell_km
@@ -25,7 +24,7 @@ def spread_rates(nodes: DataFrame) -> DataFrame:
     return with_event_name(
         nodes.select("event", *unpack_node("event", *EVENT_NAME), *unpack_node("node", "acq_date", *CELL))
         .groupBy("event", "acq_date")
-        .agg(F.count("*").alias("active_cells"), F.avg("cell_y").alias("y"), F.avg(east_of_origin).alias("x"))
+        .agg(F.count("*").alias("active_cells"), F.avg("cell_y").alias("y"), F.avg(east_of_origin()).alias("x"))
         .withColumn("speed_km_per_day", F.hypot(north_km, east_km) / days)
         .withColumn("bearing", bearing_degrees(north_km, east_km))
         .where("speed_km_per_day IS NOT NULL")

@@ -5,7 +5,7 @@ A node is a pixel-grid cell on a date with fires. Nodes link if they are at most
 of links connect, and is named by its least node: start_date, origin_y and origin_x.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from embergrid.functions.geo import PIXEL_GRID
@@ -33,6 +33,12 @@ def with_event_name(rows: DataFrame) -> DataFrame:
     return rows.select(*unpack_node("event", *EVENT_NAME), "*").drop("event")
 
 
+def east_of_origin() -> Column:
+    """How many cells `cell_x` lies east of `origin_x`, by the shorter way round the globe."""
+    half_turn = 180 * PIXEL_GRID
+    return F.pmod(F.col("cell_x") - F.col("origin_x") + half_turn, F.lit(2 * half_turn)) - half_turn
+
+
 def event_nodes(fires: DataFrame) -> DataFrame:
     """One row per node, with its `n_fires` and its `event`."""
     return with_event(with_node(fires).groupBy("node").agg(F.count("*").alias("n_fires")))

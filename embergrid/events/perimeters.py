@@ -1,16 +1,16 @@
 """The daily outlines of large fires, as map polygons."""
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from embergrid.events import rings
-from embergrid.events.linking import EVENT_NAME, with_event_name
+from embergrid.events.linking import EVENT_NAME, east_of_origin, with_event_name
 from embergrid.functions.geo import KM_PER_DEGREE, PIXEL_GRID, cell_centre
 from embergrid.operators.grid import node_cell, node_date, unpack_node
-from embergrid.operators.joins import lookup_join
-from embergrid.schemas import CELL, INT, STRING, schema_of
+from embergrid.operators.joins import lookup_join, never_broadcast
+from embergrid.schemas import CELL
 from embergrid.session import shuffle_partitions
 from embergrid.sources.workspace import materialize
 
@@ -18,62 +18,77 @@ from embergrid.sources.workspace import materialize
 cloudpickle.register_pickle_by_value(rings)
 
 LARGE_FIRE_CELLS = 10
-SHEET_CELLS = 256
 
-_OUTLINE = schema_of(n_polygons=INT, n_islands=INT, outline_wkt=STRING)
+# A cell's four grid points, as steps north and east of its own, and where the cell lies as seen from each.
+_GRID_POINTS = ((1, 1, rings.SOUTH_WEST), (1, 0, rings.SOUTH_EAST), (0, 1, rings.NORTH_WEST), (0, 0, rings.NORTH_EAST))
 
 
-def daily_perimeters(nodes: DataFrame, min_cells: int = LARGE_FIRE_CELLS, sheet_cells: int = SHEET_CELLS) -> DataFrame:
+def daily_perimeters(nodes: DataFrame, min_cells: int = LARGE_FIRE_CELLS) -> DataFrame:
     """For each date on which an event of `min_cells` or more burns, the outline of all that it has burned so far.
 
-    `nodes` comes from `event_nodes`. `outline_wkt` is a valid MULTIPOLYGON whose holes are the
-    unburned islands. Outlines are drawn on map sheets of `sheet_cells` squared, the first centred on
-    the fire's origin and none crossing longitude 180. Most fires fit one sheet; a larger one gets a
-    row per sheet, named by its south-west cell, so no fire is too large for a task.
+    `nodes` comes from `event_nodes`. `outline_wkt` is one valid MULTIPOLYGON whose holes are the unburned
+    islands. Its longitudes lie within 180 degrees of the fire's origin, so they run on past 180 or -180 where
+    the fire does. Spark finds the corners of the outlines; only those reach Python, to be chained into rings.
     """
-    cells = nodes.groupBy("event", node_cell("node")).agg(F.min("node").alias("first_burn"))
-    large = materialize(cells.groupBy("event").count().where(F.col("count") >= min_cells).select("event"))
-    dates = F.collect_set(node_date("node")).alias("dates")
-    calendars = lookup_join(nodes, large, ["event"], "left_semi").groupBy("event").agg(dates)
-    daily = (
-        _cells_by_sheet(lookup_join(cells, large, ["event"], "left_semi"), sheet_cells)
-        .join(calendars, "event")
-        .repartition(shuffle_partitions(nodes.sparkSession), "event", "sheet_y", "sheet_x")
-        .withColumn("acq_date", F.explode("dates"))
-        .selectExpr("event", "acq_date", "sheet_y", "sheet_x", "filter(cells, c -> c.burn_date <= acq_date) AS cells")
-        .where("size(cells) > 0")
+    day = F.unix_date(node_date("node"))
+    cells = nodes.groupBy("event", node_cell("node")).agg(F.min("node").alias("first_burn"), F.max(day).alias("last_day"))
+    sizes = cells.groupBy("event").agg(F.count("*").alias("size"), F.max("last_day").alias("last_day"))
+    large = materialize(sizes.where(F.col("size") >= min_cells).drop("size"))
+    burned = materialize(
+        lookup_join(cells.select("event", "first_burn"), large, ["event"])
+        .select("event", "last_day", *unpack_node("event", *EVENT_NAME), *unpack_node("first_burn", "burn_date", *CELL))
+        .withColumns({"cell_x": F.col("origin_x") + east_of_origin(), "day": F.unix_date("burn_date")})
+        .select("event", "day", "last_day", *CELL)
     )
-    measures = {
-        "n_cells": F.size("cells"),
-        "area_km2": F.expr("aggregate(cells, 0D, (total, c) -> total + c.area_km2)"),
-        "outline": _outline(F.col("cells.cell_x"), F.col("cells.cell_y")),
-    }
-    return with_event_name(daily.withColumns(measures).select("*", "outline.*").drop("cells", "outline"))
+    burning = lookup_join(nodes, large, ["event"], "left_semi").select("event", day.alias("day"))
+    daily = _burned_so_far(burned, burning).join(never_broadcast(_daily_corners(burned)), ["event", "day"])
+    drawn = daily.withColumns({"acq_date": F.date_from_unix_date("day"), "outline": _outline(F.col("corners"))})
+    return with_event_name(drawn.select("event", "acq_date", "n_cells", "area_km2", "outline.*"))
 
 
-def _cells_by_sheet(cells: DataFrame, sheet_cells: int) -> DataFrame:
-    """Per event and sheet, its `cells`, each with its area and the date on which it first burned."""
+def _burned_so_far(burned: DataFrame, burning: DataFrame) -> DataFrame:
+    """Per event and burning day, the `n_cells` and `area_km2` that it has reached."""
+    cell_area = (KM_PER_DEGREE / PIXEL_GRID) ** 2 * F.cos(F.radians(cell_centre("cell_y", PIXEL_GRID)))
+    so_far = Window.partitionBy("event").orderBy("day")
+    return (
+        burned.unionByName(burning, allowMissingColumns=True)
+        .groupBy("event", "day")
+        .agg(F.count("cell_y").alias("n_cells"), F.sum(cell_area).alias("area_km2"))
+        .withColumns({name: F.sum(name).over(so_far) for name in ("n_cells", "area_km2")})
+    )
 
-    def sheet_edge(cell: str, origin: str) -> Column:
-        return F.col(cell) - F.pmod(F.col(cell) - F.col(origin) + sheet_cells // 2, F.lit(sheet_cells))
 
-    cell_area = (KM_PER_DEGREE / PIXEL_GRID) ** 2 * F.cos(F.radians(cell_centre("cell_y", PIXEL_GRID)))
+def _daily_corners(burned: DataFrame) -> DataFrame:
+    """Per event and day, the `corners` of its outline.
+
+    A grid point is on the outline from the day on which the first of its four cells burns until the last does,
+    so the interior of a fire adds nothing to later days.
+    """
+    offsets = ", ".join(f"struct({north} AS north, {east} AS east, {seen} AS quadrant)" for north, east, seen in _GRID_POINTS)
+    burn_days = {quadrant: F.min(F.when(F.col("quadrant") == quadrant, F.col("day"))) for quadrant in rings.QUADRANTS}
+    last_exposed = F.when(F.count("*") == 4, F.max("day") - 1).otherwise(F.max("last_day"))
+    pattern = sum(F.when(F.col(f"day_{quadrant}") <= F.col("day"), quadrant).otherwise(0) for quadrant in burn_days)
     return (
-        cells.select("event", *unpack_node("event", *EVENT_NAME), *unpack_node("first_burn", "burn_date", *CELL))
-        .withColumns({"sheet_y": sheet_edge("cell_y", "origin_y"), "sheet_x": sheet_edge("cell_x", "origin_x")})
-        .groupBy("event", "sheet_y", "sheet_x")
-        .agg(F.sort_array(F.collect_list(F.struct(*CELL, "burn_date", cell_area.alias("area_km2")))).alias("cells"))
+        burned.selectExpr("*", f"inline(array({offsets}))")
+        .groupBy("event", F.expr("cell_y + north AS y"), F.expr("cell_x + east AS x"))
+        .agg(
+            F.min("day").alias("first_exposed"),
+            last_exposed.alias("last_exposed"),
+            *(burn_day.alias(f"day_{quadrant}") for quadrant, burn_day in burn_days.items()),
+        )
+        .where("first_exposed <= last_exposed")
+        .withColumn("day", F.explode(F.sequence("first_exposed", "last_exposed")))
+        .select("event", "day", "y", "x", pattern.alias("pattern"))
+        .where(F.col("pattern").isin(*rings.CORNER_PATTERNS))
+        .repartition(shuffle_partitions(burned.sparkSession), "event", "day")
+        .groupBy("event", "day")
+        .agg(F.collect_list(F.struct("y", "x", "pattern")).alias("corners"))
     )
 
 
-def _outline(cell_xs: Column, cell_ys: Column) -> Column:
-    @F.pandas_udf(_OUTLINE)
-    def trace(all_xs: pd.Series, all_ys: pd.Series) -> pd.DataFrame:
-        outlines = []
-        for xs, ys in zip(all_xs, all_ys, strict=True):
-            shapes = rings.polygons(zip(xs.tolist(), ys.tolist(), strict=True))
-            n_islands = sum(len(shape) - 1 for shape in shapes)
-            outlines.append((len(shapes), n_islands, rings.well_known_text(shapes, PIXEL_GRID)))
-        return pd.DataFrame(outlines, columns=_OUTLINE.names)
+def _outline(corners: Column) -> Column:
+    @F.arrow_udf("n_polygons int, n_islands int, outline_wkt string")
+    def draw(outlines: pa.Array) -> pa.Array:
+        return rings.draw(outlines, PIXEL_GRID)
 
-    return trace(cell_xs, cell_ys)
+    return draw(corners)

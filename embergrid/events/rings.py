@@ -1,69 +1,103 @@
-"""Trace the outline of the grid cells in one bounded map sheet."""
+"""Chain the corners of outlines on a grid into polygons, for a whole batch of outlines at once.
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+A corner is a grid point at which the outline turns. Its `pattern` says which of the four cells around
+it are inside. Outlines run with the inside on the left.
+"""
 
-Point = tuple[int, int]
-Ring = list[Point]
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# Counterclockwise around a cell: the corner at which each side starts, and the direction in which it runs.
-_SIDES = (((0, 0), (1, 0)), ((1, 0), (0, 1)), ((1, 1), (-1, 0)), ((0, 1), (0, -1)))
+from embergrid.operators.union_find import unite
 
+SOUTH_WEST, SOUTH_EAST, NORTH_WEST, NORTH_EAST = QUADRANTS = (1, 2, 4, 8)
 
-def polygons(cells: Iterable[Point]) -> list[list[Ring]]:
-    """One polygon per patch of cells (x, y) that share sides: a counterclockwise shell, then clockwise holes.
+_SADDLES = (SOUTH_WEST | NORTH_EAST, SOUTH_EAST | NORTH_WEST)
+_ALL = sum(QUADRANTS)
 
-    No ring touches itself, as the Simple Features standard demands.
+CORNER_PATTERNS = (*QUADRANTS, *(_ALL - quadrant for quadrant in QUADRANTS), *_SADDLES)
+
+
+def draw(outlines: pa.ListArray, cells_per_degree: int) -> pa.StructArray:
+    """Turn non-empty lists of corners (y, x, pattern) into n_polygons, n_islands and a WKT MULTIPOLYGON in degrees.
+
+    A polygon is a patch of cells that share sides: a counterclockwise shell, then clockwise holes. No ring
+    touches itself, as the Simple Features standard demands.
+    """
+    corners = outlines.flatten()
+    outline = np.repeat(np.arange(len(outlines)), outlines.value_lengths().to_numpy())
+    columns = np.stack([outline, *(corners.field(name).to_numpy() for name in ("y", "x", "pattern"))])
+    columns = columns[:, np.lexsort(columns[2::-1])]
+    outline, y, x, pattern = np.repeat(columns, 1 + np.isin(columns[3], _SADDLES), axis=1)
+
+    following, ring = _link(outline, x, pattern)
+    shell = _shells(outline, y, x, following, ring)
+    points = np.lexsort((-_steps_to_end(following, ring), ring, shell))
+    first_point = np.flatnonzero(points == ring[points])
+    rings = points[first_point]
+    first_ring = np.flatnonzero(rings == shell[rings])
+    first_polygon = np.searchsorted(outline[rings[first_ring]], np.arange(len(outlines)))
+
+    point_texts = _concat(_degrees(x[points], cells_per_degree), " ", _degrees(y[points], cells_per_degree))
+    ring_texts = _concat("(", _joined(point_texts, first_point), ", ", point_texts.take(first_point), ")")
+    polygon_texts = _concat("(", _joined(ring_texts, first_ring), ")")
+    n_polygons = np.diff(first_polygon, append=len(first_ring))
+    counts = (pa.array(count, pa.int32()) for count in (n_polygons, np.bincount(outline[rings]) - n_polygons))
+    text = _concat("MULTIPOLYGON (", _joined(polygon_texts, first_polygon), ")")
+    return pa.StructArray.from_arrays([*counts, text], ["n_polygons", "n_islands", "outline_wkt"])
+
+
+def _link(outline: np.ndarray, x: np.ndarray, pattern: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each corner's successor, and the first corner of its ring.
+
+    Corners come sorted by row and column, saddles twice. Along a row, and along a column, they pair up into
+    edges. A saddle first keeps its two cells apart; if one ring then passes it twice, it joins them instead.
     """
-    return [sorted(_rings(patch), key=lambda ring: (-signed_area(ring), ring)) for patch in _patches(set(cells))]
-
-
-def signed_area(ring: Ring) -> float:
-    """A ring's area in cells: positive if it runs counterclockwise."""
-    return sum(x0 * y1 - x1 * y0 for (x0, y0), (x1, y1) in zip(ring, ring[1:] + ring[:1], strict=True)) / 2
-
-
-def well_known_text(shapes: list[list[Ring]], cells_per_degree: int) -> str:
-    """Polygons as a WKT MULTIPOLYGON in degrees of longitude and latitude."""
-
-    def ring_text(ring: Ring) -> str:
-        return "(" + ", ".join(f"{x / cells_per_degree} {y / cells_per_degree}" for x, y in ring + ring[:1]) + ")"
-
-    return "MULTIPOLYGON (" + ", ".join("(" + ", ".join(map(ring_text, shape)) + ")" for shape in shapes) + ")"
-
-
-def _patches(cells: set[Point]) -> Iterator[set[Point]]:
-    for seed in sorted(cells):
-        if seed not in cells:
-            continue
-        patch, frontier = set(), {seed}
-        while frontier:
-            patch |= frontier
-            cells -= frontier
-            frontier = {(x + dx, y + dy) for x, y in frontier for _, (dx, dy) in _SIDES} & cells
-        yield patch
-
-
-def _rings(patch: set[Point]) -> Iterator[Ring]:
-    """Walk the patch's exposed sides with the patch on the left, once around each unburned area."""
-    exits = defaultdict(list)
-    for x, y in sorted(patch):
-        for (start_x, start_y), (dx, dy) in _SIDES:
-            if (x + dy, y - dx) not in patch:
-                exits[x + start_x, y + start_y].append((dx, dy))
-    for start, headings in exits.items():
-        while headings:
-            ring, corner, heading = [], start, headings[0]
-            while not ring or corner != start:
-                # Where the patch touches itself, turning right keeps to the same unburned area.
-                right_turn = (heading[1], -heading[0])
-                heading = right_turn if right_turn in exits[corner] else exits[corner][0]
-                exits[corner].remove(heading)
-                ring.append(corner)
-                corner = (corner[0] + heading[0], corner[1] + heading[1])
-            yield _without_straight_points(ring)
-
-
-def _without_straight_points(ring: Ring) -> Ring:
-    around = zip(ring[-1:] + ring[:-1], ring, ring[1:] + ring[:1], strict=True)
-    return [point for before, point, after in around if before[0] != after[0] and before[1] != after[1]]
+    index = np.arange(len(pattern))
+    saddle = np.isin(pattern, _SADDLES)
+    western = index % 2 == 1
+    odd_one = np.where(np.bitwise_count(pattern) == 3, _ALL - pattern, pattern)
+    leaves_along_row = ((odd_one & _SADDLES[0]) > 0) == (odd_one == pattern)
+
+    def pair_up(northern: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        by_column = np.lexsort((northern, index - (saddle & ~western), x, outline))
+        along_column = np.empty_like(index)
+        along_column[by_column] = by_column[index ^ 1]
+        following = np.where(leaves_along_row, index ^ 1, along_column)
+        return following, unite(index.copy(), index, following)
+
+    northern = western == (pattern == _SADDLES[1])
+    _, ring = pair_up(northern)
+    twin = index + saddle * np.where(western, 1, -1)
+    return pair_up(northern ^ (ring == ring[twin]))
+
+
+def _shells(outline: np.ndarray, y: np.ndarray, x: np.ndarray, following: np.ndarray, ring: np.ndarray) -> np.ndarray:
+    """The first corner of each corner's polygon. The two ends of a run of cells in a row belong to one polygon."""
+    heights = np.abs(y[following] - y)
+    edge = np.repeat(np.arange(len(y)), heights)
+    row = (np.minimum(y, y[following]) + heights - np.cumsum(heights))[edge] + np.arange(len(edge))
+    ends = edge[np.lexsort((x[edge], row, outline[edge]))]
+    return unite(ring.copy(), ends[::2], ends[1::2])
+
+
+def _steps_to_end(following: np.ndarray, ring: np.ndarray) -> np.ndarray:
+    """How many corners follow each one in its ring, by pointer doubling."""
+    last = following == ring
+    ahead, steps = np.where(last, np.arange(len(ring)), following), (~last).astype(np.int64)
+    while not last[ahead].all():
+        ahead, steps = ahead[ahead], steps + steps[ahead]
+    return steps
+
+
+def _degrees(grid_lines: np.ndarray, cells_per_degree: int) -> pa.Array:
+    distinct, index = np.unique(grid_lines, return_inverse=True)
+    return pa.array((distinct / cells_per_degree).astype(str)).take(index)
+
+
+def _concat(*texts: pa.Array | str) -> pa.Array:
+    return pc.binary_join_element_wise(*texts, "")
+
+
+def _joined(texts: pa.Array, starts: np.ndarray) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(np.append(starts, len(texts)), texts), ", ")

@@ -5,11 +5,12 @@ import random
 import re
 from collections import Counter
 from datetime import date, timedelta
-from itertools import pairwise
+from itertools import pairwise, product
 from statistics import fmean
 
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from embergrid.events import queries, rings
@@ -171,6 +172,17 @@ def test_register_retires_joined_events_survives_a_stop_and_ignores_a_repeated_d
     assert visible_files(tmp_path) == files
 
 
+def test_a_delivery_that_renames_nothing_only_appends_nodes(spark, tmp_path):
+    register = EventRegister(spark, str(tmp_path))
+    chain = [fire_at(day, 0, 0) for day in range(0, 200, 2)]
+    register.start(fires(frame(spark, [*chain, *(fire_at(day, 50, 50) for day in range(0, 360, 30))])))
+    before = visible_files(tmp_path)
+    register.extend(fires(frame(spark, [fire_at(101, 0, 1)])))
+    rewritten = {name.rpartition("/")[0] for name, _ in before.items() - visible_files(tmp_path).items()}
+    assert rewritten == {"events/year=2022/month=12"}
+    assert tuples(register.current().where("n_new_nodes > 0")) == [(DAY, 0, 0, DAY + timedelta(198), 101, 1, 1)]
+
+
 def cells_inside(polygon: list) -> set:
     """The cells (x, y) whose centre a ray to the east leaves through an odd number of sides."""
     sides = [side for ring in polygon for side in pairwise([*ring, ring[0]])]
@@ -179,18 +191,56 @@ def cells_inside(polygon: list) -> set:
     return {(x, y) for (y, west), (_, east) in zip(edges[::2], edges[1::2], strict=True) for x in range(west, east)}
 
 
-@given(st.sets(st.tuples(st.integers(0, 6), st.integers(0, 6)), max_size=25))
-def test_outlines_are_valid_and_enclose_exactly_the_cells(unburned):
-    cells = {(x, y) for x in range(7) for y in range(7)} - unburned
-    polygons = rings.polygons(cells)
-    assert sorted(cell for polygon in polygons for cell in cells_inside(polygon)) == sorted(cells)
-    for shell, *holes in polygons:
-        assert rings.signed_area(shell) > 0 and all(rings.signed_area(hole) < 0 for hole in holes)
-        assert all(len(set(ring)) == len(ring) for ring in (shell, *holes))
+def polygons_of(text: str) -> list:
+    """The polygons of a WKT MULTIPOLYGON, as open rings of grid points (x, y)."""
+    return [
+        [
+            [tuple(int(64 * float(number)) for number in point.split()) for point in ring.split(",")[:-1]]
+            for ring in re.findall(r"\(([^()]+)\)", polygon)
+        ]
+        for polygon in re.findall(r"\(\([^(].*?\)\)", text)
+    ]
 
 
-@pytest.mark.parametrize("sheet_cells", [8, 256])
-def test_perimeters_enclose_what_has_burned_so_far(spark, wandering_data, sheet_cells):
+def signed_area(ring: list) -> float:
+    return sum(x0 * y1 - x1 * y0 for (x0, y0), (x1, y1) in pairwise([*ring, ring[0]])) / 2
+
+
+def corners_of(cells: set) -> list[dict]:
+    points = []
+    for y, x in product(range(8), repeat=2):
+        around = zip(rings.QUADRANTS, [(x - 1, y - 1), (x, y - 1), (x - 1, y), (x, y)], strict=True)
+        points.append({"y": y, "x": x, "pattern": sum(quadrant for quadrant, cell in around if cell in cells)})
+    return [point for point in reversed(points) if point["pattern"] in rings.CORNER_PATTERNS]
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.sets(st.tuples(st.integers(0, 6), st.integers(0, 6)), max_size=30), min_size=1, max_size=3))
+@example([{(x, y) for x in range(7) for y in range(7) if max(abs(x - 3), abs(y - 3)) in (0, 2)}])
+@example([{(x, y) for x in range(1, 6) for y in range(1, 6) if (x + y) % 2}])
+def test_outlines_are_valid_and_enclose_exactly_the_cells(unburned):
+    burned = [set(product(range(7), repeat=2)) - each for each in unburned]
+    for cells, drawn in zip(burned, rings.draw(pa.array(map(corners_of, burned)), 64).to_pylist(), strict=True):
+        polygons = polygons_of(drawn["outline_wkt"])
+        beside = ((1, 0), (-1, 0), (0, 1), (0, -1))
+        patches = brute_force.components(cells, lambda cell: [(cell[0] + dx, cell[1] + dy) for dx, dy in beside])
+        assert sorted(sorted(cells_inside(polygon)) for polygon in polygons) == sorted(map(sorted, patches))
+        assert (drawn["n_polygons"], drawn["n_islands"]) == (len(polygons), sum(map(len, polygons)) - len(polygons))
+        for shell, *holes in polygons:
+            assert signed_area(shell) > 0 and all(signed_area(hole) < 0 for hole in holes)
+            assert all(len(set(ring)) == len(ring) for ring in (shell, *holes))
+
+
+def test_a_long_fire_across_longitude_180_is_one_polygon_with_all_its_islands(spark):
+    islands = {(1, x) for x in range(11_201, 11_799, 2)}
+    cells = set(product(range(3), range(11_200, 11_800))) - islands
+    (row,) = daily_perimeters(event_nodes(fires(frame(spark, [fire_at(0, *cell) for cell in cells])))).collect()
+    ((shell, *holes),) = polygons_of(row.outline_wkt)
+    assert shell == [(-11_840, 0), (-11_240, 0), (-11_240, 3), (-11_840, 3)]
+    assert (row.n_cells, row.n_islands, len(holes)) == (len(cells), len(islands), len(islands))
+
+
+def test_perimeters_enclose_what_has_burned_so_far(spark, wandering_data):
     rows = read_rows(wandering_data, "detections")
     expected = {
         (*min(event), day): sorted({(x, y) for burned, y, x in event if burned <= day})
@@ -199,17 +249,15 @@ def test_perimeters_enclose_what_has_burned_so_far(spark, wandering_data, sheet_
         for day in {node[0] for node in event}
     }
     drawn = {}
-    for row in daily_perimeters(event_nodes(fires(frame(spark, rows))), sheet_cells=sheet_cells).collect():
-        outline = [
-            [tuple(int(64 * float(number)) for number in point.split()) for point in ring.split(",")[:-1]]
-            for ring in re.findall(r"\(([^()]+)\)", row.outline_wkt)
-        ]
+    for row in daily_perimeters(event_nodes(fires(frame(spark, rows)))).collect():
+        assert tuple(row[:4]) not in drawn
+        outline = [ring for polygon in polygons_of(row.outline_wkt) for ring in polygon]
         cells = cells_inside(outline)
         area = sum((111.195 / 64) ** 2 * math.cos(math.radians((y + 0.5) / 64)) for _, y in cells)
         assert (row.n_cells, row.area_km2) == (len(cells), pytest.approx(area, rel=1e-4))
         assert row.n_polygons + row.n_islands == len(outline)
-        drawn.setdefault(tuple(row[:4]), []).extend(cells)
-    assert {key: sorted(cells) for key, cells in drawn.items()} == expected
+        drawn[tuple(row[:4])] = sorted((brute_force.wrapped(x), y) for x, y in cells)
+    assert drawn == expected
 
 
 def test_an_unburned_island_is_a_hole_until_it_burns(spark, tmp_path):
