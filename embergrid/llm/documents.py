@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from embergrid.operators.joins import find_hot_keys, salted_join
 from embergrid.sources.dataset import table_path
 
+# One exact type everywhere: a key that differs even in nullability is cast, and its rows are shuffled again.
+DOCUMENT_KEY = "struct<doc_id: bigint, variant: int>"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `documents`, `labels`, `benchmark`, `pages` or `embeddings` from a data folder, with all its columns."""
@@ -20,7 +23,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def document_key() -> Column:
     """The struct (doc_id, variant), which is never null. The variant separates different texts of one id."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("variant"))
+    return F.struct("doc_id", F.hash("text")).cast(DOCUMENT_KEY)
 
 
 def in_id_order(document: Column, *ties: Column) -> Column:

@@ -6,12 +6,13 @@ depends only on the lines nearby, so a passage is cut the same way wherever it s
 lines at least and three on average.
 
 Chunks meet only in aggregations, which collapse a frequent one before the shuffle; every join is by document.
+The texts are shuffled once, apart from their rows' other columns, so that comparing and removing share that shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.llm.documents import in_id_order, keyed_rows
+from embergrid.llm.documents import in_id_order, keyed_rows, keyed_texts
 from embergrid.operators.joins import never_broadcast
 
 ROLLING_LINES = 2
@@ -29,12 +30,13 @@ def remove_repeated_chunks(docs: DataFrame, rolling_lines: int = ROLLING_LINES)
     """
     if rolling_lines < 1:
         raise ValueError("the rolling hash needs at least one line")
-    rows = keyed_rows(docs)
-    rows = rows.join(never_broadcast(_chunks_with_unique_hash(rows, rolling_lines)), "document", "left")
-    rows = rows.join(never_broadcast(_first_of_equal_chunks(rows, rolling_lines)), "document", "left")
+    texts = keyed_texts(docs).dropDuplicates(["document"])
+    texts = texts.join(never_broadcast(_chunks_with_unique_hash(keyed_texts(docs), rolling_lines)), "document", "left")
+    texts = texts.join(never_broadcast(_first_of_equal_chunks(texts, rolling_lines)), "document", "left")
     removed = F.filter(_indexes_except("unique", "first"), lambda index: F.get("chunks", index).rlike(_MULTI_LINE))
     staying = F.transform(_indexes_except(removed), lambda index: F.get("chunks", index))
-    kept = _with_chunks(rows, rolling_lines).select("row", "n_lines", staying.alias("kept"))
+    kept = _with_chunks(texts, rolling_lines).select("document", "n_lines", staying.alias("kept"))
+
     text = F.array_join("kept", "\n")
     kept_lines = F.when(F.array_size("kept") > 0, F.regexp_count(text, F.lit("\n")) + 1).otherwise(0)
     cleaned = (
@@ -43,12 +45,13 @@ def remove_repeated_chunks(docs: DataFrame, rolling_lines: int = ROLLING_LINES)
         .withField("n_lines", F.col("n_lines").cast("long"))
         .withField("n_removed_lines", (F.col("n_lines") - kept_lines).cast("long"))
     )
-    return kept.select(cleaned.alias("row")).select("row.*")
+    other_columns = keyed_rows(docs).withColumn("row", F.col("row").withField("text", F.lit("")))
+    return other_columns.join(never_broadcast(kept), "document", "left").select(cleaned.alias("row")).select("row.*")
 
 
 def line_chunks(docs: DataFrame, rolling_lines: int = ROLLING_LINES) -> DataFrame:
     """All chunks as (doc_id, index, chunk). Joined by line feeds, a document's chunks are its text."""
-    return _each_chunk(keyed_rows(docs), rolling_lines).select("document.doc_id", "index", "chunk")
+    return _each_chunk(keyed_texts(docs), rolling_lines).select("document.doc_id", "index", "chunk")
 
 
 def _chunk_hash(chunk: Column) -> Column:
@@ -100,7 +103,7 @@ def _with_chunks(rows: DataFrame, rolling_lines: int) -> DataFrame:
         return F.array_join(F.transform(F.sequence(start, end - 1), lambda line: F.get("lines", line)), "\n")
 
     return (
-        rows.withColumn("lines", F.split("row.text", "\n"))
+        rows.withColumn("lines", F.split("text", "\n"))
         .withColumn("n_lines", F.zeroifnull(F.array_size("lines")))
         .withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
         .withColumn("rolling", F.transform("hashes", rolling_hash))
