@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.operators import tiles
+from embergrid.session import shuffle_partitions
 
 _TILE_KM = 2.0
 _ROWS, _COLUMNS = 7, 9
@@ -20,14 +21,18 @@ _ROWS, _COLUMNS = 7, 9
 _GRIDS, _NORTH_SHIFT = 13, 8
 
 
-def union_area(boxes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def union_area(boxes: DataFrame, keys: Sequence[str], oversized: Column) -> DataFrame:
     """Per group, the `union_km2` of its boxes, given as `south`, `north`, `west` and `east` in degrees.
 
-    Edges are resolved to about 20 m and the error has no bias, so it shrinks as boxes add up.
+    Edges are resolved to about 20 m and the error has no bias, so it shrinks as boxes add up. The boxes that
+    are `oversized` cover so many tiles that each is shared between tasks; that changes no result.
     """
     south, north, west, east = (F.col(side) for side in ("south", "north", "west", "east"))
     band, column = F.col("tile_band"), F.col("unwrapped_column")
-    clipped = tiles.in_overlapped_tiles(boxes, south, north, west, east, _TILE_KM).select(
+    box = (south, north, west, east, _TILE_KM)
+    ordinary = tiles.in_overlapped_tiles(boxes.where(~oversized), *box)
+    shared = tiles.in_overlapped_tiles(boxes.where(oversized).distinct(), *box, shuffle_partitions(boxes.sparkSession))
+    clipped = ordinary.unionByName(shared).select(
         *keys,
         *tiles.TILE,
         _lattice_line(tiles.share_of_band(south, band, _TILE_KM), _ROWS).alias("y_from"),

@@ -43,18 +43,20 @@ def in_own_tile(points: DataFrame, tile_km: float) -> DataFrame:
 
 
 def in_overlapped_tiles(
-    boxes: DataFrame, south: Column, north: Column, west: Column, east: Column, tile_km: float
+    boxes: DataFrame, south: Column, north: Column, west: Column, east: Column, tile_km: float, tasks: int | None = None
 ) -> DataFrame:
     """Repeat each row once for every tile that its box overlaps, across longitude 180 as well.
 
-    `unwrapped_column` is the tile's column on the scale of `column_position`.
+    `unwrapped_column` is the tile's column on the scale of `column_position`. With `tasks`, the bands of
+    the boxes are dealt to that many before their columns are listed, which suits very large boxes.
     """
     band = F.col("tile_band")
     columns = _column_count(band, tile_km)
     first = F.floor(column_position(west, band, tile_km))
     last = F.least(F.floor(column_position(east, band, tile_km)), first + columns - 1)
+    bands = boxes.withColumn("tile_band", F.explode(F.sequence(_band_of(south, tile_km), _band_of(north, tile_km))))
     return (
-        boxes.withColumn("tile_band", F.explode(F.sequence(_band_of(south, tile_km), _band_of(north, tile_km))))
+        (bands.repartition(tasks, *bands.columns) if tasks else bands)
         .withColumn("unwrapped_column", F.explode(F.sequence(first, last)))
         .withColumn("tile_column", F.pmod(F.col("unwrapped_column"), columns))
     )

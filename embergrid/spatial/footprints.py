@@ -9,6 +9,9 @@ from embergrid.functions.geo import KM_PER_DEGREE
 from embergrid.functions.validity import has_position
 from embergrid.operators.coverage import union_area
 
+# Several times the widest true pixel. Larger ones count all the same, but their work is spread out.
+OVERSIZED_KM = 20.0
+
 
 def touched_area(fires: DataFrame, keys: Sequence[str] = ("country", "acq_year")) -> DataFrame:
     """Per group, the summed area of the pixels and the area of their union, in which overlaps count once.
@@ -26,7 +29,8 @@ def touched_area(fires: DataFrame, keys: Sequence[str] = ("country", "acq_year")
         (latitude + half_height).alias("north"),
         F.when(circles_the_pole, -180.0).otherwise(longitude - half_width).alias("west"),
         F.when(circles_the_pole, 180.0).otherwise(longitude + half_width).alias("east"),
+        ((F.col("scan") > OVERSIZED_KM) | (F.col("track") > OVERSIZED_KM)).alias("oversized"),
     )
     summed = pixels.groupBy(*keys).agg(F.count("*").alias("n_fires"), F.expr("sum(scan * track) AS summed_area_km2"))
-    distinct = F.least("union_km2", "summed_area_km2").alias("distinct_area_km2")
-    return summed.join(union_area(boxes, keys), list(keys)).select(*summed.columns, distinct)
+    united = union_area(boxes, keys, F.col("oversized"))
+    return summed.join(united.withColumnRenamed("union_km2", "distinct_area_km2"), list(keys))
