@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from embergrid.dashboard import measures, rankings, trends
+from embergrid.functions.names import folders_named
 from embergrid.ingest.manifest import wanted_downloads
 from embergrid.plans.facts import detections_in_years, facts, required_years, stage
 from embergrid.plans.observations import fires, observations
@@ -26,10 +27,15 @@ def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts(*read_tables(spark, data_dir, "detections", "population_lookup"))
 
 
-def _summary(spark: SparkSession, data_dir: str, years: Collection[int] | None = None) -> DataFrame:
+def _summary(
+    spark: SparkSession, data_dir: str, years: Collection[int] | None = None, country: str | None = None
+) -> DataFrame:
     detections, lookup = read_tables(spark, data_dir, "detections", "population_lookup")
-    chosen = detections if years is None else detections_in_years(detections, years)
-    return measures.summarise_staged(stage(observations(chosen)), lookup)
+    if years is not None:
+        detections = detections_in_years(detections, years)
+    if country is not None:
+        detections = detections.where(detections["country"].isin(folders_named(country)))
+    return measures.summarise_staged(stage(observations(detections)), lookup)
 
 
 def archive_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +58,7 @@ def country_case_study(
     spark: SparkSession, data_dir: str, country: str = CASE_STUDY_COUNTRY, years: Collection[int] = CASE_STUDY_YEARS
 ) -> DataFrame:
     """One country's hot spots over several years: counts, composition, extent and intensity."""
-    return measures.case_study(_summary(spark, data_dir, years), country, years)
+    return measures.case_study(_summary(spark, data_dir, years, country), country, years)
 
 
 def land_normalised_extent(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,11 @@ def country_name(country: str = "country", aliases: Mapping[str, str] = COUNTRY_
     return F.expr(country_name_sql(country, aliases))
 
 
+def folders_named(name: str, aliases: Mapping[str, str] = COUNTRY_ALIASES) -> list[str]:
+    """The download folders whose country is looked up under a name. A filter on these reaches the scan."""
+    return [folder for folder in dict.fromkeys([name, *aliases]) if aliases.get(folder, folder) == name]
+
+
 def hot_spot_label_sql(code: str = "type") -> str:
     """SQL text for the label of a type code; null, unlisted and unreadable codes are unknown."""
     branches = " ".join(f"WHEN {value} THEN {sql_text(label)}" for value, label in HOT_SPOT_LABELS.items())
