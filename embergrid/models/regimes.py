@@ -34,7 +34,8 @@ def seasonal_profiles(fires: DataFrame, cells_per_degree: int = 1, min_fires: in
 def assign_regimes(profiles: DataFrame, n_regimes: int = N_REGIMES) -> DataFrame:
     """Add `regime`, found by k-means on the profiles. Every cell weighs the same, however much it burns.
 
-    An unlucky start can leave a regime without cells; the search then starts again from another seed.
+    An unlucky start can leave a regime without cells; the search then starts again from another seed, and
+    fails rather than return fewer regimes than the profiles allow.
     """
     points = materialize(profiles.sortWithinPartitions(*CELL)).withColumn("features", array_to_vector("profile"))
     k = len(points.select("profile").distinct().take(n_regimes))
@@ -43,8 +44,8 @@ def assign_regimes(profiles: DataFrame, n_regimes: int = N_REGIMES) -> DataFrame
     for seed in range(_MAX_STARTS):
         model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="regime").fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
-            break
-    return model.transform(points).drop("features")
+            return model.transform(points).drop("features")
+    raise RuntimeError(f"{_MAX_STARTS} starts all left one of the {k} regimes without cells; ask for fewer regimes")
 
 
 def mean_profiles(assigned: DataFrame) -> DataFrame:
