@@ -64,6 +64,15 @@ def refresh_external(table: PartitionedTable, database: str, name: str) -> None:
         register_external(table, database, name)
 
 
+def recover_external(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """Finish any stopped write in the folder behind a name, and read all that it now holds."""
+    full_name = qualified_name(database, name)
+    partition_by = [column.name for column in spark.catalog.listColumns(full_name) if column.isPartition]
+    location = _location(spark, f"TABLE EXTENDED {full_name}")
+    refresh_external(PartitionedTable(spark, location, spark.table(full_name).schema, partition_by), database, name)
+    return spark.table(full_name)
+
+
 def is_registered(spark: SparkSession, database: str, name: str) -> bool:
     """Whether the catalog knows a table or view of this name."""
     return spark.catalog.tableExists(qualified_name(database, name))
@@ -76,7 +85,7 @@ def rebuild_table(rows: DataFrame, database: str, name: str, partition_by: Seque
     previous table stays readable throughout, and after a stop. Earlier folders are left in place.
     """
     spark = rows.sparkSession
-    full_name, home = qualified_name(database, name), _home(spark, database, name)
+    full_name, home = qualified_name(database, name), home_of(spark, database, name)
     exists = is_registered(spark, database, name)
     if exists:
         require_schema(rows, spark.table(full_name).schema, full_name)
@@ -92,11 +101,16 @@ def rebuild_table(rows: DataFrame, database: str, name: str, partition_by: Seque
     return spark.table(full_name).select(*rows.columns)
 
 
+def is_rebuilt(spark: SparkSession, database: str, name: str) -> bool:
+    """Whether `rebuild_table` has ever finished this table."""
+    return bool(home_of(spark, database, name).glob(f"build-*/{_FINISHED}"))
+
+
 def rebuilt_location(spark: SparkSession, database: str, name: str) -> str:
     """The current folder of a table that `rebuild_table` made, also in a later session without a metastore."""
     if is_registered(spark, database, name):
         return _location(spark, f"TABLE EXTENDED {qualified_name(database, name)}")
-    home = _home(spark, database, name)
+    home = home_of(spark, database, name)
     finished = home.glob(f"build-*/{_FINISHED}")
     if not finished:
         raise FileNotFoundError(f"{database}.{name} has not been built")
@@ -110,7 +124,8 @@ def read_rebuilt(spark: SparkSession, database: str, name: str) -> DataFrame:
     return spark.read.parquet(escape_glob(rebuilt_location(spark, database, name)))
 
 
-def _home(spark: SparkSession, database: str, name: str) -> Folder:
+def home_of(spark: SparkSession, database: str, name: str) -> Folder:
+    """The folder in which a database keeps the named table or setting."""
     create_database(spark, database)
     return Folder(spark, _location(spark, f"DATABASE {_quoted(database)}") + "/" + name)
 

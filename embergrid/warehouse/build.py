@@ -1,15 +1,15 @@
 """The warehouse build: lookup table, country dimension, staging view and fact table, in that order."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from embergrid import schemas
-from embergrid.functions.names import COUNTRY_ALIASES
 from embergrid.operators.ordered import sort_in_slices
 from embergrid.plans.facts import LAND_AREA_COLUMNS, attach_dimension, in_years, staging_expressions
-from embergrid.sources.catalog import create_database, qualified_name, read_rebuilt, rebuild_table
+from embergrid.sources.catalog import qualified_name, read_rebuilt, rebuild_table, recover_external
 from embergrid.sources.observation_table import EXTERNAL_TABLE
+from embergrid.warehouse.aliases import read_aliases
 
 LOOKUP_TABLE = "population_lookup"
 LAND_AREA_TABLE = "land_area"
@@ -30,16 +30,16 @@ def build_dimension(lookup: DataFrame, database: str, wide: bool = False) -> Dat
 
 
 def create_staging_view(
-    spark: SparkSession,
-    source_database: str,
-    target_database: str,
-    source_table: str = EXTERNAL_TABLE,
-    aliases: Mapping[str, str] = COUNTRY_ALIASES,
+    spark: SparkSession, source_database: str, target_database: str, source_table: str = EXTERNAL_TABLE
 ) -> DataFrame:
-    """Publish the staging view over a registered observation table. It stores no rows."""
-    create_database(spark, target_database)
+    """Publish the staging view, with the target's aliases, over a registered observation table. It stores no rows.
+
+    A write to that table that a stop interrupted is finished first, so the view never starts from half of one.
+    """
+    recover_external(spark, source_database, source_table)
+    columns = ", ".join(staging_expressions(read_aliases(spark, target_database)))
     view, source = qualified_name(target_database, STAGING_VIEW), qualified_name(source_database, source_table)
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(staging_expressions(aliases))} FROM {source}")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {source}")
     return spark.table(view)
 
 
@@ -54,19 +54,14 @@ def rebuild_fact(fact: DataFrame, database: str, clustered: bool = False) -> Dat
 
 
 def build_warehouse(
-    lookup: DataFrame,
-    source_database: str,
-    target_database: str,
-    clustered: bool = False,
-    wide: bool = False,
-    aliases: Mapping[str, str] = COUNTRY_ALIASES,
+    lookup: DataFrame, source_database: str, target_database: str, clustered: bool = False, wide: bool = False
 ) -> DataFrame:
     """Rebuild the dimension, the staging view and the fact table, and return the fact table.
 
     Observation files already hold one month each, so unless it clusters, the build shuffles nothing.
     """
     dimension = build_dimension(lookup, target_database, wide)
-    staged = create_staging_view(lookup.sparkSession, source_database, target_database, aliases=aliases)
+    staged = create_staging_view(lookup.sparkSession, source_database, target_database)
     return rebuild_fact(attach_dimension(staged, dimension), target_database, clustered)
 
 

@@ -15,8 +15,9 @@ from embergrid.ingest.manifest import wanted_downloads
 from embergrid.plans.facts import facts, stage
 from embergrid.plans.observations import as_observations, observations
 from embergrid.plans.statements import all_statements, with_shared_definitions
-from embergrid.sources.catalog import new_database
+from embergrid.sources.catalog import new_database, register_external
 from embergrid.sources.dataset import read_tables
+from embergrid.sources.observation_table import EXTERNAL_TABLE, append_observations
 from embergrid.warehouse import build, full_run, queries
 from tests.builders import detection, frame, tuples, utc
 from tests.comparison import assert_same_rows, physical_plan, run_sql
@@ -62,10 +63,12 @@ def test_the_summary_is_the_same_whether_the_lookup_is_joined_before_or_after_ag
     assert_same_rows(summarise_staged(stage(observations(detections)), lookup), summarise(facts(detections, lookup)))
 
 
-def test_measures_read_few_columns_and_push_their_years_to_the_scan(spark, small_data):
+def test_measures_read_few_columns_and_push_their_years_and_country_to_the_scan(spark, small_data):
     plan = physical_plan(dashboard.country_case_study(spark, small_data, years=[2021]))
     assert "GreaterThanOrEqual(acq_date,2021-01-01)" in plan and "BroadcastHashJoin" in plan
     assert "latitude" not in plan and "frp" not in plan
+    assert "In(country, [United States,United_States])" in plan
+    assert dashboard.country_case_study(spark, small_data, country="United_States").isEmpty()
 
 
 def test_reading_facts_needs_years_and_prunes_to_them(spark, small_data):
@@ -93,6 +96,17 @@ def test_clustering_sorts_every_file_by_country_and_changes_no_row(spark, small_
     assert summary.agg(F.sum("n_files")).first()[0] == sum(len(set(countries)) for countries in files)
 
 
+@pytest.mark.parametrize("renames", range(6))
+def test_a_build_sees_all_of_a_stopped_append_or_none(spark, tmp_path, renames):
+    rows = observations(frame(spark, [detection(acq_date=date(2022, month, 1)) for month in range(1, 5)]))
+    table, database = append_observations(rows, str(tmp_path)), new_database(spark, "test")
+    register_external(table, database, EXTERNAL_TABLE)
+    with stop_before_move(lambda _: True, renames):
+        table.append(rows)
+    built = build.build_warehouse(frame(spark, [{"location": "Ardale"}], schemas.LOOKUP), database, database)
+    assert built.count() == spark.table(f"{database}.{build.STAGING_VIEW}").count() == (8 if renames else 4)
+
+
 def test_full_run_resumes_at_the_unfinished_stage(spark, awkward_data, tmp_path):
     files, lines, lookup = read_tables(spark, awkward_data, "archive_files", "archive_lines", "population_lookup")
     wanted = wanted_downloads(*read_tables(spark, awkward_data, "selected_years", "selected_countries"))
