@@ -1,5 +1,6 @@
 """The maintenance jobs, run on the tables of a data folder: detections start a table and the feed changes it."""
 
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from embergrid import schemas
 from embergrid.functions.times import utc_date
-from embergrid.maintenance import deliveries, repair, revisions
+from embergrid.maintenance import borders, deliveries, repair, revisions, warehouse
 from embergrid.plans.facts import LAND_AREA_COLUMNS, facts
 from embergrid.plans.observations import observations, valid_detections
 from embergrid.sources.catalog import new_database, qualified_name, register_external
@@ -15,9 +16,14 @@ from embergrid.sources.dataset import read_table, read_tables
 from embergrid.sources.observation_table import EXTERNAL_TABLE, append_observations, observation_table
 from embergrid.sources.tables import PartitionedTable, store
 from embergrid.sources.workspace import materialize, new_workspace
+from embergrid.warehouse.aliases import read_aliases
+from embergrid.warehouse.build import build_warehouse
 
 REPORTING_DATE = datetime(2024, 9, 1, tzinfo=UTC)
 
+# Download folders that match no location by default, and the lookup's spelling of each.
+FURTHER_ALIASES = {"South_Kelvaresh": "South Kelvaresh", "Tessaquon": "Téssaquon", "Nyssorath": "NYSSORATH"}
+
 
 def _starting_table(spark: SparkSession, data_dir: str) -> PartitionedTable:
     observed = observations(read_table(spark, data_dir, "detections"))
@@ -93,6 +99,29 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def apply_country_aliases(spark: SparkSession, data_dir: str, added: Mapping[str, str] = FURTHER_ALIASES) -> DataFrame:
+    """Build the warehouse, add aliases that recover unmatched countries, refresh it, and count each step's facts."""
+    database = new_database(spark, "warehouse")
+    register_external(_starting_table(spark, data_dir), database, EXTERNAL_TABLE)
+    built = build_warehouse(read_table(spark, data_dir, "population_lookup"), database, database)
+    before = materialize(built.groupBy("country", "acq_year").agg(F.count("*").alias("n_before")))
+    warehouse.set_aliases(spark, {**read_aliases(spark, database), **added}, database, database)
+    warehouse.refresh_warehouse(_feed(spark, data_dir), database)
+    after = warehouse.stored_facts(spark, database).read().groupBy("country", "acq_year").agg(
+        F.count("message_id").alias("n_delivered"),
+        F.count("*").alias("n_after"),
+        F.sum("area_km2").alias("total_area_km2"),
+    )
+    counts = after.join(before, ["country", "acq_year"], "left").fillna({"n_before": 0})
+    return counts.selectExpr(*before.columns, "n_after - n_before - n_delivered AS n_recovered", *after.columns[2:])
+
+
+def assign_border_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each sighting that several countries list under the nearest of them only, and list the decisions."""
+    observed, root = observations(read_table(spark, data_dir, "detections")), new_workspace(spark, "borders")
+    return borders.write_under_one_country(observed, f"{root}/observations", f"{root}/removed")
+
+
 def deduplicate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write an observation table with one best row per pixel, and read back the survivors."""
     observed = observations(read_table(spark, data_dir, "detections"))

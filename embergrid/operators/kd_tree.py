@@ -3,13 +3,14 @@
 Points are rows of (x, y, z, second): a position on the unit sphere and a time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 _PROBES_PER_STEP = 512
+_DISTANCES_PER_STEP = 1 << 18
 
 
 class _Level(NamedTuple):
@@ -38,6 +39,28 @@ def search(probes: pa.Table, targets: pa.Table, max_chord: float, max_gap: int)
     )
 
 
+def promising_boxes(probes: pa.Table, boxes: pa.Table, box_columns: Sequence[str]) -> pa.Table:
+    """Replace each probe's `point` by the `box_columns` of every box, from `low` to `high`, that may hold its nearest.
+
+    Every box holds a point, so a box that starts beyond the far corner of another cannot.
+    """
+    chosen = [np.empty((2, 0), np.int64)]
+    if probes.num_rows and boxes.num_rows:
+        vectors = (probes["point"], boxes["low"], boxes["high"])
+        points, low, high = (np.column_stack([axis.to_numpy() for axis in each.flatten()]) for each in vectors)
+        step = max(1, _DISTANCES_PER_STEP // len(low))
+        for start in range(0, len(points), step):
+            to_low, to_high = low - points[start : start + step, None], points[start : start + step, None] - high
+            near = (np.maximum(np.maximum(to_low, to_high), 0) ** 2).sum(axis=2)
+            far = (np.minimum(to_low, to_high) ** 2).sum(axis=2)
+            chosen.append(np.stack(np.nonzero(near <= far.min(axis=1, keepdims=True))) + [[start], [0]])
+    probe, box = np.concatenate(chosen, axis=1)
+    visits = probes.drop_columns("point").take(probe)
+    for name in box_columns:
+        visits = visits.append_column(name, boxes[name].take(box))
+    return visits
+
+
 def _points(rows: pa.Table) -> np.ndarray:
     return np.column_stack([column.to_numpy() for column in (*rows["point"].flatten(), rows["second"])])
 

@@ -1,15 +1,17 @@
 """For each point, a summary of the points of another set that lie close to it in space and time."""
 
+from collections.abc import Sequence
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from embergrid.functions.geo import great_circle_km, squared_chord, squared_chord_of, unit_vector
+from embergrid.functions.geo import great_circle_km, grid_cell, squared_chord, squared_chord_of, unit_vector
 from embergrid.functions.numbers import ceil_div
 from embergrid.operators import kd_tree
 from embergrid.operators.joins import frequent_keys, lookup_join, never_broadcast
 from embergrid.operators.tiles import TILE, in_own_tile, in_tiles_within
-from embergrid.schemas import DOUBLE, LONG, schema_of
+from embergrid.schemas import CELL, DOUBLE, LONG, schema_of
 from embergrid.session import shuffle_partitions
 from embergrid.sources.workspace import materialize
 
@@ -25,6 +27,9 @@ _BUCKET = (*TILE, "period")
 # A bucket is this many reaches wide: larger buckets copy fewer rows to their neighbours but compare more.
 _BUCKET_WIDTH = 8
 
+# No squared chord of the unit sphere exceeds 4.
+_BEYOND_ALL_CHORDS = 16.0
+
 
 def summarise_nearby(
     probes: DataFrame,
@@ -57,10 +62,44 @@ def summarise_nearby(
     else:
         sparse = (lookup_join(side, crowded, _BUCKET, "left_anti") for side in sides)
         dense = (materialize(lookup_join(side, crowded, _BUCKET, "left_semi")) for side in sides)
-        found = _by_join(*sparse, max_chord, reach_s).unionByName(_by_tree(*dense, max_chord, reach_s, points_per_task))
+        searched = _by_tree(*dense, _BUCKET, max_chord, reach_s, points_per_task).groupBy(*POINT)
+        totals = F.sum("n_matches").alias("n_matches"), *(F.min(name).alias(name) for name in ("least_chord", "least_gap"))
+        found = _by_join(*sparse, max_chord, reach_s).unionByName(searched.agg(*totals))
     return found.select(*POINT, "n_matches", great_circle_km(F.col("least_chord")).alias("nearest_km"), "least_gap")
 
 
+def nearest_in_group(
+    probes: DataFrame, targets: DataFrame, key: str, points_per_task: int = POINTS_PER_TASK
+) -> DataFrame:
+    """Per distinct probe whose `key` has targets, the `nearest_km` of those, however far they are.
+
+    Both inputs have `key`, latitude and longitude, and are read several times. A key's targets are first reduced to
+    one bounding box per degree cell, so the map bounds their number. A probe is then searched for only in the
+    cells whose box can hold its nearest target.
+    """
+    place, bucket = [key, "latitude", "longitude"], [key, *CELL]
+    targets = targets.select(*place, F.lit(0).alias("second")).withColumns(grid_cell(1))
+    point = unit_vector()
+    corners = (F.struct(*(end(point[axis]).alias(axis) for axis in "xyz")) for end in (F.min, F.max))
+    boxes = targets.groupBy(*bucket).agg(*(corner.alias(name) for corner, name in zip(corners, ("low", "high"))))
+    probes = probes.select(*place).distinct()
+    shares = materialize(probes.groupBy(key).agg(ceil_div(F.count("*"), points_per_task).alias("shares")))
+    dealt = lookup_join(probes, shares, [key]).withColumn("share", F.pmod(F.xxhash64(*place), F.col("shares")))
+    copied = lookup_join(boxes, shares, [key]).withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    visits = (
+        dealt.select(*(F.col(name).alias(name) for name in (*place, "share")), point.alias("point"))
+        .groupBy(key, "share")
+        .cogroup(copied.groupBy(key, "share"))
+        .applyInArrow(
+            lambda own, cells: kd_tree.promising_boxes(own.drop_columns("share"), cells, CELL),
+            targets.drop("second").schema,
+        )
+    )
+    visits = materialize(visits.withColumn("second", F.lit(0)))
+    searched = _by_tree(visits, targets, bucket, _BEYOND_ALL_CHORDS, 0, points_per_task)
+    return searched.groupBy(*place).agg(great_circle_km(F.least(F.min("least_chord"), F.lit(4.0))).alias("nearest_km"))
+
+
 def _by_join(probes: DataFrame, targets: DataFrame, max_chord: float, reach_s: int) -> DataFrame:
     """Matches are aggregated in the task that finds them and are never shuffled."""
     others = targets.withColumnsRenamed({name: f"other_{name}" for name in POINT})
@@ -80,21 +119,23 @@ def _by_join(probes: DataFrame, targets: DataFrame, max_chord: float, reach_s: i
     )
 
 
-def _by_tree(probes: DataFrame, targets: DataFrame, max_chord: float, reach_s: int, points_per_task: int) -> DataFrame:
+def _by_tree(
+    probes: DataFrame, targets: DataFrame, bucket: Sequence[str], max_chord: float, reach_s: int, points_per_task: int
+) -> DataFrame:
     """Both sides of a bucket are dealt into shares of bounded size, and each task searches one share of each."""
 
     def count_shares(side: DataFrame, share: str) -> DataFrame:
-        return side.groupBy(*_BUCKET).agg(ceil_div(F.count("*"), points_per_task).alias(f"{share}s"))
+        return side.groupBy(*bucket).agg(ceil_div(F.count("*"), points_per_task).alias(f"{share}s"))
 
     shares = materialize(
-        count_shares(probes, "probe_share").join(count_shares(targets, "target_share"), list(_BUCKET), "left").fillna(1)
+        count_shares(probes, "probe_share").join(count_shares(targets, "target_share"), list(bucket), "left").fillna(1)
     )
-    task = [*_BUCKET, "probe_share", "target_share"]
+    task = [*bucket, "probe_share", "target_share"]
 
     def deal(side: DataFrame, own: str, other: str) -> DataFrame:
         """The aliases tell the two sides' columns apart when both come from the same table."""
         return (
-            lookup_join(side, shares, _BUCKET)
+            lookup_join(side, shares, bucket)
             .withColumn(own, F.pmod(F.xxhash64(*POINT), F.col(f"{own}s")))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
             .repartition(shuffle_partitions(side.sparkSession), *task)
@@ -109,6 +150,4 @@ def _by_tree(probes: DataFrame, targets: DataFrame, max_chord: float, reach_s: i
             lambda own, others: kd_tree.search(own, others, max_chord, reach_s),
             schema_of(left.schema, n_matches=LONG, least_chord=DOUBLE, least_gap=LONG),
         )
-        .groupBy(*POINT)
-        .agg(F.sum("n_matches").alias("n_matches"), *(F.min(name).alias(name) for name in ("least_chord", "least_gap")))
     )

@@ -7,6 +7,7 @@ from datetime import date
 
 import pytest
 
+from embergrid.operators.nearby import nearest_in_group
 from embergrid.plans.observations import fires, read_fires, read_valid_detections
 from embergrid.plans.statements import all_statements
 from embergrid.spatial import footprints, maps, proximity, queries
@@ -42,6 +43,41 @@ def test_single_pixels_are_measured_closely_without_bias_and_repeats_add_nothing
     assert math.fsum(areas) == pytest.approx(2000, rel=0.005)
 
 
+def test_doubling_the_fires_changes_no_distinct_area(spark, small_data):
+    burning = read_fires(spark, small_data)
+    once, twice = (footprints.touched_area(rows) for rows in (burning, burning.union(burning)))
+    assert_same_rows(once.drop("n_fires", "summed_area_km2"), twice.drop("n_fires", "summed_area_km2"))
+
+
+def test_an_oversized_footprint_is_shared_between_tasks_and_counts_in_full(spark, monkeypatch):
+    burning = fires(frame(spark, [detection(latitude=0.0, scan=600.0, track=500.0), detection(latitude=0.0)] * 2))
+    shared = footprints.touched_area(burning)
+    assert "REPARTITION_BY_NUM" in physical_plan(shared)
+    assert shared.first().distinct_area_km2 == pytest.approx(300_000, rel=0.001)
+    monkeypatch.setattr(footprints, "OVERSIZED_KM", 1000.0)
+    assert_same_rows(footprints.touched_area(burning), shared)
+
+
+@pytest.mark.parametrize("points_per_task", [7, 1000])
+def test_the_nearest_point_of_a_group_is_found_at_any_distance(spark, points_per_task):
+    def kilometres(a, b):
+        north_a, east_a, north_b, east_b = map(math.radians, (*a[1:], *b[1:]))
+        across = math.cos(north_a) * math.cos(north_b) * math.sin((east_b - east_a) / 2) ** 2
+        return 2 * 6371 * math.asin(math.sqrt(math.sin((north_b - north_a) / 2) ** 2 + across))
+
+    rng = random.Random(9)
+    targets = [("crowd", rng.uniform(0, 2), rng.choice([1, -1]) * rng.uniform(179, 180)) for _ in range(150)]
+    targets += [("spread", rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(40)] + [("lone", 0.0, 0.0)]
+    places = [(90.0, 0.0), (0.0, 180.0), *((rng.gauss(1, 9), rng.uniform(170, 180)) for _ in range(30))]
+    probes = [(group, *place) for group in ("crowd", "lone", "none", "spread") for place in sorted(places)]
+    sides = (spark.createDataFrame(rows, "name string, latitude double, longitude double") for rows in (probes, targets))
+    assert tuples(nearest_in_group(*sides, "name", points_per_task)) == [
+        (*probe, pytest.approx(min(kilometres(probe, target) for target in targets if target[0] == probe[0])))
+        for probe in probes
+        if probe[0] != "none"
+    ]
+
+
 def cells_by_site(data_dir: str) -> dict[tuple, list[list[dict]]]:
     """Each site's cells, as lists of their detections, in the order of the sites' names."""
     cells = grouped(located(read_rows(data_dir, "detections"), 1, 2, 3), lambda row: node_of(row)[1:])
