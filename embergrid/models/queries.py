@@ -10,9 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from embergrid.events.linking import EVENT_NAME
 from embergrid.functions.times import acquisition_timestamp
 from embergrid.functions.validity import has_acquisition_time
-from embergrid.models import fire_power, forecast, hot_spot_types, regimes, risk
+from embergrid.models import early_warning, fire_power, forecast, hot_spot_types, regimes, risk
 from embergrid.plans.observations import read_fires, read_valid_detections
 from embergrid.schemas import CELL
 from embergrid.sources.dataset import read_table
@@ -70,10 +71,21 @@ def regional_fire_risk(spark: SparkSession, data_dir: str, output_dir: str | Non
     model = risk.RiskModel.train(examples.where(F.col("year") < HELD_OUT_YEAR))
     model.save(f"{output_dir}/model")
     scored = model.score(examples.where(F.col("year") == HELD_OUT_YEAR))
-    _report(risk.ranking_quality(scored), output_dir)
+    _report(model.ranking_quality(scored, "year"), output_dir)
     return scored.select(*CELL, "month", "burned", "risk")
 
 
+def large_fire_early_warning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """For each fire that starts in the held-out years, its first-day risk of growing large, beside what happened."""
+    output_dir = output_dir or new_workspace(spark, "growth-model")
+    starts = materialize(early_warning.fire_starts(read_fires(spark, data_dir)))
+    model = early_warning.GrowthModel.train(early_warning.settled_before(starts, _HELD_OUT_FROM))
+    model.save(f"{output_dir}/model")
+    scored = model.score(starts.where(F.col("start_date") >= _HELD_OUT_FROM))
+    _report(model.ranking_quality(scored.withColumn("since", F.lit(HELD_OUT_YEAR)), "since"), output_dir)
+    return scored.select(*EVENT_NAME, "grew_large", "risk")
+
+
 def fire_regime_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group one-degree cells into six regimes by when in the year they burn, and write the regimes' mean profiles."""
     output_dir = output_dir or new_workspace(spark, "regimes")

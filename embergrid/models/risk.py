@@ -1,13 +1,9 @@
 """Predict whether a region will burn in the coming month, from its own past and that of its surroundings."""
 
-from dataclasses import dataclass
-
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from embergrid.models.features import feature_array, linear_score, training_set
-from embergrid.operators.quantiles import ranked_values
+from embergrid.models.logistic import LogisticModel
 from embergrid.plans.observations import in_cells
 from embergrid.schemas import CELL
 
@@ -67,53 +63,12 @@ def cell_months(fires: DataFrame, last_year: int, cells_per_degree: int = 1) ->
     )
 
 
-@dataclass(frozen=True)
-class RiskModel:
-    """A logistic regression over `cell_months`."""
-
-    regression: LogisticRegressionModel
-
-    @classmethod
-    def train(cls, examples: DataFrame) -> "RiskModel":
-        """Learn from cell-months whose outcome is known."""
-        rows = examples.select(
-            feature_array(_features()).alias("features"),
-            F.col("burned").cast("double").alias("label"),
-            F.lit(1.0).alias("weight"),
-        )
-        learner = LogisticRegression(weightCol="weight", regParam=1e-2, maxIter=20, tol=1e-4)
-        return cls(learner.fit(training_set(rows, [0, 1], len(FEATURES))))
-
-    @classmethod
-    def load(cls, path: str) -> "RiskModel":
-        """Read a model that `save` wrote."""
-        return cls(LogisticRegressionModel.load(path))
-
-    def save(self, path: str) -> None:
-        """Write the model to a new folder, so that later months can be scored without training."""
-        self.regression.save(path)
-
-    def score(self, examples: DataFrame) -> DataFrame:
-        """Add `risk`, the probability of a fire, to cell-months."""
-        log_odds = linear_score(_features(), self.regression.coefficients.toArray(), self.regression.intercept)
-        return examples.withColumn("risk", 1 / (1 + F.exp(-log_odds)))
-
-
-def ranking_quality(scored: DataFrame) -> DataFrame:
-    """Per year, the `auc`: how often a burned row has a higher risk than an unburned one, ties counting half."""
-    ranked = ranked_values(scored, ["year"], "risk", F.count_if("burned").alias("n_burned"))
-    return (
-        ranked.groupBy("year")
-        .agg(
-            F.sum("n_burned").alias("n_burned"),
-            F.expr("sum(n_rows - n_burned) AS n_unburned"),
-            F.expr("sum(n_burned * (total_before + (n_rows + 1) / 2)) AS rank_sum"),
-        )
-        .withColumn("auc", F.expr("try_divide(rank_sum - n_burned * (n_burned + 1) / 2, n_burned * n_unburned)"))
-        .drop("rank_sum")
-    )
+class RiskModel(LogisticModel):
+    """The `risk` that a row of `cell_months` burns."""
 
+    outcome = "burned"
 
-def _features() -> list[Column]:
-    """Square roots spread out the many small rates."""
-    return [F.sqrt(name) for name in FEATURES]
+    @staticmethod
+    def features() -> list[Column]:
+        """Square roots spread out the many small rates."""
+        return [F.sqrt(name) for name in FEATURES]

@@ -2,17 +2,19 @@
 
 from collections import Counter
 from datetime import date
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from embergrid.models import queries
+from embergrid.models import queries, regimes
+from embergrid.models.early_warning import GrowthModel, fire_starts
 from embergrid.models.fire_power import PowerModel
 from embergrid.models.hot_spot_types import TypeClassifier
 from embergrid.models.risk import RiskModel, cell_months
 from embergrid.plans.observations import read_fires
-from tests.brute_force import cell_of, grouped, is_valid, located
+from tests.brute_force import cell_of, events, grouped, is_valid, located, node_of
 from tests.builders import detection, frame, read_rows, write_dataset
 
 HELD_OUT_FROM = date(2023, 1, 1)
@@ -22,6 +24,12 @@ def table_of(rows) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
 
+def area_under_curve(rows: list, outcome: str) -> float:
+    positive, negative = (np.sort([row.risk for row in rows if row[outcome] == value]) for value in (True, False))
+    wins = np.searchsorted(negative, positive, "left") + np.searchsorted(negative, positive, "right")
+    return wins.mean() / 2 / len(negative)
+
+
 def altered_copy(data_dir: str, folder, since: date, **changes) -> str:
     """A copy of the detections in which those from `since` on have the given values."""
     rows = read_rows(data_dir, "detections")
@@ -95,9 +103,7 @@ def test_regional_risk(spark, medium_data, tmp_path):
 
     rows = sorted(queries.regional_fire_risk(spark, medium_data, f"{tmp_path}/out").collect())
     assert [row[:4] for row in rows] == [(*c, m, (*c, m) in burned) for c in cells for m in range(1, 13)]
-    positive, negative = (np.sort([row.risk for row in rows if row.burned == outcome]) for outcome in (True, False))
-    wins = np.searchsorted(negative, positive, "left") + np.searchsorted(negative, positive, "right")
-    auc = wins.mean() / 2 / len(negative)
+    auc = area_under_curve(rows, "burned")
     assert auc > 0.7
     assert pd.read_parquet(tmp_path / "out" / "evaluation").auc.item() == pytest.approx(auc)
 
@@ -107,6 +113,27 @@ def test_regional_risk(spark, medium_data, tmp_path):
     assert [row.risk for row in again] == pytest.approx([row.risk for row in rows if row.month <= 6], abs=1e-9)
 
 
+def test_large_fire_early_warning(spark, medium_data, tmp_path):
+    rows = sorted(queries.large_fire_early_warning(spark, medium_data, f"{tmp_path}/out").collect())
+    every = events(map(node_of, located(read_rows(medium_data, "detections"), 0)))
+    expected = [(*min(event), len({node[1:] for node in event}) >= 10) for event in every]
+    assert [row[:4] for row in rows] == sorted(event for event in expected if event[0] >= HELD_OUT_FROM)
+    auc = area_under_curve(rows, "grew_large")
+    assert auc > 0.7
+    assert pd.read_parquet(tmp_path / "out" / "evaluation").auc.item() == pytest.approx(auc)
+
+    today = next(row.start_date for row in rows if row.grew_large)
+    so_far = fire_starts(read_fires(spark, medium_data).where(f"acq_date <= '{today}'"))
+    live = {row[:3]: row.risk for row in GrowthModel.load(f"{tmp_path}/out/model").score(so_far).collect()}
+    assert all(live[row[:3]] == pytest.approx(row.risk) for row in rows if row.start_date <= today)
+
+
+def test_regimes_are_never_silently_fewer_than_asked_for(spark, medium_data):
+    with patch.object(regimes, "KMeans") as unlucky, pytest.raises(RuntimeError, match="without cells"):
+        unlucky().fit().summary.clusterSizes = [9, 9, 9, 9, 9, 0]
+        regimes.assign_regimes(regimes.seasonal_profiles(read_fires(spark, medium_data)))
+
+
 def test_fire_regimes(spark, medium_data, tmp_path):
     cells = grouped(located(read_rows(medium_data, "detections"), 0), lambda row: cell_of(row, 1))
     kept = sorted(cell for cell, rows in cells.items() if len(rows) >= 10)
@@ -134,6 +161,7 @@ def test_fire_regimes(spark, medium_data, tmp_path):
         (queries.fire_power_imputation, "predicted_frp", 1e7),
         (queries.monthly_fire_forecast, "forecast_fires", 1e4),
         (queries.regional_fire_risk, "risk", 1),
+        (queries.large_fire_early_warning, "risk", 1),
         (queries.fire_regime_clusters, "distance", 2),
     ],
 )
