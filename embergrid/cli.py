@@ -42,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     subcommands.add_parser("list", help="List the named queries.")
     for name, job in public_functions(commands).items():
-        subcommand = subcommands.add_parser(name.replace("_", "-"), help=_summary(job), description=_summary(job))
+        subcommand = subcommands.add_parser(name.replace("_", "-"), help=_summary(job), description=inspect.getdoc(job))
         for option in _options(job):
             subcommand.add_argument(f"--{option.name.replace('_', '-')}", **_how_to_parse(option))
         if inspect.signature(job).return_annotation is DataFrame:

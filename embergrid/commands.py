@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from embergrid import schemas
 from embergrid.dashboard import measures as dashboard
 from embergrid.events.register import EventRegister
+from embergrid.functions.names import COUNTRY_ALIASES
 from embergrid.ingest import landing, loading
 from embergrid.ingest.fetching import CONNECTIONS, fetch_archive
 from embergrid.ingest.manifest import ARCHIVE_URL, download_status, selected_files, wanted_downloads
-from embergrid.maintenance import deliveries, repair
+from embergrid.maintenance import borders, deliveries, repair, warehouse
+from embergrid.models.early_warning import GrowthModel, fire_starts
 from embergrid.models.fire_power import PowerModel
 from embergrid.models.hot_spot_types import TypeClassifier
 from embergrid.models.risk import RiskModel, cell_months
@@ -23,16 +25,10 @@ from embergrid.sources.dataset import read_table, read_tables, table_path
 from embergrid.sources.observation_table import EXTERNAL_TABLE, LINEAGE, observation_table
 from embergrid.sources.tables import require_schema, store
 from embergrid.streaming import confirmations, sessions, surges, totals
-from embergrid.streaming.job import read_feed_stream
+from embergrid.streaming.job import StreamJob, read_feed_stream
 from embergrid.streaming.observations import ingest, keep_latest
-from embergrid.warehouse.build import (
-    COUNTRY_TABLE,
-    FACT_TABLE,
-    LAND_AREA_TABLE,
-    build_warehouse,
-    load_lookup,
-    read_facts,
-)
+from embergrid.warehouse.aliases import read_aliases
+from embergrid.warehouse.build import build_warehouse, load_lookup, read_facts
 from embergrid.warehouse.full_run import run_all_stages
 
 
@@ -77,6 +73,11 @@ def load_new(spark: SparkSession, raw: str, table: str, quarantine: str) -> list
     return loading.load_new_files(spark, raw, table, quarantine)
 
 
+def import_folder(spark: SparkSession, source: str, raw: str, table: str, quarantine: str) -> DataFrame:
+    """Land and load the new CSV files of a hand-filled folder from any depth, and account for each raw file."""
+    return loading.import_folder(spark, source, raw, table, quarantine)
+
+
 def register(spark: SparkSession, table: str, database: str, name: str = EXTERNAL_TABLE) -> str:
     """Register an observation folder as an external table; fails if the name is taken."""
     return f"exposed {catalog.register_external(observation_table(spark, table), database, name)} Parquet files"
@@ -145,13 +146,33 @@ def merge_delivery(spark: SparkSession, feed: str, table: str) -> None:
 
 def refresh_facts(spark: SparkSession, feed: str, database: str) -> str:
     """Add a delivery's new messages to the fact table."""
-    is_wide = "population" in catalog.read_rebuilt(spark, database, FACT_TABLE).columns
-    dimension = catalog.read_rebuilt(spark, database, COUNTRY_TABLE if is_wide else LAND_AREA_TABLE)
-    folder = catalog.rebuilt_location(spark, database, FACT_TABLE)
-    years = deliveries.refresh_facts(_read_feed(spark, feed), dimension, folder)
-    if catalog.is_registered(spark, database, FACT_TABLE):
-        spark.catalog.refreshTable(catalog.qualified_name(database, FACT_TABLE))
-    return f"years that gained facts: {years}"
+    return f"years that gained facts: {warehouse.refresh_warehouse(_read_feed(spark, feed), database)}"
+
+
+def set_aliases(
+    spark: SparkSession,
+    database: str,
+    aliases: list[str],
+    source_database: str | None = None,
+    table: str | None = None,
+    feed: str | None = None,
+) -> dict[str, str]:
+    """Set FOLDER=NAME aliases for all jobs of a warehouse and correct its facts; FOLDER=FOLDER removes one.
+
+    With --table, that folder is exposed as the source first. --feed holds the deliveries of earlier refreshes.
+    """
+    source_database = source_database or database
+    if table:
+        catalog.refresh_external(observation_table(spark, table), source_database, EXTERNAL_TABLE)
+    merged = read_aliases(spark, database) | dict(alias.split("=", 1) for alias in aliases)
+    merged = {folder: name for folder, name in merged.items() if folder != name}
+    warehouse.set_aliases(spark, merged, source_database, database, _read_feed(spark, feed) if feed else None)
+    return merged
+
+
+def settle_borders(spark: SparkSession, table: str, settled_table: str, removed: str) -> DataFrame:
+    """Copy an observation table, keeping each sighting that several countries list under one of them only."""
+    return borders.write_under_one_country(observation_table(spark, table).read(), settled_table, removed)
 
 
 def deduplicate(spark: SparkSession, table: str) -> None:
@@ -180,16 +201,25 @@ def stream(
     feed: str,
     root: str,
     lookup_csv: str | None = None,
+    database: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> None:
-    """Run a streaming job over what has arrived and stop, or keep it running with --every '5 minutes'."""
+    """Run a streaming job over what has arrived and stop, or keep it running with --every '5 minutes'.
+
+    The totals job follows the country aliases that --database has when it starts.
+    """
     if job == "totals" and not lookup_csv:
         raise ValueError("the totals job needs --lookup-csv")
+
+    def keep_totals(rows: DataFrame, path: str) -> StreamJob:
+        aliases = read_aliases(spark, database) if database else COUNTRY_ALIASES
+        return totals.keep_dashboard_totals(rows, lists.read_lookup_csv(spark, lookup_csv), path, aliases)
+
     define = {
         "ingest": ingest,
         "latest": keep_latest,
-        "totals": lambda rows, path: totals.keep_dashboard_totals(rows, lists.read_lookup_csv(spark, lookup_csv), path),
+        "totals": keep_totals,
         "bulletins": totals.publish_bulletins,
         "surges": surges.raise_alerts,
         "sessions": sessions.track_sessions,
@@ -214,6 +244,11 @@ def score_risk(spark: SparkSession, model: str, detections: str, year: int, mont
     return RiskModel.load(model).score(examples.where((F.col("year") == year) & (F.col("month") == month)))
 
 
+def score_growth(spark: SparkSession, model: str, detections: str) -> DataFrame:
+    """Predict with a saved model how likely each fire among the detections was to grow large on its first day."""
+    return GrowthModel.load(model).score(fire_starts(fires(_read_detections(spark, detections))))
+
+
 def query(spark: SparkSession, name: str, data: str, parameters: list[str] | None = None) -> DataFrame:
     """Run a named query on a data folder. Parameters are Python literals, such as years=[2021] or "country='Peru'"."""
     queries = named_queries()

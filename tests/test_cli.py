@@ -87,6 +87,7 @@ def test_scheduled_load_from_the_source_to_fire_events(run, tmp_path):
         ("hot_spot_type_classifier", "score-types", "predicted_type"),
         ("fire_power_imputation", "score-power", "filled_frp"),
         ("regional_fire_risk", "score-risk --year 2024 --month 2", "risk"),
+        ("large_fire_early_warning", "score-growth", "risk"),
     ],
 )
 def test_a_saved_model_scores_a_later_delivery(run, tmp_path, training, scoring, column):
@@ -102,6 +103,26 @@ def test_all_stages_at_once(run):
         run("measures --database whole_run")
 
 
+def test_aliases_reach_the_whole_run_the_refresh_and_the_streamed_totals(run, tmp_path):
+    lookup = tmp_path / "lookup.csv"
+    lookup.write_text(lookup.read_text().replace("Ardale", "Ardalia"))
+    run("set-aliases --database renamed --aliases Ardale=Ardalia")
+    assert "Ardalia" in run(f"run-all {SELECTION} --lookup-csv @/lookup.csv --root @/run --database renamed")
+    assert run(f"refresh-facts {FEED} --database renamed") == "years that gained facts: [2022, 2024]\n"
+    run(f"stream --job totals {FEED} --root @/stream --lookup-csv @/lookup.csv --database renamed")
+    assert pd.read_parquet(tmp_path / "stream" / "totals").country.tolist() == ["Ardalia"] * 2
+
+
+def test_a_hand_filled_folder_is_imported_and_its_borders_are_settled(run, tmp_path):
+    for country in ("Ardale", "Brill"):
+        (tmp_path / "source" / f"country={country}" / "late").mkdir(parents=True)
+        (tmp_path / "source" / f"country={country}" / "late" / "a.csv").write_text(f"{HEADER}\n{csv_line()}")
+    run("import-folder --source @/source --raw @/raw --table @/table --quarantine @/q")
+    run("settle-borders --table @/table --settled-table @/settled --removed @/removed")
+    assert pd.read_parquet(tmp_path / "settled").country.tolist() == ["Ardale"]
+    assert pd.read_parquet(tmp_path / "removed")[["country", "owner"]].values.tolist() == [["Brill", "Ardale"]]
+
+
 def test_stream_takes_what_has_arrived_and_stops(run, tmp_path):
     run(f"stream --job ingest {FEED} --root @/stream")
     assert sorted(pd.read_parquet(tmp_path / "stream" / "observations").message_id) == [1, 2]
