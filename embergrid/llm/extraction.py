@@ -9,7 +9,7 @@ wrapping its article in <article> or <main>, which many sites do themselves.
 import math
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import groupby
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,11 +28,11 @@ PRIOR_WEIGHTS = {
     "a": -0.5,
     markup.OTHER_TAG: -0.5,
     markup.FURNITURE: -4.0,
-    markup.STRAY_WORD: 0.01,
     markup.LINK_WORD: 0.2,
     markup.WORD: 1.0,
 }
 
+_CONTRADICTED = 0.01
 _LONGEST_WORD = 10
 _PRIOR_TOKENS = 50
 _LEAST_TAG_COST = 0.02
@@ -66,12 +66,16 @@ def extract_main_text(pages: DataFrame, weights: Mapping[str, float] = PRIOR_WEI
 
 
 def main_text(html: str, weights: Mapping[str, float]) -> str:
-    """The text of one page's best region."""
-    tokens = _read(html)[0]
-    region = tokens[best_region([weights[token.kind] * _amount(token) for token in tokens])]
-    runs = groupby(region, key=lambda token: token.breaks_block)
-    blocks = (" ".join("".join(token.text for token in run).split()) for _, run in runs)
-    return "\n".join(filter(None, blocks))
+    """The text of every block that one page's best region touches."""
+    tokens = list(markup.scan(html))
+    claim = _believed_claim(tokens)
+    best = best_region([weights[token.kind] * _amount(token) * _discount(token, claim) for token in tokens])
+    block_of = list(accumulate(token.breaks_block for token in tokens))
+    blocks = {block: [] for block in block_of[best]}
+    for block, token in zip(block_of, tokens):
+        if block in blocks:
+            blocks[block].append(token.text)
+    return "\n".join(filter(None, (" ".join("".join(texts).split()) for texts in blocks.values())))
 
 
 def best_region(scores: Sequence[float]) -> slice:
@@ -87,20 +91,20 @@ def best_region(scores: Sequence[float]) -> slice:
     return best
 
 
-def _read(html: str) -> tuple[list[markup.Token], int]:
-    """A page's tokens, and the claim that marks its article, or 0. Words outside a marked article are strays.
-
-    A claim is believed if it covers a main heading or half of the words; otherwise it may be that of teasers.
-    """
-    tokens = list(markup.scan(html))
+def _believed_claim(tokens: Sequence[markup.Token]) -> int:
+    """The claim that marks a page's article, or 0. One without a main heading or half the words may mark teasers."""
     words = [(token.claim, len(token.text.strip())) for token in tokens if token.kind == markup.WORD]
     for claim in (2, 1):
         covered = sum(size for own, size in words if own >= claim)
         headed = any(token.kind == "h1" and token.claim >= claim for token in tokens)
         if covered and (headed or 2 * covered >= sum(size for _, size in words)):
-            strays = (token.kind in markup.WORDS and token.claim < claim for token in tokens)
-            return [each._replace(kind=markup.STRAY_WORD) if stray else each for each, stray in zip(tokens, strays)], claim
-    return tokens, 0
+            return claim
+    return 0
+
+
+def _discount(token: markup.Token, claim: int) -> float:
+    """Where a page marks its article, the words outside it and the tags inside it count for little."""
+    return _CONTRADICTED if claim and (token.kind in markup.WORDS) == (token.claim < claim) else 1.0
 
 
 def _amount(token: markup.Token) -> int:
@@ -114,7 +118,8 @@ def _amount(token: markup.Token) -> int:
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = Counter()
     for html in (cell.as_py() for batch in batches for cell in batch["html"]):
-        tokens, claim = _read(html or "")
+        tokens = list(markup.scan(html or ""))
+        claim = _believed_claim(tokens)
         for token in tokens if claim else ():
             counts[token.kind, token.claim >= claim] += _amount(token)
     if counts:

@@ -7,7 +7,7 @@ from enum import Enum
 from html import unescape
 from typing import NamedTuple
 
-WORD, LINK_WORD, STRAY_WORD = WORDS = ("#word", "#link-word", "#stray-word")
+WORD, LINK_WORD = WORDS = ("#word", "#link-word")
 FURNITURE, OTHER_TAG = "#furniture", "#other-tag"
 
 # HTML elements by how they behave: without content, holding no markup, starting a block, or running inline.
@@ -16,7 +16,9 @@ RAW = frozenset("iframe noembed noframes noscript script style textarea title".s
 PROSE_BLOCKS = frozenset("blockquote br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr p pre summary".split())
 LIST_BLOCKS = frozenset("li ol table tbody td tfoot th thead tr ul".split())
 LAYOUT_BLOCKS = frozenset("address article body center details div form header hgroup html main section".split())
-INLINE = frozenset("a abbr b cite code em font i img kbd mark q s small span strong sub sup svg time u wbr".split())
+INLINE = frozenset(
+    "a abbr b button cite code em font i img kbd label mark q s select small span strong sub sup svg time u wbr".split()
+)
 BLOCKS = PROSE_BLOCKS | LIST_BLOCKS | LAYOUT_BLOCKS
 
 # Elements, and words in an element's class, id or role, that mark what surrounds an article.

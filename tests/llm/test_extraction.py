@@ -14,7 +14,8 @@ from tests.llm.corpora import prose, rows_of, with_clashing_columns
 
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 2)}</a></li>' for n in range(8)) + "</ul>"
 BODY = (
-    f"<h1>Tide &amp; time</h1>\n<p>{prose(1, 30)} <a href='/x?a>b'>li<b>nk</b></a>\n  end.<p>caf&eacute;&nbsp;&#x263A; 1 < 2"
+    f"<h1>Tide &amp; time</h1>\n<p>{prose(1, 30)} <a href='/x?a>b'>li<b>nk</b></a>\n  end."
+    "<p>caf&eacute;&nbsp;&#x263A; 1 < 2"
     f"<div class='ad-slot'>{prose(2, 12)}</div><script>if (a < b) write('</p><p>no')</script><!-- <p>no</p> -->"
     f"<ul><li>{prose(3, 5)}<li>{prose(4, 5)}</ul><p>{prose(5, 25)}</p><p>End.</p>"
 )
@@ -29,7 +30,8 @@ LAYOUTS = {
     "whole page in a form": f"<form method=post><div class=menu>{LINKS}</div><div>{BODY}</div></form>",
     "wrapper named like a sidebar": f"<div class='page sidebar-left'><div id=masthead><h1>{prose(6, 3)}</h1></div>"
     f"<div>{BODY}</div><div class=widget>{prose(7, 80)}</div></div>",
-    "nameless comments": f"<div><p>{prose(6, 60)}</div><main><article>{BODY}</article><div><p>{prose(7, 400)}</div></main>",
+    "nameless comments": f"<div><p>{prose(6, 60)}</div><main><article>{BODY}</article>"
+    f"<div><p>{prose(7, 400)}</div></main>",
     "teasers as articles": f"<div>{BODY}</div><div>{LINKS}<article>{prose(6, 9)}</article></div>",
     "menu never closed": f"<div class=nav>{LINKS}<article>{BODY}</article>",
 }
@@ -75,7 +77,14 @@ def test_weights_follow_the_labels(spark):
     page = f"<ul>{'<li>x</li>' * 9}</ul><article>{f'<div>{prose(1, 3)}</div>' * 9}</article>"
     weights = fit_weights(spark.createDataFrame([(page,)] * 200, "html string"))
     assert weights["li"] < -4 < -0.2 < weights["div"] < 0 < weights[markup.WORD]
-    assert (main_text(page, weights).count("\n"), main_text(page, PRIOR_WEIGHTS).count("\n")) == (8, 0)
+    unlabelled = page.replace("article>", "section>")
+    assert [main_text(unlabelled, each).count("\n") for each in (weights, PRIOR_WEIGHTS)] == [8, 0]
+
+
+def test_links_and_short_blocks_at_the_edges_stay(learned):
+    paragraph, text = f"<p><a href=/>See</a> {prose(1, 20)} <a href=/>this</a></p>", f"See {prose(1, 20)} this"
+    marked = f"<article><header><h1>Title</h1></header><div class=share>x</div><div>{paragraph}</div></article>"
+    assert [main_text(page, learned) for page in (paragraph, marked)] == [text, f"Title\n{text}"]
 
 
 @pytest.mark.parametrize("unit", ["<", "<a ", "<div>", "</div>", "<!--", '<a b="', "<a b='c' ", "&#1", "9", "<script>"])
@@ -86,7 +95,8 @@ def test_broken_markup_takes_linear_time(unit):
 def test_odd_rows(spark):
     long = prose(1, 200_000)
     cases = [(None, ""), ("", ""), ("<nav>menu</nav>", ""), ("just  text", "just text"), (f"<p>{long}", long)] * 2
-    pages = with_clashing_columns(spark.createDataFrame([(*case, "old") for case in cases], "html string, wanted string, text string"))
+    pages = spark.createDataFrame([(*case, "old") for case in cases], "html string, wanted string, text string")
+    pages = with_clashing_columns(pages)
     extracted = extract_main_text(pages, fit_weights(pages))
     assert extracted.columns == pages.columns
     assert [row.text == row.wanted for row in extracted.collect()] == [True] * len(cases)
