@@ -8,7 +8,7 @@ of all runs with a loser tree (Knuth, "The Art of Computer Programming", 5.4.1).
 import math
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,11 @@ ORDER = ("url_key", "date", "page_id", "archive", "offset")
 
 _RUN_SCHEMA = pa.schema([("url_key", pa.string()), *(field for field in RECORD_SCHEMA if field.name != "payload")])
 _INDEX_SCHEMA = _RUN_SCHEMA.append(pa.field("position", pa.int64()))
-_URL = re.compile(r"(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?([^/?#]*?)\.?(:\d+)?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?", re.DOTALL)
+_URL = re.compile(
+    r"""(?:[a-z][a-z0-9+.-]*://)? (?:[^/?#]*@)?
+    (?P<host>[^/?#]*?) \.? (?P<port>:\d+)? (?P<path>/[^?#]*)? (?:\?(?P<query>[^#]*))? (?:\#.*)?""",
+    re.DOTALL | re.VERBOSE,
+)
 _KEYS_PER_READ = 256
 _RANGE_SHIFT = 32
 
@@ -54,7 +58,7 @@ def capture_history(index: DataFrame, url: str) -> DataFrame:
 
 
 def url_key(url: str) -> str:
-    """A form that sorts a site's pages together: `https://www.Example.org/a?y=2&x=1#top` is `org,example)/a?x=1&y=2`."""
+    """A form that sorts by site: `https://www.Example.org/a?y=2&x=1#top` is `org,example)/a?x=1&y=2`."""
     host, port, path, query = _URL.fullmatch(url.lower()).groups("")
     labels = re.sub(r"^www\d*\.", "", host).split(".")
     site = host if labels[-1].isdigit() else ",".join(reversed(labels))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.llm.arrays import bounded_batches, mix, offsets_of, ranges, window_hashes
-from embergrid.llm.documents import keyed_rows, keyed_texts
+from embergrid.llm.documents import DOCUMENT_KEY, keyed_rows, keyed_texts
 from embergrid.llm.templates import LITERAL, NAME, Templates, to_templates
 from embergrid.llm.words import whole_windows
 from embergrid.operators.joins import lookup_join
@@ -69,7 +69,7 @@ def _contaminated(docs: DataFrame, benchmark: DataFrame, window: int, shortest:
     wanted = materialize_as_table(_distinct_item_windows(benchmark, window, shortest))
     widths = [row.width for row in wanted.select("width").distinct().collect()]
     search = partial(_document_windows, widths=widths, bloom=_bloom_filter(wanted, filter_words))
-    seen = keyed_texts(docs).mapInArrow(search, f"document struct<doc_id long, variant int>, {_WINDOWS}")
+    seen = keyed_texts(docs).mapInArrow(search, f"document {DOCUMENT_KEY}, {_WINDOWS}")
     matches = lookup_join(materialize_as_table(seen), wanted, ["hash", "width", "verbatim"])
 
     shift = F.col("position") - F.col("item.position")
@@ -151,7 +151,7 @@ def _window_rows(
     covered = ranges(start, np.full(len(start), width)).reshape(-1, width)
     is_slot = (templates.kinds[covered] != LITERAL) & (not verbatim)
     slots = covered[is_slot]
-    values = pa.StructArray.from_arrays([templates.kinds[slots], templates.values[slots].view(np.int64)], ["kind", "value"])
+    values = pa.record_batch({"kind": templates.kinds[slots], "value": templates.values[slots].view(np.int64)})
     owners = batch.drop_columns("text").take(text)
     return pa.record_batch(
         {
@@ -160,7 +160,7 @@ def _window_rows(
             "width": np.full(len(start), width, np.int32),
             "verbatim": np.full(len(start), verbatim),
             "hash": hashes[start].view(np.int64),
-            "slots": pa.ListArray.from_arrays(offsets_of(is_slot.sum(axis=1)), values),
+            "slots": pa.ListArray.from_arrays(offsets_of(is_slot.sum(axis=1)), values.to_struct_array()),
         }
     )
 

@@ -99,7 +99,7 @@ def decode_records(archive: bytes | memoryview) -> Iterator[Record]:
             size, digest = len(payload), payload_digest(payload)
             if algorithm == "sha1" and digest != stated:
                 raise ValueError(f"the record at byte {offset} does not match its digest")
-        page_id, refers_to = (int(fields[name]) if name in fields else None for name in ("page-id", "refers-to-page-id"))
+        page_id, refers_to = (int(fields[key]) if key in fields else None for key in ("page-id", "refers-to-page-id"))
         url, date = fields["warc-target-uri"], fields["warc-date"]
         yield Record(url, date, page_id, kind, size, digest, refers_to, offset, length, payload)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Names that the operators use for their own intermediate or result columns.
 CLASHING_NAMES = (
-    "document row variant spans lines hashes rolling starts chunks unique first kept index chunk hash n_lines "
+    "document row variant spans lines hashes rolling starts chunks unique first kept index chunk hash n_lines odd.name "
     "fingerprint component leader score label draw rank split position slots content capture payload shard block"
 ).split()
 
@@ -21,7 +21,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """Add columns whose names an operator might trip over."""
-    return rows.withColumns({name: F.lit(f"own {name}") for name in (*CLASHING_NAMES, "odd.name") if name not in rows.columns})
+    return rows.withColumns({name: F.lit(f"own {name}") for name in CLASHING_NAMES if name not in rows.columns})
 
 
 def prose(seed: int, n_words: int, letters: str = "abcdefghijklmnop") -> str:

@@ -47,7 +47,8 @@ def benchmark(spark):
 
 @pytest.fixture(scope="module")
 def rows():
-    planted = [(i, f"{prose(100 + i, 50)} {text} {prose(200 + i, 50)}") for i, text in (VERBATIM | REPARAMETERISED | CLEAN).items()]
+    cases = VERBATIM | REPARAMETERISED | CLEAN
+    planted = [(i, f"{prose(100 + i, 50)} {text} {prose(200 + i, 50)}") for i, text in cases.items()]
     halves = [(30, " ".join(SHORT_ITEM.split()[:4])), (31, " ".join(SHORT_ITEM.split()[4:]))]
     return [*planted, *halves, (40, f"{prose(8, 100_000)} {ITEM}"), (40, "clean"), (None, ITEM), *odd_rows()]
 

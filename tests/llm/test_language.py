@@ -21,7 +21,8 @@ def labelled(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(lang, prose(n, 30, letters)) for lang, letters in ALPHABETS.items() for n in range(600 if lang == "aa" else 20)]
+    sizes = {"aa": 600, "bb": 20, "cc": 20}
+    rows = [(lang, prose(n, 30, letters)) for lang, letters in ALPHABETS.items() for n in range(sizes[lang])]
     odd = [(None, "no label"), ("dd", None), ("dd", "123"), *[("bb", prose(0, 30, ALPHABETS["bb"]))] * 5]
     return fit_languages(labelled(spark, rows + odd), sample_rows=200, landmarks=24)
 
@@ -55,8 +56,8 @@ def test_held_out_labels_play_no_part(spark, small_data, tmp_path):
 
 def test_odd_rows(spark, model):
     late_letters = "0 " * 300_000 + prose(1000, 50, ALPHABETS["cc"])
-    rows = [(1, None), (2, ""), (3, "12 + 3 ☺"), (4, late_letters), (5, "字" * 9), (None, prose(1001, 9, ALPHABETS["bb"]))]
-    rows += [(6, prose(1002, 100_000, ALPHABETS["aa"]))] * 2
+    rows = [(1, None), (2, ""), (3, "12 + 3 ☺"), (4, late_letters), (5, "字" * 9)]
+    rows += [(None, prose(1001, 9, ALPHABETS["bb"])), *[(6, prose(1002, 100_000, ALPHABETS["aa"]))] * 2]
     docs = with_clashing_columns(documents(spark, rows))
     found = {doc_id: rest for doc_id, *rest in rows_of(identify_languages(docs, model), "doc_id", "lang_pred", "score")}
     assert model.languages == tuple(ALPHABETS)

@@ -35,7 +35,8 @@ def test_features_do_not_depend_on_the_neighbouring_texts():
     offsets, features, values = sparse_features(pa.array(texts))
     for text, begin, end in zip(texts, offsets, offsets[1:]):
         _, own_features, own_values = sparse_features(pa.array([text], pa.string()))
-        assert (features[begin:end].tolist(), values[begin:end].tolist()) == (own_features.tolist(), own_values.tolist())
+        assert features[begin:end].tolist() == own_features.tolist()
+        assert values[begin:end].tolist() == own_values.tolist()
 
 
 def test_query_is_accurate_on_the_held_out_quarter(spark, medium_data, given_rows):
@@ -53,7 +54,8 @@ def test_word_order_is_learned_across_shards(spark, monkeypatch):
     rows = [(i, f"{prose(i, 3)} {('lamp oil', 'oil lamp')[i % 2]} {prose(-i - 5000, 3)}") for i in range(800)]
     docs = documents(spark, rows)
     model = fit_quality(docs, labels(spark, [(i, i % 2) for i in range(700)]), sample_rows=600)
-    assert rows_of(score_quality(docs.where("doc_id >= 700"), model), "doc_id", "predicted") == [(i, i % 2) for i in range(700, 800)]
+    scored = score_quality(docs.where("doc_id >= 700"), model)
+    assert rows_of(scored, "doc_id", "predicted") == [(i, i % 2) for i in range(700, 800)]
 
 
 def test_odd_rows(spark):

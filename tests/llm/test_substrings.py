@@ -36,14 +36,14 @@ def brute_force(rows, window=13):
 
 def repetitive_rows(seed, vocabulary="abc"):
     draw = random.Random(seed)
-    return [(doc_id, " ".join(draw.choices(vocabulary, k=draw.randrange(60)))) for doc_id in draw.sample(range(500), 120)]
+    return [(i, " ".join(draw.choices(vocabulary, k=draw.randrange(60)))) for i in draw.sample(range(500), 120)]
 
 
 @given(st.lists(st.none() | st.text(" \t\n\r\x0b\x0c\x1cab é 😀"), max_size=6))
 def test_words_are_split_at_ascii_white_space(texts):
     words = split_words(pa.array(["skipped", *texts], pa.string())[1:])
     codes, distinct = words.vocabulary()
-    assert [word[:-1] for word in distinct.take(codes).to_pylist()] == [word for text in texts for word in words_of(text)]
+    assert distinct.take(codes).to_pylist() == [f"{word} " for text in texts for word in words_of(text)]
     assert words.counts.tolist() == [len(words_of(text)) for text in texts]
 
 
@@ -54,7 +54,8 @@ def test_query_matches_brute_force(spark, medium_data, given_rows):
 
 
 def test_odd_rows_match_brute_force(spark):
-    assert rows_of(remove_repeated_passages(with_clashing_columns(documents(spark, odd_rows())))) == brute_force(odd_rows())
+    docs = with_clashing_columns(documents(spark, odd_rows()))
+    assert rows_of(remove_repeated_passages(docs)) == brute_force(odd_rows())
 
 
 def test_thirteen_shared_words_go_and_twelve_stay(spark):

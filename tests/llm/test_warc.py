@@ -83,7 +83,8 @@ def test_odd_pages_come_back(spark, tmp_path, request, huge):
     records = read_archives(spark, str(folder)).collect()
     assert in_order([record[name] for name in RESULT] for record in records) == expected_records(ODD_PAGES)
     assert rows_of(index_captures(spark, str(folder)), *RESULT) == expected_records(ODD_PAGES)
-    assert {bytes(each.payload) for each in records if each.payload is not None} == {(h or "").encode() for *_, h in ODD_PAGES}
+    payloads = {each.payload.decode() for each in records if each.payload is not None}
+    assert payloads == {html or "" for *_, html in ODD_PAGES}
 
     members = [gzip.decompress((folder / each.archive).read_bytes()[each.offset :][: each.length]) for each in records]
     heads = [member.partition(b"\r\n\r\n")[0].decode() for member in members]
@@ -95,7 +96,8 @@ def test_odd_pages_come_back(spark, tmp_path, request, huge):
 
 
 def test_index_is_ordered_across_archives_and_ranges(spark, tmp_path):
-    urls = ["https://www.example.org/hot", "http://example.org/hot#part", *(f"http://s{n}.example.com/" for n in range(3))]
+    urls = ["https://www.example.org/hot", "http://example.org/hot#part"]
+    urls += [f"http://site{n}.example.com/" for n in range(3)]
     rows = pages(spark, [(i, urls[i % 5], f"version {i // 50}") for i in range(400)])
     captured_at = F.timestamp_seconds(1_700_000_000 + F.col("page_id") * 37 % 101)
     write_archives(rows, str(tmp_path / "crawl"), captured_at, archive_bytes=200)
