@@ -4,6 +4,8 @@ Each stage takes (spark, docs, sf_dir), where `sf_dir` is the data folder, and w
 it kept. All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from embergrid.llm.language import fit_languages, keep_identified
 from embergrid.llm.line_chunks import remove_repeated_chunks
 from embergrid.llm.packing import pack_documents
 from embergrid.llm.simhash import drop_near_duplicates
+from embergrid.session import build_session
 from embergrid.sources.folders import Folder, escape_glob
 from embergrid.sources.workspace import new_workspace
 
@@ -30,7 +33,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A changed text gets its `n_chars` anew. All other rows, null and empty texts among them, pass unchanged.
     """
-    cleaned = remove_repeated_chunks(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")))
+    other_columns = F.struct("*").withField("text", F.lit(""))
+    cleaned = remove_repeated_chunks(docs.select("doc_id", "text", other_columns.alias("row")))
     changed, row = F.col("n_removed_lines") > 0, F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -79,3 +83,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
                 folder.move(f"{area}/{name}", name)
         docs = spark.read.parquet(escape_glob(folder / name))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the data folder")
+    parser.add_argument("--output", required=True, help="the folder for the stages' results")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.output)
