@@ -31,7 +31,8 @@ def daily_perimeters(nodes: DataFrame, min_cells: int = LARGE_FIRE_CELLS) -> Dat
     the fire does. Spark finds the corners of the outlines; only those reach Python, to be chained into rings.
     """
     day = F.unix_date(node_date("node"))
-    cells = nodes.groupBy("event", node_cell("node")).agg(F.min("node").alias("first_burn"), F.max(day).alias("last_day"))
+    by_cell = nodes.groupBy("event", node_cell("node"))
+    cells = by_cell.agg(F.min("node").alias("first_burn"), F.max(day).alias("last_day"))
     sizes = cells.groupBy("event").agg(F.count("*").alias("size"), F.max("last_day").alias("last_day"))
     large = materialize(sizes.where(F.col("size") >= min_cells).drop("size"))
     burned = materialize(
@@ -64,7 +65,7 @@ def _daily_corners(burned: DataFrame) -> DataFrame:
     A grid point is on the outline from the day on which the first of its four cells burns until the last does,
     so the interior of a fire adds nothing to later days.
     """
-    offsets = ", ".join(f"struct({north} AS north, {east} AS east, {seen} AS quadrant)" for north, east, seen in _GRID_POINTS)
+    offsets = ", ".join("struct({} AS north, {} AS east, {} AS quadrant)".format(*point) for point in _GRID_POINTS)
     burn_days = {quadrant: F.min(F.when(F.col("quadrant") == quadrant, F.col("day"))) for quadrant in rings.QUADRANTS}
     last_exposed = F.when(F.count("*") == 4, F.max("day") - 1).otherwise(F.max("last_day"))
     pattern = sum(F.when(F.col(f"day_{quadrant}") <= F.col("day"), quadrant).otherwise(0) for quadrant in burn_days)

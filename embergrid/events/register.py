@@ -90,7 +90,7 @@ class EventRegister:
         new_nodes = linked.where("old_event IS NULL").select("node", "event")
 
         members = old_nodes.selectExpr("node", "successor AS event").unionByName(new_nodes)
-        retired = old_events.where("event != successor").drop("joined_into").withColumnRenamed("successor", "joined_into")
+        retired = old_events.where("event != successor").withColumn("joined_into", F.col("successor")).drop("successor")
         upsert(self.events, _describe(members).join(never_broadcast(changes), "event").unionByName(retired), ["event"])
         renamed = old_nodes.where("event != successor")
         written = renamed.selectExpr("node", "successor AS event").unionByName(new_nodes)

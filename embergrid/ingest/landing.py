@@ -33,28 +33,25 @@ def land_files(files: DataFrame, lines: DataFrame, raw_dir: str) -> int:
     """
     spark = files.sparkSession
     folder = Folder(spark, raw_dir)
+    # A missing header becomes a blank line, so that lines stay lines.
+    with_lines = lines.select("file_id", F.lit("").alias("blank_line")).distinct()
+    header = F.coalesce("header_line", "blank_line").alias("header_line")
+    # One short row per file: no more than the listing that Spark itself keeps of any folder that it reads.
+    listed = files.join(with_lines, "file_id", "left").select("file_id", "file_path", header).toArrow()
+    present = in_parallel(folder.exists, map(raw_csv.stored_name, listed["file_path"].to_pylist()))
+    missing = listed.filter(pa.array([not found for found in present], pa.bool_()))
     with folder.staging_area() as area:
-        present = path_table(spark, raw_csv.list_csv_files(spark, raw_dir))
-        with_lines = lines.select("file_id", F.lit("").alias("blank_line")).distinct()
-        # A missing header becomes a blank line, so that lines stay lines.
-        missing = materialize(
-            files.join(present, "file_path", "left_anti")
-            .join(with_lines, "file_id", "left")
-            .select("file_id", "file_path", F.coalesce("header_line", "blank_line").alias("header_line"))
-        )
-        # One short row per file: no more than the listing that Spark itself keeps of any folder that it reads.
-        targets = missing.collect()
-        _write_parts(missing.where("header_line IS NOT NULL"), lines, folder / f"{area}/text")
-
-        def publish(target) -> None:
-            parts = f"{area}/text/file_id={target.file_id}"
-            if target.header_line is None:
+        _write_parts(spark.createDataFrame(missing.drop_null()), lines, folder / f"{area}/text")
+
+        def publish(file: dict) -> None:
+            parts = f"{area}/text/file_id={file['file_id']}"
+            if file["header_line"] is None:
                 folder.make(parts)
-            folder.move(parts, raw_csv.stored_name(target.file_path))
+            folder.move(parts, raw_csv.stored_name(file["file_path"]))
 
-        in_parallel(publish, targets)
-    log.info("landed %d files in %s", len(targets), folder.path)
-    return len(targets)
+        in_parallel(publish, missing.to_pylist())
+    log.info("landed %d files in %s", len(missing), folder.path)
+    return len(missing)
 
 
 def land_folder(spark: SparkSession, source_dir: str, raw_dir: str) -> int:

@@ -83,7 +83,9 @@ def load_new_files(spark: SparkSession, raw_dir: str, table_path: str, quarantin
     return reports
 
 
-def import_folder(spark: SparkSession, source_dir: str, raw_dir: str, table_path: str, quarantine_path: str) -> DataFrame:
+def import_folder(
+    spark: SparkSession, source_dir: str, raw_dir: str, table_path: str, quarantine_path: str
+) -> DataFrame:
     """Land a hand-filled folder's CSV files and load the new ones; running it again doubles nothing.
 
     Returns each raw file's relative_path, country, n_lines and n_loaded. A file outside all country folders

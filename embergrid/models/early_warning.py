@@ -62,7 +62,8 @@ def _with_surroundings(nodes: DataFrame) -> DataFrame:
     adjacent = {"cells_around": F.count("*"), "power_around": F.sum("power")}
     nodes = with_neighbourhood(nodes, PIXEL_GRID, adjacent, ["acq_date"])
     nodes = with_neighbourhood(nodes, PIXEL_GRID, {"cells_further": F.sum("cells_around")}, ["acq_date"])
-    region = Window.partitionBy(*(F.floor(F.col(axis) / REGION_CELLS) for axis in CELL)).orderBy(F.unix_date("acq_date"))
+    square = (F.floor(F.col(axis) / REGION_CELLS) for axis in CELL)
+    region = Window.partitionBy(*square).orderBy(F.unix_date("acq_date"))
     earlier = region.rangeBetween(Window.unboundedPreceding, -1)
     long_ago = region.rangeBetween(Window.unboundedPreceding, -RECENT_DAYS - 1)
     return nodes.withColumns(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.operators import union_find
-from embergrid.operators.joins import lookup_join, never_broadcast
+from embergrid.operators.joins import find_hot_keys, lookup_join, salted_join
 from embergrid.sources.workspace import materialize, materialize_as_table
 
 # Tasks receive the helper's code, so the package need not be installed on the executors.
@@ -64,7 +64,7 @@ def trace_to_roots(parents: DataFrame) -> DataFrame:
         onward = reduce(DataFrame.union, finished, travelling).selectExpr(
             "node AS ancestor", "ancestor AS beyond", "hops AS more_hops", "arrived"
         )
-        jumped = travelling.drop("arrived").join(never_broadcast(onward), "ancestor")
+        jumped = salted_join(travelling.drop("arrived"), onward, find_hot_keys(travelling, ["ancestor"]))
         latest = materialize(jumped.selectExpr("node", "beyond AS ancestor", "hops + more_hops AS hops", "arrived"))
 
 

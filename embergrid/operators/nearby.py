@@ -63,8 +63,9 @@ def summarise_nearby(
         sparse = (lookup_join(side, crowded, _BUCKET, "left_anti") for side in sides)
         dense = (materialize(lookup_join(side, crowded, _BUCKET, "left_semi")) for side in sides)
         searched = _by_tree(*dense, _BUCKET, max_chord, reach_s, points_per_task).groupBy(*POINT)
-        totals = F.sum("n_matches").alias("n_matches"), *(F.min(name).alias(name) for name in ("least_chord", "least_gap"))
-        found = _by_join(*sparse, max_chord, reach_s).unionByName(searched.agg(*totals))
+        least = (F.min(name).alias(name) for name in ("least_chord", "least_gap"))
+        totals = searched.agg(F.sum("n_matches").alias("n_matches"), *least)
+        found = _by_join(*sparse, max_chord, reach_s).unionByName(totals)
     return found.select(*POINT, "n_matches", great_circle_km(F.col("least_chord")).alias("nearest_km"), "least_gap")
 
 

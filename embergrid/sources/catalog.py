@@ -1,5 +1,6 @@
 """Named tables: external tables over existing folders, and tables that are rebuilt in full."""
 
+import json
 import logging
 import uuid
 from collections.abc import Sequence
@@ -50,7 +51,7 @@ def register_external(table: PartitionedTable, database: str, name: str) -> int:
     table.recover()
     create_database(table.spark, database)
     _create_table(table.spark, qualified_name(database, name), table.schema, table.partition_by, table.path)
-    n_files = len(table.spark.table(qualified_name(database, name)).inputFiles())
+    n_files = len(table.spark.table(qualified_name(database, name))._jdf.inputFiles())
     log.info("%s.%s exposes %d Parquet files", database, name, n_files)
     return n_files
 
@@ -67,9 +68,10 @@ def refresh_external(table: PartitionedTable, database: str, name: str) -> None:
 def recover_external(spark: SparkSession, database: str, name: str) -> DataFrame:
     """Finish any stopped write in the folder behind a name, and read all that it now holds."""
     full_name = qualified_name(database, name)
-    partition_by = [column.name for column in spark.catalog.listColumns(full_name) if column.isPartition]
-    location = _location(spark, f"TABLE EXTENDED {full_name}")
-    refresh_external(PartitionedTable(spark, location, spark.table(full_name).schema, partition_by), database, name)
+    details, schema = _describe(spark, full_name), spark.table(full_name).schema
+    if "partition_columns" in details:
+        PartitionedTable(spark, details["location"], schema, details["partition_columns"]).recover()
+    spark.catalog.refreshTable(full_name)
     return spark.table(full_name)
 
 
@@ -109,7 +111,7 @@ def is_rebuilt(spark: SparkSession, database: str, name: str) -> bool:
 def rebuilt_location(spark: SparkSession, database: str, name: str) -> str:
     """The current folder of a table that `rebuild_table` made, also in a later session without a metastore."""
     if is_registered(spark, database, name):
-        return _location(spark, f"TABLE EXTENDED {qualified_name(database, name)}")
+        return _describe(spark, qualified_name(database, name))["location"]
     home = home_of(spark, database, name)
     finished = home.glob(f"build-*/{_FINISHED}")
     if not finished:
@@ -127,15 +129,16 @@ def read_rebuilt(spark: SparkSession, database: str, name: str) -> DataFrame:
 def home_of(spark: SparkSession, database: str, name: str) -> Folder:
     """The folder in which a database keeps the named table or setting."""
     create_database(spark, database)
-    return Folder(spark, _location(spark, f"DATABASE {_quoted(database)}") + "/" + name)
+    details = dict(spark.sql(f"DESCRIBE DATABASE {_quoted(database)}").collect())
+    return Folder(spark, f"{details['Location']}/{name}")
 
 
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
-def _location(spark: SparkSession, subject: str) -> str:
-    return {row[0]: row[1] for row in spark.sql(f"DESCRIBE {subject}").collect()}["Location"].rstrip("/")
+def _describe(spark: SparkSession, full_name: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {full_name} AS JSON").first()[0])
 
 
 def _create_table(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from embergrid import schemas
 from embergrid.operators.ordered import sort_in_slices
 from embergrid.plans.facts import LAND_AREA_COLUMNS, attach_dimension, in_years, staging_expressions
-from embergrid.sources.catalog import qualified_name, read_rebuilt, rebuild_table, recover_external
+from embergrid.sources.catalog import create_database, qualified_name, read_rebuilt, rebuild_table, recover_external
 from embergrid.sources.observation_table import EXTERNAL_TABLE
 from embergrid.warehouse.aliases import read_aliases
 
@@ -37,6 +37,7 @@ def create_staging_view(
     A write to that table that a stop interrupted is finished first, so the view never starts from half of one.
     """
     recover_external(spark, source_database, source_table)
+    create_database(spark, target_database)
     columns = ", ".join(staging_expressions(read_aliases(spark, target_database)))
     view, source = qualified_name(target_database, STAGING_VIEW), qualified_name(source_database, source_table)
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {source}")

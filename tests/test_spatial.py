@@ -70,7 +70,8 @@ def test_the_nearest_point_of_a_group_is_found_at_any_distance(spark, points_per
     targets += [("spread", rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(40)] + [("lone", 0.0, 0.0)]
     places = [(90.0, 0.0), (0.0, 180.0), *((rng.gauss(1, 9), rng.uniform(170, 180)) for _ in range(30))]
     probes = [(group, *place) for group in ("crowd", "lone", "none", "spread") for place in sorted(places)]
-    sides = (spark.createDataFrame(rows, "name string, latitude double, longitude double") for rows in (probes, targets))
+    schema = "name string, latitude double, longitude double"
+    sides = (spark.createDataFrame(rows, schema) for rows in (probes, targets))
     assert tuples(nearest_in_group(*sides, "name", points_per_task)) == [
         (*probe, pytest.approx(min(kilometres(probe, target) for target in targets if target[0] == probe[0])))
         for probe in probes
