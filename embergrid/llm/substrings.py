@@ -75,8 +75,10 @@ def repeated_spans(
     sent_bytes = total_text_bytes(texts) * router.expansion
     buckets = tasks * max(1, math.ceil(sent_bytes / bucket_bytes / tasks))
     router = replace(router, heavy=_heavy_minimisers(texts, router, sent_bytes / buckets / 4))
+    # What is sent depends on a batch's company, so a task that is run again must see its rows in the same order.
     return (
-        texts.mapInArrow(partial(_send, router=router, buckets=buckets), "bucket int, places binary, words binary")
+        texts.sortWithinPartitions("doc_id", "variant")
+        .mapInArrow(partial(_send, router=router, buckets=buckets), "bucket int, places binary, words binary")
         .repartitionById(tasks, F.col("bucket") % tasks)
         .sortWithinPartitions("bucket")
         .mapInArrow(partial(_search_buckets, window=window), _SPANS)
@@ -218,7 +220,8 @@ def _repeated_windows(places: np.ndarray, packed: pa.Array, window: int) -> np.n
 
 
 def _has_earlier_copy(places: np.ndarray, packed: np.ndarray) -> np.ndarray:
-    return _follows_another(pa.array(packed, pa.large_binary()).dictionary_encode().indices.to_numpy(), places["doc_id"])
+    codes = pa.array(packed, pa.large_binary()).dictionary_encode().indices.to_numpy()
+    return _follows_another(codes, places["doc_id"])
 
 
 def _follows_another(group: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
