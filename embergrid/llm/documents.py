@@ -5,11 +5,13 @@ result. Rows that share only the id, or have none, are different documents.
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embergrid.operators.joins import find_hot_keys, salted_join
+from embergrid.session import session_settings
 from embergrid.sources.dataset import table_path
 
 # One exact type everywhere: a key that differs even in nullability is cast, and its rows are shuffled again.
@@ -49,3 +51,8 @@ def total_text_bytes(docs: DataFrame) -> int:
 def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join stored rows to a lookup that grows with them, dealing the rows of hot keys to several tasks."""
     return salted_join(rows, lookup, find_hot_keys(rows, keys), how)
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Let Spark free each query's shuffle files when it ends, rather than at some later garbage collection."""
+    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})

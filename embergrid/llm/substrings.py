@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.llm.arrays import bounded_batches, changes, mix, ranges, shifted_views, window_hashes
-from embergrid.llm.documents import keyed_texts, total_text_bytes
+from embergrid.llm.documents import freeing_shuffles, keyed_texts, total_text_bytes
 from embergrid.llm.words import split_words, whole_windows
 from embergrid.operators.joins import never_broadcast
 from embergrid.session import shuffle_partitions
+from embergrid.sources.workspace import materialize_as_table
 
 WINDOW_WORDS = 13
 MINIMISER_WORDS = 4
@@ -54,6 +55,9 @@ def remove_repeated_passages(
     by_document = spans.groupBy(F.struct("doc_id", "variant").alias("document")).agg(
         F.collect_list(F.struct("start", "length")).alias("spans")
     )
+    # Storing the spans lets the super-k-mers' shuffle be freed before that of the texts begins.
+    with freeing_shuffles(docs.sparkSession):
+        by_document = materialize_as_table(by_document)
     marked = keyed_texts(docs).join(never_broadcast(by_document), "document", "left")
     return marked.select("document.doc_id", "text", "spans").mapInArrow(
         _cut_out, "doc_id long, text string, n_words long, n_removed long"
