@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from embergrid.operators.joins import find_hot_keys, salted_join
 from embergrid.session import session_settings
 from embergrid.sources.dataset import table_path
+from embergrid.sources.workspace import materialize_as_table
 
 # One exact type everywhere: a key that differs even in nullability is cast, and its rows are shuffled again.
 DOCUMENT_KEY = "struct<doc_id: bigint, variant: int>"
@@ -49,8 +50,11 @@ def total_text_bytes(docs: DataFrame) -> int:
 
 
 def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join stored rows to a lookup that grows with them, dealing the rows of hot keys to several tasks."""
-    return salted_join(rows, lookup, find_hot_keys(rows, keys), how)
+    """Join stored rows to a lookup that grows with them, dealing the rows of hot keys to several tasks.
+
+    The lookup is stored first: Spark splits the milder skew that is left only in a join of two plain shuffles.
+    """
+    return salted_join(rows, materialize_as_table(lookup), find_hot_keys(rows, keys), how)
 
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
