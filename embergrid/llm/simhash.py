@@ -17,9 +17,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from embergrid.functions.numbers import ceil_div
 from embergrid.llm.arrays import bounded_batches, changes, offsets_of, ranges
 from embergrid.llm.documents import in_id_order, keyed_rows, keyed_texts, spread_join
 from embergrid.llm.words import split_words
@@ -37,7 +38,8 @@ _SEED = 42
 _BYTES = 8
 _MEAN_LIST_LENGTH = 128
 _TEXT_BYTES = 1 << 20
-_TILE = ("positions", "bytes", "low_block", "high_block")
+_LIST = ("positions", "bytes")
+_TILE = (*_LIST, "block", "probe_block")
 
 
 def near_duplicate_groups(
@@ -81,29 +83,27 @@ def fingerprints(texts: pa.Array, shingle: int = SHINGLE_WORDS) -> np.ndarray:
     return prints.view(np.int64)
 
 
-def spanning_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Edges (a, b) that connect a stored table's distinct fingerprints exactly as all their links do.
+def linked_components(distinct: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """The `component` of each of a stored table's distinct fingerprints that has a link.
 
-    A list longer than `block_size`, such as a crowd of near copies makes, is cut into blocks, and every
-    two blocks meet in a tile of their own. Tasks return a spanning forest rather than the pairs.
+    A list longer than `block_size`, such as a crowd of near copies makes, is first searched block by block.
+    That connects most of a crowd in linear time. Any link that is still missing has an end outside the list's
+    main component, so only those outsiders are then compared with all blocks.
     """
     if not 0 <= max_distance < _BYTES:
         raise ValueError(f"a shared byte is guaranteed only for distances from 0 to {_BYTES - 1}")
     masks = _position_masks(distinct.count(), max_distance)
     postings = distinct.select("fingerprint", F.explode(F.lit(masks).cast("array<long>")).alias("positions"))
     postings = postings.withColumn("bytes", F.col("fingerprint").bitwiseAND(F.col("positions")))
-    lists = postings.groupBy("positions", "bytes").agg(F.ceil(F.count("*") / block_size).cast("int").alias("blocks"))
-    postings = lookup_join(postings, materialize_as_table(lists.where("blocks > 1")), ["positions", "bytes"], "left")
-    blocks = F.coalesce("blocks", F.lit(1))
-    own, other = F.pmod(F.hash("fingerprint"), blocks), F.col("other")
-    return (
-        postings.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns({"low_block": F.least(own, other), "high_block": F.greatest(own, other)})
-        .select(*_TILE, "fingerprint")
-        .repartition(shuffle_partitions(distinct.sparkSession), *_TILE)
-        .sortWithinPartitions("bytes", *_TILE)
-        .mapInArrow(partial(_link_tiles, max_distance=max_distance), "a long, b long")
-    )
+    lengths = postings.groupBy(*_LIST).agg(ceil_div(F.count("*"), block_size).alias("blocks"))
+    long_lists = materialize_as_table(lengths.where("blocks > 1"))
+    postings = lookup_join(postings, long_lists, _LIST, "left").withColumn("block", _own_block("blocks"))
+
+    components = _connect(_links(postings.withColumns({"probe_block": F.lit(0), "probes": F.lit(1)}), max_distance))
+    if long_lists.isEmpty():
+        return components
+    missing = _links(_outsiders_against_all(postings.where("blocks > 1"), components, block_size), max_distance)
+    return _connect(missing.union(components))
 
 
 def _fingerprint_groups(docs: DataFrame, shingle: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
@@ -113,15 +113,15 @@ def _fingerprint_groups(docs: DataFrame, shingle: int, max_distance: int) -> tup
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, _TEXT_BYTES):
-            yield batch.drop_columns("text").append_column("fingerprint", pa.array(fingerprints(batch["text"], shingle)))
+            prints = pa.array(fingerprints(batch["text"], shingle))
+            yield batch.drop_columns("text").append_column("fingerprint", prints)
 
     texts = keyed_texts(docs).select("document.*", "text")
     prints = texts.mapInArrow(fingerprint, "doc_id long, variant int, fingerprint long")
     prints = materialize_as_table(prints.select(F.struct("doc_id", "variant").alias("document"), "fingerprint"))
     first = F.min(in_id_order(F.col("document"))).alias("first")
     distinct = materialize_as_table(prints.groupBy("fingerprint").agg(first))
-    components = connected_components(spanning_links(distinct, max_distance))
-    linked = distinct.join(never_broadcast(components.withColumnRenamed("vertex", "fingerprint")), "fingerprint")
+    linked = distinct.join(never_broadcast(linked_components(distinct, max_distance)), "fingerprint")
     linked = materialize_as_table(linked)
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
     led = spread_join(linked, leaders, ["component"]).select("fingerprint", "leader")
@@ -143,23 +143,60 @@ def _position_masks(n_fingerprints: int, max_distance: int) -> list[int]:
     ]
 
 
+def _own_block(n_blocks: str) -> Column:
+    return F.zeroifnull(F.pmod(F.xxhash64("fingerprint", "positions"), F.col(n_blocks)))
+
+
+def _outsiders_against_all(postings: DataFrame, components: DataFrame, block_size: int) -> DataFrame:
+    """Tiles in which the fingerprints outside each list's largest component probe every block of that list."""
+    members = postings.join(never_broadcast(components), "fingerprint", "left")
+    members = materialize_as_table(members.withColumn("component", F.coalesce("component", "fingerprint")))
+    outsider_blocks = ceil_div(F.sum("count") - F.max("count"), block_size).alias("probe_blocks")
+    sizes = members.groupBy(*_LIST, "component").count()
+    divided = sizes.groupBy(*_LIST).agg(F.max_by("component", "count").alias("main"), outsider_blocks)
+    members = lookup_join(members, materialize_as_table(divided.where("probe_blocks > 0")), _LIST)
+
+    def each_of(n_blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(n_blocks) - 1))
+
+    outsiders = members.where("component != main").withColumn("probe_block", _own_block("probe_blocks"))
+    probing = outsiders.withColumn("block", each_of("blocks")).withColumn("probes", F.lit(1))
+    probed = members.withColumn("probe_block", each_of("probe_blocks")).withColumn("probes", F.lit(0))
+    return probing.unionByName(probed)
+
+
+def _links(tiled: DataFrame, max_distance: int) -> DataFrame:
+    """A spanning forest (a, b) of the links within each tile that have a probing row at either end."""
+    return (
+        tiled.select(*_TILE, "probes", "fingerprint")
+        .repartition(shuffle_partitions(tiled.sparkSession), *_TILE)
+        .sortWithinPartitions("bytes", *_TILE, F.desc("probes"))
+        .mapInArrow(partial(_link_tiles, max_distance=max_distance), "a long, b long")
+    )
+
+
+def _connect(links: DataFrame) -> DataFrame:
+    return connected_components(links).withColumnRenamed("vertex", "fingerprint")
+
+
 def _link_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     """Link the rows of each tile. Rows come sorted, so only a batch's last tile has to wait for the next."""
-    held = np.empty((len(_TILE) + 1, 0), np.int64)
+    held = np.empty((len(_TILE) + 2, 0), np.int64)
     for batch in batches:
         rows = np.concatenate([held, np.stack([column.to_numpy() for column in batch.columns])], axis=1)
-        complete, held = np.split(rows, [np.flatnonzero(changes(*rows[:-1]))[-1]], axis=1)
+        complete, held = np.split(rows, [np.flatnonzero(changes(*rows[: len(_TILE)]))[-1]], axis=1)
         yield _forest(complete, max_distance)
     yield _forest(held, max_distance)
 
 
 def _forest(rows: np.ndarray, max_distance: int) -> pa.RecordBatch:
-    """Compare every row with the one `gap` places on in its tile, for growing gaps, holding no list of pairs."""
-    tile, prints = np.cumsum(changes(*rows[:-1])), rows[-1]
+    """Compare each probing row with the one `gap` places on in its tile, for growing gaps, holding no list of pairs."""
+    *tile_keys, probes, prints = rows
+    tile = np.cumsum(changes(*tile_keys))
     ahead = np.searchsorted(tile, tile, "right") - np.arange(len(tile)) - 1
     vertices, vertex = np.unique(prints, return_inverse=True)
-    root, left = np.arange(len(vertices)), np.arange(len(tile))
-    for gap in range(1, ahead.max(initial=0) + 1):
+    root, left = np.arange(len(vertices)), np.flatnonzero(probes)
+    for gap in range(1, ahead[left].max(initial=0) + 1):
         left = left[ahead[left] >= gap]
         difference = (prints[left] ^ prints[left + gap]).view(np.uint64)
         shared_bytes = np.bitwise_count((difference.view(np.uint8) == 0).view(np.uint64))

@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from embergrid.llm import queries, simhash
-from embergrid.llm.simhash import drop_near_duplicates, near_duplicate_groups, spanning_links
+from embergrid.llm.simhash import drop_near_duplicates, linked_components, near_duplicate_groups
 from tests.llm.corpora import documents, in_order, odd_rows, prose, rows_of, with_clashing_columns, words_of
 
 
@@ -77,7 +77,7 @@ def test_links_connect_what_all_pairs_would(spark, monkeypatch, distance, list_l
     values |= {centre ^ sum(1 << bit for bit in draw.sample(range(0, 64, 3), 4)) for _ in range(200)}
     values = set(map(signed, values))
     table = spark.createDataFrame([(value,) for value in values], "fingerprint long")
-    edges = spanning_links(table, distance, block_size).collect()
+    edges = linked_components(table, distance, block_size).collect()
     assert groups_of(values, edges) == groups_of(values, all_links(values, distance))
 
 
