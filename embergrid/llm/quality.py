@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.llm.arrays import bounded_batches, changes, text_slices, window_hashes
+from embergrid.llm.documents import freeing_shuffles
 from embergrid.llm.words import split_words, string_hashes, whole_windows
-from embergrid.sources.workspace import materialize_as_table
+from embergrid.sources.workspace import materialize
 
 SAMPLE_ROWS = 16_000
 THRESHOLD = 0.7
@@ -82,18 +83,22 @@ def fit_quality(
     and of several texts the greatest is taken. Without any example, the model scores every text 0.5.
     """
     marked = labels.select("doc_id", F.col(label).cast("double").alias("label")).dropna()
-    chosen = marked.groupBy("doc_id").agg(F.avg("label").alias("label")).orderBy(F.xxhash64("doc_id")).limit(sample_rows)
+    averaged = marked.groupBy("doc_id").agg(F.avg("label").alias("label"))
+    n_labelled, draw = averaged.count(), F.xxhash64("doc_id")
+    # Thinning by the draw first keeps the final cut from gathering `sample_rows` rows from every task.
+    thinned = averaged.where(draw / 2.0**64 + 0.5 <= 2 * sample_rows / max(n_labelled, 1))
+    chosen = thinned.orderBy(draw).limit(sample_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = texts.groupBy(F.xxhash64("doc_id").alias("draw"), "label").agg(F.max("text").alias("text"))
-    examples = materialize_as_table(examples)
-    n_examples = examples.count()
-    shards = max(1, math.ceil(n_examples / _ROWS_PER_SHARD))
-    sharded = examples.repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int")).sortWithinPartitions("draw")
+    examples = texts.groupBy(draw.alias("draw"), "label").agg(F.max("text").alias("text"))
+    shards = max(1, math.ceil(min(n_labelled, sample_rows) / _ROWS_PER_SHARD))
+    sharded = examples.repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int"))
+    sharded = materialize(sharded.sortWithinPartitions("draw"))
 
-    state = np.zeros((2, _BIAS + 1))
+    state = np.zeros((2, _BIAS + 1), np.float32)
     for _ in range(ftrl.passes):
-        steps = sharded.mapInArrow(partial(_one_pass, ftrl=ftrl, start=state), "feature long, z double, n double")
-        summed = steps.groupBy("feature").agg(F.sum("z"), F.sum("n")).toArrow()
+        with freeing_shuffles(docs.sparkSession):
+            steps = sharded.mapInArrow(partial(_one_pass, ftrl=ftrl, start=state), "feature int, z float, n float")
+            summed = steps.groupBy("feature").agg(*(F.sum(name).cast("float") for name in "zn")).toArrow()
         feature, z, n = (column.to_numpy() for column in summed.columns)
         state[:, feature] += np.stack([z, n]) / shards
     weights = ftrl.weights(*state)
@@ -148,7 +153,7 @@ def _one_pass(batches: Iterator[pa.RecordBatch], ftrl: Ftrl, start: np.ndarray)
         for (begin, end), label in zip(pairwise(offsets.tolist()), batch["label"].to_pylist()):
             ftrl.update(state, features[begin:end], values[begin:end], label)
     state -= start
-    changed = np.flatnonzero(state.any(axis=0))
+    changed = np.flatnonzero(state.any(axis=0)).astype(np.int32)
     yield pa.record_batch({"feature": changed, "z": state[0, changed], "n": state[1, changed]})
 
 
