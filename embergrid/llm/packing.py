@@ -26,7 +26,7 @@ from embergrid.session import shuffle_partitions
 MIN_SHARD_BYTES = 2 << 20
 MAX_SHARD_BYTES = 128 << 20
 
-_TEXT_BYTES = 8 << 20
+_TEXT_BYTES = 3 << 20
 _SHARD_SHIFT = 32
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -61,13 +61,14 @@ def pack_documents(
     The columns are doc_id, `start` and `length` in the document's ids, `ids_crc32` (of the piece's ids as
     little-endian 32-bit numbers), `doc_tokens`, `sequence_id`, `offset` in the sequence, and `ids` if wanted.
     Sequence ids rise along the stream, with gaps between shards. A shard is a range of ids that one task
-    packs, and ends with one short sequence.
+    packs, and ends with one short sequence. Spark draws the ranges anew in each run, so store the result.
 
     A null or empty text is the closing id alone. Every row is packed, repeated ones too, and rows without
     an id come first. Other columns are ignored.
     """
     size = total_text_bytes(docs)
-    shards = max(1, math.ceil(size / MAX_SHARD_BYTES), min(shuffle_partitions(docs.sparkSession), size // min_shard_bytes))
+    worth_a_task = min(shuffle_partitions(docs.sparkSession), size // min_shard_bytes)
+    shards = max(1, worth_a_task, math.ceil(size / MAX_SHARD_BYTES))
     definition = read_tokenizer(tokenizer_path)
     pack = partial(_pack_shard, rules=rules, definition=definition, marks=sentence_marks(definition), with_ids=with_ids)
     return (
@@ -129,8 +130,8 @@ class _Stream:
 
     def after(self, position: int) -> "_Stream":
         """The rest of the stream from a position on."""
-        first = int(np.searchsorted(self.ends, position, "right"))
-        return _Stream(self.ids[position:].copy(), self.doc_ids[first:], self.sizes[first:], self.ends[first:] - position)
+        rest = slice(int(np.searchsorted(self.ends, position, "right")), None)
+        return _Stream(self.ids[position:].copy(), self.doc_ids[rest], self.sizes[rest], self.ends[rest] - position)
 
     def cuts(self, rules: PackingRules, marks: np.ndarray) -> list[int]:
         """The best cuts among the ends of documents and sentences, and the steps within long sentences."""

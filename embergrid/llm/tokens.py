@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from embergrid.llm.arrays import offsets_of, strings_between, text_bytes
@@ -14,6 +15,7 @@ from embergrid.llm.words import SPACE
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _WORDS_PER_CALL = 200
+_REMEMBERED_WORDS = 500_000
 _SENTENCE_END = re.compile(r"""[.!?…。！？]["'”’)\]]*$""")
 
 # The bytes that can begin a white-space character in UTF-8.
@@ -36,7 +38,7 @@ class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens, padding or truncation.
 
     A byte-level tokenizer never merges across the space before a word. For those, each distinct word of
-    a batch is encoded only once, which saves most of the time.
+    a batch is encoded only once, and a bounded number are remembered for later batches.
     """
 
     def __init__(self, definition: str):
@@ -44,6 +46,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._token_bytes = self._measure_tokens() if self._splits_before_words() else None
+        self._known_words = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.large_list(pa.int32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of the texts in them. Null counts as empty."""
@@ -56,12 +60,20 @@ class Encoder:
         cut[offsets] = True
         bounds = np.flatnonzero(cut)
         words = strings_between(data, bounds).dictionary_encode()
-        ids, first = self._encode_words(words.dictionary)
-        codes = words.indices.to_numpy()
-        spelled = pa.LargeListArray.from_arrays(first, ids).take(codes)
+        spelled = self._look_up(words.dictionary).take(words.indices)
         return spelled.values.to_numpy(), spelled.offsets.to_numpy()[np.searchsorted(bounds, offsets)]
 
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _look_up(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of distinct words, encoding only those that are not remembered."""
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._known_words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(words.take(new))])
+        self._known_words = pa.concat_arrays([self._known_words, words.take(new)])[:_REMEMBERED_WORDS]
+        self._known_ids = ids[:_REMEMBERED_WORDS]
+        return ids.take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Encode many words per call, and tell their ids apart again by the bytes that each id stands for."""
         data, offsets = text_bytes(words)
         padded, starts = np.append(data, np.uint8(SPACE)), offsets[:-1]
@@ -69,10 +81,10 @@ class Encoder:
         may_follow[::_WORDS_PER_CALL] = False
         calls = strings_between(data, np.append(starts[~may_follow], offsets[-1]))
         ids = np.concatenate([self._ids(text) for text in ("", *calls.to_pylist())])
-        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
     def _splits_before_words(self) -> bool:
         splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
