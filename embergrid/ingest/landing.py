@@ -56,20 +56,20 @@ def land_files(files: DataFrame, lines: DataFrame, raw_dir: str) -> int:
 
 def land_folder(spark: SparkSession, source_dir: str, raw_dir: str) -> int:
     """Land the CSV files of a hand-filled folder, from any depth, under the same relative paths."""
-    present = raw_csv.list_csv_files(spark, raw_dir) if Folder(spark, raw_dir).exists() else []
-    file_paths = sorted(set(raw_csv.list_csv_files(spark, source_dir)).difference(present))
+    present = raw_csv.find_csv_files(spark, raw_dir) if Folder(spark, raw_dir).exists() else {}
+    files = {path: start for path, start in raw_csv.find_csv_files(spark, source_dir).items() if path not in present}
     file_id = F.xxhash64("file_path").alias("file_id")
     line_id = F.struct("part", "split", F.monotonically_increasing_id().alias("serial")).alias("line_id")
-    text = raw_csv.read_text_lines(spark, source_dir, file_paths)
+    text = raw_csv.read_text_lines(spark, source_dir, files)
     text = materialize_as_table(text.select(file_id, line_id, "line_text"))
     headers = materialize(text.groupBy("file_id", "line_id.part").agg(F.min("line_id").alias("line_id")))
     lines = lookup_join(text, headers, ["file_id", "line_id"], "left_anti")
-    return land_files(raw_csv.read_headers(spark, source_dir, file_paths).select(file_id, "*"), lines, raw_dir)
+    return land_files(raw_csv.read_headers(spark, source_dir, files).select(file_id, "*"), lines, raw_dir)
 
 
 def describe_raw_folder(spark: SparkSession, raw_dir: str) -> DataFrame:
     """What lies in a raw folder: file_path, year, country and n_lines without the header."""
-    file_paths = raw_csv.list_csv_files(spark, raw_dir)
+    file_paths = list(raw_csv.find_csv_files(spark, raw_dir))
     parts = raw_csv.read_text_lines(spark, raw_dir, file_paths).groupBy("file_path", "part").count()
     listed = path_table(spark, file_paths).withColumn("n_lines", F.lit(0))
     year = F.regexp_extract("file_path", r"/modis_(-?[0-9]+)_", 1).try_cast("int")

@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from embergrid.schemas import DETECTIONS, INT, LONG, STRING, schema_of
 from embergrid.sources import raw_csv
 from embergrid.sources.folders import Folder, escape_glob
 from embergrid.sources.observation_table import observation_table
-from embergrid.sources.tables import PartitionedTable, no_rows, write_parquet
+from embergrid.sources.tables import ROWS_PER_WRITER, PartitionedTable, no_rows, write_parquet
 from embergrid.sources.workspace import materialize_as_table
 
 QUARANTINE = schema_of(file_path=STRING, reason=STRING, line_text=STRING, n_lines=LONG, load_id=STRING)
@@ -50,9 +50,9 @@ def load_raw_folder(
     Invalid lines go to the quarantine; with `strict` they also fail the load, which then appends
     nothing. Every call appends the whole folder again, unless it repeats an earlier `load_id`.
     """
-    file_paths = _loadable_files(spark, raw_dir)
+    files = _loadable_files(spark, raw_dir)
     table = observation_table(spark, table_path)
-    return _load(raw_dir, file_paths, table, quarantine_path, strict, load_id or uuid.uuid4().hex)
+    return _load(raw_dir, files, table, quarantine_path, strict, load_id or uuid.uuid4().hex)
 
 
 def load_new_files(spark: SparkSession, raw_dir: str, table_path: str, quarantine_path: str) -> list[LoadReport]:
@@ -63,16 +63,16 @@ def load_new_files(spark: SparkSession, raw_dir: str, table_path: str, quarantin
     A run that finds nothing takes a number too. Rows keep the `file_path` that they came from.
     """
     table = observation_table(spark, table_path, "file_path")
-    ledger = _ledger(table)
+    ledger, files = _ledger(table), _loadable_files(spark, raw_dir)
 
     def complete(run_number: int) -> LoadReport:
-        claimed = [row.file_path for row in ledger.read([(run_number,)]).collect()]
+        claimed = {row.file_path: files.get(row.file_path) for row in ledger.read([(run_number,)]).collect()}
         return _load(raw_dir, claimed, table, quarantine_path, False, f"run-{run_number}")
 
     (last_load,) = max(ledger.partitions(), default=(0,))
     reports = [complete(last_load)] if last_load and not table.has_applied(f"run-{last_load}") else []
     loaded = {row.file_path for row in ledger.read().collect()}
-    new_files = [path for path in _loadable_files(spark, raw_dir) if path not in loaded]
+    new_files = [path for path in files if path not in loaded]
     idle_runs = Folder(spark, table.folder / ".ledger/idle-runs")
     run_number = max([last_load, *map(int, idle_runs.glob("[0-9]*"))]) + 1
     if new_files:
@@ -120,21 +120,26 @@ def _ledger(table: PartitionedTable) -> PartitionedTable:
     return PartitionedTable(table.spark, table.folder / ".ledger/files", LOADED_FILES, ["run_number"])
 
 
-def _loadable_files(spark: SparkSession, raw_dir: str) -> list[str]:
-    file_paths = raw_csv.list_csv_files(spark, raw_dir)
-    if strays := [path for path in file_paths if not raw_csv.has_country(path)]:
+def _loadable_files(spark: SparkSession, raw_dir: str) -> dict[str, str | None]:
+    files = raw_csv.find_csv_files(spark, raw_dir)
+    if strays := [path for path in files if not raw_csv.has_country(path)]:
         log.warning("%d CSV files lie in no country folder and are not loaded, such as %s", len(strays), strays[0])
-    return list(filter(raw_csv.has_country, file_paths))
+    return {path: beginning for path, beginning in files.items() if raw_csv.has_country(path)}
 
 
 def _load(
-    raw_dir: str, file_paths: Sequence[str], table: PartitionedTable, quarantine_path: str, strict: bool, load_id: str
+    raw_dir: str,
+    files: Mapping[str, str | None],
+    table: PartitionedTable,
+    quarantine_path: str,
+    strict: bool,
+    load_id: str,
 ) -> LoadReport:
     """Parse the text once, into typed columns from which the quarantine, the table and the counts each take theirs."""
     if table.recover().has_applied(load_id):
         return LoadReport()
-    headers = raw_csv.read_headers(table.spark, raw_dir, file_paths)
-    lines = parse_lines(headers, raw_csv.read_text_lines(table.spark, raw_dir, file_paths), "file_path")
+    headers = raw_csv.read_headers(table.spark, raw_dir, files)
+    lines = parse_lines(headers, raw_csv.read_text_lines(table.spark, raw_dir, files), "file_path")
     is_header = F.col("line_text") == F.regexp_replace("header_line", "^\N{BYTE ORDER MARK}", "")
     fault = F.when(F.col("reason").isNotNull(), F.struct("part", "line_text", is_header.alias("is_header")))
     parsed = materialize_as_table(lines.select(*DETECTIONS.names, "file_path", "reason", fault.alias("fault")))
@@ -144,8 +149,9 @@ def _load(
         raise InvalidLines(f"{n_rejected} invalid lines, listed in {quarantine_path}; nothing was appended")
 
     accepted = as_observations(parsed.where("reason IS NULL"), "file_path")
-    table.append(accepted.select(*table.schema.names), change_id=load_id, count_first=True)
-    return LoadReport(len(file_paths), accepted.count(), n_rejected)
+    n_loaded = accepted.count()
+    table.append(accepted.select(*table.schema.names), change_id=load_id, count_first=n_loaded > ROWS_PER_WRITER)
+    return LoadReport(len(files), n_loaded, n_rejected)
 
 
 def _rejected_lines(parsed: DataFrame) -> DataFrame:

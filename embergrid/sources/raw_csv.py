@@ -9,7 +9,8 @@ silently skips blank lines.
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +39,7 @@ _TEXT_LINES = schemas.schema_of(
     file_path=schemas.STRING, part=schemas.STRING, split=schemas.LONG, line_text=schemas.STRING
 )
 _COUNTRY_FOLDER = r"(?s)^(?:.*/)?country=([^/]+)/"
+_ESCAPED_PERCENT = "%25(?=(25)*3A)"
 _PART_SUFFIX = ".txt"
 
 log = logging.getLogger(__name__)
@@ -63,21 +65,36 @@ def stored_name(file_path: str) -> str:
     return re.sub(r"%(?=(25)*3A)", "%25", file_path).replace(":", "%3A")
 
 
-def list_csv_files(spark: SparkSession, raw_dir: str) -> list[str]:
-    """The relative paths in a raw folder, at any depth, that the suffix rule takes."""
-    return sorted(_first_parts(Folder(spark, raw_dir)))
+def find_csv_files(spark: SparkSession, raw_dir: str) -> dict[str, str | None]:
+    """The relative paths, at any depth and in order, that the suffix rule takes.
 
+    Each comes with the stored name of the file that begins it, or None if it landed without any text.
+    """
+    folder = Folder(spark, raw_dir)
+    contents, beginnings = _walk(folder), {}
+    for name in (name for names in contents.values() for name in names if name.endswith(CSV_SUFFIX)):
+        file_path = re.sub(_ESCAPED_PERCENT, "%", name.replace("%3A", ":"))
+        if name in contents:
+            if all(map(_is_part, contents[name])):
+                beginnings[file_path] = contents[name][0]
+        elif folder.is_folder(name):
+            beginnings[file_path] = None
+        elif name.rpartition("/")[2].startswith((".", "_")):
+            log.warning("skipping %s: Spark reads no plain file whose name starts with '.' or '_'", folder / name)
+        else:
+            beginnings[file_path] = name
+    return dict(sorted(beginnings.items()))
 
-def read_headers(spark: SparkSession, raw_dir: str, file_paths: Sequence[str]) -> DataFrame:
-    """The file_path and the exact header_line, null if it is empty, of each file. Only that line is read."""
+
+def read_headers(spark: SparkSession, raw_dir: str, files: Mapping[str, str | None]) -> DataFrame:
+    """The file_path and exact header_line, null for an empty file, of some `find_csv_files`. Only that line is read."""
     folder = Folder(spark, raw_dir)
-    parts = map(_first_parts(folder).get, file_paths)
-    headers = in_parallel(lambda part: part and folder.first_line(part), parts)
-    columns = {"file_path": file_paths, "header_line": headers}
+    headers = in_parallel(lambda beginning: beginning and folder.first_line(beginning), files.values())
+    columns = {"file_path": list(files), "header_line": headers}
     return spark.createDataFrame(pa.table({name: pa.array(texts, pa.string()) for name, texts in columns.items()}))
 
 
-def read_text_lines(spark: SparkSession, raw_dir: str, file_paths: Sequence[str]) -> DataFrame:
+def read_text_lines(spark: SparkSession, raw_dir: str, file_paths: Collection[str]) -> DataFrame:
     """Every line_text of the given files, with its file_path, its `part` and the byte at which its `split` starts.
 
     Each part's header is among the lines, without a byte-order mark.
@@ -92,7 +109,7 @@ def read_text_lines(spark: SparkSession, raw_dir: str, file_paths: Sequence[str]
     download = F.when(uri.endswith(_PART_SUFFIX), F.replace(uri, F.concat(F.lit("/"), part))).otherwise(uri)
     start = F.lit(len(folder.path) + 2)
     decoded = F.substr(F.url_decode(F.replace(download, F.lit("+"), F.lit("%2B"))), start)
-    unescaped = F.regexp_replace(F.replace(decoded, F.lit("%3A"), F.lit(":")), "%25(?=(25)*3A)", "%")
+    unescaped = F.regexp_replace(F.replace(decoded, F.lit("%3A"), F.lit(":")), _ESCAPED_PERCENT, "%")
     return text.select(
         F.when(uri.contains("%"), unescaped).otherwise(F.substr(download, start)).alias("file_path"),
         part.alias("part"),
@@ -120,25 +137,18 @@ def read_uniform_csv(spark: SparkSession, raw_dir: str, infer_types: bool = Fals
     return typed.csv(escape_glob(raw_dir)).fillna({"country": ""})
 
 
-def _first_parts(folder: Folder) -> dict[str, str | None]:
-    """For each CSV download, the stored name of the file that begins it; None if it landed without any text."""
+def _walk(folder: Folder) -> dict[str, list[str]]:
+    """The entries of every subfolder that has any, level by level, leaving out the staging areas."""
     if not folder.exists():
         raise FileNotFoundError(folder.path)
-    contents, pattern = defaultdict(list), "*"
-    while names := [name for name in folder.glob(pattern) if not name.startswith(".staging-")]:
+    contents = defaultdict(list)
+    for depth in count(1):
+        names = [name for name in folder.glob("/".join("*" * depth)) if not name.startswith(".staging-")]
         for name in names:
             contents[name.rpartition("/")[0]].append(name)
-        pattern += "/*"
+        if all(map(_is_part, names)):
+            return contents
 
-    first_parts = {}
-    for name in (name for names in contents.values() for name in names if name.endswith(CSV_SUFFIX)):
-        if name in contents:
-            if all(part.startswith(f"{name}/part-") and part.endswith(_PART_SUFFIX) for part in contents[name]):
-                first_parts[name] = contents[name][0]
-        elif folder.is_folder(name):
-            first_parts[name] = None
-        elif name.rpartition("/")[2].startswith((".", "_")):
-            log.warning("skipping %s: Spark reads no plain file whose name starts with '.' or '_'", folder / name)
-        else:
-            first_parts[name] = name
-    return {re.sub("%25(?=(25)*3A)", "%", name.replace("%3A", ":")): part for name, part in first_parts.items()}
+
+def _is_part(name: str) -> bool:
+    return name.rpartition("/")[2].startswith("part-") and name.endswith(_PART_SUFFIX)

@@ -34,7 +34,8 @@ PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level"
 MILLISECONDS = "TIMESTAMP_MILLIS"
 MICROSECONDS = "TIMESTAMP_MICROS"
 
-_ROWS_PER_WRITER = 500_000
+ROWS_PER_WRITER = 500_000
+
 _MAX_SALTS = 32
 _PENDING = ".pending"
 _APPLIED = ".applied"
@@ -69,7 +70,7 @@ def balance_files(rows: DataFrame, partition_by: Sequence[str], count_first: boo
     Spark goes by compressed size, to which millions of copies of one row add almost nothing. With
     `count_first`, an extra pass over the partition columns splits partitions by their rows as well.
     """
-    hot = count_first and joins.find_hot_keys(rows, partition_by, rows_per_task=_ROWS_PER_WRITER, max_tasks=_MAX_SALTS)
+    hot = count_first and joins.find_hot_keys(rows, partition_by, rows_per_task=ROWS_PER_WRITER, max_tasks=_MAX_SALTS)
     if not hot:
         return rows.hint("rebalance", *partition_by)
     return rows.withColumn("_salt", hot.salt(rows)).hint("rebalance", *partition_by, "_salt").drop("_salt")

@@ -157,7 +157,8 @@ def test_a_load_reads_the_text_once_and_splits_a_month_of_copies(spark, tmp_path
 
     with (
         patch.object(loading, "_quarantine", take_the_text_away),
-        patch("embergrid.sources.tables._ROWS_PER_WRITER", 3000),
+        patch.object(loading, "ROWS_PER_WRITER", 3000),
+        patch("embergrid.sources.tables.ROWS_PER_WRITER", 3000),
         session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200k"}),
     ):
         assert load_raw_folder(spark, *paths) == LoadReport(1, 30_000, 1)
