@@ -6,6 +6,7 @@ identification", 2016). The Nyström method restricts it to a few landmark texts
 per language separates that language from the rest.
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -65,20 +66,20 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from `text` and `lang` of about `sample_rows` distinct texts at most, shared equally among the languages.
 
-    Each language gets its share of the `landmarks`, one at least. Rows without a language or without a letter are
-    passed over, and repeated ones count once. If none is left, the model knows no language.
+    Each language gets its share of the `landmarks`. Rows without a language or without a letter are passed
+    over, and repeated ones count once. If none is left, the model knows no language.
     """
-    sample = materialize_as_table(_balanced_sample(labelled, sample_rows))
+    sample = materialize_as_table(_balanced_sample(labelled, sample_rows, landmarks))
     languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().collect()))
     if not languages:
         return LanguageModel((), np.empty(0, np.int64), np.empty((0, 0), np.float32))
-    basis = _choose_landmarks(sample, max(1, landmarks // len(languages)))
+    basis = _choose_landmarks(sample, landmarks // len(languages))
 
     tasks = min(shuffle_partitions(labelled.sparkSession), _MAX_FIT_TASKS)
     accumulate = partial(_normal_equations, basis=basis, languages=languages)
-    shares = sample.repartition(tasks).mapInArrow(accumulate, "sums binary").collect()
-    summed = sum(np.frombuffer(share.sums) for share in shares).reshape(len(basis), -1)
-    gram, moments = np.split(summed, [len(basis)], axis=1)
+    shares = sample.repartition(tasks).mapInArrow(accumulate, "cell int, value double")
+    summed = shares.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
+    gram, moments = np.split(summed["value"].to_numpy().reshape(len(basis), -1), [len(basis)], axis=1)
 
     eigenvalues, eigenvectors = np.linalg.eigh(sum((block.T @ block).astype(np.float64) for _, block in basis.blocks()))
     independent = eigenvalues > _LEAST_EIGENVALUE
@@ -128,10 +129,12 @@ def _presence(texts: pa.Array) -> Iterator[np.ndarray]:
         yield present
 
 
-def _balanced_sample(labelled: DataFrame, sample_rows: int) -> DataFrame:
+def _balanced_sample(labelled: DataFrame, sample_rows: int, max_languages: int) -> DataFrame:
     """Draw by a hash of the text, so that the sample depends neither on the row order nor on ids."""
     named = labelled.select("lang", "text").where(F.col("lang").isNotNull())
-    counts = named.groupBy("lang").count().collect()
+    counts = named.groupBy("lang").count().orderBy("lang").take(max_languages + 1)
+    if len(counts) > max_languages:
+        raise ValueError(f"more than {max_languages} languages need more than {max_languages} landmarks")
     fractions = F.create_map(*(F.lit(value) for lang, n in counts for value in (lang, sample_rows / len(counts) / n)))
     drawn = named.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     chosen = F.col("draw") <= fractions.cast("map<string, double>")[F.col("lang")]
@@ -161,11 +164,11 @@ def _choose_landmarks(sample: DataFrame, per_language: int) -> _Landmarks:
 
     def bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for present in (rows for batch in batches for rows in _presence(batch["text"])):
-            yield pa.record_batch({"bitmap": [row.tobytes() for row in np.packbits(present, axis=1)]})
+            yield pa.record_batch({"bitmap": [zlib.compress(row) for row in np.packbits(present, axis=1)]})
 
     ranked = sample.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
     chosen = ranked.where(F.col("rank") <= per_language).mapInArrow(bitmaps, "bitmap binary").collect()
-    packed = np.array([np.frombuffer(bitmap, np.uint8) for bitmap in sorted(row.bitmap for row in chosen)])
+    packed = np.array([np.frombuffer(zlib.decompress(bitmap), np.uint8) for (bitmap,) in sorted(chosen)])
     ngrams = np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(packed)))
     bits = np.packbits([np.unpackbits(row)[ngrams] for row in packed], axis=0).T.copy()
     return _Landmarks(ngrams, bits, np.sqrt(np.bitwise_count(packed).sum(axis=1), dtype=np.float32))
@@ -181,4 +184,4 @@ def _normal_equations(
         kernel = np.concatenate([sum(rows[:, some] @ block for some, block in basis.blocks()) for rows in vectors])
         targets = np.eye(len(languages))[pc.index_in(batch["lang"], pa.array(languages)).to_numpy()]
         sums += kernel.T @ np.hstack([kernel, targets])
-    yield pa.record_batch({"sums": [sums.tobytes()]})
+    yield pa.record_batch({"cell": np.arange(sums.size, dtype=np.int32), "value": sums.ravel()})
