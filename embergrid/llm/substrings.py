@@ -35,6 +35,12 @@ BUCKET_BYTES = 12 << 20
 _SAMPLE_FRACTION = 0.02
 _LEAST_HEAVY_BYTES = 64 << 10
 _MAX_HEAVY_MINIMISERS = 1_000_000
+_HELD_SUPER_KMERS = 200_000
+_TRAINING_BYTES = 4 << 20
+# Zstandard's trainer can crash the process when given only a handful of examples.
+_FEWEST_EXAMPLES, _MOST_EXAMPLES = 2000, 50_000
+_DICTIONARY_BYTES = 192 << 10
+_COMPRESSION_LEVEL = 6
 
 # Where a super-k-mer stands: its document, its first word and its number of words.
 _PLACE = np.dtype([("doc_id", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("length", "<i4")])
@@ -78,14 +84,17 @@ def repeated_spans(
     tasks = shuffle_partitions(docs.sparkSession)
     sent_bytes = total_text_bytes(texts) * router.expansion
     buckets = tasks * max(1, math.ceil(sent_bytes / bucket_bytes / tasks))
-    router = replace(router, heavy=_heavy_minimisers(texts, router, sent_bytes / buckets / 4))
+    sample = _sample_super_kmers(texts, router)
+    router = replace(router, heavy=_heavy_minimisers(sample, sent_bytes / buckets / 4))
+    dictionary = _train_dictionary(sample, sent_bytes * _SAMPLE_FRACTION)
+    send = partial(_send, router=router, buckets=buckets, dictionary=dictionary)
     # What is sent depends on a batch's company, so a task that is run again must see its rows in the same order.
     return (
         texts.sortWithinPartitions("doc_id", "variant")
-        .mapInArrow(partial(_send, router=router, buckets=buckets), "bucket int, places binary, words binary")
+        .mapInArrow(send, "bucket int, places binary, words binary")
         .repartitionById(tasks, F.col("bucket") % tasks)
         .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_search_buckets, window=window), _SPANS)
+        .mapInArrow(partial(_search_buckets, window=window, dictionary=dictionary), _SPANS)
     )
 
 
@@ -131,29 +140,71 @@ class _Router:
         return route
 
 
-def _heavy_minimisers(texts: DataFrame, router: _Router, heavy_bytes: float) -> np.ndarray:
-    """The minimisers that a sample shows in so many contexts that they would overfill their bucket."""
+class _Parcels:
+    """Compresses the places and words of some super-k-mers.
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Parcels shrink as a growing corpus needs more buckets. A shared `dictionary`, which may be empty, keeps
+    even the smallest compressible.
+    """
+
+    def __init__(self, dictionary: bytes):
+        shared = zstandard.ZstdCompressionDict(dictionary)
+        self._compress_words = zstandard.ZstdCompressor(_COMPRESSION_LEVEL, shared, write_dict_id=False).compress
+        self._decompress_words = zstandard.ZstdDecompressor(shared).decompress
+        self._compress, self._decompress = zstandard.ZstdCompressor().compress, zstandard.ZstdDecompressor().decompress
+
+    def pack(self, places: np.ndarray, packed: np.ndarray) -> tuple[bytes, bytes]:
+        """Places go byte by byte across all rows, which puts their many zeros together."""
+        by_byte = places.view(np.uint8).reshape(-1, _PLACE.itemsize).T
+        return self._compress(by_byte.tobytes()), self._compress_words(b"\n".join(packed))
+
+    def unpack(self, places: bytes, words: bytes) -> tuple[bytes, list[bytes]]:
+        """The bytes of the places, and the packed words of each."""
+        by_byte = np.frombuffer(self._decompress(places), np.uint8).reshape(_PLACE.itemsize, -1)
+        return by_byte.T.tobytes(), self._decompress_words(words).split(b"\n")
+
+
+def _sample_super_kmers(texts: DataFrame, router: _Router) -> DataFrame:
+    """The `route` and `words` of what a sample of the texts would send. It steers routing and compression only."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
             route, places, packed = router.super_kmers(batch)
             sent = ~_has_earlier_copy(places, packed)
-            sizes = np.fromiter(map(len, packed[sent]), np.int64)
-            yield pa.record_batch({"route": route[sent].view(np.int64), "size": sizes})
+            yield pa.record_batch({"route": route[sent].view(np.int64), "words": pa.array(packed[sent], pa.binary())})
+
+    return materialize_as_table(texts.sample(_SAMPLE_FRACTION, seed=1).mapInArrow(cut, "route long, words binary"))
 
-    sampled = texts.sample(_SAMPLE_FRACTION, seed=1).mapInArrow(weigh, "route long, size long")
-    weights = sampled.groupBy("route").agg((F.sum("size") / _SAMPLE_FRACTION).alias("size"))
+
+def _heavy_minimisers(sample: DataFrame, heavy_bytes: float) -> np.ndarray:
+    """The minimisers that occur in so many contexts that they would overfill their bucket."""
+    weights = sample.groupBy("route").agg((F.sum(F.length("words")) / _SAMPLE_FRACTION).alias("size"))
     heaviest = weights.where(F.col("size") > max(heavy_bytes, _LEAST_HEAVY_BYTES)).orderBy(F.desc("size"))
     return np.array([row.route for row in heaviest.take(_MAX_HEAVY_MINIMISERS)], np.int64).view(np.uint64)
 
 
-def _send(batches: Iterator[pa.RecordBatch], router: _Router, buckets: int) -> Iterator[pa.RecordBatch]:
+def _train_dictionary(sample: DataFrame, sample_bytes: float) -> bytes:
+    """A compression dictionary from a few megabytes of the sample; empty if none can be trained on it."""
+    short = sample.select("words").where(F.length("words") < 1000)
+    examples = short.sample(_TRAINING_BYTES / max(sample_bytes, _TRAINING_BYTES), seed=1).take(_MOST_EXAMPLES)
+    if len(examples) < _FEWEST_EXAMPLES:
+        return b""
+    try:
+        trained = zstandard.train_dictionary(_DICTIONARY_BYTES, [bytes(row.words) for row in examples], k=64, d=6)
+    except zstandard.ZstdError:
+        return b""
+    return trained.as_bytes()
+
+
+def _send(
+    batches: Iterator[pa.RecordBatch], router: _Router, buckets: int, dictionary: bytes
+) -> Iterator[pa.RecordBatch]:
     """Make one compressed parcel per batch and bucket.
 
     A super-k-mer with an earlier copy in its own batch is settled already. It goes without its words to an
     arbitrary bucket, so that a passage in a third of all documents reaches its bucket once per batch.
     """
-    compress = zstandard.ZstdCompressor().compress
+    pack = _Parcels(dictionary).pack
     for batch in bounded_batches(batches):
         route, places, packed = router.super_kmers(batch)
         if not len(route):
@@ -163,27 +214,22 @@ def _send(batches: Iterator[pa.RecordBatch], router: _Router, buckets: int) -> I
         route[settled] += settled.astype(np.uint64)
         bucket = (mix(route) % buckets).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
-        parcels = np.split(order, np.flatnonzero(changes(bucket[order]))[1:])
-        yield pa.record_batch(
-            {
-                "bucket": pa.array([bucket[rows[0]] for rows in parcels], pa.int32()),
-                "places": [compress(places[rows].tobytes()) for rows in parcels],
-                "words": [compress(b"\n".join(packed[rows])) for rows in parcels],
-            }
-        )
+        starts = np.flatnonzero(changes(bucket[order]))
+        sent_places, sent_words = zip(*(pack(places[rows], packed[rows]) for rows in np.split(order, starts[1:])))
+        yield pa.record_batch({"bucket": bucket[order[starts]], "places": sent_places, "words": sent_words})
 
 
-def _search_buckets(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _search_buckets(batches: Iterator[pa.RecordBatch], window: int, dictionary: bytes) -> Iterator[pa.RecordBatch]:
+    unpack = _Parcels(dictionary).unpack
     parcels = ([cell.as_py() for cell in row] for batch in batches for row in zip(*batch.columns))
     for _, bucket in groupby(parcels, key=itemgetter(0)):
-        for spans in _search_bucket(bucket, window):
+        for spans in _search_bucket((unpack(places, words) for _, places, words in bucket), window):
             yield pa.record_batch({name: np.ascontiguousarray(spans[name]) for name in _PLACE.names})
 
 
-def _search_bucket(parcels: Iterable[list], window: int) -> Iterator[np.ndarray]:
+def _search_bucket(parcels: Iterable[tuple[bytes, list[bytes]]], window: int) -> Iterator[np.ndarray]:
     """The repeated spans of one bucket. Whole copies leave as they arrive, so memory follows the distinct text."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    places, packed, room = bytearray(), [], 200_000
+    places, packed, room = bytearray(), [], _HELD_SUPER_KMERS
 
     def release_copies() -> np.ndarray:
         held, strings = np.frombuffer(bytes(places), _PLACE), np.array(packed, object)
@@ -191,9 +237,9 @@ def _search_bucket(parcels: Iterable[list], window: int) -> Iterator[np.ndarray]
         places[:], packed[:] = held[~settled].tobytes(), strings[~settled]
         return held[settled]
 
-    for _, parcel_places, parcel_words in parcels:
-        places.extend(decompress(parcel_places))
-        packed.extend(decompress(parcel_words).split(b"\n"))
+    for parcel_places, parcel_words in parcels:
+        places.extend(parcel_places)
+        packed.extend(parcel_words)
         if len(packed) > room:
             yield release_copies()
             room = max(room, 2 * len(packed))

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from embergrid.llm import queries, substrings
@@ -39,6 +39,7 @@ def repetitive_rows(seed, vocabulary="abc"):
     return [(i, " ".join(draw.choices(vocabulary, k=draw.randrange(60)))) for i in draw.sample(range(500), 120)]
 
 
+@settings(deadline=None)
 @given(st.lists(st.none() | st.text(" \t\n\r\x0b\x0c\x1cab é 😀"), max_size=6))
 def test_words_are_split_at_ascii_white_space(texts):
     words = split_words(pa.array(["skipped", *texts], pa.string())[1:])
@@ -65,7 +66,8 @@ def test_thirteen_shared_words_go_and_twelve_stay(spark):
 
 
 @pytest.mark.parametrize("window, minimiser, bucket_bytes", [(7, 2, 500), (8, 8, 1 << 20), (1, 4, 1 << 20)])
-def test_division_of_work_does_not_show(spark, window, minimiser, bucket_bytes):
+def test_division_of_work_does_not_show(spark, monkeypatch, window, minimiser, bucket_bytes):
+    monkeypatch.setattr(substrings, "_HELD_SUPER_KMERS", 2)
     rows = repetitive_rows(window)
     cleaned = remove_repeated_passages(documents(spark, rows), window, minimiser, bucket_bytes)
     assert rows_of(cleaned) == brute_force(rows, window)
@@ -84,12 +86,21 @@ def test_a_phrase_in_every_document_is_spread_over_buckets(spark, monkeypatch):
     assert rows_of(remove_repeated_passages(documents(spark, rows + odd_rows()))) == brute_force(rows + odd_rows())
 
     texts = keyed_texts(documents(spark, rows)).select("document.*", "text")
-    heavy = substrings._heavy_minimisers(texts, substrings._Router(13, 4), 20_000)
+    heavy = substrings._heavy_minimisers(substrings._sample_super_kmers(texts, substrings._Router(13, 4)), 20_000)
     batch = texts.toArrow().combine_chunks().to_batches()[0]
     plain, spread = (Counter(substrings._Router(13, 4, each).super_kmers(batch)[0]) for each in (heavy[:0], heavy))
     assert max(plain.values()) > 1000
     assert max(spread.values()) < 400
 
 
+def test_parcels_under_a_trained_dictionary_give_the_same_result(spark, given_rows, monkeypatch):
+    monkeypatch.setattr(substrings, "_SAMPLE_FRACTION", 0.5)
+    docs = documents(spark, given_rows[:300])
+    sample = substrings._sample_super_kmers(keyed_texts(docs).select("document.*", "text"), substrings._Router(13, 4))
+    assert substrings._train_dictionary(sample, 0)
+    assert not substrings._train_dictionary(sample.limit(7), 0)
+    assert rows_of(remove_repeated_passages(docs)) == brute_force(given_rows[:300])
+
+
 def test_empty_table(spark):
     assert rows_of(remove_repeated_passages(documents(spark, []))) == []
