@@ -37,9 +37,10 @@ def land_files(files: DataFrame, lines: DataFrame, raw_dir: str) -> int:
     with_lines = lines.select("file_id", F.lit("").alias("blank_line")).distinct()
     header = F.coalesce("header_line", "blank_line").alias("header_line")
     # One short row per file: no more than the listing that Spark itself keeps of any folder that it reads.
-    listed = files.join(with_lines, "file_id", "left").select("file_id", "file_path", header).toArrow()
-    present = in_parallel(folder.exists, map(raw_csv.stored_name, listed["file_path"].to_pylist()))
-    missing = listed.filter(pa.array([not found for found in present], pa.bool_()))
+    missing = files.join(with_lines, "file_id", "left").select("file_id", "file_path", header).toArrow()
+    if folder.exists():
+        present = in_parallel(folder.exists, map(raw_csv.stored_name, missing["file_path"].to_pylist()))
+        missing = missing.filter(pa.array([not found for found in present], pa.bool_()))
     with folder.staging_area() as area:
         _write_parts(spark.createDataFrame(missing.drop_null()), lines, folder / f"{area}/text")
 
