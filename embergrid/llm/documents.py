@@ -16,7 +16,7 @@ from embergrid.sources.dataset import table_path
 from embergrid.sources.workspace import materialize_as_table
 
 # One exact type everywhere: a key that differs even in nullability is cast, and its rows are shuffled again.
-DOCUMENT_KEY = "struct<doc_id: bigint, variant: int>"
+DOCUMENT_KEY = "struct<doc_id: bigint, variant: bigint>"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,8 +25,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def document_key() -> Column:
-    """The struct (doc_id, variant), which is never null. The variant separates different texts of one id."""
-    return F.struct("doc_id", F.hash("text")).cast(DOCUMENT_KEY)
+    """The struct (doc_id, variant), which is never null.
+
+    The variant separates different texts of one id. It has 64 bits, because millions of rows may share an id or
+    have none, and 32 bits begin to collide among some tens of thousands.
+    """
+    return F.struct("doc_id", F.xxhash64("text")).cast(DOCUMENT_KEY)
 
 
 def in_id_order(document: Column, *ties: Column) -> Column:

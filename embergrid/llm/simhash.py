@@ -117,7 +117,7 @@ def _fingerprint_groups(docs: DataFrame, shingle: int, max_distance: int) -> tup
             yield batch.drop_columns("text").append_column("fingerprint", prints)
 
     texts = keyed_texts(docs).select("document.*", "text")
-    prints = texts.mapInArrow(fingerprint, "doc_id long, variant int, fingerprint long")
+    prints = texts.mapInArrow(fingerprint, "doc_id long, variant long, fingerprint long")
     prints = materialize_as_table(prints.select(F.struct("doc_id", "variant").alias("document"), "fingerprint"))
     first = F.min(in_id_order(F.col("document"))).alias("first")
     distinct = materialize_as_table(prints.groupBy("fingerprint").agg(first))

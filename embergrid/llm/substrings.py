@@ -43,8 +43,8 @@ _DICTIONARY_BYTES = 192 << 10
 _COMPRESSION_LEVEL = 6
 
 # Where a super-k-mer stands: its document, its first word and its number of words.
-_PLACE = np.dtype([("doc_id", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("length", "<i4")])
-_SPANS = "doc_id long, variant int, start int, length int"
+_PLACE = np.dtype([("doc_id", "<i8"), ("variant", "<i8"), ("start", "<i4"), ("length", "<i4")])
+_SPANS = "doc_id long, variant long, start int, length int"
 
 
 def remove_repeated_passages(

@@ -13,6 +13,9 @@ CLASHING_NAMES = (
     "fingerprint component leader score label draw rank split position slots content capture payload shard block"
 ).split()
 
+# Two texts to which Spark's 32-bit `hash` gives the same value.
+SAME_SHORT_HASH = ("text 30965", "text 390187")
+
 
 def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
     """A table of (doc_id, text) in several partitions."""
@@ -55,6 +58,7 @@ def odd_rows() -> list[tuple]:
         (None, shared),
         (None, prose(6, 30)),
         (None, None),
+        *((None, text) for text in SAME_SHORT_HASH),
         (-(2**63), prose(7, 25)),
         (2**63 - 1, prose(7, 25)),
     ]
