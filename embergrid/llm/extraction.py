@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from embergrid.llm import markup
 from embergrid.llm.arrays import text_slices
+from embergrid.llm.layout import Layout
 
 SAMPLE_PAGES = 5000
 
@@ -33,6 +34,7 @@ PRIOR_WEIGHTS = {
 }
 
 _CONTRADICTED = 0.01
+_UNLIKELY = 0.05
 _LONGEST_WORD = 10
 _PRIOR_TOKENS = 50
 _LEAST_TAG_COST = 0.02
@@ -68,8 +70,7 @@ def extract_main_text(pages: DataFrame, weights: Mapping[str, float] = PRIOR_WEI
 def main_text(html: str, weights: Mapping[str, float]) -> str:
     """The text of every block that one page's best region touches."""
     tokens = list(markup.scan(html))
-    claim = _believed_claim(tokens)
-    best = best_region([weights[token.kind] * _amount(token) * _discount(token, claim) for token in tokens])
+    best = best_region([weights[token.kind] * _amount(token) * share for token, share in zip(tokens, _shares(tokens))])
     block_of = list(accumulate(token.breaks_block for token in tokens))
     blocks = {block: [] for block in block_of[best]}
     for block, token in zip(block_of, tokens):
@@ -91,20 +92,23 @@ def best_region(scores: Sequence[float]) -> slice:
     return best
 
 
-def _believed_claim(tokens: Sequence[markup.Token]) -> int:
-    """The claim that marks a page's article, or 0. One without a main heading or half the words may mark teasers."""
-    words = [(token.claim, len(token.text.strip())) for token in tokens if token.kind == markup.WORD]
-    for claim in (2, 1):
-        covered = sum(size for own, size in words if own >= claim)
-        headed = any(token.kind == "h1" and token.claim >= claim for token in tokens)
-        if covered and (headed or 2 * covered >= sum(size for _, size in words)):
-            return claim
-    return 0
+def _shares(tokens: Sequence[markup.Token]) -> Iterator[float]:
+    """How much of its weight each token keeps.
 
-
-def _discount(token: markup.Token, claim: int) -> float:
-    """Where a page marks its article, the words outside it and the tags inside it count for little."""
-    return _CONTRADICTED if claim and (token.kind in markup.WORDS) == (token.claim < claim) else 1.0
+    Where a page marks its article, the words outside it and the tags inside it count for little. So do, to a lesser
+    degree, the words outside the element that holds the headline and most text, unless a mark speaks against it.
+    """
+    layout = Layout(tokens)
+    marked, likely = layout.marked_article(), layout.likely_article()
+    trusted = likely and (not marked or marked(likely))
+    for token in tokens:
+        is_word = token.kind in markup.WORDS
+        if marked and not marked(token.box):
+            yield _CONTRADICTED if is_word else 1.0
+        elif trusted and not likely.holds(token.box):
+            yield _UNLIKELY if is_word else 1.0
+        else:
+            yield _CONTRADICTED if marked and not is_word else 1.0
 
 
 def _amount(token: markup.Token) -> int:
@@ -119,9 +123,9 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = Counter()
     for html in (cell.as_py() for batch in batches for cell in batch["html"]):
         tokens = list(markup.scan(html or ""))
-        claim = _believed_claim(tokens)
-        for token in tokens if claim else ():
-            counts[token.kind, token.claim >= claim] += _amount(token)
+        marked = Layout(tokens).marked_article()
+        for token in tokens if marked else ():
+            counts[token.kind, marked(token.box)] += _amount(token)
     if counts:
         kinds, inside = zip(*counts)
         yield pa.record_batch({"kind": kinds, "inside": inside, "n": list(counts.values())})

@@ -1,8 +1,10 @@
 """A page as a flat sequence of tags and text, from a tolerant linear scan."""
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from enum import Enum
 from html import unescape
 from typing import NamedTuple
@@ -20,16 +22,27 @@ INLINE = frozenset(
     "a abbr b button cite code em font i img kbd label mark q s select small span strong sub sup svg time u wbr".split()
 )
 BLOCKS = PROSE_BLOCKS | LIST_BLOCKS | LAYOUT_BLOCKS
+_BOXES = frozenset("article div main section table".split())
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 
 # Elements, and words in an element's class, id or role, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer label menu nav object select svg template".split())
-_PAGE_HEADER_NAMES = frozenset("banner header masthead topbar".split())
 _FURNITURE_NAMES = frozenset(
     """ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies dialog foot footer gdpr menu modal nav navbar navigation newsletter notice pager
     pagination popup promo related replies reply share sharing side sidebar signup social sponsor sponsored subscribe
     toolbar widget""".split()
 )
+# Such words that can also name a part of an article, and so count only outside one.
+_OUTER_NAMES = frozenset("alert banner discussion feedback header masthead respond responses topbar".split())
+# Words for a place or a shape that are often glued to another, as in "topnav" and "commentlist".
+_AFFIXES = re.compile("^(?:bottom|left|main|page|right|site|sub|top|user)|(?:area|bar|block|box|list|slot|wrap)$")
+# What opens the readers' comments, in English, French, German and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"[\d\s]*+(?:(?:readers?'? |user |leave a )?(?:comments?|repl(?:y|ies))|commentaires?|kommentare?|comentarios?)"
+    r"[\d\s():]*+",
+    re.IGNORECASE,
+)
 # Such words for the article itself.
 _CONTENT_NAMES = frozenset("article articlebody content entry main post story".split())
 # First words of class names that describe a state or a topic rather than what the element is.
@@ -41,20 +54,46 @@ _TAG = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 _RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for name in RAW}
 _CLOSED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
 
 
-class Token(NamedTuple):
-    """A tag or a run of text. `kind` is what its weight is kept under.
+@dataclass(eq=False)
+class Box:
+    """The page, or an element that divides it. Boxes are numbered as they open; those inside one run up to `last`.
 
-    `claim` is how firmly the markup places it in the article: 2 inside <article>, 1 inside <main>, or else 0.
+    `article` is the <article> that a box is or lies in, and `is_marked` whether it lies in any or in <main>.
     """
 
+    name: str = ""
+    attributes: str = ""
+    number: int = 0
+    parent: "Box | None" = field(default=None, repr=False)
+    article: "Box | None" = field(default=None, repr=False)
+    is_marked: bool = False
+    has_paragraph: bool = False
+    last: float = math.inf
+
+    def child(self, name: str, attributes: str, number: int) -> "Box":
+        """A box inside this one. An article that follows a paragraph of the one around it is a comment or teaser."""
+        box = Box(name, attributes, number, self, self.article, self.is_marked or name in ("article", "main"))
+        if name == "article" and (self.article is None or self.article.has_paragraph):
+            box.article = box
+        return box
+
+    def holds(self, other: "Box") -> bool:
+        """Whether the other box is this one or lies inside it."""
+        return self.number <= other.number <= self.last
+
+
+class Token(NamedTuple):
+    """A tag or a run of text. `kind` is what its weight is kept under, and `box` the innermost one around it."""
+
     kind: str
     text: str
     breaks_block: bool
-    claim: int
+    box: Box
 
 
 class _Furniture(Enum):
@@ -74,9 +113,8 @@ def scan(html: str) -> Iterator[Token]:
     while position < len(html):
         tag = _TAG.search(html, position)
         start = tag.start() if tag else len(html)
-        if start > position and not elements.furniture:
-            kind = LINK_WORD if elements.counts["a"] else WORD
-            yield Token(kind, _decode(html[position:start]), False, elements.claim)
+        if start > position and (token := elements.text(html[position:start])):
+            yield token
         if not tag:
             return
         position = tag.end()
@@ -96,10 +134,18 @@ class _OpenElements:
         self.counts: Counter[str] = Counter()
         self.furniture: list[tuple[int, _Furniture]] = []
         self.had_headline = False
-
-    @property
-    def claim(self) -> int:
-        return 2 if self.counts["article"] else min(self.counts["main"], 1)
+        self.box = Box()
+        self.box_depths: list[int] = []
+        self.n_boxes = self.n_boxes_at_last_word = 0
+
+    def text(self, raw: str) -> Token | None:
+        if not self.furniture and self._begins_comments(raw):
+            self.furniture.append((self.box_depths[-1], _Furniture.LIKELY))
+        if self.furniture:
+            return None
+        if not raw.isspace():
+            self.n_boxes_at_last_word = self.n_boxes
+        return Token(LINK_WORD if self.counts["a"] else WORD, _decode(raw), False, self.box)
 
     def open(self, name: str, attributes: str) -> Token | None:
         if name in BLOCKS and name != "br":
@@ -108,29 +154,40 @@ class _OpenElements:
             self._pop_through(name)
         if self.furniture and self._begins_article(name):
             self.furniture.clear()
-        hidden, claim = bool(self.furniture), self.claim
+        hidden, box = bool(self.furniture), self.box
         self.had_headline |= name == "h1" and not hidden
+        if name == "p" and box.article and not hidden:
+            box.article.has_paragraph = True
         settled = hidden and self.furniture[-1][1] is _Furniture.CERTAIN
-        furniture = None if settled else _furniture(name, attributes, claim)
+        furniture = None if settled else _furniture(name, attributes, box.is_marked)
         if name not in VOID and not (attributes.endswith("/") and name not in BLOCKS and name != "a"):
             if furniture:
                 self.furniture.append((len(self.names), furniture))
+            if name in _BOXES:
+                self.n_boxes += 1
+                self.box = box.child(name, attributes, self.n_boxes)
+                self.box_depths.append(len(self.names))
             self.names.append(name)
             self.counts[name] += 1
         if hidden:
             return None
-        return Token(FURNITURE, "", name not in INLINE, claim) if furniture else _tag(name, claim)
+        return Token(FURNITURE, "", name not in INLINE, box) if furniture else _tag(name, box)
 
     def close(self, name: str) -> Token | None:
         outermost = self.furniture[0][0] if self.furniture else None
         self._pop_through(name)
-        return None if self.furniture or outermost == len(self.names) else _tag(name, self.claim)
+        return None if self.furniture or outermost == len(self.names) else _tag(name, self.box)
 
     def _begins_article(self, name: str) -> bool:
         """Whether a tag shows that the furniture around it was left open, or wraps the whole page."""
         if name != "h1" or self.had_headline or self.counts["aside"]:
             return name == "main"
-        return self.claim == 2 or self.furniture[-1][1] is _Furniture.LIKELY
+        return self.box.article is not None or self.furniture[-1][1] is _Furniture.LIKELY
+
+    def _begins_comments(self, text: str) -> bool:
+        """Whether a text is the first in its box, and a subheading that announces the readers' comments."""
+        is_first = self.box.number > self.n_boxes_at_last_word
+        return is_first and self.names[-1] in _SUBHEADINGS and bool(_COMMENTS_HEADING.fullmatch(text))
 
     def _pop_through(self, name: str) -> None:
         remaining = max(self.counts[name] - 1, 0)
@@ -138,10 +195,14 @@ class _OpenElements:
             self.counts[self.names.pop()] -= 1
         while self.furniture and len(self.names) <= self.furniture[-1][0]:
             self.furniture.pop()
+        while self.box_depths and len(self.names) <= self.box_depths[-1]:
+            self.box_depths.pop()
+            self.box.last = self.n_boxes
+            self.box = self.box.parent
 
 
-def _tag(name: str, claim: int) -> Token:
-    return Token(name if name in BLOCKS or name in INLINE else OTHER_TAG, "", name in BLOCKS, claim)
+def _tag(name: str, box: Box) -> Token:
+    return Token(name if name in BLOCKS or name in INLINE else OTHER_TAG, "", name in BLOCKS, box)
 
 
 def _decode(text: str) -> str:
@@ -149,18 +210,18 @@ def _decode(text: str) -> str:
     return unescape(re.sub(r"&#\d{100,};?", "\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
-def _furniture(name: str, attributes: str, claim: int) -> _Furniture | None:
+def _furniture(name: str, attributes: str, is_marked: bool) -> _Furniture | None:
     if name in _FURNITURE_TAGS:
         return _Furniture.CERTAIN
     if name in ("body", "html", "main"):
         return None
-    values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+    values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
+    if "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", ""):
         return _Furniture.CERTAIN
-    labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
+    labels = _HUMP.sub("-", " ".join(values.get(key, "") for key in ("class", "id", "role"))).lower().split()
     parts = [words for words in (re.findall("[a-z]+", each) for each in labels) if words and words[0] not in _MODIFIERS]
-    words = {word for each in parts for word in each}
-    if (name == "header" or words & _PAGE_HEADER_NAMES) and not claim and not words & (_CONTENT_NAMES - {"main"}):
+    words = {form for each in parts for word in each for form in (word, _AFFIXES.sub("", word, count=1))}
+    if (name == "header" or words & _OUTER_NAMES) and not is_marked and not words & (_CONTENT_NAMES - {"main"}):
         return _Furniture.CERTAIN
     named_content = any(map(_CONTENT_NAMES.issuperset, parts)) and _FURNITURE_NAMES.isdisjoint(labels)
     return _Furniture.LIKELY if name == "form" or (words & _FURNITURE_NAMES and not named_content) else None

@@ -20,6 +20,7 @@ BODY = (
     f"<ul><li>{prose(3, 5)}<li>{prose(4, 5)}</ul><p>{prose(5, 25)}</p><p>End.</p>"
 )
 TEXT = f"Tide & time\n{prose(1, 30)} link end.\ncafé ☺ 1 < 2\n{prose(3, 5)}\n{prose(4, 5)}\n{prose(5, 25)}\nEnd."
+REMARKS = "".join(f"<div><a href=/u>reader</a><p>{prose(20 + n, 40)}</p></div>" for n in range(6))
 LAYOUTS = {
     "semantic": f"<header>{prose(6, 9)}</header><nav>{LINKS}</nav><main><article>{BODY}</article>"
     f"<section id=comments><p>{prose(7, 300)}</p></section></main><aside>{prose(8, 90)}</aside><footer>c</footer>",
@@ -34,6 +35,26 @@ LAYOUTS = {
     f"<div><p>{prose(7, 400)}</div></main>",
     "teasers as articles": f"<div>{BODY}</div><div>{LINKS}<article>{prose(6, 9)}</article></div>",
     "menu never closed": f"<div class=nav>{LINKS}<article>{BODY}</article>",
+    "comments as articles": f"<main><article>{BODY}</article>{REMARKS.replace('div>', 'article>')}</main>",
+    "comments as nested articles": f"<article>{BODY}<section>{REMARKS.replace('div>', 'article>')}</section></article>",
+    "teaser with a headline first": f"<article><h1>{prose(6, 9)}</h1></article><article>{BODY}</article>",
+    "names in camel case": f"<article>{BODY}<div class=latestComments>{REMARKS}</div></article>",
+    "glued names": f"<article><div id=topnav>{LINKS}</div>{BODY}<ol class=commentlist><li>{REMARKS}</ol></article>",
+    "comments under a heading": f"<article>{BODY}<div>\n<h3>6 Comments</h3>{REMARKS}</div></article>",
+    "discussion": f"<div>{BODY}</div><div id=discussion><p>{prose(7, 400)}</div>",
+    "no telling markup": f"<div class=a><p>{prose(6, 40)}</div><div class=b>{BODY}</div><div class=c>{REMARKS}</div>",
+    "no telling markup in main": f"<main><div>{BODY}</div><div>{REMARKS}</div></main>",
+}
+
+# Articles in two parts, of which the first is the longer. Neither may be taken for what surrounds an article.
+DIVIDED = {
+    "sections": "<div><section><h1>Title</h1><p>{}</section><section><p>{}</section></div>",
+    "rows": "<div class=row><h1>Title</h1><p>{}</div><div class=row><p>{}</div>",
+    "headline above both": "<main><h1>Title</h1><div class=a><p>{}</div><div class=b><p>{}</div></main>",
+    "boxes in an article": "<article><div class=a><h1>Title</h1><p>{}</div><div class=b><p>{}</div></article>",
+    "body as an inner article": "<article><h1>Title</h1><article><p>{}<p>{}</article></article>",
+    "discussion in a paper": "<article><h1>Title</h1><p>{}<section id=discussion><p>{}</section></article>",
+    "commentary": "<div class=commentary><h1>Title</h1><p>{}<p class=commentary>{}</div>",
 }
 
 
@@ -60,6 +81,12 @@ def test_layouts(learned, layout):
     assert main_text(page, PRIOR_WEIGHTS) == main_text(page, learned) == TEXT
 
 
+@pytest.mark.parametrize("layout", DIVIDED)
+def test_divided_articles_stay_whole(learned, layout):
+    parts = prose(1, 60), prose(2, 30)
+    assert main_text(DIVIDED[layout].format(*parts), learned) == "\n".join(["Title", *parts])
+
+
 def test_query_returns_the_articles(spark, medium_data):
     pages = read_corpus_table(spark, medium_data, "pages").orderBy("page_id").collect()
     expected = [(page.page_id, page.url, labelled_text(page.html), len(labelled_text(page.html))) for page in pages]
