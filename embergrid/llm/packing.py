@@ -5,7 +5,6 @@ plus a penalty for each cut inside a document is least. Cutting after a document
 costs a little, and within an overlong sentence costs more.
 """
 
-import math
 import zlib
 from collections import deque
 from collections.abc import Iterator, Sequence
@@ -19,12 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.llm.arrays import bounded_batches, offsets_of, ranges
-from embergrid.llm.documents import total_text_bytes
+from embergrid.llm.shards import MIN_SHARD_BYTES, ordered_shards
 from embergrid.llm.tokens import Encoder, read_tokenizer, sentence_marks
-from embergrid.session import shuffle_partitions
-
-MIN_SHARD_BYTES = 2 << 20
-MAX_SHARD_BYTES = 128 << 20
 
 _TEXT_BYTES = 3 << 20
 _SHARD_SHIFT = 32
@@ -61,23 +56,14 @@ def pack_documents(
     The columns are doc_id, `start` and `length` in the document's ids, `ids_crc32` (of the piece's ids as
     little-endian 32-bit numbers), `doc_tokens`, `sequence_id`, `offset` in the sequence, and `ids` if wanted.
     Sequence ids rise along the stream, with gaps between shards. A shard is a range of ids that one task
-    packs, and ends with one short sequence. Spark draws the ranges anew in each run, so store the result.
+    packs, and ends with one short sequence. The same table and settings always give the same sequences.
 
     A null or empty text is the closing id alone. Every row is packed, repeated ones too, and rows without
     an id come first. Other columns are ignored.
     """
-    size = total_text_bytes(docs)
-    worth_a_task = min(shuffle_partitions(docs.sparkSession), size // min_shard_bytes)
-    shards = max(1, worth_a_task, math.ceil(size / MAX_SHARD_BYTES))
     definition = read_tokenizer(tokenizer_path)
     pack = partial(_pack_shard, rules=rules, definition=definition, marks=sentence_marks(definition), with_ids=with_ids)
-    return (
-        docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("split"))
-        .repartitionByRange(shards, "doc_id", "split")
-        .drop("split")
-        .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(pack, _PIECES + (", ids array<int>" if with_ids else ""))
-    )
+    return ordered_shards(docs, min_shard_bytes).mapInArrow(pack, _PIECES + (", ids array<int>" if with_ids else ""))
 
 
 def assemble_sequences(pieces: DataFrame, max_tokens: int = PackingRules.max_tokens, pad_id: int = 0) -> DataFrame:
