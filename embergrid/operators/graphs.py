@@ -45,7 +45,8 @@ def trace_to_roots(parents: DataFrame) -> DataFrame:
     """Follow an acyclic (node, parent) relation to the nodes without a parent: (node, root, hops).
 
     Every pass replaces a node's ancestor by that ancestor's own, which doubles the distance covered.
-    Only the nodes that have not arrived yet are carried into the next pass.
+    Only the nodes that have not arrived yet are carried into the next pass. A finished node that nothing jumped
+    through has no descendant that far away or further, so no later pass reads it.
     """
     latest = materialize(
         parents.select(
@@ -55,17 +56,17 @@ def trace_to_roots(parents: DataFrame) -> DataFrame:
             F.col("parent").isNull().alias("arrived"),
         )
     )
-    finished = []
+    finished, passed_through = [], []
     while True:
-        finished.append(latest.where("arrived"))
-        travelling = latest.where("NOT arrived")
+        finished.append(latest.where("arrived").selectExpr("node", "ancestor AS root", "hops"))
+        travelling = latest.where("NOT arrived").selectExpr("node", "ancestor AS via", "hops")
         if travelling.isEmpty():
-            return reduce(DataFrame.union, finished).selectExpr("node", "ancestor AS root", "hops")
-        onward = reduce(DataFrame.union, finished, travelling).selectExpr(
-            "node AS ancestor", "ancestor AS beyond", "hops AS more_hops", "arrived"
-        )
-        jumped = salted_join(travelling.drop("arrived"), onward, find_hot_keys(travelling, ["ancestor"]))
-        latest = materialize(jumped.selectExpr("node", "beyond AS ancestor", "hops + more_hops AS hops", "arrived"))
+            return reduce(DataFrame.union, finished)
+        steps = latest.selectExpr("node AS via", "ancestor", "hops AS more_hops", "arrived")
+        onward = reduce(DataFrame.union, passed_through, steps)
+        jumped = salted_join(travelling, onward, find_hot_keys(travelling, ["via"]))
+        latest = materialize(jumped.withColumn("hops", F.col("hops") + F.col("more_hops")))
+        passed_through = [latest.where("arrived").select(*steps.columns).distinct()]
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:

@@ -127,3 +127,12 @@ def test_connected_components_of_a_long_chain_a_star_and_small_pieces(spark, edg
 def test_trace_to_roots_follows_a_deep_chain(spark):
     parents = spark.range(150).selectExpr("id AS node", "if(id % 100 = 0, NULL, id - 1) AS parent")
     assert tuples(trace_to_roots(parents)) == [(node, node // 100 * 100, node % 100) for node in range(150)]
+
+
+def test_trace_to_roots_in_a_forest_with_branches_of_all_lengths(spark):
+    draw, parents, expected = random.Random(1), [], []
+    for node in range(400):
+        parent = None if node % 150 == 0 else max(0, node - draw.choice([1, 1, 2, 3, 20]))
+        parents.append((node, parent))
+        expected.append((node, node, 0) if parent is None else (node, expected[parent][1], expected[parent][2] + 1))
+    assert tuples(trace_to_roots(spark.createDataFrame(parents, "node long, parent long"))) == expected
