@@ -4,11 +4,11 @@ Spark's own range partitioning balances rows rather than bytes, reads all texts
 draws another one in every run. Here the sample follows a hash and is weighted by size.
 """
 
+import json
 import math
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.session import shuffle_partitions
@@ -33,23 +33,22 @@ def ordered_shards(docs: DataFrame, min_shard_bytes: int = MIN_SHARD_BYTES) -> D
     worth_a_task = min(shuffle_partitions(docs.sparkSession), total // min_shard_bytes)
     shards = max(1, worth_a_task, math.ceil(total / MAX_SHARD_BYTES))
     borders = _last_keys(sizes, shards, total / min(shards * _DRAWS_PER_SHARD, _MOST_DRAWS))
-
-    @F.arrow_udf("int")
-    def shard(doc_ids: pa.Array, splits: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(borders, _keys(doc_ids, splits)), pa.int32())
-
-    dealt = rows.withColumn("shard", shard("doc_id", "split")).repartitionById(shards, "shard")
+    shard = _count_below(F.struct("doc_id", "split"), borders)
+    dealt = rows.withColumn("shard", shard).repartitionById(shards, "shard")
     return dealt.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
 
 
-def _last_keys(sizes: DataFrame, shards: int, bytes_per_draw: float) -> np.ndarray:
+def _last_keys(sizes: DataFrame, shards: int, bytes_per_draw: float) -> list[dict]:
     """Where each shard but the last ends. A drawn key stands for `bytes_per_draw`, or its own bytes if more."""
     drawn = sizes.where((F.xxhash64("doc_id", "split") / 2.0**64 + 0.5) * bytes_per_draw <= F.col("bytes")).toArrow()
     drawn = drawn.sort_by([("doc_id", "ascending"), ("split", "ascending")], null_placement="at_start")
     reached = np.cumsum(np.maximum(drawn["bytes"].to_numpy(), bytes_per_draw))
     ends = drawn.take(np.searchsorted(reached, np.arange(1, shards) / shards * reached.max(initial=0)))
-    return _keys(ends["doc_id"], ends["split"])
+    return ends.drop_columns("bytes").to_pylist()
 
 
-def _keys(doc_ids: pa.Array, splits: pa.Array) -> np.ndarray:
-    return np.rec.fromarrays([np.asarray(part) for part in (doc_ids.is_valid(), doc_ids.fill_null(0), splits)])
+def _count_below(key: Column, borders: list[dict]) -> Column:
+    """How many of the sorted borders are less than a key, by binary search in one constant array."""
+    listed = F.from_json(F.lit(json.dumps(borders)), "array<struct<doc_id: bigint, split: int>>")
+    steps = F.lit([1 << bit for bit in reversed(range(len(borders).bit_length()))]).cast("array<int>")
+    return F.aggregate(steps, F.lit(0), lambda n, by: F.when(F.get(listed, n + by - 1) < key, n + by).otherwise(n))

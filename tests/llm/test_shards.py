@@ -33,3 +33,9 @@ def test_shards(spark, corpus):
     assert len(shards) == 8
     assert max(sizes) < 1.25 * sum(sizes) / 8
     assert describe(docs) == shards
+
+
+def test_borders_are_parsed_once_and_searched_without_python(spark):
+    docs = spark.range(1000).selectExpr("id AS doc_id", "'text' AS text")
+    plan = ordered_shards(docs, min_shard_bytes=100)._jdf.queryExecution().executedPlan().toString()
+    assert not any(node in plan for node in ("from_json", "Python", "Arrow"))
