@@ -72,7 +72,12 @@ def strings_between(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def text_slices(texts: pa.Array, max_bytes: int = BATCH_BYTES, row_bytes: int = 0) -> Iterator[slice]:
-    """Divide whole texts into slices of about `max_bytes`, counting `row_bytes` more for each text."""
+    """Divide whole texts into slices of about `max_bytes`, counting `row_bytes` more for each text.
+
+    Arrow first gives back the memory that earlier batches freed. A reused worker would otherwise carry it from job
+    to job, beside what numpy allocates.
+    """
+    pa.default_memory_pool().release_unused()
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + row_bytes
     starts = np.flatnonzero(changes(offsets_of(sizes)[:-1] // max_bytes)).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
