@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.llm.arrays import bounded_batches, mix, offsets_of, ranges, window_hashes
-from embergrid.llm.documents import DOCUMENT_KEY, keyed_rows, keyed_texts
+from embergrid.llm.documents import DOCUMENT_KEY, keyed_rows, keyed_texts, limit_arrow_batches
 from embergrid.llm.templates import LITERAL, NAME, Templates, to_templates
 from embergrid.llm.words import whole_windows
 from embergrid.operators.joins import lookup_join
@@ -67,6 +67,7 @@ def drop_contaminated(
 def _contaminated(docs: DataFrame, benchmark: DataFrame, window: int, shortest: int, filter_words: int) -> DataFrame:
     if not 1 <= shortest <= window:
         raise ValueError("the shortest item must have between one token and a whole window")
+    limit_arrow_batches(docs.sparkSession)
     wanted = materialize_as_table(_distinct_item_windows(benchmark, window, shortest))
     widths = [row.width for row in wanted.select("width").distinct().collect()]
     search = partial(_document_windows, widths=widths, bloom=_bloom_filter(wanted, filter_words))

@@ -18,6 +18,9 @@ from embergrid.sources.workspace import materialize_as_table
 # One exact type everywhere: a key that differs even in nullability is cast, and its rows are shuffled again.
 DOCUMENT_KEY = "struct<doc_id: bigint, variant: bigint>"
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 12 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `documents`, `labels`, `benchmark`, `pages` or `embeddings` from a data folder, with all its columns."""
@@ -61,6 +64,16 @@ def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted_join(rows, materialize_as_table(lookup), find_hot_keys(rows, keys), how)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches from now on, unless the session names a size of its own.
+
+    An executor holds several copies of each task's batch outside its heap. The setting has to stay, because Spark
+    reads it only when a result is computed.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+
+
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Let Spark free each query's shuffle files when it ends, rather than at some later garbage collection."""
     return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})

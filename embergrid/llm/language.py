@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from embergrid.llm.arrays import text_slices
+from embergrid.llm.documents import limit_arrow_batches
 from embergrid.session import shuffle_partitions
 from embergrid.sources.workspace import materialize_as_table
 
@@ -94,6 +95,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null text, one without a letter, or any text under a model without languages is `und` with score 0.
     """
+    limit_arrow_batches(docs.sparkSession)
     predicted = F.arrow_udf(model.predict, "language string, score double")("text")
     return docs.withColumns({"lang_pred": predicted["language"], "score": predicted["score"]})
 

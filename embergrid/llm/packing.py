@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.llm.arrays import bounded_batches, offsets_of, ranges
+from embergrid.llm.documents import limit_arrow_batches
 from embergrid.llm.shards import MIN_SHARD_BYTES, ordered_shards
 from embergrid.llm.tokens import Encoder, read_tokenizer, sentence_marks
 
@@ -61,6 +62,7 @@ def pack_documents(
     A null or empty text is the closing id alone. Every row is packed, repeated ones too, and rows without
     an id come first. Other columns are ignored.
     """
+    limit_arrow_batches(docs.sparkSession)
     definition = read_tokenizer(tokenizer_path)
     pack = partial(_pack_shard, rules=rules, definition=definition, marks=sentence_marks(definition), with_ids=with_ids)
     return ordered_shards(docs, min_shard_bytes).mapInArrow(pack, _PIECES + (", ids array<int>" if with_ids else ""))

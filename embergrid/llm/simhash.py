@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from embergrid.functions.numbers import ceil_div
 from embergrid.llm.arrays import bounded_batches, changes, offsets_of, ranges
-from embergrid.llm.documents import in_id_order, keyed_rows, keyed_texts, spread_join
+from embergrid.llm.documents import in_id_order, keyed_rows, keyed_texts, limit_arrow_batches, spread_join
 from embergrid.llm.words import split_words
 from embergrid.operators.graphs import connected_components
 from embergrid.operators.joins import lookup_join, never_broadcast
@@ -116,6 +116,7 @@ def _fingerprint_groups(docs: DataFrame, shingle: int, max_distance: int) -> tup
             prints = pa.array(fingerprints(batch["text"], shingle))
             yield batch.drop_columns("text").append_column("fingerprint", prints)
 
+    limit_arrow_batches(docs.sparkSession)
     texts = keyed_texts(docs).select("document.*", "text")
     prints = texts.mapInArrow(fingerprint, "doc_id long, variant long, fingerprint long")
     prints = materialize_as_table(prints.select(F.struct("doc_id", "variant").alias("document"), "fingerprint"))
