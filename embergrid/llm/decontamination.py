@@ -4,13 +4,13 @@ Items and documents become templates, whose windows are joined by hash. A docume
 
 - a window with the same words as one of an item, whatever the case and punctuation; or
 - windows with the same template, if their slots are consistent: each value of the item is always replaced
-  by the same value, and different names stay different.
+  by the same value, and different names stay different. A value may be replaced by one of more or fewer words.
 
 The join has one row per distinct benchmark window, however many items share it. Document windows reach it
 only if a fixed-size Bloom filter of the benchmark lets them, so the corpus itself is never shuffled.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from embergrid.llm.arrays import bounded_batches, mix, offsets_of, ranges, window_hashes
 from embergrid.llm.documents import DOCUMENT_KEY, keyed_rows, keyed_texts, limit_arrow_batches
-from embergrid.llm.templates import LITERAL, NAME, Templates, to_templates
+from embergrid.llm.templates import LITERAL, NAME, VERBATIM, VIEWS, Templates, to_views
 from embergrid.llm.words import whole_windows
 from embergrid.operators.joins import lookup_join
 from embergrid.sources.workspace import materialize_as_table
@@ -31,7 +31,7 @@ FILTER_WORDS = 1 << 20
 
 _BITS_PER_WINDOW = 4
 _TEXT_BYTES = 1 << 20
-_WINDOWS = "position int, width int, verbatim boolean, hash long, slots array<struct<kind tinyint, value long>>"
+_WINDOWS = "position int, width int, view tinyint, hash long, slots array<struct<kind tinyint, value long>>"
 
 
 def find_contamination(
@@ -43,9 +43,9 @@ def find_contamination(
 ) -> DataFrame:
     """One row per contaminated document: (doc_id, n_items, first_item_id, n_windows, verbatim).
 
-    `benchmark` has `item_id` and `text`. `n_windows` counts the document's matching windows, and `verbatim` is
-    false if all of them match only with other slot values. A window that several items share counts for the
-    one with the smallest id.
+    `benchmark` has `item_id` and `text`. `n_windows` counts the document's matching windows, in the view of its
+    tokens that has most, and `verbatim` is false if it matches only with other slot values. A window that several
+    items share counts for the one with the smallest id.
 
     An item shorter than `window` is searched as a whole. One of fewer than `shortest_item` tokens is too common
     a phrase to prove anything, as is a template that is mostly slots. Null and empty texts match nothing, repeated
@@ -69,14 +69,14 @@ def _contaminated(docs: DataFrame, benchmark: DataFrame, window: int, shortest:
         raise ValueError("the shortest item must have between one token and a whole window")
     limit_arrow_batches(docs.sparkSession)
     wanted = materialize_as_table(_distinct_item_windows(benchmark, window, shortest))
-    widths = [row.width for row in wanted.select("width").distinct().collect()]
+    widths = dict(wanted.groupBy("view").agg(F.collect_set("width")).collect())
     search = partial(_document_windows, widths=widths, bloom=_bloom_filter(wanted, filter_words))
     seen = keyed_texts(docs).mapInArrow(search, f"document {DOCUMENT_KEY}, {_WINDOWS}")
-    matches = lookup_join(materialize_as_table(seen), wanted, ["hash", "width", "verbatim"])
+    matches = lookup_join(materialize_as_table(seen), wanted, ["hash", "width", "view"])
 
     shift = F.col("position") - F.col("item.position")
     replacements = F.collect_set(F.arrays_zip(F.col("item.slots").alias("old"), F.col("slots").alias("new")))
-    alignments = matches.groupBy("document", "item.item_id", "verbatim", shift).agg(
+    alignments = matches.groupBy("document", "item.item_id", "view", shift).agg(
         F.collect_set("position").alias("positions"), F.array_distinct(F.flatten(replacements)).alias("replacements")
     )
     return (
@@ -85,12 +85,17 @@ def _contaminated(docs: DataFrame, benchmark: DataFrame, window: int, shortest:
         .agg(
             F.array_size(F.collect_set(F.struct("item_id"))).cast("long").alias("n_items"),
             F.min("item_id").alias("first_item_id"),
-            F.array_size(F.array_distinct(F.flatten(F.collect_list("positions")))).cast("long").alias("n_windows"),
-            F.max("verbatim").alias("verbatim"),
+            F.greatest(*map(_count_windows, VIEWS)).cast("long").alias("n_windows"),
+            F.bool_or(F.col("view") == VERBATIM).alias("verbatim"),
         )
     )
 
 
+def _count_windows(view: int) -> Column:
+    positions = F.collect_list(F.when(F.col("view") == view, F.col("positions")))
+    return F.array_size(F.array_distinct(F.flatten(positions)))
+
+
 def _consistent(replacements: Column) -> Column:
     """Whether distinct (old, new) slot values form a function that keeps names apart."""
     names = F.filter(replacements, lambda pair: pair["old"]["kind"] == NAME)
@@ -106,38 +111,33 @@ def _distinct_item_windows(benchmark: DataFrame, window: int, shortest: int) ->
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, _TEXT_BYTES):
-            templates = to_templates(batch["text"])
-            repeats, widths = mix(templates.slot_repeats()), np.minimum(np.diff(templates.first), window)
-            for width in np.unique(widths[widths >= shortest]).tolist():
-                text, start = whole_windows(templates.first, width)
-                start = start[widths[text] == width]
-                for verbatim, tokens in _views(templates):
-                    telling = start if verbatim else _mostly_literal(templates, start, width)
-                    rows = _window_rows(batch, templates, telling, width, verbatim, window_hashes(tokens, width))
-                    pattern = window_hashes(repeats, width)[telling].view(np.int64) * (not verbatim)
-                    yield rows.append_column("pattern", pa.array(pattern))
+            for view, templates in zip(VIEWS, to_views(batch["text"])):
+                tokens, repeats = templates.canonical(), mix(templates.slot_repeats())
+                widths = np.minimum(np.diff(templates.first), window)
+                for width in np.unique(widths[widths >= shortest]).tolist():
+                    text, start = whole_windows(templates.first, width)
+                    start = _mostly_literal(templates, start[widths[text] == width], width)
+                    rows = _window_rows(batch, templates, start, width, view, window_hashes(tokens, width))
+                    yield rows.append_column("pattern", pa.array(window_hashes(repeats, width)[start].view(np.int64)))
 
     items = benchmark.select(F.col("item_id").cast("long"), "text")
     every = items.mapInArrow(windows, f"item_id long, {_WINDOWS}, pattern long")
     first = F.min(F.struct(F.col("item_id").isNull().alias("unnamed"), "item_id", "position", "slots"))
-    return every.groupBy("hash", "width", "verbatim", "pattern").agg(first.alias("item")).drop("pattern")
+    return every.groupBy("hash", "width", "view", "pattern").agg(first.alias("item")).drop("pattern")
 
 
 def _document_windows(
-    batches: Iterator[pa.RecordBatch], widths: Sequence[int], bloom: np.ndarray
+    batches: Iterator[pa.RecordBatch], widths: Mapping[int, Sequence[int]], bloom: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches, _TEXT_BYTES):
-        templates = to_templates(batch["text"])
-        for verbatim, tokens in _views(templates):
-            for width in widths:
+        for view, templates in zip(VIEWS, to_views(batch["text"])):
+            tokens = templates.canonical()
+            for width in widths.get(view, ()):
                 hashes = window_hashes(tokens, width)
                 start = _passing(bloom, hashes)
                 start = start[start + width <= templates.first[np.searchsorted(templates.first, start, "right")]]
-                yield _window_rows(batch, templates, start, width, verbatim, hashes)
-
-
-def _views(templates: Templates) -> list[tuple[bool, np.ndarray]]:
-    return [(True, templates.values), (False, templates.canonical())]
+                if len(start):
+                    yield _window_rows(batch, templates, start, width, view, hashes)
 
 
 def _mostly_literal(templates: Templates, start: np.ndarray, width: int) -> np.ndarray:
@@ -146,12 +146,12 @@ def _mostly_literal(templates: Templates, start: np.ndarray, width: int) -> np.n
 
 
 def _window_rows(
-    batch: pa.RecordBatch, templates: Templates, start: np.ndarray, width: int, verbatim: bool, hashes: np.ndarray
+    batch: pa.RecordBatch, templates: Templates, start: np.ndarray, width: int, view: int, hashes: np.ndarray
 ) -> pa.RecordBatch:
-    """Describe the windows at `start`, each beside its text's other columns. Verbatim windows have no slots."""
+    """Describe the windows at `start`, each beside its text's other columns."""
     text = np.searchsorted(templates.first, start, "right") - 1
     covered = ranges(start, np.full(len(start), width)).reshape(-1, width)
-    is_slot = (templates.kinds[covered] != LITERAL) & (not verbatim)
+    is_slot = templates.kinds[covered] != LITERAL
     slots = covered[is_slot]
     values = pa.record_batch({"kind": templates.kinds[slots], "value": templates.values[slots].view(np.int64)})
     owners = batch.drop_columns("text").take(text)
@@ -160,7 +160,7 @@ def _window_rows(
             **dict(zip(owners.schema.names, owners.columns)),
             "position": (start - templates.first[text]).astype(np.int32),
             "width": np.full(len(start), width, np.int32),
-            "verbatim": np.full(len(start), verbatim),
+            "view": np.full(len(start), view, np.int8),
             "hash": hashes[start].view(np.int64),
             "slots": pa.ListArray.from_arrays(offsets_of(is_slot.sum(axis=1)), values.to_struct_array()),
         }

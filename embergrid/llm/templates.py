@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from embergrid.llm.arrays import mix, offsets_of, ranges
+from embergrid.llm.arrays import changes, mix, offsets_of, ranges
 from embergrid.llm.words import split_words, string_hashes
 
 LITERAL, NUMBER, NAME, UNIT = range(4)
+VERBATIM, BY_TOKEN, BY_PHRASE = VIEWS = range(3)
 
 # English number words.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
@@ -29,6 +30,7 @@ COMMON_OPENERS = """a after all an and are as at but by calculate can compute do
 _SYMBOLS = "$€£¥%°"
 _TOKEN = rf"\pN+(?:[.,]\pN+)*|[\pL\pM]+|[{_SYMBOLS}]"
 _PLACEHOLDERS = mix(np.arange(1, 5, dtype=np.uint64))
+_ENDS_PHRASE = np.isin(np.arange(256), list(b',.;:!?)]"'))
 
 
 @dataclass(frozen=True)
@@ -57,16 +59,35 @@ class Templates:
         return distances
 
 
-def to_templates(texts: pa.Array) -> Templates:
-    """Split texts into numbers, words and unit signs. A capitalised word counts as a name. Null has no tokens."""
+def to_views(texts: pa.Array) -> tuple[Templates, Templates, Templates]:
+    """Split texts into numbers, words and unit signs. A capitalised word counts as a name. Null has no tokens.
+
+    The three `VIEWS` have no slots at all, one slot per token, and one per phrase such as "Mary Jane" or "twenty-five".
+    The last does not replace the second: a heading can run into a question's first name, and punctuation can be lost.
+    """
     words = split_words(texts)
     codes, distinct = words.vocabulary()
     parts = split_words(_separate_tokens(pc.ascii_rtrim(distinct, " ,.")))
     part_codes, spellings = parts.vocabulary()
     values, kinds = _classify(pc.ascii_rtrim(spellings, " "))
     counts = parts.counts[codes]
-    tokens = part_codes[ranges(parts.first[codes], counts)]
-    return Templates(values[tokens], kinds[tokens], offsets_of(counts)[words.first])
+    tokens, word_starts = part_codes[ranges(parts.first[codes], counts)], offsets_of(counts)
+    by_token = Templates(values[tokens], kinds[tokens], word_starts[words.first])
+    verbatim = Templates(by_token.values, np.full_like(by_token.kinds, LITERAL), by_token.first)
+    last_bytes = words.data[words.bounds[1:] - 2]
+    return verbatim, by_token, _join_phrases(by_token, word_starts[1:][_ENDS_PHRASE[last_bytes]])
+
+
+def _join_phrases(templates: Templates, after_punctuation: np.ndarray) -> Templates:
+    """Make a run of names one slot, and a run of numbers and units one number and then one unit, so "$5" is "5 $"."""
+    is_unit = templates.kinds == UNIT
+    opens = np.append(changes(np.where(is_unit, NUMBER, templates.kinds)) | (templates.kinds == LITERAL), True)
+    opens[after_punctuation] = opens[templates.first] = True
+    slot = 2 * np.cumsum(opens[:-1]) + is_unit
+    order = np.argsort(slot, kind="stable")
+    starts = np.flatnonzero(changes(slot[order]))
+    values = np.add.reduceat(templates.values[order], starts)
+    return Templates(values, templates.kinds[order[starts]], np.searchsorted(starts, templates.first))
 
 
 def _separate_tokens(words: pa.Array) -> pa.Array:

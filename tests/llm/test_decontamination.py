@@ -29,6 +29,9 @@ VERBATIM = {
 REPARAMETERISED = {
     10: QUESTION.format("Priya", "3.5 miles", "Émile", "two miles", "Priya", "Émile"),
     11: QUESTION.format("Bob", "1,200m", "Alice", "1,200m", "Bob", "Alice"),
+    12: QUESTION.format("Mary Jane", "twenty-five miles", "Li Wei", "two hundred miles", "Mary Jane", "Li Wei"),
+    13: "Question: " + QUESTION.format("Ann Lee", "$40", "Ben Lee", "$3 million", "Ann Lee", "Ben Lee"),
+    14: "Exercise " + QUESTION.format("Priya", "3 miles", "Tom", "2 miles", "Priya", "Tom"),
 }
 CLEAN = {
     20: QUESTION.format("Priya", "3 miles", "Tom", "2 miles", "Zoe", "Tom"),
@@ -37,6 +40,8 @@ CLEAN = {
     23: " ".join(ITEM.split()[5:17]),
     24: "Is it so?",
     25: "21 22 23 24 25 26 27 28 29 30 31 32 and 33",
+    26: QUESTION.format("Mary Jane", "twenty-five miles", "Li Wei", "two hundred miles", "Mary Ann", "Li Wei"),
+    27: QUESTION.format("Li Wei", "twenty-five miles", "Li Wei", "two hundred miles", "Li Wei", "Li Wei"),
 }
 
 
@@ -76,6 +81,12 @@ def test_items_with_one_template_keep_their_own_slot_patterns(spark):
     assert rows_of(found, "doc_id", "first_item_id") == [(1, 0), (2, 300)]
 
 
+def test_long_values_of_an_item_may_become_short_ones(spark):
+    items = spark.createDataFrame([(7, REPARAMETERISED[12])], "item_id long, text string")
+    found = find_contamination(documents(spark, [(1, ITEM), (2, CLEAN[20])]), items)
+    assert rows_of(found) == [(1, 1, 7, len(ITEM.split()) - 12, False)]
+
+
 def test_query_finds_the_documents_that_share_thirteen_words(spark, medium_data, given_rows):
     def windows(text):
         words = re.findall(r"\w+", text.casefold())
