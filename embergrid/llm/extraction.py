@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from embergrid.llm import markup
 from embergrid.llm.arrays import text_slices
-from embergrid.llm.layout import Layout
+from embergrid.llm.layout import Layout, headline_leads, without_menus
 
 SAMPLE_PAGES = 5000
 
@@ -69,7 +69,7 @@ def extract_main_text(pages: DataFrame, weights: Mapping[str, float] = PRIOR_WEI
 
 def main_text(html: str, weights: Mapping[str, float]) -> str:
     """The text of every block that one page's best region touches."""
-    tokens = list(markup.scan(html))
+    tokens = without_menus(list(markup.scan(html)))
     best = best_region([weights[token.kind] * _amount(token) * share for token, share in zip(tokens, _shares(tokens))])
     block_of = list(accumulate(token.breaks_block for token in tokens))
     blocks = {block: [] for block in block_of[best]}
@@ -97,18 +97,19 @@ def _shares(tokens: Sequence[markup.Token]) -> Iterator[float]:
 
     Where a page marks its article, the words outside it and the tags inside it count for little. So do, to a lesser
     degree, the words outside the element that holds the headline and most text, unless a mark speaks against it.
+    A headline stands or falls with the text that it introduces, and the tags between the two count for little.
     """
-    layout = Layout(tokens)
+    layout, leads = Layout(tokens), headline_leads(tokens)
     marked, likely = layout.marked_article(), layout.likely_article()
     trusted = likely and (not marked or marked(likely))
-    for token in tokens:
-        is_word = token.kind in markup.WORDS
-        if marked and not marked(token.box):
+    for index, token in enumerate(tokens):
+        is_word, box = token.kind in markup.WORDS, leads.get(index, token.box)
+        if marked and not marked(box):
             yield _CONTRADICTED if is_word else 1.0
-        elif trusted and not likely.holds(token.box):
+        elif trusted and not likely.holds(box):
             yield _UNLIKELY if is_word else 1.0
         else:
-            yield _CONTRADICTED if marked and not is_word else 1.0
+            yield _CONTRADICTED if (marked or index in leads) and not is_word else 1.0
 
 
 def _amount(token: markup.Token) -> int:

@@ -1,12 +1,17 @@
 """Where a page's own structure places its article. Extraction takes this as labels, and as evidence when scoring."""
 
+import re
 from collections import Counter
 from collections.abc import Callable, Sequence
 
-from embergrid.llm.markup import WORD, Box, Token
+from embergrid.llm.markup import SUBHEADINGS, WORD, WORDS, Box, Token
 
 Region = Callable[[Box], bool]
 
+_MENU_LINKS = 3
+# Over the letters of `_letter`: a main heading in plain words, and the tags between it and the next plain words.
+_LEAD = re.compile("H[iw]*+H[iB]*+(?=w)")
+
 
 class Layout:
     """How much text each box of a page holds itself, and which boxes hold a main heading."""
@@ -49,3 +54,30 @@ class Layout:
         while not whole.holds(headline) or is_part(whole):
             whole = whole.parent
         return whole
+
+
+def without_menus(tokens: Sequence[Token]) -> list[Token]:
+    """Leave out the text of each box that has several links, but no paragraph, headline or words of its own."""
+    link_tags = Counter(token.box for token in tokens if token.kind == "a")
+    menus = {box for box, count in link_tags.items() if count >= 2 * _MENU_LINKS}
+    menus -= {token.box for token in tokens if token.box in menus and _is_prose(token)}
+    return [token for token in tokens if token.box not in menus or token.kind not in WORDS]
+
+
+def headline_leads(tokens: Sequence[Token]) -> dict[int, Box]:
+    """For the index of each token from a main heading up to the text that it introduces, the box of that text."""
+    leads = _LEAD.finditer("".join(map(_letter, tokens)))
+    return {index: tokens[lead.end()].box for lead in leads for index in range(*lead.span())}
+
+
+def _is_prose(token: Token) -> bool:
+    return token.kind in ("h1", "p") or (token.kind == WORD and any(map(str.isalnum, token.text)))
+
+
+def _letter(token: Token) -> str:
+    """H for a main heading's tag, S for a subheading's, B for another block's, w for words, l for links, else i."""
+    if token.breaks_block:
+        return "H" if token.kind == "h1" else "S" if token.kind in SUBHEADINGS else "B"
+    if not token.text or token.text.isspace():
+        return "i"
+    return "w" if token.kind == WORD else "l"

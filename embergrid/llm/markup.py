@@ -22,11 +22,13 @@ INLINE = frozenset(
     "a abbr b button cite code em font i img kbd label mark q s select small span strong sub sup svg time u wbr".split()
 )
 BLOCKS = PROSE_BLOCKS | LIST_BLOCKS | LAYOUT_BLOCKS
+SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 _BOXES = frozenset("article div main section table".split())
-_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 
 # Elements, and words in an element's class, id or role, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer label menu nav object select svg template".split())
+_FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+)
 _FURNITURE_NAMES = frozenset(
     """ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies dialog foot footer gdpr menu modal nav navbar navigation newsletter notice pager
@@ -43,7 +45,12 @@ _COMMENTS_HEADING = re.compile(
     r"[\d\s():]*+",
     re.IGNORECASE,
 )
-# Such words for the article itself.
+# The end of a subheading that a list or a box follows, rather than a paragraph.
+_BEFORE_THREAD = re.compile(r"</h[2-6]>\s*+<(?:article|div|form|ol|section|ul)\b", re.IGNORECASE)
+# Attributes that give an element the role of <article> or <main>, and those that merely name it like a post.
+_MARKING_ROLE = re.compile(r"""\srole\s*+=\s*+["']?(article|main)\b""", re.IGNORECASE)
+_NAMED_POST = re.compile(r"""["'\s=](?:article|entry|post|story)(?:["'\s]|\Z)""", re.IGNORECASE)
+# Words in a class, id or role that stand for the article itself.
 _CONTENT_NAMES = frozenset("article articlebody content entry main post story".split())
 # First words of class names that describe a state or a topic rather than what the element is.
 _MODIFIERS = frozenset("category has is no tag with".split())
@@ -64,6 +71,7 @@ class Box:
     """The page, or an element that divides it. Boxes are numbered as they open; those inside one run up to `last`.
 
     `article` is the <article> that a box is or lies in, and `is_marked` whether it lies in any or in <main>.
+    `in_post` also holds within a box that is only named like an article.
     """
 
     name: str = ""
@@ -72,12 +80,16 @@ class Box:
     parent: "Box | None" = field(default=None, repr=False)
     article: "Box | None" = field(default=None, repr=False)
     is_marked: bool = False
+    in_post: bool = False
     has_paragraph: bool = False
     last: float = math.inf
 
     def child(self, name: str, attributes: str, number: int) -> "Box":
         """A box inside this one. An article that follows a paragraph of the one around it is a comment or teaser."""
+        if role := _MARKING_ROLE.search(attributes):
+            name = name if name == "article" else role[1].lower()
         box = Box(name, attributes, number, self, self.article, self.is_marked or name in ("article", "main"))
+        box.in_post = box.is_marked or self.in_post or bool(_NAMED_POST.search(attributes))
         if name == "article" and (self.article is None or self.article.has_paragraph):
             box.article = box
         return box
@@ -113,7 +125,7 @@ def scan(html: str) -> Iterator[Token]:
     while position < len(html):
         tag = _TAG.search(html, position)
         start = tag.start() if tag else len(html)
-        if start > position and (token := elements.text(html[position:start])):
+        if start > position and (token := elements.text(html, position, start)):
             yield token
         if not tag:
             return
@@ -138,9 +150,10 @@ class _OpenElements:
         self.box_depths: list[int] = []
         self.n_boxes = self.n_boxes_at_last_word = 0
 
-    def text(self, raw: str) -> Token | None:
-        if not self.furniture and self._begins_comments(raw):
-            self.furniture.append((self.box_depths[-1], _Furniture.LIKELY))
+    def text(self, html: str, start: int, end: int) -> Token | None:
+        raw = html[start:end]
+        if not self.furniture and _COMMENTS_HEADING.fullmatch(raw) and self._heads_thread(html, end):
+            self.furniture.append((self.box_depths[-1] if self.box_depths else -1, _Furniture.LIKELY))
         if self.furniture:
             return None
         if not raw.isspace():
@@ -159,7 +172,7 @@ class _OpenElements:
         if name == "p" and box.article and not hidden:
             box.article.has_paragraph = True
         settled = hidden and self.furniture[-1][1] is _Furniture.CERTAIN
-        furniture = None if settled else _furniture(name, attributes, box.is_marked)
+        furniture = None if settled else _furniture(name, attributes, box.in_post)
         if name not in VOID and not (attributes.endswith("/") and name not in BLOCKS and name != "a"):
             if furniture:
                 self.furniture.append((len(self.names), furniture))
@@ -184,10 +197,11 @@ class _OpenElements:
             return name == "main"
         return self.box.article is not None or self.furniture[-1][1] is _Furniture.LIKELY
 
-    def _begins_comments(self, text: str) -> bool:
-        """Whether a text is the first in its box, and a subheading that announces the readers' comments."""
-        is_first = self.box.number > self.n_boxes_at_last_word
-        return is_first and self.names[-1] in _SUBHEADINGS and bool(_COMMENTS_HEADING.fullmatch(text))
+    def _heads_thread(self, html: str, end: int) -> bool:
+        """Whether the text up to `end` is a subheading that opens its box, or a list or boxes after the article."""
+        if self.box.number > self.n_boxes_at_last_word:
+            return self.names[-1] in SUBHEADINGS
+        return (self.had_headline or self.box.in_post) and bool(_BEFORE_THREAD.match(html, end))
 
     def _pop_through(self, name: str) -> None:
         remaining = max(self.counts[name] - 1, 0)
@@ -210,7 +224,7 @@ def _decode(text: str) -> str:
     return unescape(re.sub(r"&#\d{100,};?", "\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
-def _furniture(name: str, attributes: str, is_marked: bool) -> _Furniture | None:
+def _furniture(name: str, attributes: str, in_post: bool) -> _Furniture | None:
     if name in _FURNITURE_TAGS:
         return _Furniture.CERTAIN
     if name in ("body", "html", "main"):
@@ -218,10 +232,12 @@ def _furniture(name: str, attributes: str, is_marked: bool) -> _Furniture | None
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
     if "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", ""):
         return _Furniture.CERTAIN
+    if values.get("aria-hidden") == "true" or values.get("aria-label", "").lower() in _FURNITURE_NAMES:
+        return _Furniture.LIKELY
     labels = _HUMP.sub("-", " ".join(values.get(key, "") for key in ("class", "id", "role"))).lower().split()
     parts = [words for words in (re.findall("[a-z]+", each) for each in labels) if words and words[0] not in _MODIFIERS]
     words = {form for each in parts for word in each for form in (word, _AFFIXES.sub("", word, count=1))}
-    if (name == "header" or words & _OUTER_NAMES) and not is_marked and not words & (_CONTENT_NAMES - {"main"}):
+    if (name == "header" or words & _OUTER_NAMES) and not in_post and not words & (_CONTENT_NAMES - {"main"}):
         return _Furniture.CERTAIN
     named_content = any(map(_CONTENT_NAMES.issuperset, parts)) and _FURNITURE_NAMES.isdisjoint(labels)
     return _Furniture.LIKELY if name == "form" or (words & _FURNITURE_NAMES and not named_content) else None

@@ -44,6 +44,12 @@ LAYOUTS = {
     "discussion": f"<div>{BODY}</div><div id=discussion><p>{prose(7, 400)}</div>",
     "no telling markup": f"<div class=a><p>{prose(6, 40)}</div><div class=b>{BODY}</div><div class=c>{REMARKS}</div>",
     "no telling markup in main": f"<main><div>{BODY}</div><div>{REMARKS}</div></main>",
+    "comments after a heading in the article": f"<article>{BODY}<h2>Comments</h2>{REMARKS}</article>",
+    "comments after a heading in no box": f"{BODY}<h3>6 comments</h3>\n{REMARKS}",
+    "role of an article": f"<div><p>{prose(7, 400)}</div><div role=article>{BODY}</div>",
+    "role of main": f"<div role='main'>{BODY}</div><div><p>{prose(7, 400)}</div>",
+    "nameless links in the article": f"<article>{BODY}<div>{LINKS}</div></article>",
+    "site name above the article": f"<div><h1>{prose(6, 3)}</h1></div><nav>{LINKS}</nav><div>{BODY}</div>",
 }
 
 # Articles in two parts, of which the first is the longer. Neither may be taken for what surrounds an article.
@@ -55,6 +61,13 @@ DIVIDED = {
     "body as an inner article": "<article><h1>Title</h1><article><p>{}<p>{}</article></article>",
     "discussion in a paper": "<article><h1>Title</h1><p>{}<section id=discussion><p>{}</section></article>",
     "commentary": "<div class=commentary><h1>Title</h1><p>{}<p class=commentary>{}</div>",
+    "headline in a box of its own": "<div><div class=a><h1>Title</h1></div><div class=b><p>{}<p>{}</div></div>",
+    "headline before the article": "<main><h1>Title</h1><article><p>{}<p>{}</article></main>",
+    "headline before an advert": "<div><h1>Title</h1><div class=ad>Buy now</div><p>{}<p>{}</div>",
+    "header of a post": "<header>Site</header><div class='post wide'><header><h1>Title</h1></header><p>{}<p>{}</div>",
+    "links between": "<article><h1>Title</h1><p>{}<div>" + LINKS + "</div><p>{}</article>",
+    "labelled advert between": "<article><h1>Title</h1><p>{}<div aria-label=Advertisement>Buy</div><p>{}</article>",
+    "video between": "<article><h1>Title</h1><p>{}</p><video src=x>No video support</video><p>{}</article>",
 }
 
 
@@ -87,6 +100,12 @@ def test_divided_articles_stay_whole(learned, layout):
     assert main_text(DIVIDED[layout].format(*parts), learned) == "\n".join(["Title", *parts])
 
 
+def test_a_section_about_comments_and_a_list_of_links_belong_to_their_article(learned):
+    page = f"<article><h1>Title</h1><p>{prose(1, 30)}<h2>Comments</h2><p>{prose(2, 30)}{LINKS}<p>End.</article>"
+    blocks = ["Title", prose(1, 30), "Comments", prose(2, 30), *(prose(n, 2) for n in range(8)), "End."]
+    assert main_text(page, learned) == "\n".join(blocks)
+
+
 def test_query_returns_the_articles(spark, medium_data):
     pages = read_corpus_table(spark, medium_data, "pages").orderBy("page_id").collect()
     expected = [(page.page_id, page.url, labelled_text(page.html), len(labelled_text(page.html))) for page in pages]
