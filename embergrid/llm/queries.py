@@ -17,6 +17,34 @@ from embergrid.llm.substrings import remove_repeated_passages
 from embergrid.llm.warc import write_archives
 from embergrid.sources.workspace import new_workspace
 
+# What `substring_dedup` returns, as SQL for DuckDB.
+SUBSTRING_DEDUP_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_id, doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), words AS (
+    SELECT row_id, doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words
+    FROM texts
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS phrase
+    FROM words
+    WINDOW ahead AS (PARTITION BY row_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+), judged AS (
+    SELECT row_id, word, place, place + 12 <= n_words AND doc_id > min(doc_id) OVER (PARTITION BY phrase) AS repeats
+    FROM windows
+), covered AS (
+    SELECT *, bool_or(repeats IS TRUE) OVER (PARTITION BY row_id ORDER BY place ROWS 12 PRECEDING) AS removed
+    FROM judged
+)
+SELECT
+    doc_id,
+    count(word) AS n_words,
+    count(word) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM texts LEFT JOIN covered USING (row_id)
+GROUP BY row_id, doc_id
+"""
+
 # What `exact_top_k` returns, as SQL for DuckDB.
 EXACT_TOP_K_SQL = """
 WITH vectors AS (

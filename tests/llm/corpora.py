@@ -4,6 +4,7 @@ import random
 import re
 from collections.abc import Iterable
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,6 +70,14 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     return in_order(table.select(*columns or ["*"]).collect())
 
 
+def rows_by_sql(sql: str, **tables: DataFrame) -> list[tuple]:
+    """The rows that DuckDB gives for SQL over the named tables, in a fixed order."""
+    with duckdb.connect() as database:
+        for name, table in tables.items():
+            database.register(name, table.toArrow())
+        return in_order(database.sql(sql).fetchall())
+
+
 def in_order(rows: Iterable) -> list[tuple]:
     """Rows that may hold nulls, as tuples in a fixed order."""
     return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])

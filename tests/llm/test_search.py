@@ -3,14 +3,13 @@
 import math
 import random
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from embergrid.llm import queries
+from embergrid.llm.documents import read_corpus_table
 from embergrid.llm.search import quantise, top_k_inner_products
-from embergrid.sources.dataset import table_path
-from tests.llm.corpora import rows_of, with_clashing_columns
+from tests.llm.corpora import rows_by_sql, rows_of, with_clashing_columns
 
 
 def vectors(spark, rows):
@@ -26,9 +25,7 @@ def brute_force(wanted, rows, k):
 
 
 def test_query_matches_sql(spark, medium_data):
-    with duckdb.connect() as database:
-        database.read_parquet(table_path(medium_data, "embeddings")).create_view("embeddings")
-        expected = sorted(database.sql(queries.EXACT_TOP_K_SQL).fetchall())
+    expected = rows_by_sql(queries.EXACT_TOP_K_SQL, embeddings=read_corpus_table(spark, medium_data, "embeddings"))
     assert rows_of(queries.exact_top_k(spark, medium_data)) == expected != []
 
 

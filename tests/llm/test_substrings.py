@@ -13,7 +13,16 @@ from embergrid.llm import queries, substrings
 from embergrid.llm.documents import keyed_texts
 from embergrid.llm.substrings import remove_repeated_passages
 from embergrid.llm.words import split_words
-from tests.llm.corpora import documents, in_order, odd_rows, prose, rows_of, with_clashing_columns, words_of
+from tests.llm.corpora import (
+    documents,
+    in_order,
+    odd_rows,
+    prose,
+    rows_by_sql,
+    rows_of,
+    with_clashing_columns,
+    words_of,
+)
 
 
 def brute_force(rows, window=13):
@@ -54,6 +63,13 @@ def test_query_matches_brute_force(spark, medium_data, given_rows):
     assert any(0 < gone < n for _, n, gone, _ in expected)
 
 
+def test_query_matches_sql(spark, tmp_path):
+    docs = documents(spark, [*odd_rows(), *repetitive_rows(1, "ab")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = rows_by_sql(queries.SUBSTRING_DEDUP_SQL, documents=docs)
+    assert rows_of(queries.substring_dedup(spark, str(tmp_path))) == expected
+
+
 def test_odd_rows_match_brute_force(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     assert rows_of(remove_repeated_passages(docs)) == brute_force(odd_rows())
