@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embergrid.llm.arrays import bounded_batches, changes, mix, ranges, shifted_views, window_hashes
-from embergrid.llm.documents import freeing_shuffles, keyed_texts, total_text_bytes
+from embergrid.llm.documents import freeing_shuffles, keyed_texts, limit_arrow_batches, total_text_bytes
 from embergrid.llm.words import split_words, whole_windows
 from embergrid.operators.joins import never_broadcast
 from embergrid.session import shuffle_partitions
@@ -79,6 +79,7 @@ def repeated_spans(
     """
     if window < 1 or minimiser < 1:
         raise ValueError("windows and minimisers need at least one word")
+    limit_arrow_batches(docs.sparkSession)
     router = _Router(window, min(minimiser, window))
     texts = keyed_texts(docs.where(F.col("doc_id").isNotNull())).select("document.*", "text")
     tasks = shuffle_partitions(docs.sparkSession)
