@@ -64,7 +64,8 @@ def pack_documents(
     """
     limit_arrow_batches(docs.sparkSession)
     definition = read_tokenizer(tokenizer_path)
-    pack = partial(_pack_shard, rules=rules, definition=definition, marks=sentence_marks(definition), with_ids=with_ids)
+    encoder, marks = Encoder(definition), sentence_marks(definition)
+    pack = partial(_pack_shard, rules=rules, encoder=encoder, marks=marks, with_ids=with_ids)
     return ordered_shards(docs, min_shard_bytes).mapInArrow(pack, _PIECES + (", ids array<int>" if with_ids else ""))
 
 
@@ -156,10 +157,9 @@ class _Stream:
 
 
 def _pack_shard(
-    batches: Iterator[pa.RecordBatch], rules: PackingRules, definition: str, marks: np.ndarray, with_ids: bool
+    batches: Iterator[pa.RecordBatch], rules: PackingRules, encoder: Encoder, marks: np.ndarray, with_ids: bool
 ) -> Iterator[pa.RecordBatch]:
     """Solve the programme batch by batch. Each batch's last sequence stays open and is planned again with the next."""
-    encoder = Encoder(definition)
     sequence_id = TaskContext.get().partitionId() << _SHARD_SHIFT
     stream = _Stream(np.empty(0, np.int32), pa.array([], pa.int64()), np.empty(0, np.int64), np.empty(0, np.int64))
     for batch in bounded_batches(batches, _TEXT_BYTES):

@@ -6,16 +6,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from embergrid.llm.arrays import offsets_of, strings_between, text_bytes
+from embergrid.llm.ranks import ranks_of
 from embergrid.llm.words import SPACE
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_WORDS_PER_CALL = 200
-_REMEMBERED_WORDS = 500_000
+_WORDS_PER_CALL = 150
 _SENTENCE_END = re.compile(r"""[.!?…。！？]["'”’)\]]*$""")
 
 # The bytes that can begin a white-space character in UTF-8.
@@ -38,16 +37,16 @@ class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens, padding or truncation.
 
     A byte-level tokenizer never merges across the space before a word. For those, each distinct word of
-    a batch is encoded only once, and a bounded number are remembered for later batches.
+    a batch is encoded only once, and by rank where that gives the same ids. Build an encoder once and send it to
+    the tasks, which load the tokenizer itself only if a text needs it.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        self._token_bytes = self._measure_tokens() if self._splits_before_words() else None
-        self._known_words = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], pa.large_list(pa.int32()))
+        tokenizer = Tokenizer.from_str(definition)
+        by_word = _splits_before_words(tokenizer)
+        self._definition, self._tokenizer = definition, None
+        self._token_bytes = _measure_tokens(tokenizer) if by_word else None
+        self._ranks = ranks_of(tokenizer) if by_word else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of the texts in them. Null counts as empty."""
@@ -60,19 +59,9 @@ class Encoder:
         cut[offsets] = True
         bounds = np.flatnonzero(cut)
         words = strings_between(data, bounds).dictionary_encode()
-        spelled = self._look_up(words.dictionary).take(words.indices)
+        spelled = self._encode_words(words.dictionary).take(words.indices)
         return spelled.values.to_numpy(), spelled.offsets.to_numpy()[np.searchsorted(bounds, offsets)]
 
-    def _look_up(self, words: pa.Array) -> pa.LargeListArray:
-        """The ids of distinct words, encoding only those that are not remembered."""
-        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._known_words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._known_ids, self._encode_words(words.take(new))])
-        self._known_words = pa.concat_arrays([self._known_words, words.take(new)])[:_REMEMBERED_WORDS]
-        self._known_ids = ids[:_REMEMBERED_WORDS]
-        return ids.take(places)
-
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Encode many words per call, and tell their ids apart again by the bytes that each id stands for."""
         data, offsets = text_bytes(words)
@@ -84,19 +73,27 @@ class Encoder:
         return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
 
     def _ids(self, text: str) -> np.ndarray:
+        if self._ranks and self._ranks.suits(text):
+            return np.array(self._ranks.encode(text), np.int32)
+        if self._tokenizer is None:
+            self._tokenizer = Tokenizer.from_str(self._definition)
+            self._tokenizer.no_padding()
+            self._tokenizer.no_truncation()
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
-    def _splits_before_words(self) -> bool:
-        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
-        plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-        reach_out = any(token.lstrip or token.rstrip or token.single_word or " " in token.content for token in added)
-        every_byte = all(self._tokenizer.token_to_id(byte) is not None for byte in pre_tokenizers.ByteLevel.alphabet())
-        return plain and every_byte and not reach_out and self._tokenizer.normalizer is None
-
-    def _measure_tokens(self) -> np.ndarray:
-        """A byte-level vocabulary spells each byte as one character, apart from its added tokens."""
-        spellings = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
-        sizes = np.array([len(spelling or "") for spelling in spellings])
-        for token, added in self._tokenizer.get_added_tokens_decoder().items():
-            sizes[token] = len(added.content.encode())
-        return sizes
+
+def _splits_before_words(tokenizer: Tokenizer) -> bool:
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    reach_out = any(token.lstrip or token.rstrip or token.single_word or " " in token.content for token in added)
+    every_byte = all(tokenizer.token_to_id(byte) is not None for byte in pre_tokenizers.ByteLevel.alphabet())
+    return plain and every_byte and not reach_out and tokenizer.normalizer is None
+
+
+def _measure_tokens(tokenizer: Tokenizer) -> np.ndarray:
+    """A byte-level vocabulary spells each byte as one character, apart from its added tokens."""
+    spellings = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+    sizes = np.array([len(spelling or "") for spelling in spellings])
+    for token, added in tokenizer.get_added_tokens_decoder().items():
+        sizes[token] = len(added.content.encode())
+    return sizes
