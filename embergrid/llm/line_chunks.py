@@ -1,9 +1,12 @@
 """Removal of repeated runs of lines by content-defined chunking, in DataFrame functions alone.
 
-A chunk ends at a line whose rolling hash is less than its neighbours' (Bjørner, Blass and Gurevich,
-"Content-dependent chunking for differential compression, the local maximum approach", 2010). That
-depends only on the lines nearby, so a passage is cut the same way wherever it stands. Chunks have two
-lines at least and three on average.
+A text is cut in two ways that depend only on the lines nearby, so a passage is cut alike wherever it stands:
+
+- Every line that is not blank starts a chunk that ends with the next such line. These pairs overlap and cover any
+  passage from its first word to its last, so none is missed, however short it is and whatever surrounds it.
+- A chunk ends at a line whose rolling hash is less than its neighbours' (Bjørner, Blass and Gurevich,
+  "Content-dependent chunking for differential compression, the local maximum approach", 2010). These have two
+  lines at least and three on average. They add the blank lines at their ends to what the pairs find.
 
 Chunks meet only in aggregations, which collapse a frequent one before the shuffle; every join is by document.
 The texts are shuffled once, apart from their rows' other columns, so that comparing and removing share that shuffle.
@@ -23,8 +26,10 @@ _MULTI_LINE = r"\S[^\S\n]*+\n\s*+\S"
 def remove_repeated_chunks(docs: DataFrame, rolling_lines: int = ROLLING_LINES) -> DataFrame:
     """Remove every multi-line chunk that has occurred before, byte for byte, by document id and then position.
 
+    Of a passage that has occurred in full before, at most blank lines at its ends stay. Of a copied text nothing does.
+
     Returns each row with `text` cleaned, and `n_lines` and `n_removed_lines` added or replaced. Lines end at
-    line feeds. A chunk with fewer than two lines that are not blank always stays. Null stays null and has no
+    line feeds. A repeat with fewer than two lines that are not blank always stays. Null stays null and has no
     lines; an empty text has one. A text that loses all its lines becomes empty. Rows that repeat an id and
     its text get the same result, and rows without an id come after all others.
     """
@@ -33,12 +38,13 @@ def remove_repeated_chunks(docs: DataFrame, rolling_lines: int = ROLLING_LINES)
     texts = keyed_texts(docs).dropDuplicates(["document"])
     texts = texts.join(never_broadcast(_chunks_with_unique_hash(keyed_texts(docs), rolling_lines)), "document", "left")
     texts = texts.join(never_broadcast(_first_of_equal_chunks(texts, rolling_lines)), "document", "left")
-    removed = F.filter(_indexes_except("unique", "first"), lambda index: F.get("chunks", index).rlike(_MULTI_LINE))
-    staying = F.transform(_indexes_except(removed), lambda index: F.get("chunks", index))
-    kept = _with_chunks(texts, rolling_lines).select("document", "n_lines", staying.alias("kept"))
+    repeated = _indexes_except("unique", "first", _overlapping_their_first())
+    removed = F.flatten(F.transform(repeated, lambda index: _line_numbers(F.get("spans", index))))
+    staying = F.array_except(F.transform("lines", lambda _, line: line), removed)
+    kept = _with_spans(texts, rolling_lines).select("document", "n_lines", _lines_at(staying).alias("kept"))
 
     text = F.array_join("kept", "\n")
-    kept_lines = F.when(F.array_size("kept") > 0, F.regexp_count(text, F.lit("\n")) + 1).otherwise(0)
+    kept_lines = F.zeroifnull(F.array_size("kept"))
     cleaned = (
         F.col("row")
         .withField("text", text)
@@ -50,8 +56,9 @@ def remove_repeated_chunks(docs: DataFrame, rolling_lines: int = ROLLING_LINES)
 
 
 def line_chunks(docs: DataFrame, rolling_lines: int = ROLLING_LINES) -> DataFrame:
-    """All chunks as (doc_id, index, chunk). Joined by line feeds, a document's chunks are its text."""
-    return _each_chunk(keyed_texts(docs), rolling_lines).select("document.doc_id", "index", "chunk")
+    """The chunks between hash minima as (doc_id, index, chunk). Joined by line feeds, a document's are its text."""
+    chunks = F.posexplode(F.transform("cuts", _chunk)).alias("index", "chunk")
+    return _with_spans(keyed_texts(docs), rolling_lines).select("document.doc_id", chunks)
 
 
 def _chunk_hash(chunk: Column) -> Column:
@@ -60,7 +67,8 @@ def _chunk_hash(chunk: Column) -> Column:
 
 def _chunks_with_unique_hash(rows: DataFrame, rolling_lines: int) -> DataFrame:
     """For each document, the chunks that need no comparison. Finding them moves no text."""
-    hashed = _each_chunk(rows, rolling_lines).select(_chunk_hash(F.col("chunk")).alias("hash"), "document.*", "index")
+    hashes = F.transform("spans", lambda span: _chunk_hash(_chunk(span)))
+    hashed = _with_spans(rows, rolling_lines).select("document.*", F.posexplode(hashes).alias("index", "hash"))
     place = (F.min(name).alias(name) for name in ("doc_id", "variant", "index"))
     alone = hashed.groupBy("hash").agg(F.count("*").alias("copies"), *place).where("copies = 1")
     return alone.groupBy(F.struct("doc_id", "variant").alias("document")).agg(F.collect_list("index").alias("unique"))
@@ -68,24 +76,33 @@ def _chunks_with_unique_hash(rows: DataFrame, rolling_lines: int) -> DataFrame:
 
 def _first_of_equal_chunks(rows: DataFrame, rolling_lines: int) -> DataFrame:
     """For each document, those of its other chunks that are the first with their bytes."""
-    others = _indexes_except("unique")
-    suspects = F.transform(others, lambda index: F.struct(index.alias("index"), F.get("chunks", index).alias("chunk")))
+
+    def suspect(index: Column) -> Column:
+        return F.struct(index.alias("index"), _chunk(F.get("spans", index)).alias("chunk"))
+
     firsts = (
-        _with_chunks(rows, rolling_lines)
-        .select("document", F.inline(suspects))
+        _with_spans(rows, rolling_lines)
+        .select("document", F.inline(F.transform(_indexes_except("unique"), suspect)))
         .groupBy(_chunk_hash(F.col("chunk")), "chunk")
         .agg(F.min(in_id_order(F.col("document"), F.col("index"))).alias("place"))
     )
     return firsts.groupBy("place.document").agg(F.collect_list("place.index").alias("first"))
 
 
-def _each_chunk(rows: DataFrame, rolling_lines: int) -> DataFrame:
-    chunks = F.coalesce("chunks", F.array())
-    return _with_chunks(rows, rolling_lines).select("document", F.posexplode(chunks).alias("index", "chunk"))
+def _overlapping_their_first() -> Column:
+    """The chunks that share a line with their first copy, as in three equal lines. Removing them would break it."""
+
+    def overlaps_copy(index: Column) -> Column:
+        span, following = F.get("spans", index), F.get("spans", index + 1)
+        return (span["last"] == following["start"]) & (_chunk(span) == _chunk(following))
 
+    return F.transform(F.filter("first", overlaps_copy), lambda index: index + 1)
 
-def _with_chunks(rows: DataFrame, rolling_lines: int) -> DataFrame:
-    """Add `chunks` and `n_lines`.
+
+def _with_spans(rows: DataFrame, rolling_lines: int) -> DataFrame:
+    """Add `lines`, `n_lines`, and chunks as (start, last) lines: `cuts` between hash minima, and `spans` to compare.
+
+    A cut, or the whole text, is compared only if it has a blank line at an end. Otherwise its pairs cover it.
 
     Each step names the arrays that it uses more than once. Spark would otherwise move them into the
     lambda, and compute them again for every line.
@@ -98,21 +115,48 @@ def _with_chunks(rows: DataFrame, rolling_lines: int) -> DataFrame:
         before, last, after = (F.get("rolling", line + step) for step in (-2, -1, 0))
         return F.when((line == 0) | ((last < before) & (last < after) & (line < F.col("n_lines") - 1)), line)
 
-    def chunk(start: Column, index: Column) -> Column:
-        end = F.coalesce(F.get("starts", index + 1), F.array_size("lines"))
-        return F.array_join(F.transform(F.sequence(start, end - 1), lambda line: F.get("lines", line)), "\n")
+    def cut(start: Column, index: Column) -> Column:
+        return _span(start, F.coalesce(F.get("starts", index + 1), F.col("n_lines")) - 1)
+
+    def is_filled(line: Column) -> Column:
+        return F.get("lines", line).rlike(r"\S")
+
+    def adds_blanks(span: Column) -> Column:
+        return ~(is_filled(span["start"]) & is_filled(span["last"])) & _chunk(span).rlike(_MULTI_LINE)
 
+    to_next = F.transform("filled", lambda start, index: _span(start, F.get("filled", index + 1)))
+    pairs = F.filter(to_next, lambda span: span["last"].isNotNull())
+    whole = _span(F.lit(0), F.col("n_lines") - 1)
+    longer = F.when(F.array_size("cuts") > 1, F.array_append("cuts", whole)).otherwise(F.col("cuts"))
     return (
         rows.withColumn("lines", F.split("text", "\n"))
         .withColumn("n_lines", F.zeroifnull(F.array_size("lines")))
         .withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
         .withColumn("rolling", F.transform("hashes", rolling_hash))
         .withColumn("starts", F.array_compact(F.transform("rolling", start_at)))
-        .withColumn("chunks", F.transform("starts", chunk))
+        .withColumn("cuts", F.transform("starts", cut))
+        .withColumn("filled", F.filter(F.transform("lines", lambda _, line: line), is_filled))
+        .withColumn("spans", F.concat(pairs, F.filter(longer, adds_blanks)))
     )
 
 
+def _span(start: Column, last: Column) -> Column:
+    return F.struct(start.alias("start"), last.alias("last"))
+
+
+def _line_numbers(span: Column) -> Column:
+    return F.sequence(span["start"], span["last"])
+
+
+def _lines_at(numbers: Column) -> Column:
+    return F.transform(numbers, lambda line: F.get("lines", line))
+
+
+def _chunk(span: Column) -> Column:
+    return F.array_join(_lines_at(_line_numbers(span)), "\n")
+
+
 def _indexes_except(*lists: Column | str) -> Column:
     """The indexes of a row's chunks, in order, that none of the lists holds. A null list is empty."""
     listed = F.concat(*(F.coalesce(indexes, F.array()) for indexes in lists))
-    return F.array_except(F.transform("chunks", lambda _, index: index), listed)
+    return F.array_except(F.transform("spans", lambda _, index: index), listed)

@@ -1,7 +1,8 @@
 """Content-defined line chunks and the removal of repeated ones."""
 
+import random
 import struct
-from itertools import pairwise
+from itertools import accumulate, combinations, pairwise
 
 import pytest
 import xxhash
@@ -27,14 +28,24 @@ def chunks_of(text):
     return ["\n".join(every[start:end]) for start, end in pairwise([0, *starts, len(every)])]
 
 
+def spans_of(text):
+    """Every passage of any length from one line of words to another, the chunks, and the whole text."""
+    every = text.split("\n")
+    filled = [number for number, line in enumerate(every) if words_of(line)]
+    spans = {(start, last + 1) for start, last in combinations(filled, 2)}
+    cuts = pairwise(accumulate((chunk.count("\n") + 1 for chunk in chunks_of(text)), initial=0))
+    spans |= {(start, end) for start, end in (*cuts, (0, len(every))) if sum(start <= n < end for n in filled) > 1}
+    return sorted(spans)
+
+
 def brute_force(rows):
-    seen, results = set(), {}
-    for doc_id, text in in_order(set(rows)):
-        kept = []
-        for chunk in chunks_of(text) if text is not None else ():
-            if chunk not in seen or sum(bool(words_of(line)) for line in chunk.split("\n")) < 2:
-                kept += chunk.split("\n")
-            seen.add(chunk)
+    seen, results = {}, {}
+    for rank, (doc_id, text) in enumerate(in_order(set(rows))):
+        every, removed = [] if text is None else text.split("\n"), set()
+        for start, end in spans_of(text or ""):
+            if seen.setdefault(tuple(every[start:end]), (rank, end)) <= (rank, start):
+                removed.update(range(start, end))
+        kept = [line for number, line in enumerate(every) if number not in removed]
         n_lines = 0 if text is None else text.count("\n") + 1
         results[doc_id, text] = (doc_id, None if text is None else "\n".join(kept), n_lines, n_lines - len(kept))
     return in_order(results[row] for row in rows)
@@ -71,6 +82,33 @@ def test_a_passage_is_found_at_any_offset(spark, rows):
     assert removed[42] == 9
 
 
+@pytest.mark.parametrize("gap", ["\n", "\n\n \n"])
+def test_short_passages_between_different_lines_go_whole(spark, gap):
+    rows, expected = [], []
+    for case in range(80):
+        passage = lines(100 + case, 2 + case % 4).replace("\n", gap)
+        before, after = lines(200 + case, 1 + case % 3), lines(300 + case, 1 + case % 5)
+        original = (case, f"{lines(400 + case, 2)}\n{passage}\n{lines(500 + case, 2)}")
+        rows += [original, (100 + case, f"{before}\n{passage}\n{after}")]
+        expected += [original, (100 + case, f"{before}\n{after}")]
+    assert rows_of(remove_repeated_chunks(documents(spark, rows)), "doc_id", "text") == in_order(expected)
+
+
+def test_first_copies_and_single_lines_stay_and_copied_texts_leave_nothing(spark):
+    padded = f"\n\n\n{lines(4, 7)}\n\n\n"
+    cases = [("a\na\na", "a\na\na"), ("b\nb\nb\nb\nb", "b\nb"), ("c\na\nd", "c\na\nd"), (padded, padded), (padded, "")]
+    texts, expected = zip(*cases)
+    cleaned = remove_repeated_chunks(documents(spark, enumerate(texts)))
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate(expected))
+
+
+def test_texts_of_few_different_lines_match_brute_force(spark):
+    draw = random.Random(1)
+    choices = [["", " ", *(f"{letter}{n // 4}" for letter in "abc")] for n in range(400)]
+    rows = [(n, "\n".join(draw.choices(each, k=draw.randint(1, 14)))) for n, each in enumerate(choices)]
+    assert rows_of(remove_repeated_chunks(documents(spark, rows))) == brute_force(rows)
+
+
 def test_chunks_with_equal_hashes_are_told_apart_by_their_bytes(spark, rows, monkeypatch):
     monkeypatch.setattr(chunking, "_chunk_hash", lambda chunk: F.length(chunk) % 3)
     assert rows_of(remove_repeated_chunks(documents(spark, rows))) == brute_force(rows)
