@@ -8,6 +8,9 @@ Items and documents become templates, whose windows are joined by hash. A docume
 
 The join has one row per distinct benchmark window, however many items share it. Document windows reach it
 only if a fixed-size Bloom filter of the benchmark lets them, so the corpus itself is never shuffled.
+
+A membership table then leads from each window to all its items, and each item is judged by its own slots. That is
+done once for all documents with the same matching windows, so a passage common to many of both does not pair them all.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -15,14 +18,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from embergrid.llm.arrays import bounded_batches, mix, offsets_of, ranges, window_hashes
+from embergrid.llm.arrays import bounded_batches, offsets_of, ranges, window_hashes
 from embergrid.llm.documents import DOCUMENT_KEY, keyed_rows, keyed_texts, limit_arrow_batches
 from embergrid.llm.templates import LITERAL, NAME, VERBATIM, VIEWS, Templates, to_views
 from embergrid.llm.words import whole_windows
 from embergrid.operators.joins import lookup_join
+from embergrid.session import shuffle_partitions
 from embergrid.sources.workspace import materialize_as_table
 
 WINDOW_TOKENS = 13
@@ -31,6 +35,7 @@ FILTER_WORDS = 1 << 20
 
 _BITS_PER_WINDOW = 4
 _TEXT_BYTES = 1 << 20
+_WINDOW_KEY = ("hash", "width", "view")
 _WINDOWS = "position int, width int, view tinyint, hash long, slots array<struct<kind tinyint, value long>>"
 
 
@@ -45,7 +50,7 @@ def find_contamination(
 
     `benchmark` has `item_id` and `text`. `n_windows` counts the document's matching windows, in the view of its
     tokens that has most, and `verbatim` is false if it matches only with other slot values. A window that several
-    items share counts for the one with the smallest id.
+    items share counts for each of them.
 
     An item shorter than `window` is searched as a whole. One of fewer than `shortest_item` tokens is too common
     a phrase to prove anything, as is a template that is mostly slots. Null and empty texts match nothing, repeated
@@ -68,20 +73,40 @@ def _contaminated(docs: DataFrame, benchmark: DataFrame, window: int, shortest:
     if not 1 <= shortest <= window:
         raise ValueError("the shortest item must have between one token and a whole window")
     limit_arrow_batches(docs.sparkSession)
-    wanted = materialize_as_table(_distinct_item_windows(benchmark, window, shortest))
+    members = materialize_as_table(_item_windows(benchmark, window, shortest))
+    wanted = materialize_as_table(members.select(*_WINDOW_KEY).distinct())
     widths = dict(wanted.groupBy("view").agg(F.collect_set("width")).collect())
     search = partial(_document_windows, widths=widths, bloom=_bloom_filter(wanted, filter_words))
     seen = keyed_texts(docs).mapInArrow(search, f"document {DOCUMENT_KEY}, {_WINDOWS}")
-    matches = lookup_join(materialize_as_table(seen), wanted, ["hash", "width", "view"])
+    hits = materialize_as_table(_with_footprint(lookup_join(materialize_as_table(seen), wanted, _WINDOW_KEY)))
+    verdicts = materialize_as_table(_judge_footprints(hits, members))
+    return lookup_join(hits.select("document", "footprint").distinct(), verdicts, ["footprint"])
+
+
+def _with_footprint(hits: DataFrame) -> DataFrame:
+    """Count positions from each document's first matching window, and add a hash of all its matching windows."""
+    document = Window.partitionBy("document")
+    return (
+        hits.repartition("document")
+        .distinct()
+        .withColumn("position", F.col("position") - F.min("position").over(document))
+        .withColumn("footprint", F.bit_xor(F.xxhash64(*_WINDOW_KEY, "position", "slots")).over(document))
+    )
+
+
+def _judge_footprints(hits: DataFrame, members: DataFrame) -> DataFrame:
+    """One row for each footprint that is consistent with an item."""
+    windows = hits.drop("document").distinct().repartition(shuffle_partitions(hits.sparkSession), "footprint")
+    matches = lookup_join(windows, members, _WINDOW_KEY)
 
     shift = F.col("position") - F.col("item.position")
     replacements = F.collect_set(F.arrays_zip(F.col("item.slots").alias("old"), F.col("slots").alias("new")))
-    alignments = matches.groupBy("document", "item.item_id", "view", shift).agg(
+    alignments = matches.groupBy("footprint", "item.item_id", "item.variant", "view", shift).agg(
         F.collect_set("position").alias("positions"), F.array_distinct(F.flatten(replacements)).alias("replacements")
     )
     return (
         alignments.where(_consistent(F.col("replacements")))
-        .groupBy("document")
+        .groupBy("footprint")
         .agg(
             F.array_size(F.collect_set(F.struct("item_id"))).cast("long").alias("n_items"),
             F.min("item_id").alias("first_item_id"),
@@ -106,24 +131,22 @@ def _all_differ(values: Column) -> Column:
     return F.array_size(F.array_distinct(values)) == F.array_size(values)
 
 
-def _distinct_item_windows(benchmark: DataFrame, window: int, shortest: int) -> DataFrame:
-    """One `item` for each window. Equal templates stay apart if their slots repeat in different patterns."""
+def _item_windows(benchmark: DataFrame, window: int, shortest: int) -> DataFrame:
+    """One row for each window and each `item` that has it. The item's variant separates different texts of one id."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, _TEXT_BYTES):
             for view, templates in zip(VIEWS, to_views(batch["text"])):
-                tokens, repeats = templates.canonical(), mix(templates.slot_repeats())
+                tokens = templates.canonical()
                 widths = np.minimum(np.diff(templates.first), window)
                 for width in np.unique(widths[widths >= shortest]).tolist():
                     text, start = whole_windows(templates.first, width)
                     start = _mostly_literal(templates, start[widths[text] == width], width)
-                    rows = _window_rows(batch, templates, start, width, view, window_hashes(tokens, width))
-                    yield rows.append_column("pattern", pa.array(window_hashes(repeats, width)[start].view(np.int64)))
+                    yield _window_rows(batch, templates, start, width, view, window_hashes(tokens, width))
 
-    items = benchmark.select(F.col("item_id").cast("long"), "text")
-    every = items.mapInArrow(windows, f"item_id long, {_WINDOWS}, pattern long")
-    first = F.min(F.struct(F.col("item_id").isNull().alias("unnamed"), "item_id", "position", "slots"))
-    return every.groupBy("hash", "width", "view", "pattern").agg(first.alias("item")).drop("pattern")
+    items = benchmark.select(F.col("item_id").cast("long"), F.xxhash64("text").alias("variant"), "text")
+    every = items.mapInArrow(windows, f"item_id long, variant long, {_WINDOWS}")
+    return every.select(*_WINDOW_KEY, F.struct("item_id", "variant", "position", "slots").alias("item")).distinct()
 
 
 def _document_windows(

@@ -48,16 +48,6 @@ class Templates:
         """The tokens with a placeholder for each slot."""
         return np.where(self.kinds == LITERAL, self.values, _PLACEHOLDERS[self.kinds])
 
-    def slot_repeats(self) -> np.ndarray:
-        """For each slot, how many tokens back its text last had the same value; otherwise zero."""
-        slots = np.flatnonzero(self.kinds != LITERAL)
-        slots = slots[np.argsort(self.values[slots], kind="stable")]
-        text = np.searchsorted(self.first, slots, "right")
-        again = (np.diff(self.values[slots]) == 0) & (np.diff(text) == 0)
-        distances = np.zeros(len(self.kinds), np.uint64)
-        distances[slots[1:][again]] = np.diff(slots)[again]
-        return distances
-
 
 def to_views(texts: pa.Array) -> tuple[Templates, Templates, Templates]:
     """Split texts into numbers, words and unit signs. A capitalised word counts as a name. Null has no tokens.

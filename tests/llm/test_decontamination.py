@@ -81,6 +81,24 @@ def test_items_with_one_template_keep_their_own_slot_patterns(spark):
     assert rows_of(found, "doc_id", "first_item_id") == [(1, 0), (2, 300)]
 
 
+def test_every_item_that_shares_a_window_is_counted(spark):
+    passage = prose(60, 20)
+    items = [(n, ITEM.replace("12", str(100 + n))) for n in range(30)]
+    items += [(30, QUESTION.format("Ann", "5 km", "Ben", "4 km", "Cem", "Dov"))]
+    items += [(40, f"{passage} {prose(61, 9)}"), (41, f"{prose(62, 9)} {passage}"), (42, passage), (42, passage)]
+    rows = [(1, REPARAMETERISED[10]), (2, passage), (2, passage), (3, f"{prose(63, 7)} {passage}")]
+    rows.append((4, f"{passage} {REPARAMETERISED[10]}"))
+    found = find_contamination(documents(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
+    assert rows_of(found, "doc_id", "n_items", "first_item_id") == [(1, 30, 0), (2, 3, 40), (3, 3, 40), (4, 33, 0)]
+
+
+@pytest.mark.parametrize("item_id", [1, 2])
+def test_an_inconsistent_item_hides_no_other_with_the_same_windows(spark, item_id):
+    items = spark.createDataFrame([(1, ITEM), (item_id, ITEM.partition(" How")[0])], "item_id long, text string")
+    found = find_contamination(documents(spark, [(1, CLEAN[20])]), items)
+    assert rows_of(found, "doc_id", "n_items", "first_item_id") == [(1, 1, item_id)]
+
+
 def test_long_values_of_an_item_may_become_short_ones(spark):
     items = spark.createDataFrame([(7, REPARAMETERISED[12])], "item_id long, text string")
     found = find_contamination(documents(spark, [(1, ITEM), (2, CLEAN[20])]), items)
