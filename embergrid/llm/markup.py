@@ -55,9 +55,11 @@ _CONTENT_NAMES = frozenset("article articlebody content entry main post story".s
 # First words of class names that describe a state or a topic rather than what the element is.
 _MODIFIERS = frozenset("category has is no tag with".split())
 
+# A quoted value runs to its closing quote; without one, the tag ends at the first ">". Only a page's last quote of
+# each kind can lack one, so the scan stays linear.
 _TAG = re.compile(
     r"""<(?:!--(?:-?>|.*?(?:-->|\Z))|[!?][^>]*+>?"""
-    r"""|(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]{0,4096}+"|=\s*+'[^']{0,4096}+'|[^>])*+)>?)""",
+    r"""|(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?)""",
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")

@@ -139,6 +139,19 @@ def test_broken_markup_takes_linear_time(unit):
     assert main_text(f"<p>{prose(1, 9)}</p>&#{unit * 200_000}", PRIOR_WEIGHTS).startswith(prose(1, 9))
 
 
+@pytest.mark.parametrize("quote", ['"', "'"])
+@pytest.mark.parametrize("repeats", [300, 100_000])
+def test_a_quoted_value_of_any_length_stays_in_its_tag(quote, repeats):
+    value = "<b>not the text</b> " * repeats
+    page = f"<p>{prose(1, 20)} <span data-state={quote}{value}{quote}>{prose(2, 20)}</span></p>"
+    assert main_text(page, PRIOR_WEIGHTS) == f"{prose(1, 20)} {prose(2, 20)}"
+
+
+@pytest.mark.parametrize("quote", ['"', "'"])
+def test_a_tag_whose_quote_is_never_closed_ends_at_the_first_bracket(quote):
+    assert main_text(f"<p title={quote}open>{prose(1, 2000)}</p>", PRIOR_WEIGHTS) == prose(1, 2000)
+
+
 def test_odd_rows(spark):
     long = prose(1, 200_000)
     cases = [(None, ""), ("", ""), ("<nav>menu</nav>", ""), ("just  text", "just text"), (f"<p>{long}", long)] * 2
