@@ -22,10 +22,11 @@ def choose_owners(observed: DataFrame) -> DataFrame:
     name wins.
     """
     located = observed.where(has_position() & F.col("satellite").isNotNull())
-    sightings = materialize_as_table(located.groupBy(*SIGHTING).agg(F.collect_set("country").alias("countries")))
+    listed = located.groupBy(*SIGHTING).agg(F.collect_set("country").alias("countries"))
+    sightings = materialize_as_table(listed.withColumn("disputed", F.size("countries") > 1), split_by="disputed")
     undisputed, claims = (
         sightings.where(condition).select(*SIGHTING, F.explode("countries").alias("country"))
-        for condition in ("size(countries) = 1", "size(countries) > 1")
+        for condition in ("NOT disputed", "disputed")
     )
     claims = materialize(claims)
     distances = materialize(nearest_in_group(claims, undisputed, "country"))

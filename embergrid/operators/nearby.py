@@ -74,15 +74,15 @@ def nearest_in_group(
 ) -> DataFrame:
     """Per distinct probe whose `key` has targets, the `nearest_km` of those, however far they are.
 
-    Both inputs have `key`, latitude and longitude, and are read several times. A key's targets are first reduced to
+    Both inputs have `key`, latitude and longitude, and are read twice. A key's targets are first reduced to
     one bounding box per degree cell, so the map bounds their number. A probe is then searched for only in the
     cells whose box can hold its nearest target.
     """
     place, bucket = [key, "latitude", "longitude"], [key, *CELL]
     targets = targets.select(*place, F.lit(0).alias("second")).withColumns(grid_cell(1))
     point = unit_vector()
-    corners = (F.struct(*(end(point[axis]).alias(axis) for axis in "xyz")) for end in (F.min, F.max))
-    boxes = targets.groupBy(*bucket).agg(*(corner.alias(name) for corner, name in zip(corners, ("low", "high"))))
+    low, high = (F.struct(*(end(point[axis]).alias(axis) for axis in "xyz")) for end in (F.min, F.max))
+    boxes = materialize(targets.groupBy(*bucket).agg(low.alias("low"), high.alias("high"), F.count("*").alias("count")))
     probes = probes.select(*place).distinct()
     shares = materialize(probes.groupBy(key).agg(ceil_div(F.count("*"), points_per_task).alias("shares")))
     dealt = lookup_join(probes, shares, [key]).withColumn("share", F.pmod(F.xxhash64(*place), F.col("shares")))
@@ -97,7 +97,7 @@ def nearest_in_group(
         )
     )
     visits = materialize(visits.withColumn("second", F.lit(0)))
-    searched = _by_tree(visits, targets, bucket, _BEYOND_ALL_CHORDS, 0, points_per_task)
+    searched = _by_tree(visits, targets, bucket, _BEYOND_ALL_CHORDS, 0, points_per_task, target_counts=boxes)
     return searched.groupBy(*place).agg(great_circle_km(F.least(F.min("least_chord"), F.lit(4.0))).alias("nearest_km"))
 
 
@@ -121,16 +121,26 @@ def _by_join(probes: DataFrame, targets: DataFrame, max_chord: float, reach_s: i
 
 
 def _by_tree(
-    probes: DataFrame, targets: DataFrame, bucket: Sequence[str], max_chord: float, reach_s: int, points_per_task: int
+    probes: DataFrame,
+    targets: DataFrame,
+    bucket: Sequence[str],
+    max_chord: float,
+    reach_s: int,
+    points_per_task: int,
+    target_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Both sides of a bucket are dealt into shares of bounded size, and each task searches one share of each."""
+    """Both sides of a bucket are dealt into shares of bounded size, and each task searches one share of each.
 
-    def count_shares(side: DataFrame, share: str) -> DataFrame:
-        return side.groupBy(*bucket).agg(ceil_div(F.count("*"), points_per_task).alias(f"{share}s"))
+    `target_counts`, with each bucket's `count` of targets, spares a pass over them.
+    """
 
-    shares = materialize(
-        count_shares(probes, "probe_share").join(count_shares(targets, "target_share"), list(bucket), "left").fillna(1)
-    )
+    def count_shares(counts: DataFrame, share: str) -> DataFrame:
+        return counts.select(*bucket, ceil_div(F.col("count"), points_per_task).alias(f"{share}s"))
+
+    if target_counts is None:
+        target_counts = targets.groupBy(*bucket).count()
+    probe_shares = count_shares(probes.groupBy(*bucket).count(), "probe_share")
+    shares = materialize(probe_shares.join(count_shares(target_counts, "target_share"), list(bucket), "left").fillna(1))
     task = [*bucket, "probe_share", "target_share"]
 
     def deal(side: DataFrame, own: str, other: str) -> DataFrame:

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from embergrid.session import is_local
+from embergrid.session import UNSORTED_WRITES, is_local, session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -34,11 +34,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
+def materialize_as_table(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Like `materialize`, but through Parquet files, whose true size then replaces Spark's estimate.
 
     A checkpoint keeps the estimate, and a long loop of joins multiplies it until planning stalls.
+    `split_by` names a boolean column whose values get a folder each, so that a filter on it reads no other rows.
     """
     path = new_workspace(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    if split_by:
+        with session_settings(rows.sparkSession, UNSORTED_WRITES):
+            rows.write.partitionBy(split_by).parquet(path)
+    else:
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

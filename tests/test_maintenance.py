@@ -1,11 +1,12 @@
 """Deliveries and repairs: what they leave untouched, what a repeat does and what a stop does."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
 from embergrid import schemas
-from embergrid.maintenance import deliveries, queries, repair, revisions
+from embergrid.maintenance import borders, deliveries, queries, repair, revisions
 from embergrid.plans.facts import LAND_AREA_COLUMNS, facts
 from embergrid.plans.observations import observations, valid_detections
 from embergrid.plans.statements import all_statements, with_shared_definitions
@@ -13,7 +14,7 @@ from embergrid.sources.dataset import read_table
 from embergrid.sources.observation_table import LINEAGE, append_observations, observation_table
 from embergrid.sources.tables import PartitionedTable
 from tests.builders import detection, frame, message, tuples, utc
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, physical_plan, run_sql
 from tests.stops import commit_of, completion_of, stop_before_move, visible_files
 
 MAY = date(2021, 5, 1)
@@ -106,6 +107,31 @@ def test_compaction_report(spark, request, data):
     assert report.where("files_before < n_appends OR files_after != 1").isEmpty()
 
 
+def test_claims_are_found_without_reading_the_undisputed_sightings(spark):
+    observed = observations(frame(spark, [detection(), detection(country="Brill"), detection(latitude=11.0)]))
+    with patch.object(borders, "materialize", wraps=borders.materialize) as materialize:
+        assert tuples(borders.choose_owners(observed), "owner") == [("Ardale",)]
+    claims = materialize.call_args_list[0].args[0]
+    assert "PartitionFilters: [isnotnull(disputed" in physical_plan(claims)
+
+
+@pytest.mark.parametrize("n_lost", [0, 3])
+def test_settling_borders_keeps_repeats_and_rows_that_name_no_sighting(spark, tmp_path, n_lost):
+    faults = ({"satellite": None}, {"latitude": None}, {"longitude": 181.0})
+    kept = [detection(country=country, **fault) for country in ("Ardale", "Brill") for fault in faults]
+    kept += [detection(country="Brill", latitude=latitude) for latitude in (10.0, 10.0, 11.0, 11.0)]
+    kept += [detection(country=None, latitude=10.1)]
+    observed = observations(frame(spark, kept + [detection()] * n_lost))
+    decisions = borders.write_under_one_country(observed, f"{tmp_path}/table", f"{tmp_path}/removed")
+    assert tuples(decisions, "n_countries", "owner", "n_removed") == ([(2, "Brill", n_lost)] if n_lost else [])
+    assert_same_rows(observation_table(spark, f"{tmp_path}/table").read(), observations(frame(spark, kept)))
+
+
+def test_the_first_name_wins_when_every_sighting_is_disputed(spark):
+    observed = observations(frame(spark, [detection(country="Brill"), detection()]))
+    assert tuples(borders.choose_owners(observed), "owner", "nearest_km") == [("Ardale", None)]
+
+
 def test_deduplicating_in_place_keeps_the_best_row(spark, tmp_path):
     rows = [detection(version=None, frp=99.0), detection(frp=None), detection(frp=2.0, daynight="N"), STORED[2]]
     stored = append_observations(observations(frame(spark, rows * 2)), str(tmp_path))

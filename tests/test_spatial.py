@@ -79,6 +79,20 @@ def test_the_nearest_point_of_a_group_is_found_at_any_distance(spark, points_per
     ]
 
 
+def test_the_search_for_the_nearest_point_reads_its_targets_twice(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    places = frame(spark, [detection(latitude=index / 7) for index in range(20)])
+    nearest = nearest_in_group(places, places.mapInArrow(counted, places.schema), "country", points_per_task=3)
+    assert tuples(nearest, "nearest_km") == [(0.0,)] * 20
+    assert n_read.value == 2 * 20
+
+
 def cells_by_site(data_dir: str) -> dict[tuple, list[list[dict]]]:
     """Each site's cells, as lists of their detections, in the order of the sites' names."""
     cells = grouped(located(read_rows(data_dir, "detections"), 1, 2, 3), lambda row: node_of(row)[1:])
