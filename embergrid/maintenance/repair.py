deduplicate_observations: shuffle whole rows once, not twice

Symptom: Repairing 0.06 GB of detections wrote and read 322 MB of shuffle data.
Evidence: Nearly every row crossed two exchanges at full width, 164 MB by pixel to pick the best row and 158 MB by month to write it.
Fix: A narrow pass sizes the months, and one shuffle deals each month's pixels to its own tasks, which rank and write them; months crowded with copies still collapse first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 530 -> 534 s, shuffle 3.28 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.42 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 604 -> 75 MB; at 6 GB of input CPU 2225 -> 2063 s, shuffle 19.68 -> 9.66 GB, spill 0.00 -> 0.00 GB, read 6.16 -> 8.60 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 872 -> 839 MB; with hot keys, at 1 GB of input CPU 524 -> 515 s, shuffle 3.28 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.42 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 604 -> 75 MB.

@@ -1,28 +1,47 @@
 """Repairs of an observation table: removing repeated pixels and merging small files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import accumulate
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from embergrid import schemas
 from embergrid.functions.numbers import ceil_div
 from embergrid.operators.joins import lookup_join
+from embergrid.session import UNSORTED_WRITES, session_settings
 from embergrid.sources.observation_table import LINEAGE, observation_table
-from embergrid.sources.tables import Partition, PartitionedTable
+from embergrid.sources.tables import ROWS_PER_WRITER, Partition, PartitionedTable
 from embergrid.sources.workspace import materialize
 
 # A pixel's best row is the greatest in these columns, in this order, with null below every value.
 QUALITY_ORDER = ("version", "confidence", "frp", "brightness", "type")
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
+# Half of what a writer may take, since the copies of one pixel can add as many again.
+ROWS_PER_TASK = ROWS_PER_WRITER // 2
+
+# A month's pixels are estimated in this many buckets, each with this relative error; their sum is four times as close.
+_PIXEL_BUCKETS = 16
+_BUCKET_ERROR = 0.2
 
-def best_per_pixel(observed: DataFrame) -> DataFrame:
+
+def best_per_pixel(observed: DataFrame, dealt_by: str | None = None) -> DataFrame:
     """One row per pixel, with `n_copies`, which includes the copies that an earlier repair removed.
 
-    An aggregate picks the row, so copies collapse before the shuffle.
+    An aggregate picks the row, so copies collapse before the shuffle. Rows that are already partitioned by a
+    column `dealt_by`, in which a pixel's copies agree, are ranked where they are: an aggregate would sort them twice.
     """
     keys = [*schemas.PIXEL, *schemas.MONTH]
-    others = [name for name in observed.columns if name not in (*keys, *QUALITY_ORDER, "n_copies")]
+    others = [name for name in observed.columns if name not in (*keys, *QUALITY_ORDER, "n_copies", dealt_by)]
     copies = F.sum(F.coalesce("n_copies", F.lit(1))) if "n_copies" in observed.columns else F.count("*")
+    if dealt_by:
+        best_first = Window.partitionBy(*keys, dealt_by).orderBy(*map(F.desc_nulls_last, (*QUALITY_ORDER, *others)))
+        whole_pixel = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ranked = observed.withColumns({"rank": F.row_number().over(best_first), "n_copies": copies.over(whole_pixel)})
+        # Adding zero turns -0.0 into 0.0, as grouping does.
+        position = {name: F.col(name) + 0.0 for name in ("latitude", "longitude")}
+        return ranked.where("rank = 1").withColumns(position).select(*keys, *QUALITY_ORDER, *others, "n_copies")
     return (
         observed.groupBy(*keys)
         .agg(F.max(F.struct(*QUALITY_ORDER, *others)).alias("best"), copies.alias("n_copies"))
@@ -30,11 +49,22 @@ def best_per_pixel(observed: DataFrame) -> DataFrame:
     )
 
 
-def write_deduplicated(observed: DataFrame, path: str) -> PartitionedTable:
-    """Write the best row of each pixel to the table at `path`, which may be where the rows come from."""
-    best = best_per_pixel(observed)
-    table = observation_table(observed.sparkSession, path, *(name for name in LINEAGE if name in best.columns))
-    table.rewrite(best)
+def write_deduplicated(observed: DataFrame, path: str, rows_per_task: int = ROWS_PER_TASK) -> PartitionedTable:
+    """Write the best row of each pixel to the table at `path`, which may be where the rows come from.
+
+    One shuffle brings a pixel's copies together and gathers each month, so a task picks its best rows and writes
+    them as one file. Only the months that are crowded with copies are collapsed in a shuffle of their own first.
+    """
+    spark = observed.sparkSession
+    table = observation_table(spark, path, *(name for name in LINEAGE if name in (*observed.columns, "n_copies")))
+    # One short row per calendar month, however many observations there are.
+    months = _plan_months(observed, rows_per_task).toArrow()
+    if crowded := [(month["year"], month["month"]) for month in months.drop_null().to_pylist() if month["crowded"]]:
+        inside = table.in_partitions(crowded)
+        observed = observed.where(~inside).unionByName(best_per_pixel(observed.where(inside)), allowMissingColumns=True)
+    best = best_per_pixel(_deal_by_month(observed, months), dealt_by="task")
+    with session_settings(spark, UNSORTED_WRITES):
+        table.rewrite(best, keep_layout=True)
     return table
 
 
@@ -63,3 +93,33 @@ def compact(spark: SparkSession, table_path: str, target_file_bytes: int = TARGE
         dealt = rows.withColumn("file", file_number).repartition(sum(crowded.values()), *schemas.MONTH, "file")
         table.rewrite(dealt.drop("n_wanted", "file"), keep_layout=True)
     return sorted(crowded)
+
+
+def _plan_months(observed: DataFrame, rows_per_task: int) -> DataFrame:
+    """Per month, whether it is `crowded` with copies, and the `n_tasks` that it needs. Neither changes the result.
+
+    A month is crowded if collapsing it first shuffles fewer rows in all, or if one pixel may swamp a task. Pixels
+    hash evenly into buckets, so a bucket stands out only by the copies of such a pixel.
+    """
+    keyed = observed.withColumns({"pixel": F.xxhash64(*schemas.PIXEL), "split": F.spark_partition_id()})
+    buckets = keyed.groupBy(*schemas.MONTH, F.pmod("pixel", F.lit(_PIXEL_BUCKETS))).agg(
+        F.count("*").alias("n_rows"),
+        F.approx_count_distinct(F.xxhash64("pixel", "split"), _BUCKET_ERROR).alias("n_collapsed"),
+        F.approx_count_distinct("pixel", _BUCKET_ERROR).alias("n_pixels"),
+    )
+    n_rows, n_pixels = F.sum("n_rows"), F.sum("n_pixels")
+    crowded = (F.sum("n_collapsed") + n_pixels < n_rows) | (F.max("n_rows") - F.min("n_rows") > rows_per_task)
+    n_tasks = ceil_div(F.when(crowded, n_pixels).otherwise(n_rows), rows_per_task)
+    return buckets.groupBy(*schemas.MONTH).agg(crowded.alias("crowded"), n_tasks.alias("n_tasks"))
+
+
+def _deal_by_month(observed: DataFrame, months: pa.Table) -> DataFrame:
+    """Give each of the planned `months` its own tasks, and send every row to the `task` that its pixel picks there."""
+    *first_tasks, n_tasks = accumulate(months["n_tasks"].to_pylist(), initial=0)
+    plan = observed.sparkSession.createDataFrame(months.append_column("first_task", pa.array(first_tasks, pa.int64())))
+    task = F.col("first_task") + F.pmod(F.xxhash64(*schemas.PIXEL), F.col("n_tasks"))
+    return (
+        observed.join(F.broadcast(plan), list(schemas.MONTH), "left")
+        .select(*observed.columns, task.cast("int").alias("task"))
+        .repartitionById(max(n_tasks, 1), "task")
+    )

@@ -10,6 +10,7 @@ from embergrid.maintenance import borders, deliveries, queries, repair, revision
 from embergrid.plans.facts import LAND_AREA_COLUMNS, facts
 from embergrid.plans.observations import observations, valid_detections
 from embergrid.plans.statements import all_statements, with_shared_definitions
+from embergrid.sources import tables
 from embergrid.sources.dataset import read_table
 from embergrid.sources.observation_table import LINEAGE, append_observations, observation_table
 from embergrid.sources.tables import PartitionedTable
@@ -140,6 +141,45 @@ def test_deduplicating_in_place_keeps_the_best_row(spark, tmp_path):
         assert tuples(stored.read(), "country", "daynight", "n_copies") == [("Ardale", "N", 6), ("Brill", "D", 2)]
 
 
+def deduplicate(observed, path, **task_size):
+    """The table that a deduplication writes, and the physical plan of its rows."""
+    with patch.object(tables, "write_parquet", wraps=tables.write_parquet) as write:
+        written = repair.write_deduplicated(observed, str(path), **task_size)
+    return written, physical_plan(write.call_args.args[0])
+
+
+def test_deduplicating_shuffles_and_sorts_once_and_splits_only_large_months(spark, tmp_path):
+    observed = observations(frame(spark, [*(detection(latitude=index / 7) for index in range(250)), *STORED]))
+    written, plan = deduplicate(observed, tmp_path, rows_per_task=100)
+    assert (plan.count(") Exchange"), plan.count(") Sort\n")) == (1, 1)
+    assert tuples(repair.file_inventory(written), "year", "n_files") == [(2021, 1), (2022, 3)]
+    assert_same_rows(written.read(), repair.best_per_pixel(observed).select(*written.schema.names))
+
+
+@pytest.mark.parametrize(("n_copies", "n_of_first"), [(1, 150), (5, 0)])
+def test_a_month_crowded_with_copies_collapses_before_it_is_dealt(spark, tmp_path, n_copies, n_of_first):
+    rows = [detection(latitude=index / 7) for index in range(400) for _ in range(n_copies)]
+    observed = observations(frame(spark, [*rows, *rows[:1] * n_of_first, *STORED]))
+    written, plan = deduplicate(observed, tmp_path, rows_per_task=100 * n_copies)
+    assert plan.count(") Exchange") == 2
+    assert_same_rows(written.read(), repair.best_per_pixel(observed).select(*written.schema.names))
+
+
+def test_copies_with_null_or_odd_keys_meet_in_one_task(spark, tmp_path):
+    keys = [{"country": None}, {"satellite": None}, {"latitude": None}, {"latitude": float("nan")}]
+    rows = [detection(frp=frp, **key) for key in keys for frp in (None, 2.0)]
+    rows += [detection(longitude=0.0, frp=1.0), detection(longitude=-0.0, frp=2.0)]
+    rows += [detection(latitude=index / 7) for index in range(200)]
+    written, _ = deduplicate(observations(frame(spark, rows)), tmp_path, rows_per_task=30)
+    assert tuples(written.read(), "frp", "n_copies") == [(2.0, 2)] * 5 + [(25.0, 1)] * 200
+    assert {str(longitude) for (longitude,) in tuples(written.read(), "longitude")} == {"0.0", "20.0"}
+
+
+def test_deduplicating_refuses_rows_without_a_month(spark, tmp_path):
+    with pytest.raises(Exception, match="year must not be null"):
+        repair.write_deduplicated(frame(spark, [detection()] * 50, schemas.OBSERVATIONS), str(tmp_path))
+
+
 def test_fact_refresh_equals_a_rebuild_and_touches_no_file(spark, tmp_path):
     lookup = frame(spark, [{"location": "Ardale", "land_area_km2": area} for area in (1.0, 2.0)], schemas.LOOKUP)
     dimension = lookup.select(*LAND_AREA_COLUMNS)
