@@ -1,7 +1,7 @@
 """Land downloads in the raw folder as CSV text, line for line."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +19,10 @@ _ROW_NUMBER_BITS = 33
 log = logging.getLogger(__name__)
 
 
-def path_table(spark: SparkSession, file_paths: Sequence[str]) -> DataFrame:
-    """A folder listing as a table with the one column `file_path`."""
-    return spark.createDataFrame(pa.table({"file_path": pa.array(file_paths, pa.string())}))
+def path_table(spark: SparkSession, file_paths: Sequence[str], **counts: Sequence[int]) -> DataFrame:
+    """A folder listing as a table with the column `file_path`, followed by the named counts."""
+    numbers = {name: pa.array(values, pa.int64()) for name, values in counts.items()}
+    return spark.createDataFrame(pa.table({"file_path": pa.array(file_paths, pa.string()), **numbers}))
 
 
 def land_files(files: DataFrame, lines: DataFrame, raw_dir: str) -> int:
@@ -33,14 +34,12 @@ def land_files(files: DataFrame, lines: DataFrame, raw_dir: str) -> int:
     """
     spark = files.sparkSession
     folder = Folder(spark, raw_dir)
-    # A missing header becomes a blank line, so that lines stay lines.
-    with_lines = lines.select("file_id", F.lit("").alias("blank_line")).distinct()
-    header = F.coalesce("header_line", "blank_line").alias("header_line")
     # One short row per file: no more than the listing that Spark itself keeps of any folder that it reads.
-    missing = files.join(with_lines, "file_id", "left").select("file_id", "file_path", header).toArrow()
+    missing = files.select("file_id", "file_path", "header_line").toArrow()
     if folder.exists():
         present = in_parallel(folder.exists, map(raw_csv.stored_name, missing["file_path"].to_pylist()))
         missing = missing.filter(pa.array([not found for found in present], pa.bool_()))
+    missing = _with_blank_headers(missing, lines)
     with folder.staging_area() as area:
         _write_parts(spark.createDataFrame(missing.drop_null()), lines, folder / f"{area}/text")
 
@@ -55,24 +54,35 @@ def land_files(files: DataFrame, lines: DataFrame, raw_dir: str) -> int:
     return len(missing)
 
 
-def land_folder(spark: SparkSession, source_dir: str, raw_dir: str) -> int:
-    """Land the CSV files of a hand-filled folder, from any depth, under the same relative paths."""
+def land_folder(spark: SparkSession, source_dir: str, raw_dir: str) -> dict[str, int]:
+    """Land the CSV files of a hand-filled folder, from any depth, under the same relative paths.
+
+    Returns the paths that the raw folder lacked, each with its number of lines after the header.
+    """
     present = raw_csv.find_csv_files(spark, raw_dir) if Folder(spark, raw_dir).exists() else {}
     files = {path: start for path, start in raw_csv.find_csv_files(spark, source_dir).items() if path not in present}
     file_id = F.xxhash64("file_path").alias("file_id")
     line_id = F.struct("part", "split", F.monotonically_increasing_id().alias("serial")).alias("line_id")
     text = raw_csv.read_text_lines(spark, source_dir, files)
     text = materialize_as_table(text.select(file_id, line_id, "line_text"))
-    headers = materialize(text.groupBy("file_id", "line_id.part").agg(F.min("line_id").alias("line_id")))
-    lines = lookup_join(text, headers, ["file_id", "line_id"], "left_anti")
-    return land_files(raw_csv.read_headers(spark, source_dir, files).select(file_id, "*"), lines, raw_dir)
+    first_line, n_others = F.min("line_id").alias("line_id"), (F.count("*") - 1).alias("n_lines")
+    parts = materialize(text.groupBy("file_id", "line_id.part").agg(first_line, n_others))
+    lines = lookup_join(text, parts.drop("n_lines"), ["file_id", "line_id"], "left_anti")
+    listed = raw_csv.read_headers(spark, source_dir, files).select(file_id, "*")
+    land_files(listed, lines, raw_dir)
+    n_lines = dict(parts.groupBy("file_id").sum("n_lines").collect())
+    return {file.file_path: n_lines.get(file.file_id, 0) for file in listed.drop("header_line").collect()}
+
 
+def describe_raw_folder(spark: SparkSession, raw_dir: str, known_lines: Mapping[str, int] | None = None) -> DataFrame:
+    """What lies in a raw folder: file_path, year, country and n_lines without the header.
 
-def describe_raw_folder(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """What lies in a raw folder: file_path, year, country and n_lines without the header."""
-    file_paths = list(raw_csv.find_csv_files(spark, raw_dir))
-    parts = raw_csv.read_text_lines(spark, raw_dir, file_paths).groupBy("file_path", "part").count()
-    listed = path_table(spark, file_paths).withColumn("n_lines", F.lit(0))
+    Files whose count is in `known_lines`, as `land_folder` returns it, are not read.
+    """
+    file_paths, known_lines = list(raw_csv.find_csv_files(spark, raw_dir)), known_lines or {}
+    uncounted = [path for path in file_paths if path not in known_lines]
+    parts = raw_csv.read_text_lines(spark, raw_dir, uncounted).groupBy("file_path", "part").count()
+    listed = path_table(spark, file_paths, n_lines=[known_lines.get(path, 0) for path in file_paths])
     year = F.regexp_extract("file_path", r"/modis_(-?[0-9]+)_", 1).try_cast("int")
     return (
         listed.unionByName(parts.selectExpr("file_path", "count - 1 AS n_lines"))
@@ -82,6 +92,15 @@ def describe_raw_folder(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def _with_blank_headers(files: pa.Table, lines: DataFrame) -> pa.Table:
+    """Give a blank header to the files that have lines but no header, so that lines stay lines."""
+    headers = list(zip(files["file_id"].to_pylist(), files["header_line"].to_pylist(), strict=True))
+    headless = F.col("file_id").isin([file_id for file_id, header in headers if header is None])
+    with_lines = {file_id for (file_id,) in lines.where(headless).select("file_id").distinct().collect()}
+    filled = ["" if header is None and file_id in with_lines else header for file_id, header in headers]
+    return files.drop_columns("header_line").append_column("header_line", pa.array(filled, pa.string()))
+
+
 def _write_parts(files: DataFrame, lines: DataFrame, path: str) -> None:
     """Write each file's header and lines to its own folder. A task that starts inside a file repeats the header."""
     headers = files.select("file_id", F.col("header_line").alias("line_text"))

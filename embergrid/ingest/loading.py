@@ -91,11 +91,11 @@ def import_folder(
     Returns each raw file's relative_path, country, n_lines and n_loaded. A file outside all country folders
     is landed and listed, with a null country, but not loaded.
     """
-    land_folder(spark, source_dir, raw_dir)
+    landed = land_folder(spark, source_dir, raw_dir)
     load_new_files(spark, raw_dir, table_path, quarantine_path)
     loads = load_history(spark, table_path, quarantine_path)
     return (
-        describe_raw_folder(spark, raw_dir)
+        describe_raw_folder(spark, raw_dir, known_lines=landed)
         .join(loads, "file_path", "left")
         .selectExpr("file_path AS relative_path", "country", "n_lines", "coalesce(n_loaded, 0) AS n_loaded")
     )

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from embergrid.sources.dataset import TABLE_SCHEMAS, table_path
@@ -44,6 +45,18 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def count_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter that grows by one whenever a job reads one of them."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema), n_read
+
+
 def _canonical(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     columns = {

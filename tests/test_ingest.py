@@ -11,7 +11,7 @@ import pytest
 from embergrid import schemas
 from embergrid.ingest import loading, queries, transfer
 from embergrid.ingest.fetching import fetch_archive
-from embergrid.ingest.landing import describe_raw_folder, land_files
+from embergrid.ingest.landing import describe_raw_folder, land_files, land_folder
 from embergrid.ingest.loading import InvalidLines, LoadReport, load_history, load_new_files, load_raw_folder
 from embergrid.ingest.manifest import download_status, wanted_downloads
 from embergrid.plans.observations import as_detections, observations
@@ -21,7 +21,7 @@ from embergrid.sources.lists import read_country_list, read_lookup_csv, read_yea
 from embergrid.sources.observation_table import observation_table
 from embergrid.sources.raw_csv import read_uniform_csv
 from tests.builders import HEADER, archive, archive_frames, csv_line, detection, frame, tuples, write_dataset
-from tests.comparison import assert_same_rows, physical_plan
+from tests.comparison import assert_same_rows, count_reads, physical_plan
 from tests.stops import commit_of, completion_of, stop_before_move, visible_files
 
 LINES = [csv_line(frp=index) for index in range(25)]
@@ -139,6 +139,50 @@ def test_a_hand_filled_folder_loads_from_any_depth_and_reports_files_without_a_c
     assert landed_text(tmp_path / "raw") == {name: (tmp_path / "source" / name).read_text() for name in files}
 
 
+def test_an_import_reads_only_earlier_files_to_count_their_lines(spark, tmp_path, paths):
+    write_files(tmp_path / "source", {"country=Ardale/a.csv": [HEADER, *LINES]})
+    assert "Scan text" not in physical_plan(loading.import_folder(spark, f"{tmp_path}/source", *paths))
+    write_files(tmp_path / "source", {"country=Ardale/a.csv": [HEADER], "country=Brill/b.csv": [HEADER, LINES[0], ""]})
+    assert tuples(loading.import_folder(spark, f"{tmp_path}/source", *paths)) == [
+        ("country=Ardale/a.csv", "Ardale", 25, 25),
+        ("country=Brill/b.csv", "Brill", 2, 1),
+    ]
+
+
+def test_landing_counts_the_lines_that_the_raw_folder_then_holds(spark, tmp_path, paths):
+    files = {
+        "blank.csv": ["", "", ""],
+        "empty.csv": [None],
+        "marked.csv": [f"\N{BYTE ORDER MARK}{HEADER}"],
+        "parts.csv/part-0.txt": [HEADER, LINES[0], LINES[0]],
+        "parts.csv/part-1.txt": [HEADER, HEADER, "a\rb", *LINES],
+    }
+    write_files(tmp_path / "source", files, "\r\n")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        landed = land_folder(spark, f"{tmp_path}/source", paths[0])
+    assert landed == {"blank.csv": 2, "empty.csv": 0, "marked.csv": 0, "parts.csv": 30}
+    assert landed == dict(tuples(describe_raw_folder(spark, paths[0]), "file_path", "n_lines"))
+
+
+def test_only_a_file_that_has_lines_gets_a_blank_line_for_its_missing_header(spark, tmp_path):
+    files = {"a/empty.csv": [None], "a/headless.csv": [None, "x", "x"], "a/plain.csv": ["h"]}
+    land_files(*archive_frames(spark, files), str(tmp_path))
+    assert landed_text(tmp_path) == dict(zip(files, ["", "\nx\nx\n", "h\n"], strict=True))
+
+
+def test_landing_files_with_headers_reads_their_lines_only_to_sort_them(spark, tmp_path):
+    files, lines = archive_frames(spark, {"country=Ardale/a.csv": [HEADER, *LINES]})
+    lines, n_read = count_reads(lines)
+    land_files(files, lines, str(tmp_path))
+    assert n_read.value == 2 * len(LINES)
+
+
+@pytest.mark.parametrize(("lines", "counts"), [([None], (0, 0)), ([HEADER, *LINES, ""], (26, 25))])
+def test_an_import_counts_the_same_on_the_paths_for_large_data(spark, tmp_path, paths, as_if_huge, lines, counts):
+    write_files(tmp_path / "source", {"country=Ardale/a.csv": lines})
+    assert tuples(loading.import_folder(spark, f"{tmp_path}/source", *paths), "n_lines", "n_loaded") == [counts]
+
+
 def test_a_byte_order_mark_hides_the_first_column_from_the_load_and_the_drift_report_alike(spark, tmp_path):
     marked = archive({"country=Ardale/a.csv": [f"\N{BYTE ORDER MARK}{HEADER}", *LINES]})
     data_dir = write_dataset(tmp_path, **marked)

@@ -14,7 +14,7 @@ from embergrid.spatial import footprints, maps, proximity, queries
 from tests import brute_force
 from tests.brute_force import block_around, grouped, located, node_of
 from tests.builders import detection, frame, read_rows, tuples, write_dataset
-from tests.comparison import assert_same_rows, physical_plan, run_sql
+from tests.comparison import assert_same_rows, count_reads, physical_plan, run_sql
 
 
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])
@@ -80,15 +80,9 @@ def test_the_nearest_point_of_a_group_is_found_at_any_distance(spark, points_per
 
 
 def test_the_search_for_the_nearest_point_reads_its_targets_twice(spark):
-    n_read = spark.sparkContext.accumulator(0)
-
-    def counted(batches):
-        for batch in batches:
-            n_read.add(batch.num_rows)
-            yield batch
-
     places = frame(spark, [detection(latitude=index / 7) for index in range(20)])
-    nearest = nearest_in_group(places, places.mapInArrow(counted, places.schema), "country", points_per_task=3)
+    targets, n_read = count_reads(places)
+    nearest = nearest_in_group(places, targets, "country", points_per_task=3)
     assert tuples(nearest, "nearest_km") == [(0.0,)] * 20
     assert n_read.value == 2 * 20
 
